@@ -4,3 +4,14 @@ Jobs that write do so in a new workspace under the shared folder; `wattline.plan
 jobs in a lasting one. Beside each module, `<module>_sql` states in DuckDB SQL what its queries
 return, wherever SQL can. The tests compare the two.
 """
+
+AREAS = (
+    "loading",
+    "history",
+    "routes",
+    "quality",
+    "features",
+    "profiling",
+    "forecasts",
+    "anomalies",
+)
