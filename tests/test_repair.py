@@ -20,8 +20,12 @@ def traced(spark, rows) -> dict:
     return {row.ts: row for row in result}
 
 
-def test_offsets_go_outwards_with_the_past_first():
-    assert repair.donor_offsets(DEFAULTS.repair) == [-168, 168, -336, 336, -504, 504]
+def test_offsets_go_outwards_with_the_past_first(spark):
+    offsets = [-168, 168, -336, 336, -504, 504]
+    centres = [4 * WEEK + n_blocked for n_blocked in range(7)]
+    zeros = [at + offset for n_blocked, at in enumerate(centres) for offset in [0, *offsets[:n_blocked]]]
+    rows = traced(spark, price_rows([5] * 9 * WEEK, placeholders=zeros))
+    assert [rows[hour(at)].donor_offset for at in centres] == [*offsets, None]
 
 
 def test_each_placeholder_takes_its_nearest_donor_and_repairs_never_chain(spark):

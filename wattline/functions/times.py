@@ -5,6 +5,7 @@ of the session or on its daylight-saving rules.
 """
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return (seconds * MICROS_PER_SECOND).cast("long")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Whole hours, rounded towards zero."""
+    return (end - start).cast("interval hour").cast("long")
+
+
 def to_micros(ts: Column) -> Column:
     """Microseconds on the wall clock since 1970."""
     return micros_between(F.expr(_EPOCH), ts)
@@ -81,20 +87,24 @@ def quarter_label(day: Column) -> Column:
     return F.format_string("%04dQ%d", F.year(day), F.quarter(day))
 
 
+def _on_circle(wave: Callable[[float], float], position: Column, period: int) -> Column:
+    """A sine or cosine of so few angles that looking it up is faster than computing it."""
+    values = ", ".join(f"{wave(math.tau * step / period)!r}D" for step in range(period))
+    return F.get(F.expr(f"array({values})"), position)
+
+
 def calendar_terms(ts: str = "ts") -> dict[str, Column]:
     """Calendar parts of a time, with hour and weekday also placed on a circle."""
     day, hour = day_of(ts), F.hour(ts)
     weekday = F.weekday(day)
-    hour_angle = hour * math.tau / HOURS_PER_DAY
-    weekday_angle = weekday * math.tau / DAYS_PER_WEEK
     return {
         "fecha_dt": day,
         "hora_dia": hour,
         "dia_semana": weekday,
         "is_weekend": (weekday >= DAY_NAMES.index("Saturday")).cast("int"),
         "mes": F.month(day),
-        "hora_sin": F.sin(hour_angle),
-        "hora_cos": F.cos(hour_angle),
-        "dow_sin": F.sin(weekday_angle),
-        "dow_cos": F.cos(weekday_angle),
+        "hora_sin": _on_circle(math.sin, hour, HOURS_PER_DAY),
+        "hora_cos": _on_circle(math.cos, hour, HOURS_PER_DAY),
+        "dow_sin": _on_circle(math.sin, weekday, DAYS_PER_WEEK),
+        "dow_cos": _on_circle(math.cos, weekday, DAYS_PER_WEEK),
     }

@@ -20,6 +20,9 @@ from wattline.settings import BoostingSettings
 _NO_SPLIT = 255
 _PREDICTION_CELLS = 1 << 16
 
+# Inputs that differ only beyond this many decimals, as equal sines can, are never told apart.
+_INPUT_DECIMALS = 7
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -34,7 +37,7 @@ class Ensemble:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         n_pieces = 1 + len(inputs) * len(self.leaves) // _PREDICTION_CELLS
-        pieces = np.array_split(_binned(inputs, self.edges), n_pieces)
+        pieces = np.array_split(np.ascontiguousarray(_binned(inputs, self.edges).T), n_pieces)
         return self.base + np.concatenate([self._sum_of_leaves(piece) for piece in pieces])
 
     def _sum_of_leaves(self, bins: np.ndarray) -> np.ndarray:
@@ -64,42 +67,35 @@ def fit(
     """Fit one model to each non-empty pair of an input matrix and its targets."""
     if not samples:
         return []
-    edges = [_bin_edges(inputs, settings.bins) for inputs, _ in samples]
-    bins = np.vstack([_binned(inputs, own) for (inputs, _), own in zip(samples, edges)])
-    owner = np.repeat(np.arange(len(samples)), [len(targets) for _, targets in samples])
-    row_in_model = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    bases = np.array([targets[0] + (targets - targets[0]).mean() for _, targets in samples])
-    units = np.array([np.ptp(targets) or 1.0 for _, targets in samples])
-    residuals = (np.concatenate([targets for _, targets in samples]) - bases[owner]) / units[owner]
-
-    shape = (len(samples), settings.trees, 2**settings.max_depth)
-    split_inputs, split_bins = np.zeros(shape, np.uint8), np.zeros(shape, np.uint8)
-    leaves, gains = np.zeros(shape, np.float32), np.zeros((len(samples), bins.shape[1]))
-    n_columns = max(1, int(settings.column_share * bins.shape[1]))
-    longest = row_in_model.max() + 1
-    for tree in range(settings.trees):
-        random = np.random.default_rng((settings.seed, tree))
-        columns = np.sort(random.permutation(bins.shape[1])[:n_columns])
-        drawn = np.flatnonzero((random.random(longest) < settings.row_share)[row_in_model])
-        splits, leaf = _grow(bins[:, columns], residuals, owner, drawn, settings)
-
-        n_leaves = shape[0] * shape[2]
-        totals = np.bincount(leaf[drawn], residuals[drawn], n_leaves)
-        steps = settings.rate * totals / np.bincount(leaf[drawn], minlength=n_leaves).clip(1)
-        residuals -= steps[leaf]
-
-        split_inputs[:, tree], split_bins[:, tree] = columns[splits["column"]], splits["bin"]
-        leaves[:, tree] = steps.reshape(shape[0], -1) * units[:, None]
-        np.add.at(gains, (np.arange(shape[0])[:, None], split_inputs[:, tree]), splits["gain"])
-    parts = zip(bases, edges, split_inputs, split_bins, leaves, gains * units[:, None] ** 2)
-    return [Ensemble(*part) for part in parts]
+    inputs, targets = zip(*samples)
+    edges = [_bin_edges(matrix, settings.bins) for matrix in inputs]
+    bases = [values[0] + (values - values[0]).mean() for values in targets]
+    units = np.array([np.ptp(values) or 1.0 for values in targets])
+    pack = _Pack(
+        np.hstack([_binned(*pair) for pair in zip(inputs, edges)]),
+        [(values - base) / unit for values, base, unit in zip(targets, bases, units)],
+        settings,
+    )
+    trees = [pack.add_tree(number) for number in range(settings.trees)]
+    split_inputs, split_bins, gains, leaves = (np.stack(part, axis=1) for part in zip(*trees))
+    return [
+        Ensemble(
+            base=bases[model],
+            edges=edges[model],
+            split_inputs=split_inputs[model],
+            split_bins=split_bins[model],
+            leaves=(leaves[model] * unit).astype(np.float32),
+            gains=np.bincount(split_inputs[model].flat, gains[model].flat, len(pack.bins)) * unit**2,
+        )
+        for model, unit in enumerate(units)
+    ]
 
 
 def _bin_edges(inputs: np.ndarray, n_bins: int) -> np.ndarray:
     """Per input, ascending cuts that lie halfway between two of its values, near its quantiles."""
     edges = np.full((inputs.shape[1], n_bins - 1), np.inf)
     for own, column in zip(edges, inputs.T):
-        values, counts = np.unique(column, return_counts=True)
+        values, counts = np.unique(column.round(_INPUT_DECIMALS), return_counts=True)
         below = np.arange(len(values) - 1)
         if len(values) > n_bins:
             ranks = np.arange(1, n_bins) * len(column) / n_bins
@@ -109,74 +105,109 @@ def _bin_edges(inputs: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def _binned(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    columns = [np.searchsorted(own, column) for own, column in zip(edges, inputs.T)]
-    return np.column_stack(columns).astype(np.uint8)
+    """The bin of every value, with one row per input."""
+    columns = inputs.T.round(_INPUT_DECIMALS)
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
 
 
-def _grow(
-    bins: np.ndarray,
-    residuals: np.ndarray,
-    owner: np.ndarray,
-    drawn: np.ndarray,
-    settings: BoostingSettings,
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Grow one tree per model on the `drawn` rows. Returns the splits and every row's leaf.
+class _Pack:
+    """The training rows of several models, and what their trees so far have left unexplained.
 
-    A histogram cell is a complex number, the sum of residuals plus i times the number of rows, so
-    that one pass accumulates both.
+    The trees that are growing share one heap, whose top level holds a root for each model.
     """
-    n_models, n_columns = owner[-1] + 1, bins.shape[1]
-    bins = np.ascontiguousarray(bins)
-    cells = bins.take(drawn, axis=0) + np.arange(n_columns) * settings.bins
-    tallies = (residuals[drawn] + 1j).astype(np.complex64)
-    row_start = np.arange(len(bins)) * n_columns
-
-    def running_histograms(nodes: np.ndarray, n_nodes: int) -> np.ndarray:
-        start = np.full(n_nodes, -1)
-        start[nodes] = np.arange(len(nodes)) * n_columns * settings.bins
-        start = start.take(node.take(drawn))
-        rows = np.flatnonzero(start >= 0)
-        histograms = np.zeros((len(nodes), n_columns, settings.bins), np.complex64)
-        targets = cells.take(rows, axis=0)
-        targets += start.take(rows)[:, None]
-        np.add.at(histograms.reshape(-1), targets.ravel(), tallies.take(rows).repeat(n_columns))
-        return histograms.cumsum(axis=2)
-
-    shape = (n_models, 2**settings.max_depth)
-    splits = {"column": np.zeros(shape, np.intp), "bin": np.zeros(shape, np.uint8), "gain": np.zeros(shape)}
-    node, open_nodes = owner, np.arange(n_models)
-    running = running_histograms(open_nodes, n_models)
-    for level in range(settings.max_depth):
-        width = 2**level
-        best, gain = _best_splits(running, settings.min_leaf)
-        found = np.flatnonzero(gain > 0)
-        best, parents = best[found], open_nodes[found]
-        column, last_bin = np.zeros(n_models * width, np.intp), np.full(n_models * width, _NO_SPLIT, np.uint8)
-        level_gain = np.zeros(n_models * width)
-        column[parents], last_bin[parents] = np.divmod(best, settings.bins)
-        level_gain[parents] = gain[found]
-        for name, values in (("column", column), ("bin", last_bin), ("gain", level_gain)):
-            splits[name][:, width : 2 * width] = values.reshape(n_models, width)
-        node = 2 * node + (bins.take(row_start + column.take(node)) > last_bin.take(node))
-        if level + 1 < settings.max_depth:
-            # Only the smaller child is counted; the larger is the parent less the smaller.
-            running = running[found]
-            n_first = running[np.arange(len(found)), column[parents], last_bin[parents]].imag
-            smaller = 2 * parents + (2 * n_first > running[:, 0, -1].imag)
-            counted = running_histograms(smaller, 2 * n_models * width)
-            open_nodes = np.concatenate([smaller, smaller ^ 1])
-            running = np.concatenate([counted, running - counted])
-    return splits, node
-
-
-def _best_splits(running: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the cell at which a split removes most squared error, and how much that is."""
-    cells = running.reshape(len(running), running.shape[1] * running.shape[2])
-    n_first = np.ascontiguousarray(cells.imag)
-    n, total = n_first[:, -1:], cells.real[:, -1:]
-    surplus = cells.real - n_first * (total / n.clip(1))
-    balance = n_first * (n - n_first)
-    allowed = balance >= min_leaf * np.maximum(n - min_leaf, min_leaf)
-    gains = surplus * surplus * allowed / np.maximum(balance, 1)
-    best = gains.argmax(axis=1)
-    return best, gains[np.arange(len(best)), best] * n[:, 0]
+
+    def __init__(self, bins: np.ndarray, residuals: list[np.ndarray], settings: BoostingSettings):
+        self.bins, self.settings = bins, settings
+        self.residuals = np.concatenate(residuals)
+        self.roots = len(residuals) + np.arange(len(residuals))
+        self.root_of_row = self.roots.repeat([len(own) for own in residuals])
+        self.rows = np.arange(len(self.residuals))
+        self.row_in_model = np.concatenate([np.arange(len(own)) for own in residuals])
+        self.heap_size = 2 * len(residuals) << settings.max_depth
+        levels = [
+            (self.roots[:, None] << depth) + np.arange(1 << depth)
+            for depth in range(settings.max_depth + 1)
+        ]
+        self.branches, self.leaves = np.hstack([0 * levels[0], *levels[:-1]]), levels[-1]
+
+    def add_tree(self, number: int) -> tuple[np.ndarray, ...]:
+        """Per model, the next tree's split inputs, split bins, gains and leaf values."""
+        settings = self.settings
+        random = np.random.default_rng((settings.seed, number))
+        n_columns = max(1, int(settings.column_share * len(self.bins)))
+        columns = np.sort(random.permutation(len(self.bins))[:n_columns])
+        is_drawn = random.random(self.row_in_model.max() + 1) < settings.row_share
+        drawn = is_drawn.take(self.row_in_model).nonzero()[0]
+
+        splits, leaf = self._grow(columns, drawn)
+        totals = np.bincount(leaf[drawn], self.residuals[drawn], self.heap_size)
+        sizes = np.bincount(leaf[drawn], minlength=self.heap_size)
+        steps = settings.rate * totals / np.maximum(sizes, 1)
+        self.residuals -= steps.take(leaf)
+        return *(part[self.branches] for part in splits), steps[self.leaves]
+
+    def _grow(self, columns: np.ndarray, drawn: np.ndarray) -> tuple[tuple, np.ndarray]:
+        """Split level by level on the `drawn` rows. Returns the splits and every row's leaf."""
+        column, gain = np.zeros(self.heap_size, np.intp), np.zeros(self.heap_size, np.float32)
+        last_bin = np.full(self.heap_size, _NO_SPLIT, np.uint8)
+        nodes, node_of_row = self.roots, self.root_of_row.copy()
+        offsets = self.settings.bins * np.arange(len(columns), dtype=np.uint16)
+        cells = self.bins[columns] + offsets[:, None]
+        running = self._running_totals(nodes, node_of_row, cells, drawn)
+        for levels_left in reversed(range(self.settings.max_depth)):
+            cell, gain[nodes], second_is_smaller = _best_splits(*running, self.settings.min_leaf)
+            split = gain[nodes].nonzero()[0]
+            parents, cell = nodes[split], cell[split]
+            column[parents] = columns[cell // self.settings.bins]
+            last_bin[parents] = cell % self.settings.bins
+
+            position = (column * len(self.rows)).take(node_of_row)
+            position += self.rows
+            goes_second = self.bins.take(position) > last_bin.take(node_of_row)
+            node_of_row <<= 1
+            node_of_row += goes_second
+
+            if levels_left:
+                # Only the smaller child is counted; the larger is the parent less the smaller.
+                smaller = 2 * parents + second_is_smaller[split]
+                counted = self._running_totals(smaller, node_of_row, cells, drawn)
+                nodes = np.concatenate([smaller, smaller ^ 1])
+                running = np.concatenate([counted, running.take(split, 1) - counted], axis=1)
+        return (column.astype(np.uint8), last_bin, gain), node_of_row
+
+    def _running_totals(
+        self, nodes: np.ndarray, node_of_row: np.ndarray, cells: np.ndarray, drawn: np.ndarray
+    ) -> np.ndarray:
+        """Sums of residuals, and numbers of rows, per node and up to each bin of each column.
+
+        The two are tallied as the parts of a complex number, so that one pass gives both.
+        """
+        n_bins = self.settings.bins
+        n_cells = len(cells) * n_bins
+        first_cell = np.full(self.heap_size, -1)
+        first_cell[nodes] = np.arange(len(nodes)) * n_cells
+        first_cell = first_cell.take(node_of_row.take(drawn))
+        inside = (first_cell >= 0).nonzero()[0]
+        rows, first_cell = drawn.take(inside), first_cell.take(inside)
+
+        tallies = self.residuals.take(rows).astype(np.complex64)
+        tallies.imag = 1
+        totals = np.zeros(len(nodes) * n_cells, np.complex64)
+        targets = first_cell + cells.take(rows, axis=1)
+        np.add.at(totals, targets.ravel(), tallies[None].repeat(len(cells), axis=0).ravel())
+        running = totals.reshape(-1, n_bins).cumsum(axis=1).reshape(-1, n_cells)
+        return np.array([running.real, running.imag])
+
+
+def _best_splits(
+    sums: np.ndarray, counts: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best cell to split after, the error it removes, and if most rows lie before."""
+    n = counts[:, -1:]
+    gains = sums - counts * (sums[:, -1:] / np.maximum(n, 1))
+    gains *= gains
+    balance = counts * (n - counts)
+    gains *= balance >= min_leaf * np.maximum(n - min_leaf, min_leaf)
+    gains /= np.maximum(balance, 1, out=balance)
+    best = np.arange(len(gains)), gains.argmax(axis=1)
+    return best[1], gains[best] * n[:, 0], 2 * counts[best] > n[:, 0]

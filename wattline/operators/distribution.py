@@ -7,7 +7,14 @@ from wattline.functions.normal import normal_density, with_normal_quantile
 from wattline.functions.numeric import exceeds
 from wattline.functions.times import month_of
 from wattline.operators.partitioning import spread, with_summary
-from wattline.operators.ranks import positions, quantile, ranked, value_counts, weighted_mean
+from wattline.operators.ranks import (
+    SKETCH_ACCURACY,
+    positions,
+    quantile,
+    ranked,
+    value_counts,
+    weighted_mean,
+)
 from wattline.schemas import PRICES
 
 PERMILLES = (10, 50, 250, 500, 750, 950, 990, 999)
@@ -19,9 +26,6 @@ _SMALLEST_DENSITY = 1e-12
 # This many bandwidths away, the normal density is 0 in double arithmetic.
 _KERNEL_REACH = 39
 
-# Sketched quantiles are off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 10_000
-
 
 def _price_counts(prices: DataFrame) -> DataFrame:
     return value_counts(prices.where(F.col("pml").isNotNull()), _MARKET, F.col("pml"))

@@ -20,7 +20,7 @@ from wattline.functions.times import (
     day_of,
     split_of,
 )
-from wattline.operators.partitioning import in_time_order
+from wattline.operators.partitioning import in_time_order, whole
 from wattline.schemas import SERIES
 from wattline.settings import CYCLIC_INPUTS, FROZEN_INPUTS, FeatureSettings
 
@@ -34,6 +34,8 @@ RATIO_INPUTS = (
     "f_vol_ratio",
 )
 
+_MAX_PARTS = 7
+
 # Added to both sides of a ratio, so that a price of exactly zero still gives one.
 _RATIO_OFFSET = 1e-6
 
@@ -60,7 +62,7 @@ def feature_schema(settings: FeatureSettings) -> StructType:
 def feature_rows(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The feature table: each clean row with its inputs, its signed log and its `split`."""
     return (
-        with_inputs(clean, settings, SERIES)
+        with_inputs(clean.select(*schemas.CLEAN_PRICES.names), settings, SERIES)
         .withColumns(
             {
                 "pml_log": signed_log(F.col("pml")),
@@ -73,84 +75,89 @@ def feature_rows(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 def with_inputs(prices: DataFrame, settings: FeatureSettings, keys: Sequence[str]) -> DataFrame:
     """Add every model input to rows of `keys`, `ts` and `pml`."""
-    order = in_time_order(keys)
-    lags = {f"pml_lag{rows}": F.lag("pml", rows).over(order) for rows in settings.lags}
-    rolled = with_rolling_statistics(prices.withColumns(lags), settings.windows, keys)
-    return with_frozen_statistics(rolled, keys).withColumns(calendar_terms())
+    # Ordering by day and then by time lets the windows over a day share one sort with the rest.
+    order = Window.partitionBy(*keys).orderBy("fecha_dt", "ts")
+    rows = _with_frozen(prices.withColumn("fecha_dt", day_of()), keys, order)
+    for size in sorted(settings.windows):
+        rows = _with_rolling(rows, size, order)
+    lags = {f"pml_lag{back}": F.lag("pml", back).over(order) for back in settings.lags}
+    return rows.withColumns(lags).withColumns(calendar_terms())
+
 
+def _pooled(name: str, means: Sequence[str], stds: Sequence[str], part_size: int) -> dict[str, Column]:
+    """`<name>_mean` and `<name>_std` of equally large parts, from their means and deviations.
 
-def _full_frame(value: str | Column, frame: WindowSpec, size: int) -> tuple[Column, Column]:
-    """Mean and sample deviation over a frame, null unless it holds `size` values."""
-    full = F.count(value).over(frame) == size
-    return F.when(full, F.avg(value).over(frame)), F.when(full, F.stddev_samp(value).over(frame))
+    The total scatter is the scatter between the parts plus that within them. It is null if any
+    part is. Means are measured from the first part's, so that equal prices give exactly zero.
+    """
+    count = len(means)
+    shifts = [f"({mean} - {means[0]})" for mean in means[1:]]
+    centre = f"(({' + '.join(shifts)}) / {count})"
+    between = " + ".join(f"{shift} * {shift}" for shift in shifts) + f" - {count} * {centre} * {centre}"
+    within = " + ".join(f"{std} * {std}" for std in stds) or "0"
+    scatter = f"{part_size} * ({between}) + {part_size - 1} * ({within})"
+    return {
+        f"{name}_mean": F.expr(f"{means[0]} + {centre}"),
+        f"{name}_std": F.expr(f"sqrt(({scatter}) / {count * part_size - 1})"),
+    }
 
 
-def with_rolling_statistics(
-    prices: DataFrame, windows: Sequence[int], keys: Sequence[str]
-) -> DataFrame:
-    """Add the mean and sample deviation of the previous rows, null unless all have a price.
+def _with_rolling(rows: DataFrame, size: int, order: WindowSpec) -> DataFrame:
+    """Add the mean and sample deviation of the previous `size` rows, null unless all have a price.
 
-    Spark sums a sliding frame afresh for every row. A window that is a multiple of a shorter one
-    is therefore put together from that one's results: a week from seven days, not 168 hours.
+    Spark sums a sliding frame afresh for every row, and running sums would lose precision. A long
+    window is therefore pooled from a few shorter ones: 168 rows from seven of 24, and 24 from six
+    of 4.
     """
-    order = in_time_order(keys)
-    for rows in sorted(windows):
-        parts = [part for part in windows if 1 < part < rows and rows % part == 0]
-        if parts and rows // max(parts) <= max(parts):
-            prices = _with_pooled_window(prices, rows, max(parts), order)
-        else:
-            mean, std = _full_frame("pml", order.rowsBetween(-rows, -1), rows)
-            prices = prices.withColumns({f"pml_roll{rows}_mean": mean, f"pml_roll{rows}_std": std})
-    return prices
-
-
-def _with_pooled_window(prices: DataFrame, rows: int, part: int, order: WindowSpec) -> DataFrame:
-    """Pool adjacent parts: total scatter is the scatter within parts plus that between them."""
-    count = rows // part
-    earlier = {
-        f"part_{kind}_{index}": F.lag(f"pml_roll{part}_{kind}", index * part).over(order)
-        for index in range(count)
+    name = f"pml_roll{size}"
+    if f"{name}_mean" in rows.columns:
+        return rows
+    count = max(count for count in range(1, _MAX_PARTS + 1) if size % count == 0)
+    if count in (1, size):
+        frame = order.rowsBetween(-size, -1)
+        full = F.count("pml").over(frame) == size
+        mean, std = F.avg("pml").over(frame), F.stddev_samp("pml").over(frame)
+        return rows.withColumns({f"{name}_mean": F.when(full, mean), f"{name}_std": F.when(full, std)})
+
+    part = size // count
+    means, stds = (
+        {
+            f"{kind}{index}": F.lag(f"pml_roll{part}_{kind}", index * part).over(order)
+            for index in range(count)
+        }
         for kind in ("mean", "std")
-    }
-    # Means are measured from the nearest part's, so that equal prices give exactly zero.
-    shifts = [f"(part_mean_{index} - part_mean_0)" for index in range(count)]
-    centre = f"(({' + '.join(shifts)}) / {count})"
-    within = " + ".join(f"part_std_{index} * part_std_{index}" for index in range(count))
-    between = " + ".join(f"{shift} * {shift}" for shift in shifts)
-    scatter = f"{part - 1} * ({within}) + {part} * ({between} - {count} * {centre} * {centre})"
-    pooled = {
-        f"pml_roll{rows}_mean": F.expr(f"part_mean_0 + {centre}"),
-        f"pml_roll{rows}_std": F.expr(f"sqrt(({scatter}) / {rows - 1})"),
-    }
-    return prices.withColumns(earlier).withColumns(pooled).drop(*earlier)
+    )
+    return (
+        _with_rolling(rows, part, order)
+        .withColumns(means | stds)
+        .withColumns(_pooled(name, list(means), list(stds), part))
+        .drop(*means, *stds)
+    )
 
 
-def with_frozen_statistics(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_frozen(rows: DataFrame, keys: Sequence[str], order: WindowSpec) -> DataFrame:
     """Add what was known when the previous day closed; it stays the same through the day.
 
     `roll24_frozen_*` describe the prices of the previous day that has rows. `roll168_frozen_*`
     describe the means of the seven previous such days.
     """
-    order = in_time_order(keys)
-    by_day = Window.partitionBy(*keys).orderBy("day_number")
-    opens_day = ~day_of().eqNullSafe(F.lag("ts").over(order).cast("date"))
-    day_number = F.count_if("opens_day").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    yesterday = by_day.rangeBetween(-1, -1)
-    once_a_day = F.when(F.col("opens_day"), F.col("roll24_frozen_mean"))
-    week = by_day.rangeBetween(1 - DAYS_PER_WEEK, 0)
-    week_mean, week_std = _full_frame("daily_mean", week, DAYS_PER_WEEK)
+    day = whole(in_time_order([*keys, "fecha_dt"]))
+    summary = F.struct(F.avg("pml").over(day).alias("mean"), F.stddev_samp("pml").over(day).alias("std"))
+    # Only the last row of a day carries its summary, so skipping nulls steps back by whole days.
+    days = {
+        f"day{back}": F.expr(f"lag(closing, {back}) IGNORE NULLS").over(order)
+        for back in range(1, DAYS_PER_WEEK + 1)
+    }
+    frozen = {
+        "roll24_frozen_mean": F.col("day1.mean"),
+        "roll24_frozen_std": F.col("day1.std"),
+        **_pooled("roll168_frozen", [f"{name}.mean" for name in days], [], part_size=1),
+    }
     return (
-        prices.withColumn("opens_day", opens_day)
-        .withColumn("day_number", day_number)
-        .withColumns(
-            {
-                "roll24_frozen_mean": F.avg("pml").over(yesterday),
-                "roll24_frozen_std": F.stddev_samp("pml").over(yesterday),
-            }
-        )
-        .withColumn("daily_mean", once_a_day)
-        .withColumns({"roll168_frozen_mean": week_mean, "roll168_frozen_std": week_std})
-        .drop("opens_day", "day_number", "daily_mean")
+        rows.withColumn("closing", F.when(F.col("ts") == F.max("ts").over(day), summary))
+        .withColumns(days)
+        .withColumns(frozen)
+        .drop("closing", *days)
     )
 
 

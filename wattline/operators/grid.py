@@ -3,24 +3,21 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import pieces, quotient, signed_log
 from wattline.functions.times import MICROS_PER_HOUR, add_hours, micros_between
-from wattline.operators.partitioning import in_time_order
+from wattline.operators.partitioning import in_time_order, so_far, whole
 from wattline.operators.versions import keyed_rows
 from wattline.schemas import PRICE_KEY, SERIES
 
 
 def with_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the series' `first_ts`, the whole hours since as `slot`, and whether that is exact."""
-    whole_series = in_time_order(keys).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
     elapsed = F.col("elapsed")
     return (
-        rows.withColumn("first_ts", F.min("ts").over(whole_series))
+        rows.withColumn("first_ts", F.min("ts").over(whole(in_time_order(keys))))
         .withColumn("elapsed", micros_between(F.col("first_ts"), F.col("ts")))
         .withColumns(
             {"slot": quotient(elapsed, MICROS_PER_HOUR), "on_grid": elapsed % MICROS_PER_HOUR == 0}
@@ -36,8 +33,8 @@ def missing_slots() -> Column:
 def series_gaps(raw: DataFrame) -> DataFrame:
     """The series that miss grid hours. Gaps are counted, so the grid is never built."""
     slotted = with_slots(keyed_rows(raw).select(*PRICE_KEY).distinct(), SERIES)
-    so_far = in_time_order(SERIES).rowsBetween(Window.unboundedPreceding, 0)
-    unbroken = F.col("on_grid") & (F.count_if("on_grid").over(so_far) == F.col("slot") + 1)
+    hours_seen = F.count_if("on_grid").over(so_far(in_time_order(SERIES)))
+    unbroken = F.col("on_grid") & (hours_seen == F.col("slot") + 1)
     return (
         slotted.withColumn("unbroken", unbroken)
         .groupBy("process", "node_id")
@@ -59,7 +56,6 @@ def interpolated_grid(prices: DataFrame) -> DataFrame:
     price stay null. Rows that are not `on_grid` are kept, without a `y`, and fill nothing.
     """
     order = in_time_order()
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     known = F.col("on_grid") & F.col("pml").isNotNull()
     anchors = {
         "known_slot": F.when(known, F.col("slot")),
@@ -67,7 +63,7 @@ def interpolated_grid(prices: DataFrame) -> DataFrame:
     }
     surroundings = {"next_elapsed": F.lead("elapsed").over(order)}
     for part in ("slot", "y"):
-        surroundings[f"{part}_before"] = F.last(f"known_{part}", ignorenulls=True).over(so_far)
+        surroundings[f"{part}_before"] = F.last(f"known_{part}", True).over(so_far(order))
         surroundings[f"{part}_after"] = F.expr(f"lead(known_{part}) IGNORE NULLS").over(order)
 
     # Every row stands for itself and for the grid hours that are missing before the next row.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattline.functions.numeric import pieces
 from wattline.functions.times import day_of, inclusive_days
 from wattline.operators.requests import last_published
-from wattline.operators.versions import keyed_rows
-from wattline.schemas import MARKETS, REAL_TIME, SERIES
+from wattline.operators.versions import current_rows, keyed_rows, latest_versions
+from wattline.schemas import MARKETS, PRICE_KEY, REAL_TIME, SERIES
 from wattline.settings import ExtractionSettings
 
 
@@ -70,9 +70,13 @@ def overlap_windows(
 
 
 def within_windows(prices: DataFrame, windows: DataFrame) -> DataFrame:
-    """The price rows whose operating date lies in the overlap window of their series."""
-    return (
-        prices.join(windows, list(SERIES))
+    """The current rows among those whose operating date lies in their series' overlap window.
+
+    Versions are thinned out before the join, where a much-fetched node would fill one task.
+    """
+    return current_rows(
+        latest_versions(prices, (*PRICE_KEY, "fecha"))
+        .join(windows, list(SERIES))
         .where(day_of("fecha").between(F.col("from_date"), F.col("to_date")))
         .select(*prices.columns)
     )

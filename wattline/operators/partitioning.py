@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 10_000
+_TASKS_PER_CORE = 2
 
 
 def task_count(spark: SparkSession) -> int:
-    """A number of partitions that keeps every core busy."""
+    """A number of partitions that keeps every core busy even when tasks are uneven.
+
+    It never equals the session's default, or Spark would take an earlier shuffle to be as good.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism) + 1
 
 
 def by_node(rows: DataFrame) -> DataFrame:
@@ -38,6 +42,15 @@ def in_time_order(keys: Sequence[str] = ("node_id",)) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("ts")
 
 
+def so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole(order: WindowSpec) -> WindowSpec:
+    """Every row of the group. Keeping the order lets this share a sort with other windows."""
+    return order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a few numbers per group back to the rows of very large groups.
 

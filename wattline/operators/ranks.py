@@ -12,10 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.operators.partitioning import spread, task_count
+from wattline.operators.partitioning import so_far, spread, task_count
 from wattline.sources.folders import materialize
 
+# Sketched quantiles are off by at most one part in this many of the ranks.
+SKETCH_ACCURACY = 10_000
+
 _RANGES_PER_TASK = 4
+_MAX_FETCHED_VALUES = 100_000
 _POSITIONS_PER_PIECE = 100_000
 
 
@@ -55,7 +59,7 @@ def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     in_range = Window.partitionBy(*keys, "range").orderBy("value")
-    running = F.sum("weight").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("weight").over(so_far(in_range))
     below = F.col("start") + running - F.col("weight")
     return counts.join(ranges, [*keys, "range"]).withColumn("below", below).drop("range", "start")
 
@@ -71,6 +75,37 @@ def quantile(level: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
+def single_quantile(values: DataFrame, level: float) -> float | None:
+    """One exact, interpolated quantile of a stored `value` column, without shuffling it."""
+    values = values.select("value").dropna()
+    n = values.count()
+    if n == 0:
+        return None
+    position = level * (n - 1)
+    found = _values_at(values, n, {math.floor(position), math.ceil(position)})
+    lower, upper = found[math.floor(position)], found[math.ceil(position)]
+    return lower + (upper - lower) * (position - math.floor(position))
+
+
+def _values_at(values: DataFrame, n: int, places: set[int]) -> dict[int, float]:
+    """The values at some neighbouring `places` in rising order, among `n`.
+
+    A sketch gives two values that are sure to enclose them. What lies strictly between is
+    thousands of times smaller, and is searched in the same way until it is small enough to fetch.
+    """
+    if n <= _MAX_FETCHED_VALUES:
+        ordered = values.toArrow()["value"].sort()
+        return {place: ordered[place].as_py() for place in places}
+    margin = 2 / SKETCH_ACCURACY
+    levels = [max(min(places) / n - margin, 0.0), min(max(places) / n + margin, 1.0)]
+    low, high = values.agg(F.percentile_approx("value", levels, SKETCH_ACCURACY)).first()[0]
+    between = (F.col("value") > low) & (F.col("value") < high)
+    start, size = values.agg(F.count_if(F.col("value") <= low), F.count_if(between)).first()
+    inside = {place - start for place in places if 0 <= place - start < size}
+    found = _values_at(values.where(between), size, inside) if inside else {}
+    return {place: found.get(place - start, low if place < start else high) for place in places}
+
+
 def positions(ranks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undo the counting: one row per original value, with its `position` from 0.
 

@@ -1,12 +1,10 @@
 """Repair of placeholders: hours that the source published as four zeros in place of a price."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numeric import all_of
-from wattline.functions.times import MICROS_PER_HOUR, to_micros
+from wattline.functions.times import MICROS_PER_HOUR, hours_between, to_micros
 from wattline.operators.partitioning import by_node
 from wattline.operators.versions import current_rows
 from wattline.schemas import CLEAN_PRICES, DAY_AHEAD, PRICES, SERIES
@@ -28,62 +26,45 @@ def is_unresolved() -> Column:
     return needs_donor() & F.col("donor_offset").isNull()
 
 
-def _steps(settings: RepairSettings) -> list[int]:
-    return [sign * count for count in range(1, settings.tries + 1) for sign in (-1, 1)]
-
-
-def donor_offsets(settings: RepairSettings) -> list[int]:
-    """Hours from a placeholder to its possible donors: nearest first, past before future."""
-    return [step * settings.period_hours for step in _steps(settings)]
-
+def trace_repairs(current: DataFrame, settings: RepairSettings) -> DataFrame:
+    """Give each day-ahead placeholder the prices of the same hour in the nearest week that has any.
 
-def trace_repairs(
-    current: DataFrame, settings: RepairSettings, keys: Sequence[str] = SERIES
-) -> DataFrame:
-    """Give each day-ahead placeholder the prices of the same hour in a nearby week.
+    The past wins over an equally near future. All four prices come from one donor, and a
+    placeholder is never a donor. Without a donor in reach they become null. Besides the clean
+    columns, the result tells which rows were a `placeholder` and the `donor_offset` in hours.
 
-    All four prices come from one donor, and a placeholder is never a donor. Without a donor they
-    become null. Besides the clean columns, the result tells which rows were a `placeholder` and
-    the `donor_offset` used.
-
-    Among the rows of one hour of the week, a donor `k` weeks away is at most `k` rows away. So one
-    window finds every donor, where a self-join would shuffle the whole history twice.
+    One window over each hour of the week finds every donor, where a self-join would shuffle the
+    whole history twice.
     """
-    period = settings.period_hours * MICROS_PER_HOUR
-    same_hour_of_week = Window.partitionBy(*keys, "phase").orderBy("ts")
-    neighbours = list(enumerate(_steps(settings)))
-
-    marked = current.withColumns({"at": to_micros(F.col("ts")), "placeholder": is_placeholder()})
-    offering = marked.withColumns(
-        {"phase": F.pmod("at", period), "donor_at": F.when(~F.col("placeholder"), F.col("at"))}
-    )
-    surrounded = offering.withColumns(
-        {
-            f"{name}_{index}": F.lead(name, step).over(same_hour_of_week)
-            for index, step in neighbours
-            for name in ("donor_at", *PRICES)
-        }
-    )
-
-    distances = ", ".join(f"donor_at_{index} - at" for index, _ in neighbours)
-    first_found = " ".join(
-        f"WHEN {hours * MICROS_PER_HOUR} IN ({distances}) THEN {hours}"
-        for hours in donor_offsets(settings)
-    )
-    matched = surrounded.withColumn(
-        "donor_offset", F.when(needs_donor(), F.expr(f"CASE {first_found} END"))
+    phase = F.pmod(to_micros(F.col("ts")), settings.period_hours * MICROS_PER_HOUR)
+    same_hour_of_week = Window.partitionBy(*SERIES, "phase").orderBy("ts")
+    day_ahead = F.col("process") == DAY_AHEAD
+    marks = {
+        "phase": F.when(day_ahead, phase),
+        "placeholder": is_placeholder(),
+        "offer": F.when(day_ahead & ~is_placeholder(), F.struct("ts", *PRICES)),
+    }
+    neighbours = {
+        "past": F.expr("lag(offer) IGNORE NULLS").over(same_hour_of_week),
+        "future": F.expr("lead(offer) IGNORE NULLS").over(same_hour_of_week),
+    }
+    distances = {
+        f"to_{side}": F.when(needs_donor(), hours_between(F.col("ts"), F.col(f"{side}.ts")))
+        for side in neighbours
+    }
+    nearest = F.least(-F.col("to_past"), "to_future", F.lit(settings.tries * settings.period_hours))
+    offset = F.when(-F.col("to_past") == nearest, -nearest).when(F.col("to_future") == nearest, nearest)
+    donor = F.when(F.col("donor_offset") < 0, F.col("past")).when(F.col("donor_offset") > 0, F.col("future"))
+    prices = {name: F.when(needs_donor(), donor[name]).otherwise(F.col(name)) for name in PRICES}
+    return (
+        current.withColumns(marks)
+        .withColumns(neighbours)
+        .withColumns(distances)
+        .withColumn("donor_offset", offset.cast("int"))
+        .withColumns({**prices, "mda_imputed": F.col("donor_offset").isNotNull()})
+        .select(*CLEAN_PRICES.names, "placeholder", "donor_offset")
     )
 
-    def repaired(name: str) -> Column:
-        donors = " ".join(f"WHEN donor_at_{index} THEN {name}_{index}" for index, _ in neighbours)
-        donated = F.expr(f"CASE at + donor_offset * {MICROS_PER_HOUR} {donors} END")
-        return F.when(needs_donor(), donated).otherwise(F.col(name))
-
-    changes = {name: repaired(name) for name in PRICES}
-    return matched.withColumns(
-        {**changes, "mda_imputed": F.col("donor_offset").isNotNull()}
-    ).select(*CLEAN_PRICES.names, "placeholder", "donor_offset")
-
 
 def repair(current: DataFrame, settings: RepairSettings) -> DataFrame:
     """The clean rows, left partitioned by node for the windows that usually follow."""

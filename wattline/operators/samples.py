@@ -15,7 +15,7 @@ from wattline.functions.times import (
     split_of,
     to_micros,
 )
-from wattline.operators.partitioning import in_time_order
+from wattline.operators.partitioning import in_time_order, whole
 from wattline.operators.profiles import HOUR_COLUMNS
 from wattline.settings import Horizon
 
@@ -54,11 +54,10 @@ def with_folds(training: DataFrame, n_folds: int) -> DataFrame:
     every fold one are left out.
     """
     order = in_time_order(MODEL_KEY)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fold_size = quotient(F.col("n"), n_folds + 1)
     folds_after = quotient(F.col("n") - F.col("position"), F.nullif(fold_size, F.lit(0)))
     return (
-        training.withColumns({"position": F.row_number().over(order), "n": F.count("*").over(whole)})
+        training.withColumns({"position": F.row_number().over(order), "n": F.count("*").over(whole(order))})
         .where(fold_size > 0)
         .withColumn("fold", F.greatest(n_folds - 1 - folds_after, F.lit(-1)).cast("int"))
         .drop("position", "n")
@@ -105,8 +104,7 @@ def with_validation_start(prices: DataFrame, test_start: date, fit_share: float)
 def with_validation_days(days: DataFrame, test_start: date, fit_share: float) -> DataFrame:
     """Add `split` to one row per node and priced day, and `in_fit` for its first training days."""
     order = Window.partitionBy("node_id").orderBy("op_date")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days_fit = F.floor(fit_share * F.count_if(F.expr(IN_TRAINING)).over(whole))
+    days_fit = F.floor(fit_share * F.count_if(F.expr(IN_TRAINING)).over(whole(order)))
     return days.withColumn("split", split_of(F.col("op_date"), test_start)).withColumn(
         "in_fit", F.row_number().over(order) <= days_fit
     )

@@ -28,7 +28,7 @@ def with_finite_prices(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: finite(F.col(name)) for name in PRICES if name in raw.columns})
 
 
-def _winners(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_versions(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The greatest version per key.
 
     This is an aggregate rather than a ranking window, so each task reduces its own copies before
@@ -45,7 +45,7 @@ def _winners(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def current_rows(raw: DataFrame) -> DataFrame:
     """One row per market, node and hour: its latest version, with non-finite prices as null."""
-    return _winners(raw, PRICE_KEY)
+    return latest_versions(raw, PRICE_KEY)
 
 
 def current_prices(raw: DataFrame) -> DataFrame:
@@ -82,7 +82,10 @@ def daily_revisions(raw: DataFrame) -> DataFrame:
     One hour may have any number of versions, so they never meet in one window. Versions are
     compared within each minute of fetching, and then each minute with the one before.
     """
-    minutes = _revisions_within_minutes(_winners(raw, (*PRICE_KEY, "fecha_extraccion")))
+    refetched = F.min("fecha_extraccion") < F.max("fecha_extraccion")
+    rewritten = keyed_rows(raw).groupBy(*PRICE_KEY).agg(refetched.alias("again")).where("again")
+    versions = raw.join(rewritten, list(PRICE_KEY), "semi")
+    minutes = _revisions_within_minutes(latest_versions(versions, (*PRICE_KEY, "fecha_extraccion")))
     earlier = F.lag("closing").over(Window.partitionBy(*PRICE_KEY).orderBy("minute"))
     link = _rewrite(F.col("earlier"), F.col("opening"))
     hours = (
@@ -94,15 +97,11 @@ def daily_revisions(raw: DataFrame) -> DataFrame:
             F.max(F.greatest("max_change", link["size"])).alias("max_change"),
         )
     )
-    return (
-        hours.where(F.col("n_rewrites") > 0)
-        .groupBy("process", "node_id", day_of().alias("op_date"))
-        .agg(
-            F.sum("n_rewrites").alias("n_rewrites"),
-            F.sum("n_changes").alias("n_changes"),
-            F.count_if(F.col("n_changes") > 0).alias("n_hours_changed"),
-            F.max("max_change").alias("max_change"),
-        )
+    return hours.groupBy("process", "node_id", day_of().alias("op_date")).agg(
+        F.sum("n_rewrites").alias("n_rewrites"),
+        F.sum("n_changes").alias("n_changes"),
+        F.count_if(F.col("n_changes") > 0).alias("n_hours_changed"),
+        F.max("max_change").alias("max_change"),
     )
 
 

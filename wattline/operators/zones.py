@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline import schemas
 from wattline.functions.numeric import pieces
+from wattline.operators.partitioning import spread, whole
 from wattline.operators.series import Series, per_series
 from wattline.sources.folders import materialize
 
@@ -41,10 +42,8 @@ def _copied_to_zones(prices: DataFrame, members: DataFrame) -> DataFrame:
 def zone_matrix(prices: DataFrame, members: DataFrame) -> DataFrame:
     """One market as a row per zone and hour, with one array element per node in name order."""
     in_zone = Window.partitionBy("zone_id").orderBy("node_id")
-    whole_zone = in_zone.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = members.withColumns(
-        {"place": F.row_number().over(in_zone), "width": F.count("*").over(whole_zone).cast("int")}
-    )
+    width = F.count("*").over(whole(in_zone)).cast("int")
+    columns = members.withColumns({"place": F.row_number().over(in_zone), "width": width})
     cells = (
         _copied_to_zones(prices, columns)
         .groupBy("zone_id", "ts", "width")
@@ -89,8 +88,8 @@ def zone_correlations(
         )
     )
     keys = ("zone_id", "first_tile", "second_tile")
-    pairs = per_series(cells, keys, _correlate_tiles, _PAIRS).select("zone_id", *_PAIRS.names)
-    pairs = materialize(pairs, "node-correlations")
+    pairs = per_series(spread(cells, keys), keys, _correlate_tiles, _PAIRS)
+    pairs = materialize(pairs.select("zone_id", *_PAIRS.names), "node-correlations")
     zones = pairs.groupBy("zone_id").agg(
         F.min("correlation").alias("zone_min"), F.avg("correlation").alias("zone_mean")
     )

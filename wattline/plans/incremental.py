@@ -60,8 +60,7 @@ def load(
     windows = marks.overlap_windows(loaded, zone_nodes, today, run.settings.extraction)
 
     parsed = extraction.checkpoint_responses(run, landed)
-    incoming = versions.current_rows(marks.within_windows(valid_prices(parsed), windows))
-    incoming = materialize(incoming, "incoming")
+    incoming = materialize(marks.within_windows(valid_prices(parsed), windows), "incoming")
     effects = versions.merge_effects(run.prices.read_beside(incoming), incoming)
     effects = materialize(effects, "merge-effects")
     # A restart after the merge would find nothing changed, and must not erase what was found.

@@ -68,8 +68,8 @@ class Run:
         run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
         if not re.fullmatch(r"\d{8}T\d{6}", run_id):
             raise InvalidInputError(f"a run id looks like 20250505T060000, not {run_id!r}")
-        if workspace is None:
-            return cls(FreshFolder(shared_folder(spark), "workspace"), settings, run_id)
+        workspace = workspace or FreshFolder(shared_folder(spark), "workspace").path
+        log.info("run %s works in %s", run_id, workspace)
         return cls(Location(spark, workspace), settings, run_id)
 
     @property
@@ -109,8 +109,7 @@ class Run:
 
     def events(self) -> DataFrame:
         """The quality events that this run has logged."""
-        logged = read_or_empty(self.workspace / "quality", schemas.QUALITY_EVENTS)
-        return logged.where(F.col("run_id") == self.run_id)
+        return read_or_empty(self.output("quality"), schemas.QUALITY_EVENTS)
 
     def finish(
         self, stage: str, counts: dict[str, int], problems: Sequence[str] = (), **details: Any

@@ -63,9 +63,7 @@ class MarketTable:
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. For rows that can be computed again."""
         rows = self._with_partitions(rows.select(*self.schema.names))
-        # Rebalancing splits a large month over many tasks and gives a small one a single file.
-        sized = rows.hint("rebalance", *_PARTITIONS.names)
-        replacing_partitions(sized, *_PARTITIONS.names).parquet(self.folder.path)
+        replacing_partitions(rows, *_PARTITIONS.names).parquet(self.folder.path)
 
     def update(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `batch` falls in by `combine` of their stored rows."""
