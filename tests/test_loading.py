@@ -7,13 +7,13 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.builders import body, entry, frame, hour, price_rows, response
+from tests.builders import body, entry, frame, hour, price_row, price_rows, response
 from tests.comparison import assert_same_rows
 from wattline.errors import MissingInputError
 from wattline.operators.requests import publication_windows
 from wattline.plans import extraction
 from wattline.queries import loading_sql, quality, quality_sql
-from wattline.schemas import LANDED_RESPONSES, LOAD_REQUESTS
+from wattline.schemas import ARCHIVE_FILES, LANDED_RESPONSES, LOAD_REQUESTS
 from wattline.settings import DEFAULTS
 from wattline.sources import price_csv
 from wattline.sources.dataset import read_table
@@ -99,23 +99,41 @@ def test_the_logs_count_what_happened(dataset, query, statement):
     assert len(result["run_id"].unique()) == 1
 
 
-def test_archives_on_disk_are_read_and_their_bad_lines_quarantined(spark, run, tmp_path):
-    # The broken lines are made up for the test.
-    line = "MDA,N1,2024-01-01,1,4.5,4,0.5,NaN,2024-01-01 00:00:00"
-    folder = tmp_path / "archive"
-    folder.mkdir()
-    lines = [price_csv.ARCHIVE_HEADER, line, "", line[:20], line.replace("4.5", "x")]
-    (folder / "good.csv").write_text("\n".join(lines))
-    (folder / "other.csv").write_text(f"a,b\n{line}")
-    [row] = extraction.read_archives(run, price_csv.read_archive_files(spark, str(folder))).collect()
-    assert (Path(row.file_id).name, row.pml, row.pml_cng) == ("good.csv", 4.5, None)
-    assert sorted((row.line_number, row.reason) for row in output(run, "quarantined_lines").collect()) == [
-        (1, "unknown header"),
-        (4, "wrong number of fields"),
-        (5, "invalid pml"),
+# The broken lines are made up for the tests.
+CSV_LINE = "MDA,N1,2024-01-01,1,4.5,4,0.5,NaN,2024-01-01 00:00:00"
+CSV_TEXT = "\n".join(
+    [price_csv.ARCHIVE_HEADER, CSV_LINE, "", "," * 30_000, CSV_LINE.replace("4.5", "x")]
+)
+
+
+def test_rejected_archives_and_lines_are_quarantined(spark, run):
+    texts = [CSV_TEXT, f"a,b\n{CSV_LINE}", None]
+    files = [{"file_id": number, "csv_text": text} for number, text in enumerate(texts)]
+    assert extraction.read_archives(run, frame(spark, files, ARCHIVE_FILES)).count() == 1
+    assert sorted(output(run, "quarantined_lines").drop("line").collect()) == [
+        (0, 4, "wrong number of fields"),
+        (0, 5, "invalid pml"),
+        (1, 1, "unknown header"),
+        (2, 1, "empty file"),
     ]
 
 
+def test_a_csv_file_on_disk_is_merged_into_the_history(run, tmp_path):
+    (tmp_path / "old.csv").write_text(CSV_TEXT)
+    extraction.import_csv(run, str(tmp_path / "old.csv"))
+    [row] = run.prices.read().collect()
+    assert (row.ts, row.pml, row.pml_cng) == (datetime(2024, 1, 1), 4.5, None)
+    assert output(run, "quarantined_lines").count() == 2
+
+
+def test_an_export_keeps_any_text(spark, tmp_path):
+    texts = ["", " ", "\t", "\r", "a\r", "\n", "\r\n", '"', '""', '"a"', "\\", '\\"', "#", ",", "\\N"]
+    texts += ["null", "NaN", "\0", "a\0b", "\ufeff", "\u2028", "é😀"]
+    rows = [price_row(hour(0), 1, text, text, fecha=text) for text in texts]
+    price_csv.export_prices(frame(spark, rows), str(tmp_path))
+    assert_same_rows(price_csv.read_exported_prices(spark, str(tmp_path)), frame(spark, rows))
+
+
 def test_an_export_replaces_only_its_market_and_orders_each_file(spark, tmp_path):
     folder = tmp_path / "export"
     with pytest.raises(MissingInputError):

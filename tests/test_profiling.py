@@ -13,6 +13,7 @@ from wattline.models import dependence
 from wattline.operators import partitioning, ranks, zones
 from wattline.queries import inputs, profiling, profiling_sql
 from wattline.queries.profiling_sql import PRICED_ROWS
+from wattline.sources.folders import materialize
 
 DAY_AHEAD_PRICES = f"SELECT node_id, ts, pml FROM ({PRICED_ROWS}) WHERE process = 'MDA' ORDER BY ts"
 
@@ -137,6 +138,13 @@ def test_a_value_held_by_most_rows_is_ranked_in_pieces(spark):
     assert result.task[result.value == 0].nunique() > 1
 
 
+@pytest.mark.parametrize("level", [0.0, 0.2, 1 / 3, 0.98, 1.0])
+def test_a_single_quantile_is_exact_with_and_without_ties(spark, level):
+    values = np.concatenate([np.zeros(120_000), np.random.default_rng(0).lognormal(size=240_000)])
+    rows = materialize(spark.createDataFrame(pa.table({"value": values})), "test-values")
+    assert ranks.single_quantile(rows, level) == pytest.approx(np.quantile(values, level), rel=1e-10)
+
+
 def test_a_summary_too_large_to_broadcast_is_joined_instead(spark):
     n_groups = partitioning.MAX_BROADCAST_ROWS + 5
     summary = spark.range(n_groups).withColumn("twice", 2 * F.col("id"))

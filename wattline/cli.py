@@ -16,6 +16,7 @@ from wattline.plans.run import Run, StageReport
 from wattline.schemas import MARKETS
 from wattline.settings import DEFAULTS, load_settings
 from wattline.sources.dataset import read_table, stream_table
+from wattline.sources.price_csv import export_prices
 from wattline.streaming import alerts, health, history
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,17 @@ def _import_history(run: Run, args: argparse.Namespace) -> None:
     extraction.import_history(run, read_table(run.spark, args.data, "raw_prices"))
 
 
+def _import_csv(run: Run, args: argparse.Namespace) -> None:
+    """Merge headed price CSV files into the workspace's stored history."""
+    extraction.import_csv(run, args.path)
+
+
+def _export_csv(run: Run, args: argparse.Namespace) -> None:
+    """Write the stored history as CSV, one folder per market."""
+    run.prices.folder.required()
+    export_prices(run.prices.read(args.market), args.path)
+
+
 def _route(run: Run, args: argparse.Namespace) -> list[StageReport]:
     """Run every stage from landed responses to forecasts or alerts."""
     landed = read_table(run.spark, args.data, "landed_responses")
@@ -114,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     options = {
         "data": {"required": True, "help": "folder of input tables"},
+        "path": {"required": True, "help": "where the CSV files are, or are to be written"},
         "today": {**day, "default": date.today()},
         "start": day,
         "end": day,
@@ -134,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", **options[option])
 
     add("import", _import_history, "data")
+    add("import-csv", _import_csv, "path")
+    add("export-csv", _export_csv, "path", "market")
     add("route", _route, "data", "today", "start", "end", choices=list(ROUTES))
     add("extract", _extract, "data")
     add("load", _load, "data", "today")

@@ -1,4 +1,4 @@
-"""Serial dependence of one sequence: autocorrelations, and the ADF and KPSS tests."""
+"""Dependence between sequences and within one: correlations, and the ADF and KPSS tests."""
 
 import math
 from statistics import NormalDist
@@ -9,6 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from numpy.polynomial.polynomial import polyval
 
 _MIN_VALUES = 4
+_CANCELLATION = 1e-4
 
 # A column is taken to be explained by others once less than this share of its length is left.
 _RELATIVE_NOISE = 1e-10
@@ -39,6 +40,21 @@ def _centred(x: np.ndarray) -> np.ndarray:
     return shifted - shifted.mean()
 
 
+def pairwise_correlations(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each two rows: in how many columns neither is NaN, and their correlation over those."""
+    present = ~np.isnan(rows)
+    x, mask = np.nan_to_num(rows - np.nanmean(rows, axis=1, keepdims=True)), present.astype(float)
+    n, sums, squares = mask @ mask.T, x @ mask.T, x**2 @ mask.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scatter = squares - sums**2 / n
+        correlations = (x @ x.T - sums * sums.T / n) / np.sqrt(scatter * scatter.T)
+        # Where a row hardly varies, its sums cancel out, and the pair is worked out by itself.
+        for pair in np.argwhere(scatter <= _CANCELLATION * squares):
+            a, b = map(_centred, rows[pair][:, present[pair].all(axis=0)])
+            correlations[pair, pair[::-1]] = a @ b / np.sqrt((a @ a) * (b @ b))
+    return n.astype(np.int64), correlations.clip(-1, 1)
+
+
 def _autocovariances(deviations: np.ndarray, max_lag: int) -> np.ndarray:
     padded = np.concatenate([deviations, np.zeros(max_lag)])
     return np.correlate(padded, deviations) / len(deviations)

@@ -76,7 +76,7 @@ def within_windows(prices: DataFrame, windows: DataFrame) -> DataFrame:
     """
     return current_rows(
         latest_versions(prices, (*PRICE_KEY, "fecha"))
-        .join(windows, list(SERIES))
+        .join(windows.hint("shuffle_hash"), list(SERIES))
         .where(day_of("fecha").between(F.col("from_date"), F.col("to_date")))
         .select(*prices.columns)
     )

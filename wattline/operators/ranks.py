@@ -90,20 +90,33 @@ def single_quantile(values: DataFrame, level: float) -> float | None:
 def _values_at(values: DataFrame, n: int, places: set[int]) -> dict[int, float]:
     """The values at some neighbouring `places` in rising order, among `n`.
 
-    A sketch gives two values that are sure to enclose them. What lies strictly between is
-    thousands of times smaller, and is searched in the same way until it is small enough to fetch.
+    A sketch gives two values that closely enclose them, and an exact count then tells in which
+    band each place lies. That band is thousands of times smaller, and is searched in the same way
+    until it is a single value or small enough to fetch.
     """
     if n <= _MAX_FETCHED_VALUES:
         ordered = values.toArrow()["value"].sort()
         return {place: ordered[place].as_py() for place in places}
-    margin = 2 / SKETCH_ACCURACY
+    value, margin = F.col("value"), 2 / SKETCH_ACCURACY
     levels = [max(min(places) / n - margin, 0.0), min(max(places) / n + margin, 1.0)]
-    low, high = values.agg(F.percentile_approx("value", levels, SKETCH_ACCURACY)).first()[0]
-    between = (F.col("value") > low) & (F.col("value") < high)
-    start, size = values.agg(F.count_if(F.col("value") <= low), F.count_if(between)).first()
-    inside = {place - start for place in places if 0 <= place - start < size}
-    found = _values_at(values.where(between), size, inside) if inside else {}
-    return {place: found.get(place - start, low if place < start else high) for place in places}
+    low, high = values.agg(F.percentile_approx(value, levels, SKETCH_ACCURACY)).first()[0]
+    bands = [
+        (value < low, None),
+        (value == low, low),
+        ((value > low) & (value < high), None),
+        ((value > low) & (value == high), high),
+        (value > high, None),
+    ]
+    sizes = values.agg(*(F.count_if(band) for band, _ in bands)).first()
+    found, start = {}, 0
+    for (band, only_value), size in zip(bands, sizes, strict=True):
+        inside = {place - start for place in places if start <= place < start + size}
+        here = dict.fromkeys(inside, only_value)
+        if inside and only_value is None:
+            here = _values_at(values.where(band), size, inside)
+        found |= {start + place: here[place] for place in inside}
+        start += size
+    return found
 
 
 def positions(ranks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,11 +4,13 @@ A node may belong to many zones, and the hub belongs to all of them.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline import schemas
 from wattline.functions.numeric import pieces
+from wattline.models.dependence import pairwise_correlations
 from wattline.operators.partitioning import spread, whole
 from wattline.operators.series import Series, per_series
 from wattline.sources.folders import materialize
@@ -36,7 +38,7 @@ def _copied_to_zones(prices: DataFrame, members: DataFrame) -> DataFrame:
     """
     salted_members = members.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted_prices = prices.withColumn("salt", F.pmod(F.hash("ts"), _SALTS))
-    return salted_prices.join(salted_members, ["node_id", "salt"]).drop("salt")
+    return salted_prices.join(salted_members.hint("shuffle_hash"), ["node_id", "salt"]).drop("salt")
 
 
 def zone_matrix(prices: DataFrame, members: DataFrame) -> DataFrame:
@@ -97,41 +99,19 @@ def zone_correlations(
 
 
 def _correlate_tiles(cells: Series) -> Series:
-    nodes, first_cell, node_index = np.unique(
-        cells["node_id"], return_index=True, return_inverse=True
-    )
-    hours, hour_index = np.unique(cells["ts"], return_inverse=True)
+    node_index, nodes = pd.factorize(cells["node_id"], sort=True)
+    hour_index, hours = pd.factorize(cells["ts"])
     matrix = np.full((len(nodes), len(hours)), np.nan)
     matrix[node_index, hour_index] = cells["pml"]
-    priced = ~np.isnan(matrix)
+    tiles = np.zeros(len(nodes), int)
+    tiles[node_index] = cells["tile"]
 
-    tiles = cells["tile"][first_cell]
+    shared_hours, correlations = pairwise_correlations(matrix)
     belongs_here = (tiles[:, None] != tiles) | (cells["first_tile"] == cells["second_tile"])
-    shared_hours = priced.astype(float) @ priced.T
-    wanted = np.triu(belongs_here & (shared_hours > 0), k=1)
-    correlations = [
-        _pearson(prices[has_price], matrix[partners][:, has_price])
-        for prices, has_price, partners in zip(matrix, priced, wanted, strict=True)
-    ]
-    first, second = np.nonzero(wanted)
+    first, second = np.triu(belongs_here & (shared_hours > 0), k=1).nonzero()
     return {
         "node_a": nodes[first],
         "node_b": nodes[second],
-        "n": shared_hours[wanted].astype(np.int64),
-        "correlation": np.concatenate(correlations),
+        "n": shared_hours[first, second],
+        "correlation": correlations[first, second],
     }
-
-
-def _pearson(prices: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """Correlation of `prices` with each row of `partners`, over the hours that row has."""
-    shared = ~np.isnan(partners)
-    first_shared = shared.argmax(axis=1, keepdims=True)
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        # Measuring from one of the values makes a constant stretch exactly zero.
-        shifted = np.where(shared, values - np.take_along_axis(values, first_shared, axis=1), 0)
-        return (shifted - shifted.sum(1, keepdims=True) / shared.sum(1, keepdims=True)) * shared
-
-    x, y = centred(np.broadcast_to(prices, partners.shape)), centred(partners)
-    with np.errstate(invalid="ignore"):
-        return np.clip((x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)), -1, 1)

@@ -94,7 +94,17 @@ def quarantine_keyless(run: Run, raw: DataFrame) -> None:
 
 
 def read_archives(run: Run, files: DataFrame) -> DataFrame:
-    """The valid lines of archived CSV files. Rejected files and lines are quarantined."""
-    parsed = materialize(price_csv.parse_archives(files), "archive-lines")
+    """The valid lines of archived CSV texts. Rejected files and lines are quarantined."""
+    return price_csv.valid_lines(_quarantine_lines(run, price_csv.parse_archives(files)))
+
+
+def import_csv(run: Run, path: str) -> None:
+    """Merge the valid lines of the price CSV files at `path` into the stored history."""
+    parsed = _quarantine_lines(run, price_csv.parse_csv_files(run.spark, path))
+    merge(run, price_csv.valid_lines(parsed, "fecha_extraccion").drop("file_id"))
+
+
+def _quarantine_lines(run: Run, parsed: DataFrame) -> DataFrame:
+    parsed = materialize(parsed, "csv-lines")
     run.save("quarantined_lines", price_csv.rejected_lines(parsed))
-    return price_csv.valid_lines(parsed)
+    return parsed

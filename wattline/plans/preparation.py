@@ -36,12 +36,16 @@ def publish_clean(run: Run, traced: DataFrame) -> StageReport:
         for rule in broken
     ]
     if not problems:
-        clean = traced.select(*CLEAN_PRICES.names, market_folder().alias("market"))
-        replacing_partitions(clean, "market").parquet(run.clean.path)
+        write_clean(run, traced)
     log_repair_events(run, traced)
     return finish_repair(run, traced, problems)
 
 
+def write_clean(run: Run, clean: DataFrame) -> None:
+    by_market = clean.select(*CLEAN_PRICES.names, market_folder().alias("market"))
+    replacing_partitions(by_market, "market").parquet(run.clean.path)
+
+
 def log_repair_events(run: Run, traced: DataFrame) -> None:
     run.log_events(REPAIR_STAGE, events.repair_events(repair.donor_usage(traced)))
 

@@ -28,10 +28,10 @@ def _weekly_change_flags(spark: SparkSession, data_dir: str, settings: Settings)
 
 
 def run_anomaly_detection(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Run the anomaly stage: the 1% of each node's hours that trend and seasons explain worst."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     preparation.publish_features(run, inputs.clean(spark, data_dir, settings, REAL_TIME))
     if run.features.has_market(REAL_TIME):
         anomalies.detect(run)
@@ -75,11 +75,11 @@ def score_seasonal_naive(
 
 
 def score_decomposition(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Each hour scored against a trailing trend and seasons learned on the training period."""
     prices, test_start = materialize(_prices(spark, data_dir), "prices"), settings.features.test_start
-    anomalies.log_short_histories(Run.start(spark, settings=settings), prices, test_start)
+    anomalies.log_short_histories(Run.start(spark, workspace, settings), prices, test_start)
     return detectors.decomposition_scores(prices, settings.anomaly, test_start).drop("pml", "scale")
 
 
@@ -92,11 +92,11 @@ def score_isolation_forest(
 
 
 def weekly_change_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Write and return the 1% of each node's hours that changed most against the week before."""
     table = materialize(alerts.alert_table(_weekly_change_flags(spark, data_dir, settings)), "alerts")
-    return anomalies.publish_alerts(Run.start(spark, settings=settings), table, "weekly_changes")
+    return anomalies.publish_alerts(Run.start(spark, workspace, settings), table, "weekly_changes")
 
 
 def alert_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

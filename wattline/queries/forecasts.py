@@ -19,24 +19,28 @@ def _samples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return horizon_samples(_features(spark, data_dir, settings), settings.horizons)
 
 
-def _forecast_run(spark: SparkSession, data_dir: str, settings: Settings) -> Run:
-    run = Run.start(spark, settings=settings)
+def _forecast_run(
+    spark: SparkSession, data_dir: str, settings: Settings, workspace: str | None
+) -> Run:
+    run = Run.start(spark, workspace, settings)
     preparation.publish_features(run, inputs.clean(spark, data_dir, settings, DAY_AHEAD))
     if run.features.has_market(DAY_AHEAD):
         forecasting.forecast(run)
     return run
 
 
-def run_forecasting(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_forecasting(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
     """Run the forecast stage: each node's next hour and next day, naming the model behind each."""
-    return forecasting.published_forecasts(_forecast_run(spark, data_dir, settings))
+    return forecasting.published_forecasts(_forecast_run(spark, data_dir, settings, workspace))
 
 
 def replay_saved_models(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Run the forecast stage, then reload every saved model and reproduce its forecasts."""
-    return forecasting.replay(_forecast_run(spark, data_dir, settings))
+    return forecasting.replay(_forecast_run(spark, data_dir, settings, workspace))
 
 
 def seasonal_naive_errors(
@@ -63,9 +67,11 @@ def feature_importance(
     return boosted.input_importance(models, settings.horizons)
 
 
-def tune_forecaster(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tune_forecaster(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
     """Search boosting settings by time-ordered cross-validation, then refit and test the winner."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     return studies.tune_forecaster(run, _features(spark, data_dir, settings))
 
 
@@ -105,8 +111,8 @@ def sequence_forecast_day_ahead(
 
 
 def compare_forecasters(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Boosted trees, ARIMAX, the sequence model and the baseline, ranked per node and horizon."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     return studies.compare_forecasters(run, _features(spark, data_dir, settings))

@@ -42,9 +42,13 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_on_history(
-    spark: SparkSession, data_dir: str, settings: Settings, market: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    workspace: str | None,
+    market: str | None = None,
 ) -> Run:
-    """A run in a new workspace whose stored history starts as `raw_prices`, which stays unchanged."""
-    run = Run.start(spark, settings=settings)
+    """A run whose stored history has taken in `raw_prices`, which itself stays unchanged."""
+    run = Run.start(spark, workspace, settings)
     import_history(run, read_raw_prices(spark, data_dir, market))
     return run

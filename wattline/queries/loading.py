@@ -29,9 +29,11 @@ def publication_window(
     )
 
 
-def plan_extraction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_extraction(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
     """The service calls, with their URLs, that would fetch each request's published days."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     return extraction.plan(run, read_table(spark, data_dir, "load_requests"))
 
 
@@ -40,9 +42,11 @@ def call_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return requests.call_totals(_windows(spark, data_dir, settings), settings.extraction)
 
 
-def extract_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
     """Run the extraction stage and return the typed price rows of the landed responses."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     landed = read_table(spark, data_dir, "landed_responses")
     extraction.extract(run, landed, read_table(spark, data_dir, "load_requests"))
     return extraction.extracted_prices(run)
@@ -63,13 +67,13 @@ def extraction_coverage(
     return requests.coverage(_windows(spark, data_dir, settings), _parsed(spark, data_dir), landed)
 
 
-def read_price_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_price_csv(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The valid lines of the archived CSV files as typed rows; the rest are quarantined."""
-    return extraction.read_archives(Run.start(spark), read_table(spark, data_dir, "archive_files"))
+    return extraction.read_archives(Run.start(spark, workspace), read_table(spark, data_dir, "archive_files"))
 
 
-def export_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_by_market(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Export the current prices as CSV, one folder per market, and return them as read back."""
-    folder = Run.start(spark).workspace / "export"
+    folder = Run.start(spark, workspace).workspace / "export"
     price_csv.export_prices(inputs.current(spark, data_dir), folder.path)
     return price_csv.read_exported_prices(spark, folder.path)

@@ -126,8 +126,8 @@ def kpss_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 
 def stationarity_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Write and return seven p-values per series, on the price and its seasonal differences."""
     summary = dependence.stationarity_summary(inputs.clean(spark, data_dir, settings))
-    return Run.start(spark, settings=settings).save("stationarity", summary)
+    return Run.start(spark, workspace, settings).save("stationarity", summary)

@@ -32,10 +32,10 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_prices(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Run the repair stage. The repaired rows are returned even if an invariant stops the write."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     traced = preparation.trace(run, inputs.current(spark, data_dir))
     preparation.publish_clean(run, traced)
     return traced.select(*CLEAN_PRICES.names)
@@ -80,9 +80,11 @@ def history_guard(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return audits.model_eligibility(realtime, day_ahead, settings)
 
 
-def quality_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quality_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
     """Write the quality reports of the extraction and repair stages, and return their events."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     parsed = responses.parse_responses(read_table(spark, data_dir, "landed_responses"))
     load_requests = read_table(spark, data_dir, "load_requests")
     extraction.log_extraction_events(run, materialize(parsed, "entries"), load_requests)
@@ -90,9 +92,11 @@ def quality_events(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return run.events()
 
 
-def run_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
     """Write the metrics records of the three data stages, and return their counts."""
-    run = Run.start(spark, settings=settings)
+    run = Run.start(spark, workspace, settings)
     parsed = responses.parse_responses(read_table(spark, data_dir, "landed_responses"))
     extraction.finish_extraction(run, responses.valid_prices(parsed))
     traced = preparation.trace(run, inputs.current(spark, data_dir))

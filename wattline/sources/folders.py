@@ -52,6 +52,10 @@ class Location:
         names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
         return [self / name for name in names]
 
+    def has_partitions(self) -> bool:
+        """Whether a partitioned write to this folder had any rows."""
+        return any("=" in child.path.rpartition("/")[2] for child in self.children())
+
     def write_text(self, text: str) -> None:
         file_system, path = self._resolved()
         stream = file_system.create(path)

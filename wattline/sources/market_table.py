@@ -56,14 +56,17 @@ class MarketTable:
     def read_beside(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `batch` falls in; other files are not opened."""
         name = F.concat_ws("/", F.coalesce("market", F.lit("")), F.col("month").cast("string"))
-        # One short name per market and month, however large the batch is.
-        touched = self._with_partitions(batch).agg(F.collect_set(name)).first()[0]
-        return self._partitioned().where(name.isin(touched)).select(*self.schema.names)
+        # One row per market and month, however large the batch is.
+        months = batch.select("process", month_of(self.time_column).alias("month")).distinct()
+        touched = months.withColumn("market", market_folder()).select(name).collect()
+        stored = self._partitioned().where(name.isin([row[0] for row in touched]))
+        return stored.select(*self.schema.names)
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. For rows that can be computed again."""
-        rows = self._with_partitions(rows.select(*self.schema.names))
-        replacing_partitions(rows, *_PARTITIONS.names).parquet(self.folder.path)
+        partitions = {"market": market_folder(), "month": month_of(self.time_column)}
+        placed = rows.select(*self.schema.names).withColumns(partitions)
+        replacing_partitions(placed, *partitions).parquet(self.folder.path)
 
     def update(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `batch` falls in by `combine` of their stored rows."""
@@ -76,13 +79,6 @@ class MarketTable:
         self._publish(staged)
         staged.remove()
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of any stored rows with these `keys`, which include market and time."""
-        self.update(keys, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(rows))
-
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"market": market_folder(), "month": month_of(self.time_column)})
-
     def _partitioned(self) -> DataFrame:
         self._finish_interrupted_update()
         return read_or_empty(self.folder, StructType(self.schema.fields + _PARTITIONS.fields))

@@ -24,35 +24,49 @@ _EXPORT_OPTIONS = {
 }
 
 
-def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files in a folder as input for `parse_archives`, identified by their paths."""
-    files = spark.read.text(Location(spark, path).required(), wholetext=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
-    )
-
-
 def parse_archives(files: DataFrame) -> DataFrame:
     """One typed row per non-blank line of each `csv_text`, or one row for a rejected file.
 
     Invalid lines and rejected files carry a `reason` and the offending `line`.
     """
-    lines = _archive_lines(files)
-    schema = ", ".join(f"{name} string" for name in (*_ARCHIVE_FIELDS, "misfit"))
-    options = {**_DIALECT, "columnNameOfCorruptRecord": "misfit"}
-    text = F.col("text")
-    typed = lines.withColumn("text", F.from_csv("line", F.lit(schema), options)).withColumns(
+    return _parse_lines(_archive_lines(files))
+
+
+def parse_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """`parse_archives` for files on disk, of any size; each is read in parallel splits.
+
+    Lines are judged one by one, so under another header they are all invalid. A row counts as
+    fetched when its file was last changed.
+    """
+    lines = spark.read.text(Location(spark, path).required()).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fecha_extraccion"),
+        F.col("value").alias("line"),
+        F.lit(None).cast("int").alias("line_number"),
+        F.lit(None).cast("string").alias("file_problem"),
+    )
+    return _parse_lines(lines.where(~F.col("line").isin("", ARCHIVE_HEADER)))
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    outside_quotes = F.regexp_replace("line", '"[^"]*+"', "")
+    shape_problem = first_problem(
         {
-            **{name: text[name] for name in _TEXT_FIELDS},
-            "hora": parse_integer(text["hora"]),
-            **{name: parse_number(text[name]) for name in PRICES},
-            "ts": parse_timestamp(text["timestamp"]),
+            "unclosed quote": outside_quotes.contains('"'),
+            "wrong number of fields": F.size(F.split(outside_quotes, ",")) != len(_ARCHIVE_FIELDS),
         }
     )
-    line_problem = first_problem(
+    schema = ", ".join(f"{name} string" for name in _ARCHIVE_FIELDS)
+    fields = F.when(F.col("reason").isNull(), F.from_csv("line", F.lit(schema), _DIALECT))
+    text = F.col("text")
+    values = {
+        **{name: text[name] for name in _TEXT_FIELDS},
+        "hora": parse_integer(text["hora"]),
+        **{name: parse_number(text[name]) for name in PRICES},
+        "ts": parse_timestamp(text["timestamp"]),
+    }
+    value_problem = first_problem(
         {
-            "unclosed quote": F.regexp_count("line", F.lit('"')).bitwiseAND(1) == 1,
-            "wrong number of fields": text["misfit"].isNotNull(),
             **{f"missing {name}": _is_empty(text[name]) for name in _TEXT_FIELDS},
             "invalid hora": F.col("hora").isNull(),
             **{f"invalid {name}": _is_unreadable_price(name) for name in PRICES},
@@ -60,7 +74,10 @@ def parse_archives(files: DataFrame) -> DataFrame:
         }
     )
     return (
-        typed.withColumn("reason", F.coalesce("file_problem", line_problem))
+        lines.withColumn("reason", F.coalesce("file_problem", shape_problem))
+        .withColumn("text", fields)
+        .withColumns(values)
+        .withColumn("reason", F.coalesce("reason", value_problem))
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .drop("text", "file_problem")
     )
@@ -94,8 +111,8 @@ def _is_unreadable_price(name: str) -> Column:
     return F.col(name).isNull() & ~F.col(f"text.{name}").isin("", "NaN")
 
 
-def valid_lines(parsed: DataFrame) -> DataFrame:
-    columns = ("file_id", *_TEXT_FIELDS, "hora", *PRICES, "ts")
+def valid_lines(parsed: DataFrame, *extra: str) -> DataFrame:
+    columns = ("file_id", *_TEXT_FIELDS, "hora", *PRICES, "ts", *extra)
     return parsed.where(F.col("reason").isNull()).select(*columns)
 
 

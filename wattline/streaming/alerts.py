@@ -10,12 +10,10 @@ from wattline.operators.detectors import seasonal_naive_scores
 from wattline.operators.partitioning import in_time_order
 from wattline.plans.extraction import merge
 from wattline.plans.run import Run
-from wattline.schemas import BOOLEAN, DOUBLE, REAL_TIME, TEXT, TIME, struct
-from wattline.settings import AnomalySettings
+from wattline.schemas import BOOLEAN, DOUBLE, PRICE_KEY, REAL_TIME, TEXT, TIME, struct
 from wattline.sources.folders import Location, read_or_empty, scratch_table
 from wattline.sources.market_table import MarketTable
-from wattline.sources.responses import parse_responses, valid_prices
-from wattline.streaming.batches import for_each_batch, quarantine
+from wattline.streaming.batches import extracted, for_each_batch
 
 _THRESHOLDS = struct(node_id=TEXT, threshold=DOUBLE)
 _ALERT_LOG = struct(
@@ -60,28 +58,36 @@ def maintain_alerts(run: Run, landed: DataFrame, every: str | None = None) -> St
     calibrate(run)
     thresholds = read_or_empty(_thresholds_folder(run), _THRESHOLDS)
 
-    def apply(parsed: DataFrame, batch_id: int) -> None:
-        quarantine(run, "alerts", parsed, batch_id)
-        prices = valid_prices(parsed)
-        merge(run, prices)
-        touched = prices.groupBy("node_id").agg(F.min("ts").alias("since")).join(thresholds, "node_id")
-        rescored = _rescored(run.prices.read(REAL_TIME), touched, run.settings.anomaly)
-        logged = alert_log(run).read().select("node_id", "ts", F.lit(True).alias("logged"))
-        changes = rescored.join(logged, ["node_id", "ts"], "left").where("alert OR logged")
-        with scratch_table(changes.select(*_ALERT_LOG.names), "alert-changes", run.spark) as rows:
-            alert_log(run).replace(rows.select("process", "node_id", "ts"), rows)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with extracted(run, "alerts", batch, batch_id) as prices:
+            merge(run, prices)
+            touched = prices.groupBy("node_id").agg(F.min("ts").alias("since"))
+            _log_changes(run, _rescored(run, touched.join(thresholds, "node_id")))
 
-    realtime = landed.where(F.col("process") == REAL_TIME)
-    return for_each_batch(run, "alerts", realtime, parse_responses, apply, every)
+    return for_each_batch(run, "alerts", landed.where(F.col("process") == REAL_TIME), apply, every)
 
 
-def _rescored(history: DataFrame, touched: DataFrame, settings: AnomalySettings) -> DataFrame:
+def _rescored(run: Run, touched: DataFrame) -> DataFrame:
     """Scores of the touched nodes from `since` on, using only as many earlier rows as they need."""
-    reach = settings.scale.window + settings.seasonal_lag
-    reaches_change = F.coalesce(F.lead("ts", reach).over(in_time_order()) >= F.col("since"), F.lit(True))
-    context = history.join(touched, "node_id").withColumn("needed", reaches_change).where("needed")
+    settings = run.settings.anomaly
+    last_reached = F.lead("ts", settings.scale.window + settings.seasonal_lag).over(in_time_order())
+    context = (
+        run.prices.read(REAL_TIME)
+        .join(touched.hint("shuffle_hash"), "node_id")
+        .withColumn("last_reached", last_reached)
+        .where("last_reached IS NULL OR last_reached >= since")
+    )
     return (
         seasonal_naive_scores(context, settings, "process", "since", "threshold")
         .where("ts >= since")
         .withColumn("alert", exceeds(F.col("score"), F.col("threshold")))
     )
+
+
+def _log_changes(run: Run, rescored: DataFrame) -> None:
+    """Write the hours that alert now, and the new standing of those that alerted before."""
+    key = list(PRICE_KEY)
+    logged = alert_log(run).read().select(*key, F.lit(True).alias("logged"))
+    changes = rescored.join(logged, key, "left").where("alert OR logged").select(*_ALERT_LOG.names)
+    with scratch_table(changes, "alert-changes", run.spark) as rows:
+        alert_log(run).update(rows, lambda stored: stored.join(rows, key, "anti").unionByName(rows))

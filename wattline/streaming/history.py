@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.functions.times import day_of
 from wattline.operators.profiles import daily_statistics
-from wattline.operators.versions import current_rows
+from wattline.operators.versions import keyed_rows
 from wattline.plans.extraction import merge
 from wattline.plans.run import Run
 from wattline.schemas import DATE, DOUBLE, LONG, TEXT, TIME, struct
 from wattline.sources.market_table import MarketTable
-from wattline.sources.responses import parse_responses, valid_prices
-from wattline.streaming.batches import for_each_batch, quarantine
+from wattline.streaming.batches import extracted, for_each_batch
 
-_DAY_KEY = ["process", "node_id", "op_date"]
 _DAILY_PRICES = struct(
     process=TEXT,
     node_id=TEXT,
@@ -29,11 +26,11 @@ _DAILY_PRICES = struct(
 def upsert_responses(run: Run, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of service responses into the stored history, however late they come."""
 
-    def apply(parsed: DataFrame, batch_id: int) -> None:
-        quarantine(run, "upsert", parsed, batch_id)
-        merge(run, valid_prices(parsed))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with extracted(run, "upsert", batch, batch_id) as prices:
+            merge(run, prices)
 
-    return for_each_batch(run, "upsert", landed, parse_responses, apply, every)
+    return for_each_batch(run, "upsert", landed, apply, every)
 
 
 def daily_table(run: Run) -> MarketTable:
@@ -44,14 +41,11 @@ def maintain_daily_prices(run: Run, raw: DataFrame, every: str | None = None) ->
     """Keep `daily_table` current from a stream of price versions.
 
     A correction replaces an earlier price, which a running aggregate cannot take back. So versions
-    are merged into the history first, and the days they touch are summed again from there.
+    are merged into the history first, and the months they touch are summed again from there.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
         merge(run, batch)
-        touched = batch.withColumn("op_date", day_of()).select(*_DAY_KEY).distinct()
-        hours = run.prices.read_beside(batch).withColumn("op_date", day_of())
-        days = daily_statistics(hours.join(touched, _DAY_KEY, "semi"))
-        daily_table(run).replace(touched, days)
+        daily_table(run).write(daily_statistics(run.prices.read_beside(keyed_rows(batch))))
 
-    return for_each_batch(run, "daily_prices", raw, current_rows, apply, every)
+    return for_each_batch(run, "daily_prices", raw, apply, every)
