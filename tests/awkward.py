@@ -43,7 +43,8 @@ def _raw_prices() -> list[dict]:
         plain = series("N1", spiky)
 
         holed = series("n1", seasonal_prices(N_HOURS, seed + 1))
-        for index, value in zip((0, 1, 300, 301, 900, -1), (None, math.nan, math.inf, -math.inf, None, None)):
+        holes = {0: None, 1: math.nan, 300: math.inf, 301: -math.inf, 900: None, -1: None}
+        for index, value in holes.items():
             holed[index]["pml"] = value
         del holed[1200:1260], holed[500], holed[90:93]
 
@@ -86,8 +87,8 @@ def _raw_prices() -> list[dict]:
         rows.append(row | {"fecha": "", "fecha_extraccion": later + timedelta(seconds=1)})
     rows.append(rows[50] | {"pml": 9999.0})
     rows.append(rows[48] | {"fecha": "2025-02-04", "hora": 25, "pml": 9999.0})
-    rows += [rows[60] | {"node_id": None}, rows[70] | {"node_id": None}, rows[61] | {"ts": None}] * 2
-    return rows
+    keyless = [rows[60] | {"node_id": None}, rows[70] | {"node_id": None}, rows[61] | {"ts": None}]
+    return rows + keyless * 2
 
 
 def _landed_responses() -> list[dict]:
@@ -100,8 +101,10 @@ def _landed_responses() -> list[dict]:
         entry(day, -3.25, hora=25),
         entry(day, 0, hora=3, extra="ignored"),
         *(entry(day, "1", hora=value) for value in (0, 26, "x", None, "1.5", "99999999999")),
-        *(entry(day, value) for value in ("1,234.5", "NaN", "Infinity", "1e999", "", "5d", True, None, [1])),
-        *(entry(day, "1", fecha=value) for value in ("2025-02-30", "2025-4-14", "2025", " 2025-04-14", None)),
+        *(entry(day, value) for value in ("1,234.5", "NaN", "Infinity", "1e999", "", "5d")),
+        *(entry(day, value) for value in (True, None, [1])),
+        *(entry(day, "1", fecha=value) for value in ("2025-02-30", "2025-4-14", "2025", None)),
+        entry(day, "1", fecha=" 2025-04-14"),
         {"fecha": "2025-04-14", "hora": "9"},
         None,
     ]
@@ -110,7 +113,9 @@ def _landed_responses() -> list[dict]:
     texts = [
         body({"N1": odd_entries, None: [good], QUOTED_NODE: [good], "unasked": [good]}),
         body({"n1": [7, good, "text", [good]], "empty": [], "absent": None}),
-        json.dumps({"Resultados": [3, {"clv_nodo": "ALL", "Valores": [good]}], "status": "OK"}, indent=2),
+        json.dumps(
+            {"Resultados": [3, {"clv_nodo": "ALL", "Valores": [good]}], "status": "OK"}, indent=2
+        ),
         '{"status": "OK"}',
         '{"status": "OK", "Resultados": "none"}',
         '{"status": "ok", "Resultados": []}',
@@ -141,8 +146,9 @@ def _landed_responses() -> list[dict]:
 
 def _load_requests() -> list[dict]:
     many = [f"M{number:02d}" for number in range(41)]
+    mixed = ["N1", "n1", "N1", None, QUOTED_NODE, "～", "😀", "silent"]
     asked = [
-        ("MDA", ["N1", "n1", "N1", None, QUOTED_NODE, "～", "😀", "silent"], date(2025, 4, 14), date(2025, 4, 14)),
+        ("MDA", mixed, date(2025, 4, 14), date(2025, 4, 14)),
         ("MTR", ["N1", "new"], date(2025, 4, 14), date(2025, 5, 5)),
         ("MDA", [" N1 "], date(2025, 4, 14), date(2025, 4, 28)),
         ("MDA", ["N1"], date(2025, 5, 7), None),
@@ -198,7 +204,8 @@ def _archive_files() -> list[dict]:
         line.replace(" 02:", "T02:"),
         line.replace(" 02:", " 24:"),
         line.replace(",2025-03-09 02", ',"2025-03-09 02'),
-        *(line.replace("10.5", text) for text in ('"1,000.5"', "N/D", "inf", "nan", "1e999", "0x1p3")),
+        line.replace("10.5", '"1,000.5"'),
+        *(line.replace("10.5", text) for text in ("N/D", "inf", "nan", "1e999", "0x1p3")),
     ]
     texts = [
         "\n".join([ARCHIVE_HEADER, *lines]),

@@ -24,7 +24,9 @@ def hour(index: float, start: datetime = MONDAY) -> datetime:
     return start + timedelta(hours=index)
 
 
-def price_row(ts: datetime, pml: float | None, node: str = "N1", market: str = "MDA", **changes) -> dict:
+def price_row(
+    ts: datetime, pml: float | None, node: str = "N1", market: str = "MDA", **changes
+) -> dict:
     pml = None if pml is None else float(pml)
     return {
         "process": market,

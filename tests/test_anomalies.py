@@ -57,8 +57,11 @@ def test_decomposition_scores_follow_exactly_from_the_seasons(dataset):
     SELECT node_id, ts, y, trend, season, y - trend - season AS resid
     FROM ({REALTIME_PRICES})
     LEFT JOIN grid USING (node_id, ts)
-    LEFT JOIN (SELECT node_id, ts, max(season) OVER {HOUR_OF_WEEK} AS season FROM r) USING (node_id, ts)
-    WHERE node_id IN (SELECT node_id FROM grid WHERE ts < {TEST_START} GROUP BY ALL HAVING count(y) >= 504)
+    LEFT JOIN (SELECT node_id, ts, max(season) OVER {HOUR_OF_WEEK} AS season FROM r)
+        USING (node_id, ts)
+    WHERE node_id IN (
+        SELECT node_id FROM grid WHERE ts < {TEST_START} GROUP BY ALL HAVING count(y) >= 504
+    )
     """
     expected = dataset.sql(
         f"SELECT * EXCLUDE (scale) FROM ({scores_of(residuals)})", r=anomalies.score_decomposition
@@ -69,7 +72,9 @@ def test_decomposition_scores_follow_exactly_from_the_seasons(dataset):
 def test_learned_seasons_are_close_to_plain_medians(sample):
     distance = f"""
     SELECT median(abs(season - plain))
-    FROM (SELECT *, median(y - trend) FILTER (ts < {TEST_START}) OVER {HOUR_OF_WEEK} AS plain FROM r)
+    FROM (
+        SELECT *, median(y - trend) FILTER (ts < {TEST_START}) OVER {HOUR_OF_WEEK} AS plain FROM r
+    )
     """
     assert sample.value(distance, r=anomalies.score_decomposition) < 0.05
 
@@ -121,7 +126,10 @@ def test_spikes_get_high_isolation_scores(sample):
     assert sample.value(share, r=anomalies.score_isolation_forest) >= 0.8
 
 
-FITTED_SCORES = {"forest": anomalies.score_isolation_forest, "seasons": anomalies.score_decomposition}
+FITTED_SCORES = {
+    "forest": anomalies.score_isolation_forest,
+    "seasons": anomalies.score_decomposition,
+}
 ALL_SCORES = f"""
 {anomalies_sql.RULE_SCORES}
 UNION ALL SELECT 'isolation_forest', node_id, ts, score FROM forest
@@ -132,7 +140,8 @@ UNION ALL SELECT 'decomposition', node_id, ts, score FROM seasons
 def test_votes_follow_from_the_four_scores(odd):
     detectors = ("same_hour", "isolation_forest", "seasonal_naive", "decomposition")
     flags = ", ".join(
-        f"(count(*) FILTER (flag AND detector = '{name}'))::INT AS flag_{name}" for name in detectors
+        f"(count(*) FILTER (flag AND detector = '{name}'))::INT AS flag_{name}"
+        for name in detectors
     )
     expected = f"""
     SELECT node_id, ts, split, {flags}, (count(*) FILTER (flag))::INT AS votes
@@ -159,9 +168,8 @@ def test_the_detector_comparison_follows_from_the_four_scores(sample):
 
 def test_the_sketched_label_threshold_is_within_its_rank_error(sample):
     [estimate] = sample.result(anomalies.approx_label_threshold).to_pylist()
-    sizes = sample.sql(
-        f"SELECT abs(z) FROM ({anomalies_sql.DIVERGENCE_LABEL}) WHERE NOT mda_imputed AND z NOT NULL"
-    )[0].to_numpy()
+    in_scope = f"FROM ({anomalies_sql.DIVERGENCE_LABEL}) WHERE NOT mda_imputed AND z IS NOT NULL"
+    sizes = sample.sql(f"SELECT abs(z) {in_scope}")[0].to_numpy()
     assert estimate["n"] == len(sizes)
     assert (sizes < estimate["threshold"]).mean() == pytest.approx(0.98, abs=0.001)
     assert estimate["n_labelled"] == (sizes > estimate["threshold"] + 1e-12).sum()

@@ -61,7 +61,7 @@ def test_late_evening_is_closer_to_midnight_than_noon_is(one_series):
 
 
 def test_lags_never_cross_series(spark):
-    rows = price_rows([1] * 30) + price_rows([2] * 30, node="N2") + price_rows([3] * 30, market="MTR")
+    rows = price_rows([1] * 30) + price_rows([2] * 30, "N2") + price_rows([3] * 30, market="MTR")
     lagged = features(spark, rows).pml_lag24.to_numpy().reshape(3, 30)
     assert np.isnan(lagged[:, :24]).all()
     assert (lagged[:, 24:].T == [1, 2, 3]).all()
@@ -70,7 +70,7 @@ def test_lags_never_cross_series(spark):
 def test_later_prices_change_no_earlier_feature(spark, one_series):
     changed = features(spark, price_rows([*PRICES[:230], *(PRICES[230:] + 999)]))
     history = one_series.filter(regex="lag|roll").columns
-    pd.testing.assert_frame_equal(changed[history][:231], one_series[history][:231], check_exact=True)
+    assert changed[history][:231].equals(one_series[history][:231])
     assert (changed[history].iloc[-1] != one_series[history].iloc[-1]).any()
 
 
@@ -131,7 +131,8 @@ def test_a_refresh_replaces_the_published_days_and_leaves_older_ones(spark, run)
     preparation.publish_features(run, clean(spark, old))
     published = F.col("fecha_dt") >= F.lit(date(2025, 2, 23))
     kept = feature_rows(clean(spark, old), DEFAULTS.features).where(~published)
-    expected = kept.union(feature_rows(clean(spark, new), DEFAULTS.features).where(published)).toArrow()
+    renewed = feature_rows(clean(spark, new), DEFAULTS.features).where(published)
+    expected = kept.union(renewed).toArrow()
     for _ in range(2):
         assert preparation.refresh_recent_features(run, frame(spark, new)).count() == 62 * 24
         assert_same_rows(run.features.read(), expected)

@@ -31,7 +31,9 @@ WHERE split = 'test' AND NOT mda_imputed AND node_id IN (
 
 WALK_FORWARD_HOURS = f"""
 WITH hours AS ({DAY_AHEAD_FEATURES})
-SELECT node_id, ts, (row_number() OVER (day ORDER BY ts))::INT AS step, pml AS actual, pml_lag168 AS naive
+SELECT
+    node_id, ts, (row_number() OVER (day ORDER BY ts))::INT AS step,
+    pml AS actual, pml_lag168 AS naive
 FROM hours
 WHERE split = 'test' AND node_id IN (
     SELECT node_id FROM hours WHERE split = 'train' AND pml + pml_lag24 + pml_lag168 IS NOT NULL
@@ -101,9 +103,9 @@ def test_forecasts_follow_each_nodes_range_and_daily_shape(sample):
     checks = f"""
     WITH training AS ({HORIZON_SAMPLES})
     SELECT
-        bool_and(forecast BETWEEN lo - (hi - lo) / 4 - 0.01 AND hi + (hi - lo) / 4 + 0.01) AS bounded,
+        bool_and(abs(forecast - (lo + hi) / 2) <= 0.75 * (hi - lo) + 0.01) AS bounded,
         bool_and(forecast = round(forecast, 2)) AS in_cents,
-        bool_and(contains(model, node_id) AND contains(model, horizon) AND contains(model, run_id)) AS named,
+        bool_and(model = concat_ws('_', 'boosted', horizon, node_id, run_id)) AS named,
         corr(forecast, usual) FILTER (horizon = 'day_ahead') > 0.7 AS shaped
     FROM (SELECT *, hour(ts) AS hora_dia FROM r)
     JOIN (SELECT node_id, horizon, min(pml) AS lo, max(pml) AS hi FROM training GROUP BY ALL)
@@ -118,7 +120,9 @@ def test_forecasts_follow_each_nodes_range_and_daily_shape(sample):
 
 def test_every_saved_model_reproduces_its_forecasts(odd):
     expected = odd.sql(f"""
-        SELECT node_id, horizon, n_train, train_end, count(ts) AS n_forecasts, count(ts) AS n_reproduced
+        SELECT
+            node_id, horizon, n_train, train_end,
+            count(ts) AS n_forecasts, count(ts) AS n_reproduced
         FROM ({forecasts_sql.TRAINING_SETS})
         LEFT JOIN ({forecasts_sql.FORECAST_HOURS}) USING (node_id, horizon)
         GROUP BY ALL
@@ -194,6 +198,20 @@ def test_the_comparison_scores_each_model_on_its_own_backtest(odd):
     assert_same_rows(result.select(expected.column_names), expected)
 
 
+def test_the_leaderboard_pools_the_errors_of_all_nodes(odd):
+    pooled = """
+    SELECT
+        horizon, model, count(*) AS n_nodes, count(*) FILTER (place = 1) AS n_wins,
+        weighted_avg(mae, n) AS mae, sqrt(weighted_avg(rmse ** 2, n)) AS rmse,
+        (rank() OVER (PARTITION BY horizon ORDER BY weighted_avg(r.mae, n)))::INT AS place
+    FROM r
+    GROUP BY horizon, model
+    """
+    expected = odd.sql(pooled, r=forecasts.compare_forecasters)
+    result = odd.result(forecasts.forecaster_leaderboard)
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
 def test_no_backtest_sees_a_price_before_its_time(spark):
     prices = seasonal_prices(24 * 100, seed=1)
     changed_from = 24 * 92 + 12
@@ -206,7 +224,8 @@ def test_no_backtest_sees_a_price_before_its_time(spark):
 
     before, after = backtests(prices), backtests(changed)
     moment = price_rows(prices)[changed_from]["ts"]
-    unaware = np.where(before.horizon == "h1", before.ts <= moment, before.ts.dt.date <= moment.date())
+    by_day = before.ts.dt.date <= moment.date()
+    unaware = np.where(before.horizon == "h1", before.ts <= moment, by_day)
     assert before.forecast[unaware].equals(after.forecast[unaware])
     affected = before[before.forecast != after.forecast]
     assert affected.groupby(["model", "horizon"]).ngroups == 8
@@ -239,12 +258,14 @@ def test_tuning_equals_fitting_each_fold_by_hand(spark, odd):
         assert own.is_best.tolist() == (own.cv_mae == own.cv_mae.min()).tolist()
         assert own.test_mae.notna().tolist() == own.is_best.tolist()
         for trial in own.itertuples():
-            chosen = replace(horizon.boosting, **{name: getattr(trial, name) for name in vars(tuning.grid)})
+            drawn = {name: getattr(trial, name) for name in vars(tuning.grid)}
+            chosen = replace(horizon.boosting, **drawn)
             errors = [[] for _ in range(5)]
             for fold in folds[folds.horizon == horizon.name].itertuples():
-                rows = samples[(samples.node_id == fold.node_id) & (samples.horizon == horizon.name)]
-                parts = rows.ts <= fold.train_end, rows.ts.between(fold.test_start, fold.test_end)
-                errors[fold.fold] += absolute_errors(horizon, chosen, *(rows[part] for part in parts))
+                rows = samples.groupby(["node_id", "horizon"]).get_group(fold[1:3])
+                training = rows[rows.ts <= fold.train_end]
+                tested = rows[rows.ts.between(fold.test_start, fold.test_end)]
+                errors[fold.fold] += absolute_errors(horizon, chosen, training, tested)
             assert trial.n_scored == sum(map(len, errors))
             # The inputs here come from SQL, whose last digits can move a value to the next bin.
             assert list(trial.fold_mae) == pytest.approx([np.mean(e) for e in errors], rel=0.02)

@@ -92,7 +92,8 @@ def test_the_state_advances_except_where_a_chunk_failed(run, load):
 
     later = replace(run, run_id="20250506T060000")
     load(later)
-    assert [(row.node_id, row.event) for row in later.events().collect()] == [("N2", "MDA_state_behind")]
+    [warning] = later.events().collect()
+    assert (warning.node_id, warning.event) == ("N2", "MDA_state_behind")
     assert later.prices.read().count() == 50
 
 

@@ -34,7 +34,8 @@ def output(run, name):
     ],
 )
 def test_a_request_is_clipped_to_what_was_published(spark, market, start, end, status, last_day):
-    asked = {"process": market, "start_date": start, "end_date": end, "requested_at": datetime(2026, 9, 6)}
+    asked = {"process": market, "start_date": start, "end_date": end}
+    asked["requested_at"] = datetime(2026, 9, 6)
     window = publication_windows(frame(spark, [asked], LOAD_REQUESTS), DEFAULTS.extraction).first()
     assert (window.status, window.window_end) == (status, last_day)
 
@@ -127,8 +128,8 @@ def test_a_csv_file_on_disk_is_merged_into_the_history(run, tmp_path):
 
 
 def test_an_export_keeps_any_text(spark, tmp_path):
-    texts = ["", " ", "\t", "\r", "a\r", "\n", "\r\n", '"', '""', '"a"', "\\", '\\"', "#", ",", "\\N"]
-    texts += ["null", "NaN", "\0", "a\0b", "\ufeff", "\u2028", "é😀"]
+    texts = ["", " ", "\t", "\r", "a\r", "\n", "\r\n", '"', '""', '"a"', "\\", '\\"', "#", ","]
+    texts += ["\\N", "null", "NaN", "\0", "a\0b", "\ufeff", "\u2028", "é😀"]
     rows = [price_row(hour(0), 1, text, text, fecha=text) for text in texts]
     price_csv.export_prices(frame(spark, rows), str(tmp_path))
     assert_same_rows(price_csv.read_exported_prices(spark, str(tmp_path)), frame(spark, rows))

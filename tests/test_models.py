@@ -132,7 +132,8 @@ def _plain_stl(y, season, robust_iterations):
 
 
 def test_decomposition_equals_pointwise_regressions():
-    y = np.log(seasonal_prices(168 * 8, seed=3, noise=1) + np.random.default_rng(3).normal(0, 9, 168 * 8))
+    noise = np.random.default_rng(3).normal(0, 9, 168 * 8)
+    y = np.log(seasonal_prices(168 * 8, seed=3, noise=1) + noise)
     y[[100, 700]] += 1.5
     chosen = DecompositionSettings(passes=1, inner_iterations=1, robust_iterations=1)
     _, daily = _plain_stl(y, chosen.daily, 1)
@@ -232,7 +233,8 @@ def test_arma_shocks_and_projections_equal_the_recursion(ma):
 
     np.testing.assert_allclose(model.shocks(x, y), recursion(300)[1], atol=1e-9)
     projected = model.project(x, y, np.array([100, 200]), steps=24)
-    np.testing.assert_allclose(projected, [recursion(k)[0][k : k + 24] for k in (100, 200)], atol=1e-9)
+    expected = [recursion(known)[0][known : known + 24] for known in (100, 200)]
+    np.testing.assert_allclose(projected, expected, atol=1e-9)
 
 
 SEQUENCES = {
@@ -252,7 +254,8 @@ def test_partial_autocorrelations_solve_the_yule_walker_equations(x):
         np.linalg.solve(r[np.abs(np.subtract.outer(range(k), range(k)))], r[1 : k + 1])[-1]
         for k in range(1, max_lag + 1)
     ]
-    np.testing.assert_allclose(dependence.partial_autocorrelations(x, max_lag), expected, atol=1e-10)
+    actual = dependence.partial_autocorrelations(x, max_lag)
+    np.testing.assert_allclose(actual, expected, atol=1e-10)
 
 
 @pytest.mark.parametrize("x", SEQUENCES.values(), ids=SEQUENCES)

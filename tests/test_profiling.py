@@ -60,7 +60,7 @@ def test_the_sample_is_uniform_and_drawn_without_replacement(sample):
     assert len(drawn) == len(drawn.drop_duplicates().merge(population)) == 5000
     for column in ("pml", "ts"):
         everyone, chosen = np.sort(population[column]), np.sort(drawn[column])
-        shares = [np.searchsorted(side, everyone, "right") / len(side) for side in (everyone, chosen)]
+        shares = [side.searchsorted(everyone, "right") / len(side) for side in (everyone, chosen)]
         assert np.abs(shares[0] - shares[1]).max() <= 0.04
 
 
@@ -78,8 +78,8 @@ def test_the_normal_plot_uses_exact_quantiles(dataset):
 
 def test_normal_quantiles_hold_in_the_far_tails(spark):
     probabilities = [1e-300, 1e-13, 1e-5, 0.07, 0.5, 0.93, 1 - 1e-13]
-    rows = with_normal_quantile(spark.createDataFrame(pa.table({"p": probabilities})), F.col("p"), "z")
-    for row in rows.collect():
+    rows = spark.createDataFrame(pa.table({"p": probabilities}))
+    for row in with_normal_quantile(rows, F.col("p"), "z").collect():
         assert row.z == pytest.approx(NormalDist().inv_cdf(row.p), rel=1e-14)
 
 
@@ -95,7 +95,8 @@ def _as_table(rows: list[tuple], like: pa.Table) -> pa.Table:
 def test_each_series_is_tested_for_stationarity_in_time_order(dataset):
     adf, kpss, summary = [], [], []
     for key, rows in _each_series(dataset):
-        x, daily, weekly = (rows[name].dropna().to_numpy() for name in ("pml", "seasonal24", "seasonal168"))
+        sequences = (rows.pml, rows.seasonal24, rows.seasonal168)
+        x, daily, weekly = (values.dropna().to_numpy() for values in sequences)
         adf.append((*key, len(x), *dependence.augmented_dickey_fuller(x)))
         kpss += [(*key, kind, len(x), *dependence.kpss(x, kind)) for kind in ("c", "ct")]
         p_values = [adf[-1][-1], kpss[-2][-1], kpss[-1][-1]]
@@ -132,7 +133,8 @@ def test_a_value_held_by_most_rows_is_ranked_in_pieces(spark):
     rows = spark.range(500_000).select(F.lit("MDA").alias("process"), value.alias("pml"))
     counts = ranks.value_counts(rows, ["process"], F.col("pml"))
     placed = ranks.positions(ranks.ranked(counts, ["process"]), ["process"])
-    result = placed.withColumn("task", F.spark_partition_id()).toArrow().sort_by("position").to_pandas()
+    placed = placed.withColumn("task", F.spark_partition_id())
+    result = placed.toArrow().sort_by("position").to_pandas()
     np.testing.assert_array_equal(result.position, np.arange(500_000))
     np.testing.assert_array_equal(result.value, np.sort(rows.toArrow()["pml"]))
     assert result.task[result.value == 0].nunique() > 1
@@ -142,7 +144,8 @@ def test_a_value_held_by_most_rows_is_ranked_in_pieces(spark):
 def test_a_single_quantile_is_exact_with_and_without_ties(spark, level):
     values = np.concatenate([np.zeros(120_000), np.random.default_rng(0).lognormal(size=240_000)])
     rows = materialize(spark.createDataFrame(pa.table({"value": values})), "test-values")
-    assert ranks.single_quantile(rows, level) == pytest.approx(np.quantile(values, level), rel=1e-10)
+    expected = pytest.approx(np.quantile(values, level), rel=1e-10)
+    assert ranks.single_quantile(rows, level) == expected
 
 
 def test_a_summary_too_large_to_broadcast_is_joined_instead(spark):

@@ -23,7 +23,7 @@ def traced(spark, rows) -> dict:
 def test_offsets_go_outwards_with_the_past_first(spark):
     offsets = [-168, 168, -336, 336, -504, 504]
     centres = [4 * WEEK + n_blocked for n_blocked in range(7)]
-    zeros = [at + offset for n_blocked, at in enumerate(centres) for offset in [0, *offsets[:n_blocked]]]
+    zeros = [at + offset for count, at in enumerate(centres) for offset in [0, *offsets[:count]]]
     rows = traced(spark, price_rows([5] * 9 * WEEK, placeholders=zeros))
     assert [rows[hour(at)].donor_offset for at in centres] == [*offsets, None]
 
@@ -77,7 +77,8 @@ def test_the_clean_table_is_written_only_if_the_invariants_hold(spark, run, rows
     report = preparation.preprocess(run)
     assert [text.split(":")[0] for text in report.problems] == ([problem] if problem else [])
     assert run.clean.exists() == (problem is None)
-    record = json.loads(Path(run.workspace.path, f"metrics/preprocess_{run.run_id}.json").read_text())
+    file = Path(run.workspace.path, "metrics", f"preprocess_{run.run_id}.json")
+    record = json.loads(file.read_text())
     assert record["status"] == ("failed" if problem else "succeeded")
     assert record["counts"]["rows"] == len(rows)
 

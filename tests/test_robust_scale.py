@@ -22,9 +22,9 @@ def mad(values) -> float:
 
 
 def test_the_window_ends_at_the_previous_row(spark):
-    result = scales(spark, price_rows(VALUES))
-    assert result["mad"][48:].tolist() == [mad(VALUES[row - 48 : row]) for row in range(48, 300)]
-    assert result["mad"][48:].tolist() != [mad(VALUES[row - 47 : row + 1]) for row in range(48, 300)]
+    found = scales(spark, price_rows(VALUES))["mad"][48:].tolist()
+    assert found == [mad(VALUES[row - 48 : row]) for row in range(48, 300)]
+    assert found != [mad(VALUES[row - 47 : row + 1]) for row in range(48, 300)]
 
 
 def test_a_scale_needs_a_full_window_of_rows_and_enough_values(spark):

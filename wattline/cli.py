@@ -56,8 +56,8 @@ def _route(run: Run, args: argparse.Namespace) -> list[StageReport]:
 
 def _extract(run: Run, args: argparse.Namespace) -> list[StageReport]:
     """Extract the landed responses, check their coverage and merge them into the history."""
-    tables = (read_table(run.spark, args.data, name) for name in ("landed_responses", "load_requests"))
-    report = extraction.extract(run, *tables)
+    landed = read_table(run.spark, args.data, "landed_responses")
+    report = extraction.extract(run, landed, read_table(run.spark, args.data, "load_requests"))
     extraction.merge(run, extraction.extracted_prices(run))
     return [report]
 

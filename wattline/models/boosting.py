@@ -78,6 +78,7 @@ def fit(
     )
     trees = [pack.add_tree(number) for number in range(settings.trees)]
     split_inputs, split_bins, gains, leaves = (np.stack(part, axis=1) for part in zip(*trees))
+    n_inputs = len(pack.bins)
     return [
         Ensemble(
             base=bases[model],
@@ -85,7 +86,7 @@ def fit(
             split_inputs=split_inputs[model],
             split_bins=split_bins[model],
             leaves=(leaves[model] * unit).astype(np.float32),
-            gains=np.bincount(split_inputs[model].flat, gains[model].flat, len(pack.bins)) * unit**2,
+            gains=np.bincount(split_inputs[model].flat, gains[model].flat, n_inputs) * unit**2,
         )
         for model, unit in enumerate(units)
     ]
@@ -144,7 +145,7 @@ class _Pack:
         sizes = np.bincount(leaf[drawn], minlength=self.heap_size)
         steps = settings.rate * totals / np.maximum(sizes, 1)
         self.residuals -= steps.take(leaf)
-        return *(part[self.branches] for part in splits), steps[self.leaves]
+        return *(part[self.branches] for part in splits), steps[self.leaves].astype(np.float32)
 
     def _grow(self, columns: np.ndarray, drawn: np.ndarray) -> tuple[tuple, np.ndarray]:
         """Split level by level on the `drawn` rows. Returns the splits and every row's leaf."""

@@ -43,7 +43,8 @@ def rollup(flags: DataFrame) -> DataFrame:
         flags.where(F.col("score").isNotNull())
         .groupBy("node_id", month_of().alias("start"))
         .agg(F.count("*").alias("n_scored"), F.count_if("alert").alias("n_alerts"))
-        .withColumns({"month": month_label(F.col("start")), "quarter": quarter_label(F.col("start"))})
+        .withColumn("month", month_label(F.col("start")))
+        .withColumn("quarter", quarter_label(F.col("start")))
     )
     grain = (
         F.when(F.col("quarter").isNotNull(), "node_quarter")

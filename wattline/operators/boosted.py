@@ -23,7 +23,9 @@ _PACK_ROWS = 30_000
 
 BACKTEST = schemas.struct(ts=TIME, actual=DOUBLE, naive=DOUBLE, forecast=DOUBLE)
 
-_FITTED = StructType([schemas.MODELS[name] for name in ("n_train", "train_end", "gains", "ensemble")])
+_FITTED = StructType(
+    [schemas.MODELS[name] for name in ("n_train", "train_end", "gains", "ensemble")]
+)
 _PREDICTED = schemas.struct(ts=TIME, forecast=DOUBLE, model=TEXT, run_id=TEXT, origin=TIME)
 _FOLD_ERRORS = schemas.struct(fold=INT, n=LONG, absolute_error=DOUBLE)
 
@@ -150,7 +152,7 @@ def draw_candidates(tuning: TuningSettings) -> dict[int, dict[str, float]]:
 def cross_validate(
     folded: DataFrame, horizons: Sequence[Horizon], tuning: TuningSettings
 ) -> DataFrame:
-    """Per horizon and candidate, the mean absolute error of each fold over all nodes.
+    """Per horizon and candidate: its settings, and each fold's mean absolute error over all nodes.
 
     Every node, horizon and candidate is a unit of work of its own, so the search spreads over the
     cluster even when there are few nodes.
@@ -172,17 +174,26 @@ def cross_validate(
                 ],
             }
 
-    trials = folded.select(
-        *MODEL_KEY, "ts", "inputs", "pml", "fold", F.explode(F.lit(list(candidates))).alias("candidate")
-    )
+    each_candidate = F.explode(F.lit(list(candidates))).alias("candidate")
+    trials = folded.select(*MODEL_KEY, "ts", "inputs", "pml", "fold", each_candidate)
     # The folds of a series train on half its rows on average.
     pack_rows = 2 * _PACK_ROWS // tuning.folds
+    errors = per_pack(trials, ["horizon", "candidate"], validate_pack, _FOLD_ERRORS, pack_rows)
+    return _candidate_scores(errors, tuning)
+
+
+def _candidate_scores(errors: DataFrame, tuning: TuningSettings) -> DataFrame:
+    points = draw_candidates(tuning).values()
+    drawn = (
+        F.element_at(F.lit([point[name] for point in points]), F.col("candidate")).alias(name)
+        for name in asdict(tuning.grid)
+    )
     in_fold_order = F.sort_array(F.collect_list(F.struct("fold", "mae")))["mae"]
+    scores = {"n_scored": F.sum("n"), "fold_mae": in_fold_order, "cv_mae": F.avg("mae")}
     return (
-        per_pack(trials, ["horizon", "candidate"], validate_pack, _FOLD_ERRORS, pack_rows)
-        .groupBy("horizon", "candidate", "fold")
+        errors.groupBy("horizon", "candidate", "fold")
         .agg(F.sum("n").alias("n"), (F.sum("absolute_error") / F.sum("n")).alias("mae"))
         .groupBy("horizon", "candidate")
-        .agg(F.sum("n").alias("n_scored"), in_fold_order.alias("fold_mae"))
-        .withColumn("cv_mae", F.aggregate("fold_mae", F.lit(0.0), lambda a, b: a + b) / len(folds))
+        .agg(*(score.alias(name) for name, score in scores.items()))
+        .select("horizon", "candidate", *drawn, *scores)
     )

@@ -38,11 +38,10 @@ def components(prices: DataFrame, settings: DecompositionSettings) -> DataFrame:
 
 
 def variance_shares(parts: DataFrame) -> DataFrame:
-    """Per node, each part's variance over that of `y`. Parts correlate, so these need not sum to 1."""
-    shares = (F.try_divide(F.var_pop(name), F.var_pop("y")).alias(f"{name}_share") for name in PARTS)
-    return parts.groupBy("node_id").agg(
-        F.count("*").alias("n"), F.var_pop("y").alias("y_variance"), *shares
-    )
+    """Per node, each part's variance over that of `y`. Correlated parts need not sum to 1."""
+    total = F.var_pop("y")
+    shares = (F.try_divide(F.var_pop(name), total).alias(f"{name}_share") for name in PARTS)
+    return parts.groupBy("node_id").agg(F.count("*").alias("n"), total.alias("y_variance"), *shares)
 
 
 def seasonal_baseline(

@@ -76,7 +76,7 @@ def decomposition_scores(
 
 
 def isolation_scores(features: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Score how rare an hour's price ratios and calendar terms are among its node's training rows."""
+    """Score how rare an hour's ratios and calendar terms are among its node's training rows."""
 
     def score_node(series: Series) -> Series | None:
         n_train = int(series["trains"].sum())
@@ -102,17 +102,18 @@ def with_rule_scores(hours: DataFrame, settings: AnomalySettings) -> DataFrame:
     """Add both rule-based scores to all real-time hours in one pass, named by their detectors."""
     residuals = {name: _residual(name) for name in RULE_DETECTORS}
     rows = _with_expectations(hours, settings).withColumns(residuals)
-    measured = with_rolling_mad(rows.select(*hours.columns, *residuals), RULE_DETECTORS, settings.scale)
+    rows = rows.select(*hours.columns, *residuals)
+    measured = with_rolling_mad(rows, RULE_DETECTORS, settings.scale)
     return measured.select(*hours.columns, *(F.abs(scaled(name)).alias(name) for name in residuals))
 
 
 def with_fitted_scores(hours: DataFrame, features: DataFrame, settings: Settings) -> DataFrame:
     """Add the scores of the two detectors that are fitted, on training rows of `features` only."""
-    key = ["node_id", "ts"]
+    key, test_start = ["node_id", "ts"], settings.features.test_start
     prices = features.select(*key, "pml")
     fitted = {
         "isolation_forest": isolation_scores(features, settings.anomaly.forest),
-        "decomposition": decomposition_scores(prices, settings.anomaly, settings.features.test_start),
+        "decomposition": decomposition_scores(prices, settings.anomaly, test_start),
     }
     for name, scores in fitted.items():
         hours = hours.join(scores.select(*key, F.col("score").alias(name)), key, "left")

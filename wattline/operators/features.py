@@ -84,7 +84,9 @@ def with_inputs(prices: DataFrame, settings: FeatureSettings, keys: Sequence[str
     return rows.withColumns(lags).withColumns(calendar_terms())
 
 
-def _pooled(name: str, means: Sequence[str], stds: Sequence[str], part_size: int) -> dict[str, Column]:
+def _pooled(
+    name: str, means: Sequence[str], stds: Sequence[str], part_size: int
+) -> dict[str, Column]:
     """`<name>_mean` and `<name>_std` of equally large parts, from their means and deviations.
 
     The total scatter is the scatter between the parts plus that within them. It is null if any
@@ -93,7 +95,8 @@ def _pooled(name: str, means: Sequence[str], stds: Sequence[str], part_size: int
     count = len(means)
     shifts = [f"({mean} - {means[0]})" for mean in means[1:]]
     centre = f"(({' + '.join(shifts)}) / {count})"
-    between = " + ".join(f"{shift} * {shift}" for shift in shifts) + f" - {count} * {centre} * {centre}"
+    squares = " + ".join(f"{shift} * {shift}" for shift in shifts)
+    between = f"{squares} - {count} * {centre} * {centre}"
     within = " + ".join(f"{std} * {std}" for std in stds) or "0"
     scatter = f"{part_size} * ({between}) + {part_size - 1} * ({within})"
     return {
@@ -116,8 +119,8 @@ def _with_rolling(rows: DataFrame, size: int, order: WindowSpec) -> DataFrame:
     if count in (1, size):
         frame = order.rowsBetween(-size, -1)
         full = F.count("pml").over(frame) == size
-        mean, std = F.avg("pml").over(frame), F.stddev_samp("pml").over(frame)
-        return rows.withColumns({f"{name}_mean": F.when(full, mean), f"{name}_std": F.when(full, std)})
+        mean, std = (F.when(full, of("pml").over(frame)) for of in (F.avg, F.stddev_samp))
+        return rows.withColumns({f"{name}_mean": mean, f"{name}_std": std})
 
     part = size // count
     means, stds = (
@@ -142,7 +145,8 @@ def _with_frozen(rows: DataFrame, keys: Sequence[str], order: WindowSpec) -> Dat
     describe the means of the seven previous such days.
     """
     day = whole(in_time_order([*keys, "fecha_dt"]))
-    summary = F.struct(F.avg("pml").over(day).alias("mean"), F.stddev_samp("pml").over(day).alias("std"))
+    mean, std = F.avg("pml").over(day), F.stddev_samp("pml").over(day)
+    summary = F.struct(mean.alias("mean"), std.alias("std"))
     # Only the last row of a day carries its summary, so skipping nulls steps back by whole days.
     days = {
         f"day{back}": F.expr(f"lag(closing, {back}) IGNORE NULLS").over(order)

@@ -19,7 +19,7 @@ from wattline.sources.folders import materialize
 SKETCH_ACCURACY = 10_000
 
 _RANGES_PER_TASK = 4
-_MAX_FETCHED_VALUES = 100_000
+_MAX_FETCHED_VALUES = 2000
 _POSITIONS_PER_PIECE = 100_000
 
 
@@ -44,7 +44,7 @@ def _with_ranges(counts: DataFrame) -> DataFrame:
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to the non-null value counts how many values lie `below`, and the group's `n` and `mean`."""
+    """Add to non-null value counts how many values lie `below`, and the group's `n` and `mean`."""
     counts = _with_ranges(counts.where(F.col("value").isNotNull()))
     group = Window.partitionBy(*keys)
     ranges = (

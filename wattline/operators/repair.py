@@ -53,8 +53,10 @@ def trace_repairs(current: DataFrame, settings: RepairSettings) -> DataFrame:
         for side in neighbours
     }
     nearest = F.least(-F.col("to_past"), "to_future", F.lit(settings.tries * settings.period_hours))
-    offset = F.when(-F.col("to_past") == nearest, -nearest).when(F.col("to_future") == nearest, nearest)
-    donor = F.when(F.col("donor_offset") < 0, F.col("past")).when(F.col("donor_offset") > 0, F.col("future"))
+    offset = F.when(F.col("to_past") == -nearest, -nearest)
+    offset = offset.when(F.col("to_future") == nearest, nearest)
+    donor = F.when(F.col("donor_offset") < 0, F.col("past"))
+    donor = donor.when(F.col("donor_offset") > 0, F.col("future"))
     prices = {name: F.when(needs_donor(), donor[name]).otherwise(F.col(name)) for name in PRICES}
     return (
         current.withColumns(marks)

@@ -57,7 +57,8 @@ def with_folds(training: DataFrame, n_folds: int) -> DataFrame:
     fold_size = quotient(F.col("n"), n_folds + 1)
     folds_after = quotient(F.col("n") - F.col("position"), F.nullif(fold_size, F.lit(0)))
     return (
-        training.withColumns({"position": F.row_number().over(order), "n": F.count("*").over(whole(order))})
+        training.withColumn("position", F.row_number().over(order))
+        .withColumn("n", F.count("*").over(whole(order)))
         .where(fold_size > 0)
         .withColumn("fold", F.greatest(n_folds - 1 - folds_after, F.lit(-1)).cast("int"))
         .drop("position", "n")

@@ -19,6 +19,9 @@ from wattline.operators.partitioning import spread
 
 Series = dict[str, Any]
 
+# A model takes memory however short its series is.
+_MAX_PACK_SERIES = 16
+
 
 def per_series(
     rows: DataFrame,
@@ -101,7 +104,7 @@ def _packs(every_series: Iterable[Series], pack_rows: int) -> Iterator[list[Seri
     for series in every_series:
         pack.append(series)
         size += len(series["ts"])
-        if size >= pack_rows:
+        if size >= pack_rows or len(pack) == _MAX_PACK_SERIES:
             yield pack
             pack, size = [], 0
     if pack:

@@ -1,4 +1,4 @@
-"""Getting prices in: planning calls, extracting responses and archives, merging into the history."""
+"""Getting prices in: planning calls, extracting responses and archives, and merging them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ STAGE = "extract"
 
 
 def plan(run: Run, load_requests: DataFrame) -> DataFrame:
-    """A dry run: the calls that the requests would take. Totals and invalid requests are reported."""
+    """A dry run: the calls the requests would take. Totals and invalid requests are reported."""
     settings = run.settings.extraction
     windows = requests.publication_windows(load_requests, settings)
     invalid = windows.where(F.col("status") == "invalid").select(*load_requests.columns, "status")

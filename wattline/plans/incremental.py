@@ -1,4 +1,4 @@
-"""Incremental loading: only each series' overlap window, with a state log checked against the data."""
+"""Incremental loading of overlap windows, with a state log that is checked against the data."""
 
 from datetime import date
 
@@ -88,7 +88,6 @@ def _account(
         .join(sizes, list(SERIES), "left")
         .join(held.withColumn("held", F.lit(True)), list(SERIES), "left")
         .fillna({**dict.fromkeys([*counts, "n_rows"], 0), "held": False})
-        .select(
-            "process", "node_id", "from_date", "to_date", *counts, "n_rows", "held", mark.alias("mark")
-        )
+        .withColumn("mark", mark)
+        .select("process", "node_id", "from_date", "to_date", *counts, "n_rows", "held", "mark")
     )

@@ -85,7 +85,7 @@ def _require_clean_columns(rows: DataFrame) -> None:
 
 
 def publish_features(run: Run, clean: DataFrame, market: str | None = None) -> StageReport:
-    """Write the feature table of each market that `clean` has rows of; `market` names the only one."""
+    """Write the feature table of each market in `clean`; name the `market` if there is only one."""
     _require_clean_columns(clean)
     run.features.write(feature_rows(clean, run.settings.features))
     return finish_features(run, run.features.read(market))

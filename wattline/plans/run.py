@@ -64,7 +64,7 @@ class Run:
         settings: Settings = DEFAULTS,
         run_id: str | None = None,
     ) -> Run:
-        """Begin a run, by default in a new workspace in the shared folder and named for the time."""
+        """Begin a run. By default it is named for the time and gets a new, shared workspace."""
         run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
         if not re.fullmatch(r"\d{8}T\d{6}", run_id):
             raise InvalidInputError(f"a run id looks like 20250505T060000, not {run_id!r}")
@@ -95,7 +95,7 @@ class Run:
     def save(self, name: str, rows: DataFrame, *partitions: str, **options: Any) -> DataFrame:
         """Write one of this run's outputs, and return it as read from there."""
         folder = self.output(name)
-        rows.write.mode("overwrite").options(**options).partitionBy(*partitions).parquet(folder.path)
+        rows.write.options(**options).parquet(folder.path, "overwrite", list(partitions))
         return read_or_empty(folder, rows.schema)
 
     def log_events(self, stage: str, *events: DataFrame) -> None:

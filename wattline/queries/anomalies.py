@@ -78,7 +78,8 @@ def score_decomposition(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Each hour scored against a trailing trend and seasons learned on the training period."""
-    prices, test_start = materialize(_prices(spark, data_dir), "prices"), settings.features.test_start
+    prices = materialize(_prices(spark, data_dir), "prices")
+    test_start = settings.features.test_start
     anomalies.log_short_histories(Run.start(spark, workspace, settings), prices, test_start)
     return detectors.decomposition_scores(prices, settings.anomaly, test_start).drop("pml", "scale")
 
@@ -95,7 +96,8 @@ def weekly_change_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Write and return the 1% of each node's hours that changed most against the week before."""
-    table = materialize(alerts.alert_table(_weekly_change_flags(spark, data_dir, settings)), "alerts")
+    flags = _weekly_change_flags(spark, data_dir, settings)
+    table = materialize(alerts.alert_table(flags), "alerts")
     return anomalies.publish_alerts(Run.start(spark, workspace, settings), table, "weekly_changes")
 
 
@@ -141,7 +143,7 @@ def approx_label_threshold(
 def detector_thresholds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rule-based detectors calibrated on training hours, and the rates they reach afterwards."""
+    """The rule-based detectors calibrated on training hours, and the rates they then reach."""
     pairs = studies.rule_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
     flags = detection_quality.calibrated(pairs, RULE_DETECTORS, settings.anomaly.alert_rate)
     return detection_quality.flag_rates(flags, RULE_DETECTORS)

@@ -135,11 +135,13 @@ FROM ({PAIR_MARKETS})
 
 DIVERGENCE_LABEL = f"""
 WITH divergences AS (
-    SELECT * EXCLUDE (scale), centred / scale AS z FROM ({_with_scale(CENTRED_SURPRISES, "centred")})
+    SELECT * EXCLUDE (scale), centred / scale AS z
+    FROM ({_with_scale(CENTRED_SURPRISES, "centred")})
 )
 SELECT *, coalesce(NOT mda_imputed AND abs(z) - threshold > 1e-9, false)::INT AS label
 FROM (
-    SELECT *, (SELECT quantile_cont(abs(z), 0.98) FROM divergences WHERE NOT mda_imputed) AS threshold
+    SELECT
+        *, (SELECT quantile_cont(abs(z), 0.98) FROM divergences WHERE NOT mda_imputed) AS threshold
     FROM divergences
 )
 """
@@ -214,8 +216,9 @@ def detection_metrics_of(scores: str) -> str:
     return f"""
     WITH judged AS ({_judged_hours_of(scores)}),
     rises AS (
-        SELECT *, recall - lag(recall, 1, 0) OVER (PARTITION BY detector, node_id ORDER BY step) AS rise
+        SELECT *, recall - lag(recall, 1, 0) OVER steps AS rise
         FROM ({_CURVE_OF_JUDGED})
+        WINDOW steps AS (PARTITION BY detector, node_id ORDER BY step)
     ),
     areas AS (SELECT detector, node_id, sum(precision * rise) AS area FROM rises GROUP BY ALL)
     SELECT

@@ -122,7 +122,9 @@ LEFT JOIN training USING (node_id)
 """
 
 SEQUENCE_WINDOWS = f"""
-SELECT node_id, seq_len, ts, list(pml) OVER past AS inputs, pml AS target, mda_imputed, {SPLIT} AS split
+SELECT
+    node_id, seq_len, ts, list(pml) OVER past AS inputs, pml AS target, mda_imputed,
+    {SPLIT} AS split
 FROM (SELECT *, unnest([24, 48]) AS seq_len FROM ({CLEAN_DAY_AHEAD}))
 WINDOW past AS (
     PARTITION BY node_id, seq_len ORDER BY ts ROWS BETWEEN seq_len PRECEDING AND 1 PRECEDING

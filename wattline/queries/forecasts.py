@@ -99,7 +99,7 @@ def arimax_walk_forward(
 def sequence_forecast_next_hour(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Next-hour test forecasts from a window of prices whose length is chosen on validation data."""
+    """Next-hour test forecasts from a number of hours that is chosen on validation data."""
     return sequence.next_hour_backtest(inputs.clean(spark, data_dir, settings, DAY_AHEAD), settings)
 
 
@@ -116,3 +116,10 @@ def compare_forecasters(
     """Boosted trees, ARIMAX, the sequence model and the baseline, ranked per node and horizon."""
     run = Run.start(spark, workspace, settings)
     return studies.compare_forecasters(run, _features(spark, data_dir, settings))
+
+
+def forecaster_leaderboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
+    """The same comparison over the whole grid: which model to use at each horizon."""
+    return accuracy.leaderboard(compare_forecasters(spark, data_dir, settings, workspace))

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the parts of the forecast queries that need no fitted model, at default settings."""
+"""DuckDB SQL for what the forecast queries return that needs no model, at default settings."""
 
 from wattline.queries.features_sql import FUTURE_FEATURES
 from wattline.queries.inputs_sql import HAS_NEXT_DAY_INPUTS, HAS_NEXT_HOUR_INPUTS, HORIZON_SAMPLES

@@ -69,7 +69,8 @@ def extraction_coverage(
 
 def read_price_csv(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """The valid lines of the archived CSV files as typed rows; the rest are quarantined."""
-    return extraction.read_archives(Run.start(spark, workspace), read_table(spark, data_dir, "archive_files"))
+    run = Run.start(spark, workspace)
+    return extraction.read_archives(run, read_table(spark, data_dir, "archive_files"))
 
 
 def export_by_market(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

@@ -50,12 +50,13 @@ WITH numbered AS (
     FROM ({REQUESTED_NODES})
 ),
 batches AS (
-    SELECT request_id, batch, count(*) AS n_nodes, string_agg(node_id, ',' ORDER BY node_id) AS nodes
+    SELECT
+        request_id, batch, count(*) AS n_nodes, string_agg(node_id, ',' ORDER BY node_id) AS nodes
     FROM numbered
     GROUP BY ALL
 ),
 chunks AS (
-    SELECT request_id, process, window_end, window_start + 7 * unnest(range(n_chunks))::INT AS chunk_start
+    SELECT *, window_start + 7 * unnest(range(n_chunks))::INT AS chunk_start
     FROM ({PUBLICATION_WINDOW})
 )
 SELECT
@@ -125,7 +126,8 @@ typed AS (
 )
 SELECT
     *,
-    node_id IS NOT NULL AND ts IS NOT NULL AND pml + pml_ene + pml_per + pml_cng IS NOT NULL AS valid
+    node_id IS NOT NULL AND ts IS NOT NULL AND pml + pml_ene + pml_per + pml_cng IS NOT NULL
+        AS valid
 FROM typed
 """
 
@@ -157,7 +159,7 @@ GROUP BY request_id, node_id, w.process
 """
 
 READ_PRICE_CSV = rf"""
-WITH files AS (SELECT file_id, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM archive_files),
+WITH files AS (SELECT *, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM archive_files),
 lines AS (
     SELECT file_id, unnest(lines[2:]) AS line
     FROM files
@@ -185,8 +187,10 @@ SELECT * EXCLUDE (f)
 FROM typed
 WHERE len(f) = 9 AND process <> '' AND node_id <> '' AND fecha <> '' AND hora IS NOT NULL
     AND strftime(ts, '%Y-%m-%d %H:%M:%S') = f[9]
-    AND (pml IS NOT NULL OR f[5] IN ('', 'NaN')) AND (pml_ene IS NOT NULL OR f[6] IN ('', 'NaN'))
-    AND (pml_per IS NOT NULL OR f[7] IN ('', 'NaN')) AND (pml_cng IS NOT NULL OR f[8] IN ('', 'NaN'))
+    AND (pml IS NOT NULL OR f[5] IN ('', 'NaN'))
+    AND (pml_ene IS NOT NULL OR f[6] IN ('', 'NaN'))
+    AND (pml_per IS NOT NULL OR f[7] IN ('', 'NaN'))
+    AND (pml_cng IS NOT NULL OR f[8] IN ('', 'NaN'))
 """
 
 EXPORT_BY_MARKET = CURRENT_ROWS

@@ -39,7 +39,8 @@ SELECT
     avg(price) AS mean, stddev_samp(price) AS std, min(price) AS minimum,
     quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50,
     quantile_cont(price, 0.75) AS p75, max(price) AS maximum
-FROM ({CURRENT_ROWS}) UNPIVOT INCLUDE NULLS (price FOR column_name IN (pml, pml_ene, pml_per, pml_cng))
+FROM ({CURRENT_ROWS})
+UNPIVOT INCLUDE NULLS (price FOR column_name IN (pml, pml_ene, pml_per, pml_cng))
 GROUP BY ALL
 """
 

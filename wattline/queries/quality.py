@@ -44,7 +44,7 @@ def preprocess_prices(
 def zero_placeholders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every hour published as four zeros, with the donor's offset and the price it ended up with."""
+    """Every hour published as four zeros, with its donor's offset and the price it was given."""
     placeholders = _traced(spark, data_dir, settings).where("placeholder")
     return placeholders.select("process", "node_id", "ts", "donor_offset", "pml")
 

@@ -25,7 +25,9 @@ WITH present AS (
     FROM raw_prices
     WHERE node_id IS NOT NULL AND ts IS NOT NULL
 ),
-spans AS (SELECT process, node_id, min(ts) AS first_ts, max(ts) AS last_ts FROM present GROUP BY ALL),
+spans AS (
+    SELECT process, node_id, min(ts) AS first_ts, max(ts) AS last_ts FROM present GROUP BY ALL
+),
 expected AS (SELECT *, unnest(generate_series(first_ts, last_ts, INTERVAL 1 HOUR)) AS ts FROM spans)
 SELECT
     process, node_id, first_ts, last_ts,
@@ -91,7 +93,8 @@ checked AS (
     FROM traced WHERE process = 'MDA'
 ),
 rules AS (
-    SELECT *, unnest(['no_realtime_placeholders', 'placeholders_handled', 'unresolved_share']) AS rule
+    SELECT
+        *, unnest(['no_realtime_placeholders', 'placeholders_handled', 'unresolved_share']) AS rule
     FROM ({ZONE_MEMBERS})
 )
 SELECT
@@ -184,7 +187,8 @@ occurrences AS (
     SELECT 'extract', node_id, process || '_cobertura_incompleta', shortfall
     FROM ({EXTRACTION_COVERAGE})
     UNION ALL
-    SELECT 'preprocess', node_id, 'placeholder_MDA' || if(source = 'unresolved', '_sin_donante', ''), n
+    SELECT
+        'preprocess', node_id, 'placeholder_MDA' || if(source = 'unresolved', '_sin_donante', ''), n
     FROM ({IMPUTATION_STATS})
 )
 SELECT stage, node_id, event, sum(amount)::BIGINT AS quantity

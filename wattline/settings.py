@@ -73,6 +73,10 @@ class BoostingSettings:
     bins: int = 32
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.max_depth, self.min_leaf) < 1 or not 2 <= self.bins <= 255:
+            raise InvalidInputError(f"sizes must be positive and bins from 2 to 255: {self}")
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -138,13 +142,17 @@ class ScaleSettings:
 
 @dataclass(frozen=True)
 class Season:
-    """One seasonal period with the (odd) spans of its three smoothers."""
+    """One seasonal period with the spans of its three smoothers."""
 
     period: int
     seasonal_span: int
     trend_span: int
     low_pass_span: int
 
+    def __post_init__(self) -> None:
+        if not all(span % 2 for span in (self.seasonal_span, self.trend_span, self.low_pass_span)):
+            raise InvalidInputError(f"spans must be odd: {self}")
+
 
 @dataclass(frozen=True)
 class DecompositionSettings:
