@@ -50,7 +50,9 @@ def test_a_merge_rewrites_only_the_months_and_markets_it_touches(spark, run):
     assert rewritten == {table / "market=MDA" / "month=2025-01-01"}
 
 
-def test_a_merge_stopped_while_replacing_a_partition_loses_nothing(spark, run, monkeypatch):
+@pytest.fixture
+def interrupted(spark, run, monkeypatch):
+    """A merge of `CORRECTION` that stopped between removing a partition and putting it back."""
     extraction.merge(run, frame(spark, price_rows([5] * 10)))
 
     def lose_the_partition(table, _):
@@ -58,12 +60,24 @@ def test_a_merge_stopped_while_replacing_a_partition_loses_nothing(spark, run, m
         raise Interruption
 
     with monkeypatch.context() as patch, pytest.raises(Interruption):
-        patch.setattr(MarketTable, "write", lose_the_partition)
+        patch.setattr(MarketTable, "_replace_partitions", lose_the_partition)
         extraction.merge(run, frame(spark, [CORRECTION]))
-    assert sorted(row.pml for row in run.prices.read().collect()) == [5] * 9 + [99]
 
-    extraction.merge(run, frame(spark, [CORRECTION | {"pml": 100.0}]))
-    assert sorted(row.pml for row in run.prices.read().collect()) == [5] * 9 + [100]
+
+def stored_prices(run) -> list[float]:
+    return sorted(row.pml for row in run.prices.read().collect())
+
+
+def test_an_interrupted_merge_loses_nothing(spark, run, interrupted):
+    assert stored_prices(run) == [5] * 9 + [99]
+    assert not run.prices.has_market("MDA"), "reading must not write"
+    extraction.merge(run, frame(spark, [price_row(hour(20), 100)]))
+    assert stored_prices(run) == [5] * 9 + [99, 100]
+
+
+def test_an_interrupted_merge_does_not_undo_a_later_write(spark, run, interrupted):
+    run.prices.write(frame(spark, price_rows([7])))
+    assert stored_prices(run) == [7]
 
 
 @pytest.fixture

@@ -308,6 +308,13 @@ def test_both_tests_are_undefined_without_variation_to_explain(x):
     assert dependence.kpss(np.array(x), "ct") == dependence.Verdict()
 
 
+def test_a_price_that_overflows_makes_both_tests_undefined():
+    x = np.append(SEQUENCES["noise"], [1.7e308, -1.7e308, 1.0])
+    with np.errstate(all="ignore"):
+        verdicts = {dependence.augmented_dickey_fuller(x), dependence.kpss(x, "ct")}
+    assert verdicts == {dependence.Verdict()}
+
+
 def test_windows_with_a_missing_price_are_not_samples():
     steps = np.array([[1.0], [2.0], [3.0], [np.nan], [5.0], [6.0], [7.0]])
     assert np.flatnonzero(complete_windows(steps, 2)).tolist() == [2, 6]

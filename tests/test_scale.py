@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, price_rows
 from tests.comparison import assert_same_rows
+from wattline.operators.features import feature_rows
+from wattline.operators.repair import repaired_rows
 from wattline.operators.versions import current_rows, daily_revisions
 from wattline.plans import extraction
-from wattline.queries import anomalies, features, forecasts, loading, profiling, quality
+from wattline.queries import anomalies, features, forecasts, history, loading, profiling, quality
+from wattline.settings import DEFAULTS
 from wattline.sources.folders import materialize
 
 
@@ -53,6 +56,12 @@ def test_one_scan_few_shuffles_and_no_join(spark, sample, query, n_shuffles, n_p
     assert not [name for name in names if "Join" in name or "Cartesian" in name]
 
 
+def test_features_from_a_stored_table_take_one_shuffle_and_one_sort(spark):
+    clean = materialize(repaired_rows(frame(spark, price_rows([1])), DEFAULTS.repair), "clean")
+    names = operators(feature_rows(clean, DEFAULTS.features))
+    assert (names.count("Exchange"), names.count("Sort")) == (1, 1)
+
+
 def test_the_market_filter_and_the_needed_columns_reach_the_scan(spark, sample):
     plan = plan_of(anomalies.rolling_mad_scale(spark, sample.path))
     assert "EqualTo(process,MTR)" in re.search("PushedFilters.*", plan)[0]
@@ -75,6 +84,13 @@ def test_a_node_that_holds_most_rows_is_spread_over_all_tasks(spark, session_opt
     assert sum(sizes.to_pylist()) == 2000 and max(sizes.to_pylist()) < 2000 / 6
 
 
+def test_the_versions_of_an_hour_are_split_before_they_are_compared(spark, sample, session_option):
+    session_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(history.revision_report(spark, sample.path))
+    first, second, *_ = re.findall(r"hashpartitioning\(.*", plan)
+    assert "fecha_extraccion" in first and "minute" in second
+
+
 def test_one_hour_with_very_many_versions_is_counted_exactly(spark):
     n = 100_000
     later = F.timestamp_add("SECOND", "version", "fecha_extraccion")

@@ -18,7 +18,9 @@ import numpy as np
 from wattline.settings import BoostingSettings
 
 _NO_SPLIT = 255
-_PREDICTION_CELLS = 1 << 16
+
+# Work is cut into pieces of about this many numbers, which stay in the CPU's cache.
+_CELLS_AT_ONCE = 1 << 14
 
 # Inputs that differ only beyond this many decimals, as equal sines can, are never told apart.
 _INPUT_DECIMALS = 7
@@ -36,7 +38,7 @@ class Ensemble:
     gains: np.ndarray
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        n_pieces = 1 + len(inputs) * len(self.leaves) // _PREDICTION_CELLS
+        n_pieces = 1 + len(inputs) * len(self.leaves) // _CELLS_AT_ONCE
         pieces = np.array_split(np.ascontiguousarray(_binned(inputs, self.edges).T), n_pieces)
         return self.base + np.concatenate([self._sum_of_leaves(piece) for piece in pieces])
 
@@ -194,8 +196,11 @@ class _Pack:
         tallies = self.residuals.take(rows).astype(np.complex64)
         tallies.imag = 1
         totals = np.zeros(len(nodes) * n_cells, np.complex64)
-        targets = first_cell + cells.take(rows, axis=1)
-        np.add.at(totals, targets.ravel(), tallies[None].repeat(len(cells), axis=0).ravel())
+        columns_at_once = min(1 + _CELLS_AT_ONCE // (1 + len(rows)), len(cells))
+        tallies = tallies[None].repeat(columns_at_once, axis=0).ravel()
+        for first in range(0, len(cells), columns_at_once):
+            targets = first_cell + cells[first : first + columns_at_once].take(rows, axis=1)
+            np.add.at(totals, targets.ravel(), tallies[: targets.size])
         running = totals.reshape(-1, n_bins).cumsum(axis=1).reshape(-1, n_cells)
         return np.array([running.real, running.imag])
 

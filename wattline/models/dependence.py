@@ -134,7 +134,7 @@ def kpss(x: np.ndarray, regression: str) -> Verdict:
 
     pilot = _autocovariances(residuals, int(n ** (2 / 9)))
     spectrum, spread = 2 * pilot.sum() - pilot[0], 2 * np.arange(len(pilot)) @ pilot
-    if spectrum == 0:
+    if spectrum == 0 or not np.isfinite(spectrum):
         return Verdict()
     lags = int(min(1.1447 * (n * (spread / spectrum) ** 2) ** (1 / 3), n - 1))
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where rows are stored."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. The few that must read an intermediate result twice compute it when they are called.
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattline.functions.numeric import TOLERANCE, exceeds
 from wattline.functions.times import calendar_terms, month_label, month_of, quarter_label
 from wattline.schemas import ALERTS
+from wattline.sources.folders import materialize
 
 _EVERYTHING = "ALL"
 
@@ -70,6 +71,8 @@ def rollup(flags: DataFrame) -> DataFrame:
 def peak_months(alerts: DataFrame, members: DataFrame) -> DataFrame:
     """Each zone's month with the most alerts; the earliest if several tie."""
     node_months = alerts.groupBy("node_id", month_of().alias("month_start")).count()
+    # From a stored table, adaptive execution can split the join of the hub to all its zones.
+    node_months = materialize(node_months, "monthly-alerts")
     most_then_earliest = F.struct(-F.col("n_alerts"), "month_start")
     return (
         node_months.join(members, "node_id")

@@ -6,13 +6,14 @@ from dataclasses import asdict, replace
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline import schemas
 from wattline.functions.times import add_hours, day_of
 from wattline.models import boosting
+from wattline.operators.partitioning import spread_variants
 from wattline.operators.samples import IN_EVALUATION, IN_TRAINING, MODEL_KEY, by_horizon
 from wattline.operators.series import Series, per_pack, per_series_pair
 from wattline.schemas import DOUBLE, INT, LONG, TEXT, TIME
@@ -34,6 +35,10 @@ def _settings_by_name(horizons: Sequence[Horizon]) -> dict[str, BoostingSettings
     return {horizon.name: horizon.boosting for horizon in horizons}
 
 
+def _horizon_number(horizons: Sequence[Horizon]) -> Column:
+    return F.array_position(F.lit([horizon.name for horizon in horizons]), F.col("horizon")) - 1
+
+
 def fit_models(samples: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
     """One row per node and horizon, holding the `ensemble` fitted on all of its samples."""
     settings = _settings_by_name(horizons)
@@ -49,6 +54,7 @@ def fit_models(samples: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
             }
 
     rows = samples.select(*MODEL_KEY, "ts", "inputs", "pml")
+    rows = spread_variants(rows, _horizon_number(horizons), len(horizons))
     return per_pack(rows, ["horizon"], fit_pack, _FITTED, _PACK_ROWS)
 
 
@@ -102,6 +108,7 @@ def backtest(samples: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
     rows = samples.where(f"{IN_TRAINING} OR ({IN_EVALUATION})").select(
         *MODEL_KEY, "ts", "inputs", "pml", "naive", F.expr(IN_TRAINING).alias("trains")
     )
+    rows = spread_variants(rows, _horizon_number(horizons), len(horizons))
     tested = per_pack(rows, ["horizon"], test_pack, BACKTEST, _PACK_ROWS)
     return tested.select(*MODEL_KEY, *BACKTEST.names)
 
@@ -154,8 +161,8 @@ def cross_validate(
 ) -> DataFrame:
     """Per horizon and candidate: its settings, and each fold's mean absolute error over all nodes.
 
-    Every node, horizon and candidate is a unit of work of its own, so the search spreads over the
-    cluster even when there are few nodes.
+    Each horizon and candidate gets tasks of its own, so the search spreads over the cluster even
+    when there are few nodes.
     """
     settings, candidates = _settings_by_name(horizons), draw_candidates(tuning)
     folds = list(range(tuning.folds))
@@ -176,6 +183,8 @@ def cross_validate(
 
     each_candidate = F.explode(F.lit(list(candidates))).alias("candidate")
     trials = folded.select(*MODEL_KEY, "ts", "inputs", "pml", "fold", each_candidate)
+    variant = (F.col("candidate") - 1) * len(horizons) + _horizon_number(horizons)
+    trials = spread_variants(trials, variant, len(candidates) * len(horizons))
     # The folds of a series train on half its rows on average.
     pack_rows = 2 * _PACK_ROWS // tuning.folds
     errors = per_pack(trials, ["horizon", "candidate"], validate_pack, _FOLD_ERRORS, pack_rows)

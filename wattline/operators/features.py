@@ -20,7 +20,7 @@ from wattline.functions.times import (
     day_of,
     split_of,
 )
-from wattline.operators.partitioning import in_time_order, whole
+from wattline.operators.partitioning import by_node, in_time_order, whole
 from wattline.schemas import SERIES
 from wattline.settings import CYCLIC_INPUTS, FROZEN_INPUTS, FeatureSettings
 
@@ -77,7 +77,7 @@ def with_inputs(prices: DataFrame, settings: FeatureSettings, keys: Sequence[str
     """Add every model input to rows of `keys`, `ts` and `pml`."""
     # Ordering by day and then by time lets the windows over a day share one sort with the rest.
     order = Window.partitionBy(*keys).orderBy("fecha_dt", "ts")
-    rows = _with_frozen(prices.withColumn("fecha_dt", day_of()), keys, order)
+    rows = _with_frozen(by_node(prices).withColumn("fecha_dt", day_of()), keys, order)
     for size in sorted(settings.windows):
         rows = _with_rolling(rows, size, order)
     lags = {f"pml_lag{back}": F.lag("pml", back).over(order) for back in settings.lags}

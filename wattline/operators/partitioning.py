@@ -6,13 +6,16 @@ is bounded by the calendar, at 8,784 rows a year however large the grid is, so i
 windows and model fits work on.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattline.sources.folders import materialize
+
 MAX_BROADCAST_ROWS = 10_000
-_TASKS_PER_CORE = 2
+_TASKS_PER_CORE = 3
 
 
 def task_count(spark: SparkSession) -> int:
@@ -21,7 +24,7 @@ def task_count(spark: SparkSession) -> int:
     It never equals the session's default, or Spark would take an earlier shuffle to be as good.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism) + 1
+    return max(configured + 1, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def by_node(rows: DataFrame) -> DataFrame:
@@ -38,6 +41,13 @@ def spread(rows: DataFrame, keys: Sequence[str] = ("node_id",)) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def spread_variants(rows: DataFrame, variant: Column, n_variants: int) -> DataFrame:
+    """`spread` nodes so that a task gets only one `variant` of the work, numbered from 0."""
+    shards = max(math.ceil(task_count(rows.sparkSession) / max(n_variants, 1)), _TASKS_PER_CORE)
+    task = variant * shards + F.pmod(F.hash("node_id"), shards)
+    return rows.repartitionById(max(n_variants, 1) * shards, task.cast("int"))
+
+
 def in_time_order(keys: Sequence[str] = ("node_id",)) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("ts")
 
@@ -54,10 +64,12 @@ def whole(order: WindowSpec) -> WindowSpec:
 def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a few numbers per group back to the rows of very large groups.
 
-    The summary is broadcast once it has been seen to be small. Otherwise there are many groups,
-    and an ordinary join spreads them well.
+    The summary is broadcast once it has been seen to be small. Otherwise it is stored, because
+    adaptive execution can split a large group only if both sides come straight from a shuffle.
     """
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS:
         summary = F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema))
+    else:
+        summary = materialize(summary, "summary")
     return rows.join(summary, list(keys))

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattline.operators.partitioning import spread
-
 Series = dict[str, Any]
 
 # A model takes memory however short its series is.
@@ -70,8 +68,9 @@ def per_pack(
 ) -> DataFrame:
     """Like `per_series`, for code that is faster on several short series at once.
 
-    A pack holds whole series of nodes that agree in `shared`, about `pack_rows` rows in all.
-    `compute` answers once per series, and an answer must not depend on the rest of the pack.
+    `rows` must be partitioned so that no series is split. A pack holds whole series of nodes that
+    agree in `shared`, about `pack_rows` rows in all. `compute` answers once per series, and an
+    answer must not depend on the rest of the pack.
     """
     keys = (*shared, "node_id")
     schema = _with_keys(rows, keys, output)
@@ -84,7 +83,7 @@ def per_pack(
                 for series, result in zip(pack, compute(pack), strict=True):
                     yield from _to_table(series, keys, result, layout).to_batches()
 
-    return spread(rows, keys).sortWithinPartitions(*keys, "ts").mapInArrow(apply, schema)
+    return rows.sortWithinPartitions(*keys, "ts").mapInArrow(apply, schema)
 
 
 def _whole_series(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Series]:

@@ -82,10 +82,7 @@ def daily_revisions(raw: DataFrame) -> DataFrame:
     One hour may have any number of versions, so they never meet in one window. Versions are
     compared within each minute of fetching, and then each minute with the one before.
     """
-    refetched = F.min("fecha_extraccion") < F.max("fecha_extraccion")
-    rewritten = keyed_rows(raw).groupBy(*PRICE_KEY).agg(refetched.alias("again")).where("again")
-    versions = raw.join(rewritten, list(PRICE_KEY), "semi")
-    minutes = _revisions_within_minutes(latest_versions(versions, (*PRICE_KEY, "fecha_extraccion")))
+    minutes = _revisions_within_minutes(latest_versions(raw, (*PRICE_KEY, "fecha_extraccion")))
     earlier = F.lag("closing").over(Window.partitionBy(*PRICE_KEY).orderBy("minute"))
     link = _rewrite(F.col("earlier"), F.col("opening"))
     hours = (

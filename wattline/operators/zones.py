@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattline import schemas
 from wattline.functions.numeric import pieces
 from wattline.models.dependence import pairwise_correlations
-from wattline.operators.partitioning import spread, whole
+from wattline.operators.partitioning import spread, whole, with_summary
 from wattline.operators.series import Series, per_series
 from wattline.sources.folders import materialize
 
@@ -95,7 +95,7 @@ def zone_correlations(
     zones = pairs.groupBy("zone_id").agg(
         F.min("correlation").alias("zone_min"), F.avg("correlation").alias("zone_mean")
     )
-    return pairs.join(zones, "zone_id")
+    return with_summary(pairs, zones, ["zone_id"])
 
 
 def _correlate_tiles(cells: Series) -> Series:

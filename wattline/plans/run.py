@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import logging
 import re
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
 from typing import Any
@@ -52,9 +53,12 @@ class StageReport:
 
 @dataclass(frozen=True)
 class Run:
+    """What every stage is given. Make one with `Run.start`."""
+
     workspace: Location
     settings: Settings
     run_id: str
+    started: float = field(default_factory=time.monotonic)
 
     @classmethod
     def start(
@@ -121,6 +125,7 @@ class Run:
             "run_id": self.run_id,
             "status": "succeeded" if report.succeeded else "failed",
             "problems": report.problems,
+            "seconds_into_run": round(time.monotonic() - self.started, 1),
             "counts": counts,
             **details,
         }

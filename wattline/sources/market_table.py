@@ -35,8 +35,8 @@ class MarketTable:
 
     Parquet cannot be changed in place, and replacing a partition is not atomic. An update
     therefore first writes the new contents of its partitions to a staging folder. If it is
-    interrupted while publishing them, the next use of the table publishes them again, so no stored
-    row is lost. One job uses a table at a time.
+    interrupted while publishing them, readers use the staged rows and the next writer publishes
+    them, so no stored row is lost. A table has one writer at a time.
     """
 
     folder: Location
@@ -48,46 +48,60 @@ class MarketTable:
 
     def read(self, market: str | None = None) -> DataFrame:
         """The stored rows, of one market or of all; none if nothing has been written yet."""
-        rows = self._partitioned()
+        rows = self._stored()
         if market is not None:
             rows = rows.where(F.col("market") == market)
         return rows.select(*self.schema.names)
 
     def read_beside(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `batch` falls in; other files are not opened."""
-        name = F.concat_ws("/", F.coalesce("market", F.lit("")), F.col("month").cast("string"))
-        # One row per market and month, however large the batch is.
-        months = batch.select("process", month_of(self.time_column).alias("month")).distinct()
-        touched = months.withColumn("market", market_folder()).select(name).collect()
-        stored = self._partitioned().where(name.isin([row[0] for row in touched]))
-        return stored.select(*self.schema.names)
+        return self._stored().where(self._touched_by(batch)).select(*self.schema.names)
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. For rows that can be computed again."""
-        partitions = {"market": market_folder(), "month": month_of(self.time_column)}
-        placed = rows.select(*self.schema.names).withColumns(partitions)
-        replacing_partitions(placed, *partitions).parquet(self.folder.path)
+        self._finish_interrupted_update()
+        self._replace_partitions(rows)
 
     def update(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `batch` falls in by `combine` of their stored rows."""
-        if not self.folder.exists():
-            self.write(combine(self.read()))
+        self._finish_interrupted_update()
+        if not self.folder.has_partitions():
+            self._replace_partitions(combine(self.read()))
             return
-        contents = combine(self.read_beside(batch))
         staged = FreshFolder(self.folder / _STAGING, "update")
-        contents.write.parquet(staged.path)
-        self._publish(staged)
+        combine(self.read_beside(batch)).write.parquet(staged.path)
+        self._replace_partitions(read_or_empty(staged, self.schema))
         staged.remove()
 
-    def _partitioned(self) -> DataFrame:
-        self._finish_interrupted_update()
-        return read_or_empty(self.folder, StructType(self.schema.fields + _PARTITIONS.fields))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        partitions = {"market": market_folder(), "month": month_of(self.time_column)}
+        return rows.select(*self.schema.names).withColumns(partitions)
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        replacing_partitions(self._placed(rows), *_PARTITIONS.names).parquet(self.folder.path)
 
-    def _publish(self, staged: Location) -> None:
-        self.write(read_or_empty(staged, self.schema))
+    def _touched_by(self, batch: DataFrame) -> Column:
+        """A filter on partitions. It fetches one name per market and month, whatever the batch."""
+        name = F.concat_ws("/", F.coalesce("market", F.lit("")), F.col("month").cast("string"))
+        months = batch.select("process", month_of(self.time_column).alias("month")).distinct()
+        touched = months.withColumn("market", market_folder()).select(name).collect()
+        return name.isin([row[0] for row in touched])
+
+    def _stored(self) -> DataFrame:
+        rows = read_or_empty(self.folder, StructType(self.schema.fields + _PARTITIONS.fields))
+        for staged in self._unpublished():
+            newer = read_or_empty(staged, self.schema)
+            rows = rows.where(~self._touched_by(newer)).unionByName(self._placed(newer))
+        return rows
+
+    def _unpublished(self) -> list[Location]:
+        return [
+            staged
+            for staged in (self.folder / _STAGING).children()
+            if staged.is_committed() and not (staged / _PUBLISHED_MARKER).exists()
+        ]
 
     def _finish_interrupted_update(self) -> None:
-        for staged in (self.folder / _STAGING).children():
-            if staged.is_committed() and not (staged / _PUBLISHED_MARKER).exists():
-                self._publish(staged)
-                (staged / _PUBLISHED_MARKER).write_text("")
+        for staged in self._unpublished():
+            self._replace_partitions(read_or_empty(staged, self.schema))
+            (staged / _PUBLISHED_MARKER).write_text("")
