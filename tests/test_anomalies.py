@@ -105,6 +105,41 @@ def test_alerts_are_one_percent_and_agree_with_a_plain_detector(sample):
     sample.assert_all(checks, r=anomalies.run_anomaly_detection)
 
 
+def test_alerts_follow_exactly_from_the_decomposition(odd):
+    residuals = f"""
+    WITH typical AS (
+        SELECT
+            node_id, ts,
+            median(season_24) OVER (PARTITION BY node_id, hour(ts))
+                + median(season_168) OVER {HOUR_OF_WEEK} AS season
+        FROM parts
+    )
+    SELECT node_id, ts, prices.pml, y - trend - season AS resid
+    FROM ({REALTIME_PRICES}) prices
+    LEFT JOIN ({DETRENDED}) USING (node_id, ts)
+    LEFT JOIN typical USING (node_id, ts)
+    """
+    alerts = f"""
+    SELECT * EXCLUDE (scale), quantile_cont(score, 0.99) OVER (PARTITION BY node_id) AS threshold
+    FROM ({scores_of(residuals)})
+    QUALIFY score > threshold
+    """
+    expected = odd.sql(alerts, parts=anomalies.seasonal_decompose)
+    result = odd.result(anomalies.run_anomaly_detection)
+    assert result.num_rows > 0
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
+def test_nodes_with_too_little_history_are_reported(spark, odd, run):
+    anomalies.score_decomposition(spark, odd.path, workspace=run.workspace.path)
+    expected = odd.sql(f"""
+        SELECT node_id, 504 - count(y) FILTER (ts < {TEST_START}) AS quantity
+        FROM ({REGULARIZE_INTERPOLATE}) GROUP BY node_id HAVING quantity > 0
+    """)
+    reported = spark.read.parquet(f"{run.workspace.path}/quality")
+    assert_same_rows(reported.select("node_id", "quantity"), expected)
+
+
 def test_every_complete_row_of_a_trained_node_gets_an_isolation_score(dataset):
     expected = dataset.sql(f"""
         SELECT
@@ -151,7 +186,7 @@ def test_votes_follow_from_the_four_scores(odd):
     assert_same_rows(odd.result(anomalies.detector_votes), odd.sql(expected, **FITTED_SCORES))
 
 
-def test_the_detector_comparison_follows_from_the_four_scores(sample):
+def test_the_detector_comparison_follows_from_the_four_scores(dataset):
     expected = rf"""
     SELECT
         detector, count(*) AS n_nodes, sum(n_scored)::BIGINT AS n_scored,
@@ -160,16 +195,19 @@ def test_the_detector_comparison_follows_from_the_four_scores(sample):
     FROM ({anomalies_sql.detection_metrics_of(ALL_SCORES)})
     GROUP BY detector
     """
-    result = sample.result(anomalies.compare_detectors)
-    assert_same_rows(result, sample.sql(expected, **FITTED_SCORES))
-    for row in result.to_pylist():
+    result = dataset.result(anomalies.compare_detectors)
+    assert_same_rows(result, dataset.sql(expected, **FITTED_SCORES))
+
+
+def test_every_detector_ranks_labelled_hours_far_above_chance(sample):
+    for row in sample.result(anomalies.compare_detectors).to_pylist():
         assert row["mean_average_precision"] >= 3 * row["n_positive"] / row["n_scored"]
 
 
-def test_the_sketched_label_threshold_is_within_its_rank_error(sample):
-    [estimate] = sample.result(anomalies.approx_label_threshold).to_pylist()
+def test_the_sketched_label_threshold_is_within_its_rank_error(dataset):
+    [estimate] = dataset.result(anomalies.approx_label_threshold).to_pylist()
     in_scope = f"FROM ({anomalies_sql.DIVERGENCE_LABEL}) WHERE NOT mda_imputed AND z IS NOT NULL"
-    sizes = sample.sql(f"SELECT abs(z) {in_scope}")[0].to_numpy()
+    sizes = dataset.sql(f"SELECT abs(z) {in_scope}")[0].to_numpy()
     assert estimate["n"] == len(sizes)
     assert (sizes < estimate["threshold"]).mean() == pytest.approx(0.98, abs=0.001)
     assert estimate["n_labelled"] == (sizes > estimate["threshold"] + 1e-12).sum()

@@ -132,8 +132,8 @@ def test_every_saved_model_reproduces_its_forecasts(odd):
     assert len(result["model"].unique()) == result.num_rows
 
 
-def test_importances_are_shares_led_by_the_last_price(sample):
-    result = sample.result(forecasts.feature_importance).to_pandas().sort_values("place")
+def test_importances_are_shares_led_by_the_last_price(dataset):
+    result = dataset.result(forecasts.feature_importance).to_pandas().sort_values("place")
     for horizon in DEFAULTS.horizons:
         rows = result[result.horizon == horizon.name]
         assert rows.place.tolist() == list(range(1, 13))
@@ -142,7 +142,7 @@ def test_importances_are_shares_led_by_the_last_price(sample):
     assert result[result.horizon == "h1"].feature.iloc[0] == "pml_lag1"
 
 
-def test_order_search_ranks_twelve_fits_that_beat_a_random_walk(sample):
+def test_order_search_ranks_twelve_fits_that_beat_a_random_walk(dataset):
     checks = f"""
     WITH steps AS (
         SELECT node_id, pml, pml - lag(pml) OVER (PARTITION BY node_id ORDER BY ts) AS step
@@ -162,7 +162,7 @@ def test_order_search_ranks_twelve_fits_that_beat_a_random_walk(sample):
     FROM fits
     FULL JOIN eligible USING (node_id)
     """
-    sample.assert_all(checks, r=forecasts.arimax_order_search)
+    dataset.assert_all(checks, r=forecasts.arimax_order_search)
 
 
 def test_the_comparison_scores_each_model_on_its_own_backtest(odd):

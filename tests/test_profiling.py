@@ -54,9 +54,9 @@ def test_sketched_quantiles_are_within_their_rank_error(dataset):
     dataset.assert_all(checks, r=profiling.approx_price_quantiles)
 
 
-def test_the_sample_is_uniform_and_drawn_without_replacement(sample):
-    drawn = sample.result(profiling.sample_prices).to_pandas()
-    population = sample.sql(DAY_AHEAD_PRICES).to_pandas()
+def test_the_sample_is_uniform_and_drawn_without_replacement(dataset):
+    drawn = dataset.result(profiling.sample_prices).to_pandas()
+    population = dataset.sql(DAY_AHEAD_PRICES).to_pandas()
     assert len(drawn) == len(drawn.drop_duplicates().merge(population)) == 5000
     for column in ("pml", "ts"):
         everyone, chosen = np.sort(population[column]), np.sort(drawn[column])

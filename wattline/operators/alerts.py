@@ -30,11 +30,17 @@ def alert_table(flags: DataFrame) -> DataFrame:
     return alerts.select(*ALERTS.names)
 
 
-def node_totals(flags: DataFrame) -> DataFrame:
-    return flags.groupBy("node_id").agg(
-        F.max("threshold").alias("threshold"),
-        F.count("score").alias("n_scored"),
-        F.count_if("alert").alias("n_alerts"),
+def noteworthy(flags: DataFrame) -> DataFrame:
+    """The alerts and each node's highest score, with its `n_scored`: all that is worth storing."""
+    node = Window.partitionBy("node_id")
+    totals = {"n_scored": F.count("score").over(node), "highest": F.max("score").over(node)}
+    return flags.withColumns(totals).where("alert OR score = highest").drop("highest")
+
+
+def node_totals(kept: DataFrame) -> DataFrame:
+    """From the `noteworthy` rows: each scored node's threshold, scored hours and alerts."""
+    return kept.groupBy("node_id", "threshold", "n_scored").agg(
+        F.count_if("alert").alias("n_alerts")
     )
 
 

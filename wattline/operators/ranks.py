@@ -38,7 +38,7 @@ def _with_ranges(counts: DataFrame) -> DataFrame:
     """Number ranges of values. Their edges are estimated, which affects balance, not results."""
     n_ranges = _RANGES_PER_TASK * task_count(counts.sparkSession)
     levels = [index / n_ranges for index in range(1, n_ranges)]
-    edges = sorted({0.0, *counts.approxQuantile("value", levels, 0.25 / n_ranges)})
+    edges = sorted({0.0, *counts.approxQuantile("value", levels, 1 / n_ranges)})
     ranges = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="value", outputCol="range")
     return ranges.transform(counts)
 
