@@ -12,10 +12,10 @@ from wattline.models import boosting
 from wattline.operators import boosted
 from wattline.operators.features import feature_rows
 from wattline.operators.repair import repaired_rows
-from wattline.plans import studies
+from wattline.plans import forecaster_study
 from wattline.queries import features_sql, forecasts, forecasts_sql
 from wattline.queries.inputs_sql import FEATURE_ROWS, HORIZON_SAMPLES
-from wattline.settings import DEFAULTS, SearchGrid, TuningSettings
+from wattline.settings import DEFAULTS, SearchGrid, TuningSettings, load_settings
 
 DAY_AHEAD_FEATURES = f"FROM ({FEATURE_ROWS}) WHERE process = 'MDA'"
 
@@ -219,7 +219,8 @@ def test_no_backtest_sees_a_price_before_its_time(spark):
 
     def backtests(values):
         clean = repaired_rows(frame(spark, price_rows(values)), DEFAULTS.repair)
-        rows = studies.all_backtests(feature_rows(clean, DEFAULTS.features), DEFAULTS).toPandas()
+        features = feature_rows(clean, DEFAULTS.features)
+        rows = forecaster_study.all_backtests(features, DEFAULTS).toPandas()
         return rows.sort_values(["model", "horizon", "ts"], ignore_index=True)
 
     before, after = backtests(prices), backtests(changed)
@@ -240,10 +241,12 @@ def test_twenty_distinct_candidates_are_drawn_from_the_grid():
     assert all(value in grid[name] for point in drawn.values() for name, value in point.items())
 
 
-def test_tuning_equals_fitting_each_fold_by_hand(spark, odd):
+def test_tuning_equals_fitting_each_fold_by_hand(spark, odd, tmp_path):
     tuning = TuningSettings(grid=SearchGrid(trees=(3, 12), rate=(0.1, 0.3)), candidates=3)
     settings = replace(DEFAULTS, tuning=tuning)
-    trials = forecasts.tune_forecaster(spark, odd.path, settings).toPandas()
+    trials = forecasts.tune_forecaster(spark, odd.path, settings, str(tmp_path)).toPandas()
+    [proposal] = tmp_path.glob("tuned_settings/*/settings.toml")
+    proposed = {each.name: each.boosting for each in load_settings(str(proposal)).horizons}
     samples = odd.sql(f"FROM ({HORIZON_SAMPLES}) ORDER BY ts").to_pandas()
     folds = odd.sql(features_sql.EXPANDING_FOLDS).to_pandas()
     assert len(trials) == 6
@@ -260,6 +263,7 @@ def test_tuning_equals_fitting_each_fold_by_hand(spark, odd):
         for trial in own.itertuples():
             drawn = {name: getattr(trial, name) for name in vars(tuning.grid)}
             chosen = replace(horizon.boosting, **drawn)
+            assert (chosen == proposed[horizon.name]) == trial.is_best
             errors = [[] for _ in range(5)]
             for fold in folds[folds.horizon == horizon.name].itertuples():
                 rows = samples.groupby(["node_id", "horizon"]).get_group(fold[1:3])

@@ -15,7 +15,7 @@ from wattline.plans import anomalies, extraction, forecasting, incremental, prep
 from wattline.plans.run import Run, StageReport
 from wattline.schemas import MARKETS
 from wattline.settings import DEFAULTS, load_settings
-from wattline.sources.dataset import read_table, stream_table
+from wattline.sources.dataset import read_table, select_prices, stream_table
 from wattline.sources.price_csv import export_prices
 from wattline.streaming import alerts, health, history
 
@@ -43,9 +43,10 @@ def _import_csv(run: Run, args: argparse.Namespace) -> None:
 
 
 def _export_csv(run: Run, args: argparse.Namespace) -> None:
-    """Write the stored history as CSV, one folder per market."""
+    """Write the stored history, or a part of it, as CSV, one folder per market."""
     run.prices.folder.required()
-    export_prices(run.prices.read(args.market), args.path)
+    stored = run.prices.read(args.market)
+    export_prices(select_prices(stored, None, args.nodes, args.start, args.end), args.path)
 
 
 def _route(run: Run, args: argparse.Namespace) -> list[StageReport]:
@@ -111,6 +112,7 @@ def _query(run: Run, args: argparse.Namespace) -> None:
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the query modules, by name."""
     modules = (importlib.import_module(f"{queries.__name__}.{area}") for area in queries.AREAS)
     return {
         name: function
@@ -131,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         "start": day,
         "end": day,
         "market": {"choices": MARKETS, "help": "default: all markets"},
+        "nodes": {"nargs": "+", "help": "default: all nodes"},
         "horizon": {"choices": [each.name for each in DEFAULTS.horizons], "help": "default: both"},
         "every": {"help": "keep running at this interval, such as '5 minutes'"},
     }
@@ -148,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("import", _import_history, "data")
     add("import-csv", _import_csv, "path")
-    add("export-csv", _export_csv, "path", "market")
+    add("export-csv", _export_csv, "path", "market", "nodes", "start", "end")
     add("route", _route, "data", "today", "start", "end", choices=list(ROUTES))
     add("extract", _extract, "data")
     add("load", _load, "data", "today")

@@ -65,4 +65,5 @@ def with_normal_quantile(rows: DataFrame, probability: Column, name: str) -> Dat
 
 
 def normal_density(z: Column) -> Column:
+    """The standard normal density at `z`."""
     return F.exp(-0.5 * z * z) / math.sqrt(math.tau)

@@ -43,10 +43,12 @@ def pieces(size: Column, piece_size: int) -> Column:
 
 
 def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
+    """A quotient that is 0 where the divisor is."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
 
 def row_sum(values: Iterable[Column]) -> Column:
+    """The sum across columns; null if any is null."""
     return reduce(operator.add, values)
 
 
@@ -61,8 +63,10 @@ def row_median(values: Sequence[Column]) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition is."""
     return reduce(operator.and_, conditions)
 
 
 def all_present(columns: Iterable[str]) -> Column:
+    """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))

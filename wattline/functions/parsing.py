@@ -25,6 +25,7 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
+    """A whole number that fits 32 bits; outer spaces are allowed."""
     return _parsed(text, _INTEGER, "int")
 
 

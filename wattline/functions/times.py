@@ -21,6 +21,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds on the wall clock from `start` to `end`."""
     seconds = (end - start).cast("decimal(18,6)")
     return (seconds * MICROS_PER_SECOND).cast("long")
 
@@ -41,6 +42,7 @@ def from_micros(micros: Column) -> Column:
 
 
 def add_hours(ts: Column, hours: Column | int) -> Column:
+    """The time that many wall-clock hours later."""
     return F.timestamp_add("HOUR", F.lit(hours), ts)
 
 
@@ -50,6 +52,7 @@ def hour_start(day: Column, hour_ending: Column) -> Column:
 
 
 def day_of(ts: str = "ts") -> Column:
+    """The calendar day of the named column."""
     return F.col(ts).cast("date")
 
 
@@ -64,6 +67,7 @@ def inclusive_days(first: Column, last: Column) -> Column:
 
 
 def split_of(day: Column, test_start: date) -> Column:
+    """`test` from `test_start` on, and `train` before it."""
     return F.when(day >= F.lit(test_start), "test").otherwise("train")
 
 

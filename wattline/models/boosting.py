@@ -126,12 +126,14 @@ class _Pack:
         self.root_of_row = self.roots.repeat([len(own) for own in residuals])
         self.rows = np.arange(len(self.residuals))
         self.row_in_model = np.concatenate([np.arange(len(own)) for own in residuals])
-        self.heap_size = 2 * len(residuals) << settings.max_depth
+        self.heap_size = len(residuals) * 2 ** (settings.max_depth + 1)
         levels = [
             (self.roots[:, None] << depth) + np.arange(1 << depth)
             for depth in range(settings.max_depth + 1)
         ]
-        self.branches, self.leaves = np.hstack([0 * levels[0], *levels[:-1]]), levels[-1]
+        # Where each model's own heap lies in the shared one. Position 0 is unused in both.
+        self.branches = np.hstack([np.zeros_like(levels[0]), *levels[:-1]])
+        self.leaves = levels[-1]
 
     def add_tree(self, number: int) -> tuple[np.ndarray, ...]:
         """Per model, the next tree's split inputs, split bins, gains and leaf values."""

@@ -111,6 +111,7 @@ def _difference_regression(x: np.ndarray, order: int) -> np.ndarray | None:
 
 
 def adf_p_value(statistic: float) -> float:
+    """The approximate p-value of a Dickey-Fuller statistic."""
     if not _ADF_LEAST <= statistic <= _ADF_GREATEST:
         return float(statistic > _ADF_GREATEST)
     deviate = polyval(statistic, _ADF_LOWER if statistic <= _ADF_SWITCH else _ADF_UPPER)

@@ -70,7 +70,8 @@ def wanted_hours(future: DataFrame, horizons: Sequence[Horizon], settings: Setti
     is_next_hour = F.col("ts") == add_hours(F.col("origin"), 1)
     is_next_day = day_of() > day_of("origin")
     wanted = F.when(F.col("horizon") == settings.next_hour.name, is_next_hour)
-    return by_horizon(future, horizons, "origin").where(wanted.otherwise(is_next_day))
+    hours = by_horizon(future, horizons, "origin").where(wanted.otherwise(is_next_day))
+    return hours.select(*schemas.FORECAST_INPUTS.names)
 
 
 def predict(models: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""How each price series depends on its own past: correlograms and stationarity tests."""
+"""How each price series depends on its own past: correlograms and stationarity tests.
+
+These need up to 168 lags of every price. As window columns they would make each row that much
+wider, so each series is sent to NumPy once instead.
+"""
 
 from collections.abc import Callable, Sequence
 

@@ -34,6 +34,7 @@ RATIO_INPUTS = (
     "f_vol_ratio",
 )
 
+# A rolling window is pooled from at most this many shorter ones.
 _MAX_PARTS = 7
 
 # Added to both sides of a ratio, so that a price of exactly zero still gives one.
@@ -62,7 +63,7 @@ def feature_schema(settings: FeatureSettings) -> StructType:
 def feature_rows(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The feature table: each clean row with its inputs, its signed log and its `split`."""
     return (
-        with_inputs(clean.select(*schemas.CLEAN_PRICES.names), settings, SERIES)
+        _with_inputs(clean.select(*schemas.CLEAN_PRICES.names), settings, SERIES)
         .withColumns(
             {
                 "pml_log": signed_log(F.col("pml")),
@@ -73,7 +74,7 @@ def feature_rows(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
     )
 
 
-def with_inputs(prices: DataFrame, settings: FeatureSettings, keys: Sequence[str]) -> DataFrame:
+def _with_inputs(prices: DataFrame, settings: FeatureSettings, keys: Sequence[str]) -> DataFrame:
     """Add every model input to rows of `keys`, `ts` and `pml`."""
     # Ordering by day and then by time lets the windows over a day share one sort with the rest.
     order = Window.partitionBy(*keys).orderBy("fecha_dt", "ts")
@@ -191,7 +192,7 @@ def future_rows(prices: DataFrame, settings: FeatureSettings) -> DataFrame:
         .where(F.col("ts") <= end)
     )
     return (
-        with_inputs(extended, settings, ["node_id"])
+        _with_inputs(extended, settings, ["node_id"])
         .where(is_future)
         .select("node_id", "ts", "origin", *_hourly_inputs(settings).names, *FROZEN_INPUTS)
     )

@@ -49,10 +49,12 @@ def spread_variants(rows: DataFrame, variant: Column, n_variants: int) -> DataFr
 
 
 def in_time_order(keys: Sequence[str] = ("node_id",)) -> WindowSpec:
+    """The rows of each series, oldest first. The default suits rows of one market."""
     return Window.partitionBy(*keys).orderBy("ts")
 
 
 def so_far(order: WindowSpec) -> WindowSpec:
+    """The rows of the group up to and including the current one."""
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -15,6 +15,7 @@ PRECEDENCE = ("fecha_extraccion", "fecha", "hora", *PRICES)
 
 
 def keyed_rows(raw: DataFrame) -> DataFrame:
+    """Rows that have both a node and a time."""
     return raw.where(all_present(["node_id", "ts"]))
 
 
@@ -25,6 +26,7 @@ def keyless_rows(raw: DataFrame) -> DataFrame:
 
 
 def with_finite_prices(raw: DataFrame) -> DataFrame:
+    """Turn NaN and infinite prices into null."""
     return raw.withColumns({name: finite(F.col(name)) for name in PRICES if name in raw.columns})
 
 
@@ -93,6 +95,7 @@ def daily_revisions(raw: DataFrame) -> DataFrame:
             F.sum(F.col("n_changes") + link["changed"].cast("long")).alias("n_changes"),
             F.max(F.greatest("max_change", link["size"])).alias("max_change"),
         )
+        .where(F.col("n_rewrites") > 0)
     )
     return hours.groupBy("process", "node_id", day_of().alias("op_date")).agg(
         F.sum("n_rewrites").alias("n_rewrites"),

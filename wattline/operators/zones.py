@@ -27,6 +27,7 @@ _PAIRS = schemas.struct(
 
 
 def zone_members(zone_nodes: DataFrame) -> DataFrame:
+    """Each node of each zone once, however often it is listed."""
     return zone_nodes.select("zone_id", "node_id").distinct()
 
 

@@ -50,10 +50,12 @@ def extract(
 
 
 def extracted_prices(run: Run) -> DataFrame:
+    """The raw price rows that this run's extraction stage wrote."""
     return read_or_empty(run.output("extracted"), RAW_PRICES)
 
 
 def log_extraction_events(run: Run, parsed: DataFrame, load_requests: DataFrame | None) -> None:
+    """Report responses without prices and, given requests, unpublished days and missing hours."""
     found = [events.response_events(responses.response_outcomes(parsed))]
     if load_requests is not None:
         windows = requests.publication_windows(load_requests, run.settings.extraction)
@@ -63,6 +65,7 @@ def log_extraction_events(run: Run, parsed: DataFrame, load_requests: DataFrame
 
 
 def finish_extraction(run: Run, prices: DataFrame) -> StageReport:
+    """Write the metrics record for the extracted `prices`."""
     per_market = (
         F.count_if(F.col("process") == market).alias(f"rows_{market.lower()}") for market in MARKETS
     )
@@ -90,6 +93,7 @@ def import_history(run: Run, raw: DataFrame) -> None:
 
 
 def quarantine_keyless(run: Run, raw: DataFrame) -> None:
+    """Set aside the rows that `merge` passes over for lack of a node or a time."""
     run.save("quarantined_prices", versions.keyless_rows(raw))
 
 

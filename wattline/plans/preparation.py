@@ -42,15 +42,18 @@ def publish_clean(run: Run, traced: DataFrame) -> StageReport:
 
 
 def write_clean(run: Run, clean: DataFrame) -> None:
+    """Replace the clean table of each market that `clean` has rows of."""
     by_market = clean.select(*CLEAN_PRICES.names, market_folder().alias("market"))
     replacing_partitions(by_market, "market").parquet(run.clean.path)
 
 
 def log_repair_events(run: Run, traced: DataFrame) -> None:
+    """Report per node the placeholders that were filled and those that were not."""
     run.log_events(REPAIR_STAGE, events.repair_events(repair.donor_usage(traced)))
 
 
 def finish_repair(run: Run, traced: DataFrame, problems: Sequence[str] = ()) -> StageReport:
+    """Write the metrics record for the repairs; the stage fails with `problems` or without rows."""
     imputed = F.col("mda_imputed")
     negative = (F.col("process") == DAY_AHEAD) & (F.col("pml") < 0)
     totals = traced.agg(
@@ -92,6 +95,7 @@ def publish_features(run: Run, clean: DataFrame, market: str | None = None) -> S
 
 
 def finish_features(run: Run, features: DataFrame) -> StageReport:
+    """Write the metrics record for the feature rows."""
     totals = features.agg(
         F.count("*").alias("rows"),
         F.count_distinct(*SERIES).alias("series"),
@@ -107,6 +111,7 @@ def build_features(run: Run, market: str | None = None) -> StageReport:
 
 
 def read_features(run: Run, market: str) -> DataFrame:
+    """One market's feature table. It is an error if the feature stage has not written it."""
     features = run.features.read(market)
     if not run.features.has_market(market):
         raise MissingInputError(f"{run.features.folder.path} has no {market} features yet")

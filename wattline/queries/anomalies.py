@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import alerts, decomposition, detection_quality, detectors, labels
 from wattline.operators.detectors import DETECTORS, RULE_DETECTORS
 from wattline.operators.robust_scale import price_scales
-from wattline.plans import anomalies, preparation, studies
+from wattline.plans import anomalies, detector_study, preparation
 from wattline.plans.run import Run
 from wattline.queries import inputs
 from wattline.schemas import REAL_TIME
@@ -144,14 +144,14 @@ def detector_thresholds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The rule-based detectors calibrated on training hours, and the rates they then reach."""
-    pairs = studies.rule_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
+    pairs = detector_study.rule_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
     flags = detection_quality.calibrated(pairs, RULE_DETECTORS, settings.anomaly.alert_rate)
     return detection_quality.flag_rates(flags, RULE_DETECTORS)
 
 
 def detector_votes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of the four detectors flag each hour, so that agreement can rank alerts."""
-    pairs = studies.fully_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
+    pairs = detector_study.fully_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
     flags = detection_quality.calibrated(pairs, DETECTORS, settings.anomaly.alert_rate)
     return detection_quality.votes(flags, DETECTORS)
 
@@ -160,7 +160,7 @@ def detection_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per node, how well the rule-based detectors find the labelled hours of the test period."""
-    flags = studies.labelled_rule_flags(inputs.clean(spark, data_dir, settings), settings)
+    flags = detector_study.labelled_rule_flags(inputs.clean(spark, data_dir, settings), settings)
     return detection_quality.node_metrics(flags, RULE_DETECTORS)
 
 
@@ -168,7 +168,7 @@ def precision_recall_curve(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per node, precision against recall at every cutoff of the rule-based detectors."""
-    flags = studies.labelled_rule_flags(inputs.clean(spark, data_dir, settings), settings)
+    flags = detector_study.labelled_rule_flags(inputs.clean(spark, data_dir, settings), settings)
     return detection_quality.curves(flags, RULE_DETECTORS)
 
 
@@ -176,4 +176,4 @@ def compare_detectors(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All four detectors judged against the divergence label at one common alert rate."""
-    return studies.compare_detectors(inputs.clean(spark, data_dir, settings), settings)
+    return detector_study.compare_detectors(inputs.clean(spark, data_dir, settings), settings)

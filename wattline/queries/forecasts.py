@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import accuracy, arimax, boosted, sequence
 from wattline.operators.samples import IN_TRAINING, MODEL_KEY, horizon_samples
-from wattline.plans import forecasting, preparation, studies
+from wattline.plans import forecaster_study, forecasting, preparation
 from wattline.plans.run import Run
 from wattline.queries import inputs
 from wattline.schemas import DAY_AHEAD
@@ -72,7 +72,7 @@ def tune_forecaster(
 ) -> DataFrame:
     """Search boosting settings by time-ordered cross-validation, then refit and test the winner."""
     run = Run.start(spark, workspace, settings)
-    return studies.tune_forecaster(run, _features(spark, data_dir, settings))
+    return forecaster_study.tune_forecaster(run, _features(spark, data_dir, settings))
 
 
 def arimax_order_search(
@@ -115,7 +115,7 @@ def compare_forecasters(
 ) -> DataFrame:
     """Boosted trees, ARIMAX, the sequence model and the baseline, ranked per node and horizon."""
     run = Run.start(spark, workspace, settings)
-    return studies.compare_forecasters(run, _features(spark, data_dir, settings))
+    return forecaster_study.compare_forecasters(run, _features(spark, data_dir, settings))
 
 
 def forecaster_leaderboard(

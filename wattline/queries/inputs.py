@@ -18,26 +18,31 @@ SNAPSHOT_DAY = date(2025, 5, 5)
 
 
 def current(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The latest version of every node-hour."""
     return current_rows(read_raw_prices(spark, data_dir, market))
 
 
 def prices(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The same with the total price alone."""
     return current_prices(read_raw_prices(spark, data_dir, market))
 
 
 def clean(
     spark: SparkSession, data_dir: str, settings: Settings, market: str | None = None
 ) -> DataFrame:
+    """The current rows with their placeholders repaired."""
     return repaired_rows(read_raw_prices(spark, data_dir, market), settings.repair)
 
 
 def features(
     spark: SparkSession, data_dir: str, settings: Settings, market: str | None = None
 ) -> DataFrame:
+    """The clean rows with every model input."""
     return feature_rows(clean(spark, data_dir, settings, market), settings.features)
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct nodes of each zone."""
     return zone_members(read_table(spark, data_dir, "zone_nodes"))
 
 

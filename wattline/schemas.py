@@ -88,10 +88,16 @@ MODELS = struct(
     ensemble=T.BinaryType(),
 )
 
+FORECAST_INPUTS = struct(
+    node_id=TEXT, horizon=TEXT, ts=TIME, origin=TIME, inputs=T.ArrayType(DOUBLE), complete=BOOLEAN
+)
+
 FORECASTS = struct(
     node_id=TEXT, horizon=TEXT, ts=TIME, forecast=DOUBLE, model=TEXT, run_id=TEXT, origin=TIME
 )
 
+NODE_THRESHOLDS = struct(node_id=TEXT, threshold=DOUBLE, n_scored=LONG, n_alerts=LONG)
+
 ALERTS = struct(
     node_id=TEXT,
     ts=TIME,

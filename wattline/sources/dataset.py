@@ -1,9 +1,13 @@
 """The input tables, kept side by side in one folder as `<name>.parquet`."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
+from wattline.functions.times import day_of
 from wattline.sources.folders import Location
 
 TABLES = {
@@ -24,8 +28,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_prices(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """Every stored version of every node-hour, of one market or of all."""
-    raw = read_table(spark, data_dir, "raw_prices")
-    return raw if market is None else raw.where(F.col("process") == market)
+    return select_prices(read_table(spark, data_dir, "raw_prices"), market)
+
+
+def select_prices(
+    rows: DataFrame,
+    market: str | None = None,
+    nodes: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Narrow price rows to a market, some nodes or an inclusive range of days, at the scan."""
+    if market is not None:
+        rows = rows.where(F.col("process") == market)
+    if nodes is not None:
+        rows = rows.where(F.col("node_id").isin(list(nodes)))
+    if start is not None:
+        rows = rows.where(day_of() >= F.lit(start))
+    if end is not None:
+        rows = rows.where(day_of() <= F.lit(end))
+    return rows
 
 
 def stream_table(

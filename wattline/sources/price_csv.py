@@ -112,11 +112,13 @@ def _is_unreadable_price(name: str) -> Column:
 
 
 def valid_lines(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The parsed lines that are price rows, with any `extra` columns."""
     columns = ("file_id", *_TEXT_FIELDS, "hora", *PRICES, "ts", *extra)
     return parsed.where(F.col("reason").isNull()).select(*columns)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The invalid lines and the first lines of rejected files, each with the reason."""
     columns = ("file_id", "line_number", "reason", "line")
     return parsed.where(F.col("reason").isNotNull()).select(*columns)
 

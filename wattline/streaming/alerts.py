@@ -38,6 +38,7 @@ def alert_log(run: Run) -> MarketTable:
 
 
 def standing_alerts(run: Run) -> DataFrame:
+    """The alerts that no correction has withdrawn."""
     return alert_log(run).read().where("alert").drop("process", "alert")
 
 

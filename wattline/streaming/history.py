@@ -34,6 +34,7 @@ def upsert_responses(run: Run, landed: DataFrame, every: str | None = None) -> S
 
 
 def daily_table(run: Run) -> MarketTable:
+    """Where `maintain_daily_prices` keeps one row per series and day."""
     return MarketTable(run.workspace / "daily_prices", _DAILY_PRICES, "op_date")
 
 
