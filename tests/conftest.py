@@ -1,5 +1,6 @@
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -44,6 +45,15 @@ class Dataset:
             self._results[query] = query(self.spark, self.path).toArrow()
         return self._results[query]
 
+    def prepare(self, queries: Iterable[Callable]) -> None:
+        """Run queries side by side, as each leaves most cores idle.
+
+        One that fails stores no result, so it fails again in the test that asks for it.
+        """
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for query in queries:
+                pool.submit(self.result, query)
+
     def sql(self, statement: str, **queries: Callable) -> pa.Table:
         """Run SQL over the input tables, and over query results under the names given."""
         results = {name: self.result(query) for name, query in queries.items()}
@@ -75,6 +85,18 @@ def dataset(request) -> Dataset:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def prepared_results(request):
+    """Prepare what the module's selected tests that take a `dataset` and a `query` will need."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    for name in ("odd", "sample"):
+        own = [case for case in cases if case.get("dataset") == name]
+        queries = [case["query"] for case in own if "query" in case]
+        if queries:
+            request.getfixturevalue(name).prepare(queries)
+
+
 @pytest.fixture
 def run(spark, tmp_path) -> Run:
     return Run.start(spark, str(tmp_path / "workspace"), run_id="20250505T060000")
