@@ -27,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _resolved(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -54,7 +58,13 @@ class Location:
 
     def has_partitions(self) -> bool:
         """Whether a partitioned write to this folder had any rows."""
-        return any("=" in child.path.rpartition("/")[2] for child in self.children())
+        return any("=" in child.name for child in self.children())
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a new name, which must be free."""
+        file_system, path = self._resolved()
+        if target.exists() or not file_system.rename(path, target._resolved()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         file_system, path = self._resolved()
@@ -87,7 +97,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise InvalidInputError("set spark.checkpoint.dir to a folder all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-"))
         path = context.getCheckpointDir()
