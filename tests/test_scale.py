@@ -1,7 +1,5 @@
 """What matters on a cluster: few shuffles, pruned scans, and no task that gets a hot key."""
 
-import contextlib
-import io
 import re
 from pathlib import Path
 
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, price_rows
 from tests.comparison import assert_same_rows
+from tests.plans import operators, plan_of
 from wattline.operators.features import feature_rows
 from wattline.operators.repair import repaired_rows
 from wattline.operators.versions import current_rows, daily_revisions
@@ -20,16 +19,6 @@ from wattline.settings import DEFAULTS
 from wattline.sources.folders import materialize
 
 
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
-def operators(rows: DataFrame) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
-
-
 @pytest.mark.parametrize(
     ("query", "n_shuffles", "n_python_steps"),
     [
