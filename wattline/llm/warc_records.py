@@ -52,6 +52,7 @@ def parse_records(pieces: Iterator[bytes], archive: str) -> Iterator[dict[str, A
     """The responses and revisits in a file that arrives in `pieces`, as rows of `FIELDS`.
 
     Records are told apart by their stated lengths, so a payload may itself look like a record.
+    Spare line ends between records are skipped.
     """
     buffer = bytearray()
 
@@ -61,6 +62,9 @@ def parse_records(pieces: Iterator[bytes], archive: str) -> Iterator[dict[str, A
         return piece is not None
 
     while buffer or read_more():
+        if buffer[0] in BLANK_LINE:
+            del buffer[0]
+            continue
         while (head_end := buffer.find(BLANK_LINE)) < 0:
             _require(read_more(), archive, "it ends inside a header")
         _require(buffer.startswith(b"WARC/"), archive, "a record does not start with its version")
