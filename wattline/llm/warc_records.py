@@ -32,7 +32,7 @@ def format_record(capture: dict[str, Any], date: str) -> bytes:
         "WARC-Record-ID": _record_id(page),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
-        "WARC-Page-ID": page["page_id"],
+        "Wattline-Page-ID": page["page_id"],
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
         "WARC-Block-Digest": f"sha1:{_digest(block)}",
         "Content-Type": "application/http; msgtype=response",
@@ -85,7 +85,7 @@ def parse_records(pieces: Iterator[bytes], archive: str) -> Iterator[dict[str, A
 
 def _row(fields: dict[str, str], block: bytes) -> dict[str, Any]:
     row = {
-        "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
+        "page_id": int(fields["wattline-page-id"]) if "wattline-page-id" in fields else None,
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
         "record_id": fields.get("warc-record-id"),
