@@ -56,15 +56,18 @@ def judge_urls(
     n_rules, depths, path_lengths = _shapes(rules)
     expressions = _expressions(_parsed(pages), depths, path_lengths)
     probes = expressions.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
-    index = rules.select(
-        _digest(F.concat("host", "path")).alias("rule_digest"), _precedence().alias("precedence")
-    ).withColumn("prefix", F.substring("rule_digest", 1, prefix_bytes))
+    rule_digest = _digest(F.concat("host", "path"))
+    index = rules.distinct().select(
+        F.substring(rule_digest, 1, prefix_bytes).alias("prefix"),
+        rule_digest.alias("rule_digest"),
+        _precedence().alias("precedence"),
+    )
 
     if n_rules <= max_broadcast_rules:
         matches = probes.join(F.broadcast(index), "prefix", "left")
     else:
         probes = probes.select("*", salt("page_id", "url"))
-        wanted = probes.groupBy("prefix").agg(used_salts()).join(index.distinct(), "prefix")
+        wanted = probes.groupBy("prefix").agg(used_salts()).join(index, "prefix")
         matches = probes.join(per_salt(wanted), ["prefix", "salt"], "left")
 
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
