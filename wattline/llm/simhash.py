@@ -77,7 +77,7 @@ def drop_near_duplicates(
     key, copy = unused_name(documents, "document"), unused_name(documents, "copy")
     members = _members(documents, shingle_words, max_distance)
     firsts = members.groupBy("root").agg(F.min("document").alias(key)).select(key)
-    kept = documents.withColumn(key, document_key()).join(firsts, key, "left_semi")
+    kept = documents.withColumn(key, document_key()).join(firsts.hint("merge"), key, "left_semi")
     others = F.to_json(F.struct("*").dropFields("text"))
     numbered = kept.withColumn(copy, others).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))
@@ -134,7 +134,8 @@ def _longs(unsigned: list[int]) -> Column:
 def _blocks(fingerprints: DataFrame, n_segments: int) -> DataFrame:
     """The buckets of all tables, in blocks of at most 512 fingerprints.
 
-    Sorting deals the entries out by range, which splits a crowded bucket among tasks.
+    Sorting deals the entries out by range, which splits a crowded bucket among tasks. The order
+    has no ties, so a task that is run again cuts the same blocks.
     """
     bounds = [64 * segment // n_segments for segment in range(n_segments + 1)]
     masks = _longs([(1 << end) - (1 << start) for start, end in pairwise(bounds)])
