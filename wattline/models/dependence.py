@@ -133,7 +133,7 @@ def kpss(x: np.ndarray, regression: str) -> Verdict:
     if np.linalg.norm(residuals) <= _RELATIVE_NOISE * np.linalg.norm(deviations):
         return Verdict()
 
-    pilot = _autocovariances(residuals, int(n ** (2 / 9)))
+    pilot = _autocovariances(residuals, _pilot_lags(n))
     spectrum, spread = 2 * pilot.sum() - pilot[0], 2 * np.arange(len(pilot)) @ pilot
     if spectrum == 0 or not np.isfinite(spectrum):
         return Verdict()
@@ -146,3 +146,9 @@ def kpss(x: np.ndarray, regression: str) -> Verdict:
     statistic = float(np.sum(residuals.cumsum() ** 2) / n**2 / long_run_variance)
     p_value = float(np.interp(statistic, KPSS_CRITICAL[regression], _KPSS_LEVELS))
     return Verdict(lags, statistic, p_value)
+
+
+def _pilot_lags(n: int) -> int:
+    """n to the power 2/9, rounded down. Floating point alone falls just short at ninth powers."""
+    nearest = round(n ** (2 / 9))
+    return nearest - (nearest**9 > n**2)
