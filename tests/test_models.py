@@ -218,6 +218,36 @@ def test_arma_fit_recovers_planted_coefficients_and_larger_orders_fit_no_worse()
         assert all(sigma2 <= fits[inner][1] for inner in fits if inner[0] <= p and inner[1] <= q)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_independent_restarts_gain_little_aic(monkeypatch, seed):
+    angle = 2 * np.pi * np.arange(2000) / 24
+    x, y = np.column_stack([np.sin(angle), np.cos(angle)]), seasonal_prices(2000, seed)
+    y += 25 * np.sin(2 * angle)
+    fits = arma.fit_orders(x, y, max_p=4, max_q=2, n_given=4)
+    for restart in range(3):
+        monkeypatch.setattr(arma, "_SEED", restart)
+        for order, (_, sigma2) in arma.fit_orders(x, y, max_p=4, max_q=2, n_given=4).items():
+            assert len(y) * math.log(fits[order][1] / sigma2) < 10, order
+
+
+def test_a_climb_that_does_not_converge_is_a_failed_fit(monkeypatch):
+    monkeypatch.setattr(arma, "_MAX_STEPS", 1)
+    fits = arma.fit_orders(*_planted_arma(500), max_p=2, max_q=1, n_given=2)
+    assert len(fits) == 4
+    assert all(np.isnan([*fit.ar, sigma2]).all() for fit, sigma2 in fits.values())
+
+
+def test_a_solver_error_fails_only_the_orders_it_occurs_in(monkeypatch):
+    solve = np.linalg.solve
+
+    def failing_for_two_terms(matrix, vector):
+        return solve(matrix * (len(vector) != 4), vector)
+
+    monkeypatch.setattr(np.linalg, "solve", failing_for_two_terms)
+    fits = arma.fit_orders(*_planted_arma(500), max_p=2, max_q=1, n_given=2)
+    assert {order for order, (_, sigma2) in fits.items() if np.isnan(sigma2)} == {(1, 1), (2, 0)}
+
+
 @pytest.mark.parametrize("ma", [[], [0.999], [-1.2, 0.4], [0.1, 0.95]])
 def test_arma_shocks_and_projections_equal_the_recursion(ma):
     x, y = _planted_arma(300)
@@ -281,7 +311,7 @@ def test_kpss_equals_its_formula(x, regression):
     n, position = len(x), np.arange(len(x))
     e = x - np.polyval(np.polyfit(position, x, len(regression) - 1), position)
     g = [e[lag:] @ e[: n - lag] / n for lag in range(n)]
-    pilot = range(1, int(n ** (2 / 9)) + 1)
+    pilot = [i for i in range(1, n) if i**9 <= n**2]
     ratio = 2 * sum(i * g[i] for i in pilot) / (g[0] + 2 * sum(g[i] for i in pilot))
     lags = min(int(1.1447 * (n * ratio**2) ** (1 / 3)), n - 1)
     variance = g[0] + 2 * sum((1 - i / (lags + 1)) * g[i] for i in range(1, lags + 1))
@@ -289,6 +319,11 @@ def test_kpss_equals_its_formula(x, regression):
     assert dependence.kpss(x, regression)[:2] == (lags, pytest.approx(statistic, rel=1e-9))
 
 
+def test_the_kpss_bandwidth_at_a_length_that_is_a_ninth_power():
+    assert dependence.kpss(SEQUENCES["walk"][:512], "c").lags == 15
+    assert dependence.kpss(SEQUENCES["walk"][:511], "c").lags == 13
+
+
 def test_noise_and_a_random_walk_get_opposite_verdicts():
     noise, walk = SEQUENCES["noise"], SEQUENCES["walk"]
     assert dependence.augmented_dickey_fuller(noise).p_value < 0.01
