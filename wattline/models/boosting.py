@@ -10,13 +10,15 @@ at 1. A position that does not split sends every row to its first child.
 from __future__ import annotations
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from wattline.settings import BoostingSettings
 
+Samples = Sequence[tuple[np.ndarray, np.ndarray]]
+
 _NO_SPLIT = 255
 
 # Work is cut into pieces of about this many numbers, which stay in the CPU's cache.
@@ -63,35 +65,34 @@ class Ensemble:
         return cls(**np.load(io.BytesIO(saved), allow_pickle=False))
 
 
-def fit(
-    samples: Sequence[tuple[np.ndarray, np.ndarray]], settings: BoostingSettings
-) -> list[Ensemble]:
+def fit(samples: Samples, settings: BoostingSettings) -> list[Ensemble]:
     """Fit one model to each non-empty pair of an input matrix and its targets."""
-    if not samples:
-        return []
+    return next(fit_each(samples, [settings])) if samples else []
+
+
+def fit_each(samples: Samples, trials: Sequence[BoostingSettings]) -> Iterator[list[Ensemble]]:
+    """`fit` under several settings that agree in `bins`, binning the inputs only once."""
     inputs, targets = zip(*samples)
-    edges = [_bin_edges(matrix, settings.bins) for matrix in inputs]
+    edges = [_bin_edges(matrix, trials[0].bins) for matrix in inputs]
+    bins = np.hstack([_binned(*pair) for pair in zip(inputs, edges)])
     bases = [values[0] + (values - values[0]).mean() for values in targets]
     units = np.array([np.ptp(values) or 1.0 for values in targets])
-    pack = _Pack(
-        np.hstack([_binned(*pair) for pair in zip(inputs, edges)]),
-        [(values - base) / unit for values, base, unit in zip(targets, bases, units)],
-        settings,
-    )
-    trees = [pack.add_tree(number) for number in range(settings.trees)]
-    split_inputs, split_bins, gains, leaves = (np.stack(part, axis=1) for part in zip(*trees))
-    n_inputs = len(pack.bins)
-    return [
-        Ensemble(
-            base=bases[model],
-            edges=edges[model],
-            split_inputs=split_inputs[model],
-            split_bins=split_bins[model],
-            leaves=(leaves[model] * unit).astype(np.float32),
-            gains=np.bincount(split_inputs[model].flat, gains[model].flat, n_inputs) * unit**2,
-        )
-        for model, unit in enumerate(units)
-    ]
+    scaled = [(values - base) / unit for values, base, unit in zip(targets, bases, units)]
+    for settings in trials:
+        pack = _Pack(bins, scaled, settings)
+        trees = [pack.add_tree(number) for number in range(settings.trees)]
+        split_inputs, split_bins, gains, leaves = (np.stack(part, axis=1) for part in zip(*trees))
+        yield [
+            Ensemble(
+                base=bases[model],
+                edges=edges[model],
+                split_inputs=split_inputs[model],
+                split_bins=split_bins[model],
+                leaves=(leaves[model] * unit).astype(np.float32),
+                gains=np.bincount(split_inputs[model].flat, gains[model].flat, len(bins)) * unit**2,
+            )
+            for model, unit in enumerate(units)
+        ]
 
 
 def _bin_edges(inputs: np.ndarray, n_bins: int) -> np.ndarray:

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from wattline import schemas
 from wattline.functions.times import add_hours, day_of
 from wattline.models import boosting
-from wattline.operators.partitioning import spread_variants
+from wattline.operators.partitioning import spread, spread_variants
 from wattline.operators.samples import IN_EVALUATION, IN_TRAINING, MODEL_KEY, by_horizon
-from wattline.operators.series import Series, per_pack, per_series_pair
+from wattline.operators.series import Series, per_pack, per_series, per_series_pair
 from wattline.schemas import DOUBLE, INT, LONG, TEXT, TIME
 from wattline.settings import BoostingSettings, Horizon, Settings, TuningSettings
 
@@ -28,7 +28,7 @@ _FITTED = StructType(
     [schemas.MODELS[name] for name in ("n_train", "train_end", "gains", "ensemble")]
 )
 _PREDICTED = schemas.struct(ts=TIME, forecast=DOUBLE, model=TEXT, run_id=TEXT, origin=TIME)
-_FOLD_ERRORS = schemas.struct(fold=INT, n=LONG, absolute_error=DOUBLE)
+_FOLD_ERRORS = schemas.struct(candidate=INT, fold=INT, n=LONG, absolute_error=DOUBLE)
 
 
 def _settings_by_name(horizons: Sequence[Horizon]) -> dict[str, BoostingSettings]:
@@ -162,34 +162,28 @@ def cross_validate(
 ) -> DataFrame:
     """Per horizon and candidate: its settings, and each fold's mean absolute error over all nodes.
 
-    Each horizon and candidate gets tasks of its own, so the search spreads over the cluster even
-    when there are few nodes.
+    Each series is shuffled once, and each of its folds is binned once for all candidates.
     """
     settings, candidates = _settings_by_name(horizons), draw_candidates(tuning)
     folds = list(range(tuning.folds))
 
-    def validate_pack(pack: list[Series]) -> Iterator[Series]:
-        trial = replace(settings[pack[0]["horizon"]], **candidates[pack[0]["candidate"]])
-        training = [_part(series, series["fold"] < fold) for series in pack for fold in folds]
-        models = iter(boosting.fit(training, trial))
-        for series in pack:
-            tests = [_part(series, series["fold"] == fold) for fold in folds]
-            yield {
-                "fold": folds,
-                "n": [len(actual) for _, actual in tests],
-                "absolute_error": [
-                    np.abs(next(models).predict(inputs) - actual).sum() for inputs, actual in tests
-                ],
-            }
+    def validate(series: Series) -> Series:
+        trials = [replace(settings[series["horizon"]], **point) for point in candidates.values()]
+        training = [_part(series, series["fold"] < fold) for fold in folds]
+        tests = [_part(series, series["fold"] == fold) for fold in folds]
+        return {
+            "candidate": [number for number in candidates for _ in folds],
+            "fold": folds * len(trials),
+            "n": [len(actual) for _, actual in tests] * len(trials),
+            "absolute_error": [
+                np.abs(model.predict(inputs) - actual).sum()
+                for models in boosting.fit_each(training, trials)
+                for model, (inputs, actual) in zip(models, tests, strict=True)
+            ],
+        }
 
-    each_candidate = F.explode(F.lit(list(candidates))).alias("candidate")
-    trials = folded.select(*MODEL_KEY, "ts", "inputs", "pml", "fold", each_candidate)
-    variant = (F.col("candidate") - 1) * len(horizons) + _horizon_number(horizons)
-    trials = spread_variants(trials, variant, len(candidates) * len(horizons))
-    # The folds of a series train on half its rows on average.
-    pack_rows = 2 * _PACK_ROWS // tuning.folds
-    errors = per_pack(trials, ["horizon", "candidate"], validate_pack, _FOLD_ERRORS, pack_rows)
-    return _candidate_scores(errors, tuning)
+    rows = spread(folded.select(*MODEL_KEY, "ts", "inputs", "pml", "fold"), MODEL_KEY)
+    return _candidate_scores(per_series(rows, MODEL_KEY, validate, _FOLD_ERRORS), tuning)
 
 
 def _candidate_scores(errors: DataFrame, tuning: TuningSettings) -> DataFrame:

@@ -40,6 +40,22 @@ class ExtractionSettings:
     realtime_route_days: int = 21
 
 
+@dataclass(frozen=True)
+class StorageSettings:
+    """The partitions of the stored history, which are what a merge rewrites.
+
+    A `period` is a day, a week or a month. Weeks suit the service's seven-day chunks. For a very
+    large grid, choose days and enough `node_buckets` to keep a partition near a gigabyte.
+    """
+
+    period: str = "week"
+    node_buckets: int = 1
+
+    def __post_init__(self) -> None:
+        if self.period not in ("day", "week", "month") or self.node_buckets < 1:
+            raise InvalidInputError(f"unusable period or number of buckets: {self}")
+
+
 @dataclass(frozen=True)
 class RepairSettings:
     """Donors are sought up to `tries` periods before and after a placeholder."""
@@ -70,7 +86,7 @@ class BoostingSettings:
     row_share: float = 0.6
     column_share: float = 1.0
     min_leaf: int = 1
-    bins: int = 32
+    bins: int = 255
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -198,6 +214,7 @@ class Settings:
     """All sections together."""
 
     extraction: ExtractionSettings = ExtractionSettings()
+    storage: StorageSettings = StorageSettings()
     repair: RepairSettings = RepairSettings()
     features: FeatureSettings = FeatureSettings()
     next_hour: Horizon = Horizon(
