@@ -31,7 +31,7 @@ def components(prices: DataFrame, settings: DecompositionSettings) -> DataFrame:
             return None
         return series | dict(zip(PARTS, stl.decompose(series["y"], settings)))
 
-    grid = interpolated_grid(spread(prices)).where("y IS NOT NULL").select("node_id", "ts", "y")
+    grid = _grids(prices).where("y IS NOT NULL").select("node_id", "ts", "y")
     return per_series(grid, ["node_id"], split, _COMPONENTS).withColumn(
         "remainder", F.expr("y - trend - season_24 - season_168")
     )
@@ -72,10 +72,14 @@ def seasonal_baseline(
         return {name: expected[name][~series["inserted"]] for name in _BASELINE.names}
 
     in_fit = F.lit(True) if fit_before is None else day_of() < F.lit(fit_before)
-    grid = interpolated_grid(spread(prices)).withColumn("in_fit", in_fit)
+    grid = _grids(prices).withColumn("in_fit", in_fit)
     return per_series(grid, ["node_id"], expect, _BASELINE)
 
 
+def _grids(prices: DataFrame) -> DataFrame:
+    return interpolated_grid(spread(prices), keep_series_together=True)
+
+
 def _typical_cycle(values: np.ndarray, period: int) -> np.ndarray:
     """The median at each position of the cycle."""
     padded = np.concatenate([values, np.full(-len(values) % period, np.nan)])

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numeric import pieces, quotient, signed_log
 from wattline.functions.times import MICROS_PER_HOUR, add_hours, micros_between
-from wattline.operators.partitioning import in_time_order, so_far, whole
+from wattline.operators.partitioning import in_time_order, so_far, spread, whole
 from wattline.operators.versions import keyed_rows
 from wattline.schemas import PRICE_KEY, SERIES
 
+_PIECE_HOURS = 10_000
+
 
 def with_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the series' `first_ts`, the whole hours since as `slot`, and whether that is exact."""
@@ -49,11 +51,14 @@ def series_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
-def interpolated_grid(prices: DataFrame) -> DataFrame:
+def interpolated_grid(prices: DataFrame, keep_series_together: bool = False) -> DataFrame:
     """Fill one market's series out to their grids, with `y` the interpolated signed log price.
 
     Gaps are bridged linearly, the last known value is carried forward, and hours before the first
     price stay null. Rows that are not `on_grid` are kept, without a `y`, and fill nothing.
+
+    A gap of any length is filled in pieces. These are dealt out to all tasks, unless the next step
+    needs the series where they are.
     """
     order = in_time_order()
     known = F.col("on_grid") & F.col("pml").isNotNull()
@@ -68,12 +73,17 @@ def interpolated_grid(prices: DataFrame) -> DataFrame:
 
     # Every row stands for itself and for the grid hours that are missing before the next row.
     last_hour = F.coalesce(quotient(F.col("next_elapsed") - 1, MICROS_PER_HOUR), "slot")
-    filled = (
+    in_pieces = (
         with_slots(prices, ["node_id"])
         .withColumns(anchors)
         .withColumns(surroundings)
-        .withColumn("hour", F.explode(F.sequence("slot", last_hour)))
+        .withColumn("piece", F.explode(F.sequence("slot", last_hour, F.lit(_PIECE_HOURS))))
     )
+    if not keep_series_together:
+        stretch = quotient(F.col("piece"), _PIECE_HOURS)
+        in_pieces = spread(in_pieces.withColumn("stretch", stretch), ["node_id", "stretch"])
+    piece_end = F.least(F.col("piece") + _PIECE_HOURS - 1, last_hour)
+    filled = in_pieces.withColumn("hour", F.explode(F.sequence("piece", piece_end)))
 
     hour, y_before = F.col("hour"), F.col("y_before")
     inserted = hour > F.col("slot")
