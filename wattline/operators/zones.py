@@ -31,7 +31,7 @@ def zone_members(zone_nodes: DataFrame) -> DataFrame:
     return zone_nodes.select("zone_id", "node_id").distinct()
 
 
-def _copied_to_zones(prices: DataFrame, members: DataFrame) -> DataFrame:
+def copied_to_zones(prices: DataFrame, members: DataFrame) -> DataFrame:
     """Each price row once per zone of its node.
 
     Neither side of this join is skewed, but its output is, which adaptive execution cannot see.
@@ -39,7 +39,7 @@ def _copied_to_zones(prices: DataFrame, members: DataFrame) -> DataFrame:
     """
     salted_members = members.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted_prices = prices.withColumn("salt", F.pmod(F.hash("ts"), _SALTS))
-    return salted_prices.join(salted_members.hint("shuffle_hash"), ["node_id", "salt"]).drop("salt")
+    return salted_prices.join(salted_members, ["node_id", "salt"]).drop("salt")
 
 
 def zone_matrix(prices: DataFrame, members: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def zone_matrix(prices: DataFrame, members: DataFrame) -> DataFrame:
     width = F.count("*").over(whole(in_zone)).cast("int")
     columns = members.withColumns({"place": F.row_number().over(in_zone), "width": width})
     cells = (
-        _copied_to_zones(prices, columns)
+        copied_to_zones(prices, columns)
         .groupBy("zone_id", "ts", "width")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "pml"))).alias("cells"),
@@ -78,7 +78,7 @@ def zone_correlations(
         "tile", F.pmod(F.hash("node_id"), "n_tiles")
     )
     cells = (
-        _copied_to_zones(prices.where(F.col("pml").isNotNull()), tiled)
+        copied_to_zones(prices.where(F.col("pml").isNotNull()), tiled)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .select(
             "zone_id",
