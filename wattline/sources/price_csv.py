@@ -1,12 +1,11 @@
 """Headed price CSV: reading archives line by line, and a lossless export by market."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import first_problem, parse_integer, parse_number, parse_timestamp
 from wattline.schemas import PRICES, RAW_PRICES
+from wattline.sources import headed_csv
 from wattline.sources.folders import Location
 from wattline.sources.market_table import market_folder, replacing_partitions
 
@@ -14,15 +13,6 @@ _TEXT_FIELDS = ("process", "node_id", "fecha")
 _ARCHIVE_FIELDS = (*_TEXT_FIELDS, "hora", *PRICES, "timestamp")
 ARCHIVE_HEADER = ",".join(_ARCHIVE_FIELDS)
 
-# Quotes are doubled inside quoted fields, and spaces belong to the value.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_EXPORT_OPTIONS = {
-    **_DIALECT,
-    "header": "true",
-    "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
 
 def parse_archives(files: DataFrame) -> DataFrame:
     """One typed row per non-blank line of each `csv_text`, or one row for a rejected file.
@@ -57,7 +47,7 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     schema = ", ".join(f"{name} string" for name in _ARCHIVE_FIELDS)
-    fields = F.when(F.col("reason").isNull(), F.from_csv("line", F.lit(schema), _DIALECT))
+    fields = F.when(F.col("reason").isNull(), F.from_csv("line", F.lit(schema), headed_csv.DIALECT))
     text = F.col("text")
     values = {
         **{name: text[name] for name in _TEXT_FIELDS},
@@ -129,19 +119,10 @@ def export_prices(prices: DataFrame, path: str) -> None:
     Only the folders of the markets present in `prices` are replaced.
     """
     rows = prices.select(*RAW_PRICES.names, market_folder().alias("market"))
-    ordered = rows.sortWithinPartitions("market", "node_id", "ts")
-    replacing_partitions(ordered, "market").options(**_EXPORT_OPTIONS).csv(path)
+    ordered = headed_csv.with_times_as_text(rows.sortWithinPartitions("market", "node_id", "ts"))
+    replacing_partitions(ordered, "market").options(**headed_csv.OPTIONS).csv(path)
 
 
 def read_exported_prices(spark: SparkSession, path: str) -> DataFrame:
     """Read back what `export_prices` wrote: all of it, or the folder of one market."""
-    # Nulls are written as nothing and empty text as "". Spark reads both as null unless it is
-    # told that null is spelled in some other way, so it is given a spelling that never occurs.
-    reader = spark.read.schema(RAW_PRICES).options(
-        **_EXPORT_OPTIONS,
-        nullValue=uuid.uuid4().hex,
-        multiLine="true",
-        enforceSchema="false",
-        mode="FAILFAST",
-    )
-    return reader.csv(Location(spark, path).required()).select(*RAW_PRICES.names)
+    return headed_csv.read_csv(Location(spark, path), RAW_PRICES)
