@@ -72,6 +72,11 @@ def request_events(windows: DataFrame) -> DataFrame:
     return _market_events(windows, "status", _REQUEST_EVENTS, "requested_at", "requested_at")
 
 
+def coverage_event() -> Column:
+    """The event that a row's `shortfall` is logged as; null if it has none."""
+    return F.when(F.col("shortfall") > 0, _in_market("cobertura_incompleta"))
+
+
 def coverage_events(coverage: DataFrame) -> DataFrame:
     """Nodes that received fewer hours than were asked for."""
     totals = coverage.groupBy("process", "node_id").agg(
@@ -79,7 +84,7 @@ def coverage_events(coverage: DataFrame) -> DataFrame:
     )
     return _events(
         totals.where(F.col("shortfall") > 0),
-        _in_market("cobertura_incompleta"),
+        coverage_event(),
         F.col("shortfall"),
         "left missing; see the chunks without data",
         F.format_string("%d of %d hours received", "received", "expected"),

@@ -29,6 +29,20 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     return materialize(counts, "value-counts")
 
 
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 0 as `position`, in an `order` without ties.
+
+    One sort deals all rows into ranges, so that a large group is numbered by many tasks at once.
+    """
+    dealt = rows.sort(*keys, *order).withColumn("range", F.spark_partition_id())
+    dealt = materialize(dealt, "sorted-rows")
+    running = F.sum("count").over(Window.partitionBy(*keys).orderBy("range"))
+    starts = dealt.groupBy(*keys, "range").count().withColumn("start", running - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(*keys, "range").orderBy(*order))
+    position = (F.col("start") + place - 1).alias("position")
+    return dealt.join(starts, [*keys, "range"]).select(*rows.columns, position)
+
+
 def weighted_mean(value: Column) -> Column:
     """Aggregate over value counts: the mean over the rows that they stand for."""
     return F.try_divide(F.sum(value * F.col("weight")), F.sum("weight"))

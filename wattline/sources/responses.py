@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import first_problem, parse_date, parse_integer, parse_number
-from wattline.functions.times import hour_start
+from wattline.functions.times import day_of, hour_start
 from wattline.schemas import PRICES, RAW_PRICES
 
 OUTCOMES = ("data", "no_data", "no_content", "rejected", "failed")
@@ -154,6 +154,23 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*columns)
 
 
+def reject_counts(parsed: DataFrame) -> DataFrame:
+    """The `rejects` counted by market, day of fetching, `kind` and a short code of the `reason`."""
+    reason = F.col("reason")
+    code = (
+        F.when(reason == "no answer", "timeout")
+        .when(reason == "missing node", "bad_clv_nodo")
+        .otherwise(F.translate(F.lower(F.regexp_replace(reason, "^invalid", "bad")), " ", "_"))
+    )
+    kind = F.when(F.col("outcome") == "failed", "response").otherwise("entry")
+    fetch_date = day_of("fecha_extraccion").alias("fetch_date")
+    return (
+        parsed.where(reason.isNotNull())
+        .groupBy("process", fetch_date, kind.alias("kind"), code.alias("reason"))
+        .agg(F.count("*").alias("n"), F.count_distinct("response_id").alias("n_responses"))
+    )
+
+
 def response_outcomes(parsed: DataFrame) -> DataFrame:
     """One row per response with its outcome and its numbers of usable and unusable entries."""
     return parsed.groupBy(*_RESPONSE_COLUMNS, "outcome").agg(
