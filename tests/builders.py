@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from wattline.schemas import PRICES, RAW_PRICES
 from wattline.sources.dataset import TABLES
+from wattline.sources.market_table import MarketTable
 
 MONDAY = datetime(2025, 1, 6)
 FETCHED = datetime(2025, 4, 29, 6)
@@ -97,3 +98,17 @@ def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def corrupt(table: MarketTable, before: date) -> None:
+    """Deliberately corrupt the partitions that start before a day, so that reading one fails."""
+    files = Path(table.folder.path).glob("market=*/*=*/*.parquet")
+    old = [file for file in files if file.parent.name.partition("=")[2] < str(before)]
+    assert old
+    for file in old:
+        file.write_text("not Parquet")
+
+
+def stage_record(workspace: Path | str, stage: str) -> dict:
+    """The metrics record of the latest run of a stage."""
+    return json.loads(max(Path(workspace, "metrics").glob(f"{stage}_2*.json")).read_text())

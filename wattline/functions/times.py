@@ -6,7 +6,7 @@ of the session or on its daylight-saving rules.
 
 import math
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +61,25 @@ def month_of(ts: str = "ts") -> Column:
     return F.trunc(day_of(ts), "month")
 
 
+def period_start(day: Column, period: str) -> Column:
+    """First day of the `day`, `week` or `month`. Weeks begin on Monday."""
+    return day if period == "day" else F.trunc(day, period)
+
+
+def in_range(ts: str, start: date | None, end: date | None) -> Column:
+    """Whether the named time lies from `start` to `end`, in a form that reaches the scan.
+
+    Both bounds are included. A date stands for its whole day, and None leaves that side open.
+    """
+
+    def bound(moment: date, time_of_day: time) -> Column:
+        moment = moment if isinstance(moment, datetime) else datetime.combine(moment, time_of_day)
+        return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+    not_before = F.lit(True) if start is None else F.col(ts) >= bound(start, time.min)
+    return not_before if end is None else not_before & (F.col(ts) <= bound(end, time.max))
+
+
 def inclusive_days(first: Column, last: Column) -> Column:
     """Number of days from `first` to `last`, both counted; 0 for a reversed or null range."""
     return F.greatest(F.datediff(last, first) + 1, F.lit(0))

@@ -68,11 +68,17 @@ class Run:
         settings: Settings = DEFAULTS,
         run_id: str | None = None,
     ) -> Run:
-        """Begin a run. By default it is named for the time and gets a new, shared workspace."""
+        """Begin a run. By default it is named for the time.
+
+        Without a `workspace` it gets a new one in the shared folder, until the application ends.
+        """
         run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}"
         if not re.fullmatch(r"\d{8}T\d{6}", run_id):
             raise InvalidInputError(f"a run id looks like 20250505T060000, not {run_id!r}")
-        workspace = workspace or FreshFolder(shared_folder(spark), "workspace").path
+        if not workspace:
+            scratch = FreshFolder(shared_folder(spark), "workspace")
+            scratch.remove_at_exit()
+            workspace = scratch.path
         log.info("run %s works in %s", run_id, workspace)
         return cls(Location(spark, workspace), settings, run_id)
 
@@ -83,7 +89,8 @@ class Run:
     @property
     def prices(self) -> MarketTable:
         """The stored history: the current version of every node-hour."""
-        return MarketTable(self.workspace / "prices", schemas.RAW_PRICES)
+        folder = self.workspace / "prices"
+        return MarketTable(folder, schemas.RAW_PRICES, layout=self.settings.storage)
 
     @property
     def clean(self) -> Location:

@@ -89,6 +89,7 @@ class FreshFolder(Location):
 
     def remove_at_exit(self) -> None:
         file_system, path = self._resolved()
+        file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
 

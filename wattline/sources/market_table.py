@@ -1,20 +1,23 @@
-"""A plain Parquet table in `market=…/month=…` folders, updated one partition at a time."""
+"""A plain Parquet table in folders by market, period and node bucket, updated folder by folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline import schemas
-from wattline.functions.times import month_of
+from wattline.errors import InvalidInputError
+from wattline.functions.times import day_of, in_range, period_start
+from wattline.settings import StorageSettings
 from wattline.sources.folders import FreshFolder, Location, read_or_empty
 
-_PARTITIONS = schemas.struct(market=schemas.TEXT, month=schemas.DATE)
 _STAGING = "_staging"
+_LAYOUT = "_layout"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
 
@@ -31,27 +34,47 @@ def replacing_partitions(rows: DataFrame, *partitions: str) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class MarketTable:
-    """A table whose updates cost as much as the months they touch, not the whole history.
+    """A table whose updates and reads cost as much as the partitions they touch.
 
     Parquet cannot be changed in place, and replacing a partition is not atomic. An update
     therefore first writes the new contents of its partitions to a staging folder. If it is
     interrupted while publishing them, readers use the staged rows and the next writer publishes
-    them, so no stored row is lost. A table has one writer at a time.
+    them, so no stored row is lost. A table has one writer at a time, and one `layout` for life.
     """
 
     folder: Location
     schema: StructType
     time_column: str = "ts"
+    layout: StorageSettings = StorageSettings(period="month")
 
     def has_market(self, market: str) -> bool:
         return (self.folder / f"market={market}").exists()
 
-    def read(self, market: str | None = None) -> DataFrame:
-        """The stored rows, of one market or of all; none if nothing has been written yet."""
-        rows = self._stored()
+    def periods(self, market: str | None = None) -> list[date]:
+        """The first days of the periods that hold rows, in order, told from the folder names."""
+        markets = self.folder.children() if market is None else [self.folder / f"market={market}"]
+        names = {own.name for each in markets if "=" in each.name for own in each.children()}
+        starts = {date.fromisoformat(name.partition("=")[2]) for name in names}
+        if staged := self._unpublished():
+            pending = self._placed(read_or_empty(staged, self.schema)).select(self.layout.period)
+            starts |= {start for [start] in pending.distinct().collect()}
+        return sorted(starts)
+
+    def read(
+        self, market: str | None = None, start: date | None = None, end: date | None = None
+    ) -> DataFrame:
+        """The stored rows of one market or of all, from `start` to `end` as `in_range` takes them.
+
+        Files of other markets and periods are not opened. An unwritten table has no rows.
+        """
+        rows, period = self._stored(), self.layout.period
         if market is not None:
             rows = rows.where(F.col("market") == market)
-        return rows.select(*self.schema.names)
+        if start is not None:
+            rows = rows.where(F.col(period) >= period_start(F.lit(str(start)).cast("date"), period))
+        if end is not None:
+            rows = rows.where(F.col(period) <= F.lit(str(end)).cast("date"))
+        return rows.where(in_range(self.time_column, start, end)).select(*self.schema.names)
 
     def read_beside(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `batch` falls in; other files are not opened."""
@@ -63,45 +86,71 @@ class MarketTable:
         self._replace_partitions(rows)
 
     def update(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `batch` falls in by `combine` of their stored rows."""
+        """Replace the partitions that `batch` falls in by `combine` of their stored rows.
+
+        Where they hold nothing yet, nothing can be lost, and the rows are written only once.
+        """
         self._finish_interrupted_update()
-        if not self.folder.has_partitions():
-            self._replace_partitions(combine(self.read()))
+        stored = self.read_beside(batch) if self.folder.has_partitions() else self.read()
+        if stored.isEmpty():
+            self._replace_partitions(combine(stored))
             return
-        staged = FreshFolder(self.folder / _STAGING, "update")
-        combine(self.read_beside(batch)).write.parquet(staged.path)
+        staging = self.folder / _STAGING
+        staged = FreshFolder(staging, f"update-{len(staging.children()):06d}")
+        combine(stored).write.parquet(staged.path)
         self._replace_partitions(read_or_empty(staged, self.schema))
         staged.remove()
 
+    def _partitions(self) -> dict[str, Column]:
+        period, n_buckets = self.layout.period, self.layout.node_buckets
+        start = period_start(day_of(self.time_column), period)
+        bucket = {"bucket": F.pmod(F.hash("node_id"), n_buckets)} if n_buckets > 1 else {}
+        return {"market": market_folder(), period: start, **bucket}
+
     def _placed(self, rows: DataFrame) -> DataFrame:
-        partitions = {"market": market_folder(), "month": month_of(self.time_column)}
-        return rows.select(*self.schema.names).withColumns(partitions)
+        return rows.select(*self.schema.names).withColumns(self._partitions())
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        replacing_partitions(self._placed(rows), *_PARTITIONS.names).parquet(self.folder.path)
+        """Rebalancing gives a partition as many files as its size needs, however many tasks ran."""
+        self._layout_marker().write_text("")
+        partitions = list(self._partitions())
+        order = [name for name in ("node_id", self.time_column) if name in self.schema.names]
+        grouped = self._placed(rows).hint("rebalance", *partitions)
+        ordered = grouped.sortWithinPartitions(*partitions, *order)
+        replacing_partitions(ordered, *partitions).parquet(self.folder.path)
+
+    def _layout_marker(self) -> Location:
+        """The file that names this layout. A table written in another must not be touched."""
+        name = f"{self.layout.period}-{self.layout.node_buckets}"
+        for marker in (self.folder / _LAYOUT).children():
+            if marker.name != name:
+                raise InvalidInputError(f"{self.folder.path} is stored as {marker.name}")
+        return self.folder / _LAYOUT / name
 
     def _touched_by(self, batch: DataFrame) -> Column:
-        """A filter on partitions. It fetches one name per market and month, whatever the batch."""
-        name = F.concat_ws("/", F.coalesce("market", F.lit("")), F.col("month").cast("string"))
-        months = batch.select("process", month_of(self.time_column).alias("month")).distinct()
-        touched = months.withColumn("market", market_folder()).select(name).collect()
-        return name.isin([row[0] for row in touched])
+        """A filter on partitions. It fetches one name per partition, whatever the batch's size."""
+        market, *others = partitions = self._partitions()
+        name = F.concat_ws("/", F.coalesce(market, F.lit("")), *others)
+        touched = batch.withColumns(partitions).select(*partitions).distinct().select(name)
+        return name.isin([row[0] for row in touched.collect()])
 
     def _stored(self) -> DataFrame:
-        rows = read_or_empty(self.folder, StructType(self.schema.fields + _PARTITIONS.fields))
-        for staged in self._unpublished():
+        self._layout_marker()
+        kinds = dict(zip(self._partitions(), (schemas.TEXT, schemas.DATE, schemas.INT)))
+        rows = read_or_empty(self.folder, StructType([*self.schema, *schemas.struct(**kinds)]))
+        if staged := self._unpublished():
             newer = read_or_empty(staged, self.schema)
             rows = rows.where(~self._touched_by(newer)).unionByName(self._placed(newer))
         return rows
 
-    def _unpublished(self) -> list[Location]:
-        return [
-            staged
-            for staged in (self.folder / _STAGING).children()
-            if staged.is_committed() and not (staged / _PUBLISHED_MARKER).exists()
-        ]
+    def _unpublished(self) -> Location | None:
+        """Every writer first finishes its predecessor's update, so only the last can be open."""
+        for staged in (self.folder / _STAGING).children()[-1:]:
+            if staged.is_committed() and not (staged / _PUBLISHED_MARKER).exists():
+                return staged
+        return None
 
     def _finish_interrupted_update(self) -> None:
-        for staged in self._unpublished():
+        if staged := self._unpublished():
             self._replace_partitions(read_or_empty(staged, self.schema))
             (staged / _PUBLISHED_MARKER).write_text("")

@@ -1,13 +1,16 @@
 """Real-time alerts against fixed thresholds, kept current as responses land."""
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.numeric import exceeds
+from wattline.functions.times import add_hours
 from wattline.operators.alerts import flagged
 from wattline.operators.detectors import seasonal_naive_scores
-from wattline.operators.partitioning import in_time_order
+from wattline.operators.partitioning import in_time_order, with_summary
 from wattline.plans.extraction import merge
 from wattline.plans.run import Run
 from wattline.schemas import BOOLEAN, DOUBLE, PRICE_KEY, REAL_TIME, TEXT, TIME, struct
@@ -63,19 +66,42 @@ def maintain_alerts(run: Run, landed: DataFrame, every: str | None = None) -> St
         with extracted(run, "alerts", batch, batch_id) as prices:
             merge(run, prices)
             touched = prices.groupBy("node_id").agg(F.min("ts").alias("since"))
-            _log_changes(run, _rescored(run, touched.join(thresholds, "node_id")))
+            with scratch_table(touched.join(thresholds, "node_id"), "touched", run.spark) as nodes:
+                if earliest := nodes.agg(F.min("since")).first()[0]:
+                    _log_changes(run, _rescored(run, nodes, earliest), earliest)
 
     return for_each_batch(run, "alerts", landed.where(F.col("process") == REAL_TIME), apply, every)
 
 
-def _rescored(run: Run, touched: DataFrame) -> DataFrame:
+def _recent_history(run: Run, touched: DataFrame, earliest: datetime, n_rows: int) -> DataFrame:
+    """The touched nodes' rows from `since` on, with at least `n_rows` before it if they have them.
+
+    Offsets count rows, and series have gaps, so no fixed span of time would do. The span starts at
+    what a series without gaps needs, and doubles while it leaves a node short.
+    """
+    oldest = datetime.combine(run.prices.periods(REAL_TIME)[0], time.min)
+
+    def reaching_back(nodes: DataFrame, hours: int) -> DataFrame:
+        start = earliest - min(timedelta(hours=hours), earliest - oldest)
+        rows = with_summary(run.prices.read(REAL_TIME, start), nodes, ["node_id"])
+        return rows.where(F.col("ts") >= add_hours(F.col("since"), -hours))
+
+    hours = n_rows + run.settings.anomaly.seasonal_lag
+    while timedelta(hours=hours) < earliest - oldest:
+        earlier = reaching_back(touched, hours).where("ts < since").groupBy("node_id").count()
+        if touched.join(earlier.where(F.col("count") >= n_rows), "node_id", "anti").isEmpty():
+            break
+        hours *= 2
+    return reaching_back(touched, hours)
+
+
+def _rescored(run: Run, touched: DataFrame, earliest: datetime) -> DataFrame:
     """Scores of the touched nodes from `since` on, using only as many earlier rows as they need."""
     settings = run.settings.anomaly
-    last_reached = F.lead("ts", settings.scale.window + settings.seasonal_lag).over(in_time_order())
+    n_rows = settings.scale.window + settings.seasonal_lag
     context = (
-        run.prices.read(REAL_TIME)
-        .join(touched.hint("shuffle_hash"), "node_id")
-        .withColumn("last_reached", last_reached)
+        _recent_history(run, touched, earliest, n_rows)
+        .withColumn("last_reached", F.lead("ts", n_rows).over(in_time_order()))
         .where("last_reached IS NULL OR last_reached >= since")
     )
     return (
@@ -85,10 +111,10 @@ def _rescored(run: Run, touched: DataFrame) -> DataFrame:
     )
 
 
-def _log_changes(run: Run, rescored: DataFrame) -> None:
+def _log_changes(run: Run, rescored: DataFrame, earliest: datetime) -> None:
     """Write the hours that alert now, and the new standing of those that alerted before."""
     key = list(PRICE_KEY)
-    logged = alert_log(run).read().select(*key, F.lit(True).alias("logged"))
+    logged = alert_log(run).read(start=earliest).select(*key, F.lit(True).alias("logged"))
     changes = rescored.join(logged, key, "left").where("alert OR logged").select(*_ALERT_LOG.names)
     with scratch_table(changes, "alert-changes", run.spark) as rows:
         alert_log(run).update(rows, lambda stored: stored.join(rows, key, "anti").unionByName(rows))

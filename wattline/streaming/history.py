@@ -35,14 +35,14 @@ def upsert_responses(run: Run, landed: DataFrame, every: str | None = None) -> S
 
 def daily_table(run: Run) -> MarketTable:
     """Where `maintain_daily_prices` keeps one row per series and day."""
-    return MarketTable(run.workspace / "daily_prices", _DAILY_PRICES, "op_date")
+    return MarketTable(run.workspace / "daily_prices", _DAILY_PRICES, "op_date", run.prices.layout)
 
 
 def maintain_daily_prices(run: Run, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `daily_table` current from a stream of price versions.
 
     A correction replaces an earlier price, which a running aggregate cannot take back. So versions
-    are merged into the history first, and the months they touch are summed again from there.
+    are merged into the history first, and the partitions they touch are summed again from there.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
