@@ -6,10 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.builders import frame, price_rows, seasonal_prices
+from tests.builders import frame, hour, price_rows, seasonal_prices, write_table
 from tests.comparison import assert_same_rows
 from wattline.models import boosting
-from wattline.operators import boosted
+from wattline.operators import accuracy, arimax, boosted
 from wattline.operators.features import feature_rows
 from wattline.operators.repair import repaired_rows
 from wattline.plans import forecaster_study
@@ -198,18 +198,42 @@ def test_the_comparison_scores_each_model_on_its_own_backtest(odd):
     assert_same_rows(result.select(expected.column_names), expected)
 
 
-def test_the_leaderboard_pools_the_errors_of_all_nodes(odd):
-    pooled = """
-    SELECT
-        horizon, model, count(*) AS n_nodes, count(*) FILTER (place = 1) AS n_wins,
-        weighted_avg(mae, n) AS mae, sqrt(weighted_avg(rmse ** 2, n)) AS rmse,
-        (rank() OVER (PARTITION BY horizon ORDER BY weighted_avg(r.mae, n)))::INT AS place
-    FROM r
-    GROUP BY horizon, model
+def test_a_worse_model_does_not_win_by_skipping_the_hard_node(spark):
+    errors = {"easy": {"steady": 1, "picky": 2, "naive": 4}, "hard": {"steady": 50, "naive": 90}}
+    rows = [
+        (node, "h1", model, hour(index), 100.0, 100.0 + error)
+        for node, by_model in errors.items()
+        for model, error in by_model.items()
+        for index in range(3)
+    ]
+    columns = ["node_id", "horizon", "model", "ts", "actual", "forecast"]
+    board = accuracy.leaderboard(spark.createDataFrame(rows, columns)).orderBy("place")
+    assert board.select("model", "mae", "gain", "n", "n_missed", "n_wins").collect() == [
+        ("steady", 1, 75, 3, 0, 1),
+        ("picky", 2, 50, 3, 3, 0),
+        ("naive", 4, 0, 3, 0, 0),
+    ]
+
+
+def test_the_leaderboard_scores_all_models_on_the_same_hours(odd):
+    checks = """
+    SELECT count(*) = 2 AS horizons, bool_and(is_fair) AS fair
+    FROM (
+        SELECT
+            list(place ORDER BY mae) = [1, 2, 3, 4] AND min(n) = max(n)
+                AND sum(n_wins) = max(n_nodes) AS is_fair
+        FROM r
+        GROUP BY horizon
+    )
     """
-    expected = odd.sql(pooled, r=forecasts.compare_forecasters)
-    result = odd.result(forecasts.forecaster_leaderboard)
-    assert_same_rows(result.select(expected.column_names), expected)
+    odd.assert_all(checks, r=forecasts.forecaster_leaderboard)
+
+
+def test_a_fit_that_fails_is_listed_last_with_nulls(spark):
+    clean = repaired_rows(frame(spark, price_rows([1e200, -1e200, 5] * 60)), DEFAULTS.repair)
+    fits = arimax.order_search(feature_rows(clean, DEFAULTS.features), DEFAULTS.arimax).collect()
+    assert sorted(fit.place for fit in fits) == list(range(1, 13))
+    assert {(fit.beta, fit.ar, fit.ma, fit.sigma2, fit.aic) for fit in fits} == {(None,) * 5}
 
 
 def test_no_backtest_sees_a_price_before_its_time(spark):
@@ -274,3 +298,12 @@ def test_tuning_equals_fitting_each_fold_by_hand(spark, odd, tmp_path):
             # The inputs here come from SQL, whose last digits can move a value to the next bin.
             assert list(trial.fold_mae) == pytest.approx([np.mean(e) for e in errors], rel=0.02)
             assert trial.cv_mae == pytest.approx(np.mean(trial.fold_mae))
+
+
+def test_the_default_search_does_no_worse_than_the_baseline(spark, tmp_path):
+    prices = price_rows(seasonal_prices(24 * 42, seed=2), start=hour(24 * 49))
+    write_table(tmp_path, "raw_prices", prices)
+    trials = forecasts.tune_forecaster(spark, str(tmp_path))
+    assert trials.count() == 40
+    naive = forecasts.seasonal_naive_errors(spark, str(tmp_path))
+    assert trials.join(naive, "horizon").where("test_mae < 1.1 * mae").count() == 2

@@ -8,13 +8,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FETCHED, body, entry, frame, hour, price_row, price_rows, response
+from tests.builders import (
+    FETCHED,
+    body,
+    entry,
+    frame,
+    hour,
+    price_row,
+    price_rows,
+    response,
+    write_table,
+)
 from tests.comparison import assert_same_rows
+from wattline.errors import InvalidInputError
 from wattline.plans import extraction, incremental
+from wattline.queries import history
 from wattline.queries.inputs_sql import CURRENT_ROWS
-from wattline.schemas import LANDED_RESPONSES, LOAD_REQUESTS, ZONE_NODES
+from wattline.schemas import ARCHIVE_FILES, LANDED_RESPONSES, LOAD_REQUESTS, ZONE_NODES
+from wattline.settings import DEFAULTS, StorageSettings
 from wattline.sources.dataset import read_raw_prices
 from wattline.sources.market_table import MarketTable
+from wattline.sources.price_csv import ARCHIVE_HEADER
 
 TODAY = date(2025, 1, 8)
 CORRECTION = price_row(hour(3), 99, fecha_extraccion=FETCHED + timedelta(days=1))
@@ -40,14 +54,63 @@ def test_rows_without_a_node_or_a_time_are_quarantined(spark, run):
     assert run.prices.read().count() == 1
 
 
-def test_a_merge_rewrites_only_the_months_and_markets_it_touches(spark, run):
-    rows = price_rows([5] * 1000) + price_rows([5] * 10, market="MTR")
-    extraction.merge(run, frame(spark, rows))
-    table = Path(run.prices.folder.path)
-    before = set(table.rglob("*.parquet"))
+def stored_files(workspace: Path | str) -> set[Path]:
+    return set(Path(workspace, "prices").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("storage", "folder"),
+    [
+        (StorageSettings(), "week=2025-01-06"),
+        (StorageSettings("day", node_buckets=4), "day=2025-01-06/bucket=*"),
+    ],
+)
+def test_a_merge_rewrites_only_the_partition_it_touches(spark, run, storage, folder):
+    run = replace(run, settings=replace(DEFAULTS, storage=storage))
+    rows = [row for node in ("N1", "N2", "N3") for row in price_rows([5] * 200, node)]
+    extraction.merge(run, frame(spark, rows + price_rows([5] * 10, market="MTR")))
+    before = stored_files(run.workspace.path)
+    extraction.merge(run, frame(spark, [CORRECTION]))
+    [rewritten] = {file.parent for file in before ^ stored_files(run.workspace.path)}
+    assert rewritten.match(f"market=MDA/{folder}")
+    assert stored_prices(run) == [5] * 609 + [99]
+
+
+def test_a_table_is_not_read_or_written_in_another_layout(spark, run):
     extraction.merge(run, frame(spark, [CORRECTION]))
-    rewritten = {file.parent for file in before ^ set(table.rglob("*.parquet"))}
-    assert rewritten == {table / "market=MDA" / "month=2025-01-01"}
+    by_day = replace(run, settings=replace(DEFAULTS, storage=StorageSettings("day")))
+    with pytest.raises(InvalidInputError, match="stored as week"):
+        extraction.merge(by_day, frame(spark, [CORRECTION]))
+
+
+def test_the_number_of_files_does_not_grow_with_the_number_of_tasks(spark, run):
+    run.prices.write(frame(spark, price_rows([5] * 3 * 168)).repartition(50))
+    assert len(stored_files(run.workspace.path)) == 3
+
+
+def test_only_new_input_files_are_imported_into_a_lasting_workspace(spark, tmp_path):
+    workspace = str(tmp_path / "workspace")
+    write_table(tmp_path, "raw_prices", price_rows([5] * 400))
+    write_table(tmp_path, "landed_responses", [response(1, body({"N1": [entry(hour(400), "6")]}))])
+    history.stream_upsert(spark, str(tmp_path), workspace)
+    before = stored_files(workspace)
+    assert history.stream_upsert(spark, str(tmp_path), workspace).count() == 401
+    assert stored_files(workspace) == before
+
+    write_table(tmp_path, "raw_prices", [CORRECTION])
+    assert history.stream_upsert(spark, str(tmp_path), workspace).where("pml = 99").count() == 1
+    assert len(stored_files(workspace) - before) == 1
+
+
+def test_archives_fill_holes_in_any_order_and_overwrite_no_fetched_price(spark, run):
+    extraction.merge(run, frame(spark, [price_row(hour(0), None)]))
+    line = "MDA,N1,2025-01-06,1,{},0,0,0,2025-01-06 0{}:00:00"
+    for pml in (8, 9, 7):
+        text = "\n".join([ARCHIVE_HEADER, line.format(pml, 0), line.format(pml, 1)])
+        files = frame(spark, [{"file_id": pml, "csv_text": text}], ARCHIVE_FILES)
+        extraction.import_archives(run, files)
+    stored = {(row.ts, row.pml, row.fecha_extraccion) for row in run.prices.read().collect()}
+    assert stored == {(hour(0), None, FETCHED), (hour(1), 9, None)}
 
 
 @pytest.fixture

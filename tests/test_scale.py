@@ -1,19 +1,21 @@
 """What matters on a cluster: few shuffles, pruned scans, and no task that gets a hot key."""
 
+import math
 import re
-from pathlib import Path
+from datetime import date, datetime
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import frame, price_rows
+from tests.builders import corrupt, frame, hour, price_row, price_rows
 from tests.comparison import assert_same_rows
 from tests.plans import operators, plan_of
 from wattline.operators.features import feature_rows
+from wattline.operators.grid import interpolated_grid
+from wattline.operators.ranks import with_positions
 from wattline.operators.repair import repaired_rows
 from wattline.operators.versions import current_rows, daily_revisions
-from wattline.plans import extraction
+from wattline.plans import extraction, preparation
 from wattline.queries import anomalies, features, forecasts, history, loading, profiling, quality
 from wattline.settings import DEFAULTS
 from wattline.sources.folders import materialize
@@ -26,7 +28,7 @@ from wattline.sources.folders import materialize
         (loading.classify_responses, 1, 0),
         (profiling.approx_panel_summary, 1, 0),
         (quality.imputation_stats, 2, 0),
-        (quality.regularize_interpolate, 2, 0),
+        (quality.regularize_interpolate, 3, 0),
         (features.leakage_audit, 2, 0),
         (features.expanding_folds, 2, 0),
         (features.day_sequences, 2, 0),
@@ -57,12 +59,39 @@ def test_the_market_filter_and_the_needed_columns_reach_the_scan(spark, sample):
     assert "pml_ene" not in re.search("ReadSchema.*", plan)[0]
 
 
-def test_a_merge_reads_only_the_partitions_of_its_batch(spark, run):
+def test_a_merge_and_a_slice_read_only_their_partitions(spark, run):
     extraction.merge(run, frame(spark, price_rows([5] * 1000)))
-    for file in Path(run.prices.folder.path).glob("*/month=2025-02-01/*.parquet"):
-        # Deliberately corrupted, so that opening it would fail the test.
-        file.write_text("not Parquet")
-    assert len(run.prices.read_beside(frame(spark, price_rows([6]))).collect()) == 26 * 24
+    corrupt(run.prices, before=date(2025, 2, 3))
+    batch = frame(spark, price_rows([6], start=datetime(2025, 2, 5)))
+    assert len(run.prices.read_beside(batch).collect()) == 7 * 24
+    assert len(run.prices.read("MDA", datetime(2025, 2, 4, 23), date(2025, 2, 10)).collect()) == 145
+
+
+def test_the_range_of_a_slice_reaches_the_scan(spark, sample):
+    plan = plan_of(history.slice_prices(spark, sample.path, nodes=["A", "B"]))
+    assert "GreaterThanOrEqual(ts,2025-03-31" in plan and "In(node_id, [A,B]" in plan
+
+
+def test_a_refresh_opens_no_file_from_before_its_window(spark, run):
+    extraction.merge(run, frame(spark, price_rows([5] * 24 * 140)))
+    corrupt(run.prices, before=date(2025, 2, 10))
+    assert preparation.refresh(run).counts["rows"] == 90 * 24
+    assert run.features.read().count() == 62 * 24
+
+
+def test_a_gap_of_decades_is_filled_by_many_tasks(spark):
+    n_hours = 50 * 8766
+    filled = interpolated_grid(frame(spark, [price_row(hour(0), 0), price_row(hour(n_hours), 99)]))
+    tasks = filled.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("y")).collect()
+    assert sum(task[1] for task in tasks) == n_hours + 1 > 5 * max(task[1] for task in tasks)
+    assert sum(task[2] for task in tasks) == pytest.approx((n_hours + 1) * math.log(100) / 2)
+
+
+def test_a_large_group_is_numbered_across_tasks(spark, session_option):
+    session_option("spark.sql.adaptive.enabled", False)
+    rows = spark.range(5000).withColumn("group", (F.col("id") >= 10).cast("int"))
+    numbered = with_positions(rows, ["group"], ["id"])
+    assert numbered.where("position = id - 10 * group").count() == 5000
 
 
 def test_a_node_that_holds_most_rows_is_spread_over_all_tasks(spark, session_option):

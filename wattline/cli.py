@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline import queries
 from wattline.errors import InvalidInputError, MissingInputError
 from wattline.plans import anomalies, extraction, forecasting, incremental, preparation, routes
+from wattline.plans.exports import export_alerts, export_forecasts
 from wattline.plans.run import Run, StageReport
 from wattline.schemas import MARKETS
 from wattline.settings import DEFAULTS, load_settings
-from wattline.sources.dataset import read_table, select_prices, stream_table
+from wattline.sources.dataset import optional_table, read_table, select_prices, stream_table
 from wattline.sources.price_csv import export_prices
 from wattline.streaming import alerts, health, history
 
 log = logging.getLogger(__name__)
 
 ROUTES = {"daily": routes.daily, "realtime": routes.realtime, "full": routes.full}
+PRODUCTS = {"forecasts": export_forecasts, "alerts": export_alerts}
 STREAMS = {
     "upsert": (history.upsert_responses, "landed_responses"),
     "daily-prices": (history.maintain_daily_prices, "raw_prices"),
@@ -33,8 +35,13 @@ Command = Callable[[Run, argparse.Namespace], list[StageReport] | None]
 
 
 def _import_history(run: Run, args: argparse.Namespace) -> None:
-    """Merge the raw_prices table into the workspace's stored history."""
-    extraction.import_history(run, read_table(run.spark, args.data, "raw_prices"))
+    """Merge the new files of the raw_prices table into the workspace's stored history."""
+    extraction.import_new_files(run, args.data)
+
+
+def _import_archive(run: Run, args: argparse.Namespace) -> None:
+    """Merge the archive_files table into the stored history, overwriting no fetched price."""
+    extraction.import_archives(run, read_table(run.spark, args.data, "archive_files"))
 
 
 def _import_csv(run: Run, args: argparse.Namespace) -> None:
@@ -45,14 +52,21 @@ def _import_csv(run: Run, args: argparse.Namespace) -> None:
 def _export_csv(run: Run, args: argparse.Namespace) -> None:
     """Write the stored history, or a part of it, as CSV, one folder per market."""
     run.prices.folder.required()
-    stored = run.prices.read(args.market)
-    export_prices(select_prices(stored, None, args.nodes, args.start, args.end), args.path)
+    stored = run.prices.read(args.market, args.start, args.end)
+    export_prices(select_prices(stored, nodes=args.nodes), args.path)
+
+
+def _deliver(run: Run, args: argparse.Namespace) -> None:
+    """Write the forecasts or the alerts of the run given by --run-id as headed CSV."""
+    run.output(args.name).required()
+    PRODUCTS[args.name](run)
 
 
 def _route(run: Run, args: argparse.Namespace) -> list[StageReport]:
     """Run every stage from landed responses to forecasts or alerts."""
     landed = read_table(run.spark, args.data, "landed_responses")
-    return ROUTES[args.name](run, landed, args.today, args.start, args.end)
+    nodes = optional_table(run.spark, args.data, "zone_nodes")
+    return ROUTES[args.name](run, landed, args.today, args.start, args.end, nodes)
 
 
 def _extract(run: Run, args: argparse.Namespace) -> list[StageReport]:
@@ -80,10 +94,9 @@ def _features(run: Run, args: argparse.Namespace) -> list[StageReport]:
     return [preparation.build_features(run, args.market)]
 
 
-def _refresh(run: Run, _: argparse.Namespace) -> None:
+def _refresh(run: Run, _: argparse.Namespace) -> list[StageReport]:
     """Rebuild only the recent days of the feature tables, from the stored history."""
-    run.prices.folder.required()
-    preparation.refresh_recent_features(run, run.prices.read())
+    return [preparation.refresh(run)]
 
 
 def _forecast(run: Run, args: argparse.Namespace) -> list[StageReport]:
@@ -150,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", **options[option])
 
     add("import", _import_history, "data")
+    add("import-archive", _import_archive, "data")
     add("import-csv", _import_csv, "path")
     add("export-csv", _export_csv, "path", "market", "nodes", "start", "end")
     add("route", _route, "data", "today", "start", "end", choices=list(ROUTES))
@@ -160,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh)
     add("forecast", _forecast, "horizon")
     add("detect", _detect)
+    add("deliver", _deliver, choices=list(PRODUCTS))
     add("stream", _stream, "data", "every", choices=list(STREAMS))
     add("query", _query, "data", "today", choices=sorted(named_queries()))
     return parser

@@ -38,10 +38,10 @@ def _per_node(traced: DataFrame) -> DataFrame:
     return per_node.select("node_id", F.inline("tallies"))
 
 
-def _verdict(settings: RepairSettings) -> list[Column]:
-    checked = F.coalesce(F.sum("n_checked"), F.lit(0))
-    offending = F.coalesce(F.sum("n_offending"), F.lit(0))
-    allowed = F.when(F.col("rule") == _TOLERANT_RULE, settings.max_unresolved_percent).otherwise(0)
+def _verdict(
+    rule: Column, checked: Column, offending: Column, settings: RepairSettings
+) -> list[Column]:
+    allowed = F.when(rule == _TOLERANT_RULE, settings.max_unresolved_percent).otherwise(0)
     return [
         checked.alias("n_checked"),
         offending.alias("n_offending"),
@@ -53,10 +53,23 @@ def _example(ts: Column) -> Column:
     return F.concat("node_id", F.lit(" "), minute_label(ts))
 
 
-def table_invariants(traced: DataFrame, settings: RepairSettings) -> DataFrame:
-    """One row per rule over all traced rows, with one offending row as `example`."""
-    example = F.min(_example(F.get("first_offences", 0))).alias("example")
-    return _per_node(traced).groupBy("rule").agg(*_verdict(settings), example)
+def verdicts(settings: RepairSettings) -> Column:
+    """Aggregate over traced rows: each `rule` with its counts and one offending `example`."""
+
+    def verdict(rule: str, checked: Column, broken: Column) -> Column:
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            *_verdict(F.lit(rule), F.count_if(checked), F.count_if(checked & broken), settings),
+            F.min(F.when(checked & broken, _example(F.col("ts")))).alias("example"),
+        )
+
+    return F.array(*(verdict(rule, *conditions) for rule, conditions in _rules().items()))
+
+
+def table_invariants(traced: DataFrame, settings: RepairSettings, *keys: str) -> DataFrame:
+    """One row per rule, over all traced rows or over each group of `keys`."""
+    judged = traced.groupBy(*keys).agg(verdicts(settings).alias("verdicts"))
+    return judged.select(*keys, F.inline("verdicts"))
 
 
 def zone_invariants(traced: DataFrame, members: DataFrame, settings: RepairSettings) -> DataFrame:
@@ -77,9 +90,10 @@ def zone_invariants(traced: DataFrame, members: DataFrame, settings: RepairSetti
         .groupBy(*keys)
         .agg(F.sort_array(listed)["text"].alias("examples"))
     )
+    totals = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_checked", "n_offending"))
     return (
         tallies.groupBy(*keys)
-        .agg(*_verdict(settings))
+        .agg(*_verdict(F.col("rule"), *totals, settings))
         .join(examples, keys, "left")
         .withColumn("examples", F.coalesce("examples", F.array()))
     )

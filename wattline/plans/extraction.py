@@ -1,17 +1,23 @@
 """Getting prices in: planning calls, extracting responses and archives, and merging them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators import events, requests, versions
+from wattline.operators import completeness, events, requests, versions
+from wattline.operators.completeness import LoadRange
 from wattline.plans.run import Run, StageReport
-from wattline.schemas import MARKETS, RAW_PRICES
-from wattline.sources import price_csv, responses
+from wattline.schemas import LONG, MARKETS, RAW_PRICES, TEXT, TIME, struct
+from wattline.sources import dataset, price_csv, responses
 from wattline.sources.folders import materialize, read_or_empty
 from wattline.sources.market_table import market_folder
 
 STAGE = "extract"
 
+_IMPORTED_FILES = struct(path=TEXT, length=LONG, modified=LONG, market=TEXT)
+
 
 def plan(run: Run, load_requests: DataFrame) -> DataFrame:
     """A dry run: the calls the requests would take. Totals and invalid requests are reported."""
@@ -31,24 +37,44 @@ def checkpoint_responses(run: Run, landed: DataFrame) -> DataFrame:
     return parsed
 
 
-def extract(
-    run: Run,
-    landed: DataFrame,
-    load_requests: DataFrame | None = None,
-    wanted: Column | None = None,
-) -> StageReport:
+def extract(run: Run, landed: DataFrame, load_requests: DataFrame | None = None) -> StageReport:
     """Turn landed responses into raw price rows, which `extracted_prices` then gives.
 
-    Only rows that are `wanted` are kept. With `load_requests`, coverage is checked against them.
-    The stage fails if it yields no row.
+    With `load_requests`, coverage is checked against them. The stage fails if it yields no row.
     """
     parsed = checkpoint_responses(run, landed)
-    prices = responses.valid_prices(parsed)
-    prices = run.save("extracted", prices if wanted is None else prices.where(wanted))
+    prices = run.save("extracted", responses.valid_prices(parsed))
     log_extraction_events(run, parsed, load_requests)
     return finish_extraction(run, prices)
 
 
+def extract_ranges(
+    run: Run, landed: DataFrame, ranges: Sequence[LoadRange], nodes: DataFrame | None
+) -> StageReport:
+    """`extract` only the days of a route's `ranges`, and check their coverage for `nodes`.
+
+    Without configured nodes, those that the responses name are checked. A shortfall is logged and
+    counted, but does not fail the stage.
+    """
+    parsed = checkpoint_responses(run, landed)
+    wanted = responses.valid_prices(parsed).where(completeness.in_ranges(ranges))
+    prices = run.save("extracted", wanted)
+    stored = (run.prices.read(own.process, own.first_day, own.last_day) for own in ranges)
+    nodes = parsed.select("node_id").dropna() if nodes is None else nodes
+    coverage = completeness.range_coverage(ranges, nodes, prices, reduce(DataFrame.union, stored))
+    coverage = run.save("coverage", coverage)
+    outcomes = responses.response_outcomes(parsed)
+    run.log_events(STAGE, events.response_events(outcomes), events.coverage_events(coverage))
+    return finish_extraction(run, prices, **coverage_counts(coverage))
+
+
+def coverage_counts(coverage: DataFrame) -> dict[str, int]:
+    """The hours of a `range_coverage` in total, as a metrics record names them."""
+    names = ("expected", "received", "still_missing")
+    totals = coverage.agg(*(F.sum(name).alias(f"hours_{name}") for name in names))
+    return totals.fillna(0).first().asDict()
+
+
 def extracted_prices(run: Run) -> DataFrame:
     """The raw price rows that this run's extraction stage wrote."""
     return read_or_empty(run.output("extracted"), RAW_PRICES)
@@ -64,15 +90,15 @@ def log_extraction_events(run: Run, parsed: DataFrame, load_requests: DataFrame
     run.log_events(STAGE, *found)
 
 
-def finish_extraction(run: Run, prices: DataFrame) -> StageReport:
-    """Write the metrics record for the extracted `prices`."""
+def finish_extraction(run: Run, prices: DataFrame, **more: int) -> StageReport:
+    """Write the metrics record for the extracted `prices`, with any `more` counts."""
     per_market = (
         F.count_if(F.col("process") == market).alias(f"rows_{market.lower()}") for market in MARKETS
     )
     totals = prices.agg(
         F.count("*").alias("rows"), *per_market, F.count_distinct("node_id").alias("nodes")
     )
-    counts = totals.first().asDict()
+    counts = totals.first().asDict() | more
     return run.finish(STAGE, counts, [] if counts["rows"] else ["no response held a usable price"])
 
 
@@ -92,6 +118,22 @@ def import_history(run: Run, raw: DataFrame) -> None:
     merge(run, raw)
 
 
+def import_new_files(run: Run, data_dir: str, market: str | None = None) -> None:
+    """`import_history` from those files of `raw_prices` that the workspace has not taken in yet.
+
+    A file is known by its path, size and time, and is recorded only once its rows are stored.
+    """
+    record = run.workspace / "imported_files"
+    known = read_or_empty(record, _IMPORTED_FILES)
+    known = known.where(F.col("market").isNull() | (F.col("market") == F.lit(market)))
+    files = dataset.table_files(run.spark, data_dir, "raw_prices")
+    new = files.join(known, files.columns, "anti")
+    if paths := [file.path for file in new.select("path").collect()]:
+        raw = dataset.read_files(run.spark, data_dir, "raw_prices", paths)
+        import_history(run, dataset.select_prices(raw, market and [market]))
+        new.withColumn("market", F.lit(market).cast(TEXT)).write.parquet(record.path, "append")
+
+
 def quarantine_keyless(run: Run, raw: DataFrame) -> None:
     """Set aside the rows that `merge` passes over for lack of a node or a time."""
     run.save("quarantined_prices", versions.keyless_rows(raw))
@@ -102,6 +144,15 @@ def read_archives(run: Run, files: DataFrame) -> DataFrame:
     return price_csv.valid_lines(_quarantine_lines(run, price_csv.parse_archives(files)))
 
 
+def import_archives(run: Run, files: DataFrame) -> None:
+    """Merge archived CSV texts into the stored history, where they overwrite no fetched row.
+
+    An archived row has no time of fetching, and so ranks below every version that has one.
+    """
+    lines = read_archives(run, files).drop("file_id")
+    merge(run, lines.withColumn("fecha_extraccion", F.lit(None).cast(TIME)))
+
+
 def import_csv(run: Run, path: str) -> None:
     """Merge the valid lines of the price CSV files at `path` into the stored history."""
     parsed = _quarantine_lines(run, price_csv.parse_csv_files(run.spark, path))

@@ -1,16 +1,16 @@
 """From the stored history to model inputs: the repair stage and the feature stage."""
 
-from collections.abc import Sequence
+import json
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattline.errors import InvalidInputError, MissingInputError
-from wattline.functions.times import day_of
-from wattline.operators import events, repair
+from wattline.functions.times import day_of, in_range
+from wattline.operators import events, invariants, repair
 from wattline.operators.features import feature_rows
-from wattline.operators.invariants import table_invariants
 from wattline.operators.partitioning import by_node
 from wattline.operators.samples import IN_TRAINING
 from wattline.operators.versions import current_rows, keyed_rows
@@ -22,41 +22,30 @@ from wattline.sources.market_table import market_folder, replacing_partitions
 REPAIR_STAGE = "preprocess"
 FEATURE_STAGE = "build_features"
 
+_PROBLEM = "{rule}: {n_offending} of {n_checked} rows, such as {example}"
 
-def trace(run: Run, current: DataFrame) -> DataFrame:
-    """Repair current rows into a scratch table, from which they are checked and published."""
-    return materialize(repair.trace_repairs(by_node(current), run.settings.repair), "repairs")
 
+@dataclass(frozen=True)
+class Repairs:
+    """Repaired rows in a scratch table, their counts, and the hard invariants that they break."""
 
-def publish_clean(run: Run, traced: DataFrame) -> StageReport:
-    """Write the repaired rows as the clean table, unless they break a hard invariant."""
-    broken = table_invariants(traced, run.settings.repair).where(~F.col("passed")).collect()
-    problems = [
-        f"{rule.rule}: {rule.n_offending} of {rule.n_checked} rows, such as {rule.example}"
-        for rule in broken
-    ]
-    if not problems:
-        write_clean(run, traced)
-    log_repair_events(run, traced)
-    return finish_repair(run, traced, problems)
-
-
-def write_clean(run: Run, clean: DataFrame) -> None:
-    """Replace the clean table of each market that `clean` has rows of."""
-    by_market = clean.select(*CLEAN_PRICES.names, market_folder().alias("market"))
-    replacing_partitions(by_market, "market").parquet(run.clean.path)
+    traced: DataFrame
+    counts: dict[str, int]
+    problems: list[str]
 
+    @property
+    def clean(self) -> DataFrame:
+        return self.traced.select(*CLEAN_PRICES.names)
 
-def log_repair_events(run: Run, traced: DataFrame) -> None:
-    """Report per node the placeholders that were filled and those that were not."""
-    run.log_events(REPAIR_STAGE, events.repair_events(repair.donor_usage(traced)))
 
-
-def finish_repair(run: Run, traced: DataFrame, problems: Sequence[str] = ()) -> StageReport:
-    """Write the metrics record for the repairs; the stage fails with `problems` or without rows."""
+def trace(run: Run, current: DataFrame) -> Repairs:
+    """Repair current rows. They are counted and checked while they are written, in one pass."""
+    settings, observation = run.settings.repair, Observation()
     imputed = F.col("mda_imputed")
     negative = (F.col("process") == DAY_AHEAD) & (F.col("pml") < 0)
-    totals = traced.agg(
+    observed = repair.trace_repairs(by_node(current), settings).observe(
+        observation,
+        F.to_json(invariants.verdicts(settings)).alias("verdicts"),
         F.count("*").alias("rows"),
         F.count_if(repair.needs_donor()).alias("placeholders"),
         F.count_if(imputed).alias("imputed"),
@@ -64,8 +53,29 @@ def finish_repair(run: Run, traced: DataFrame, problems: Sequence[str] = ()) ->
         F.count_if(negative & ~imputed).alias("negative_original"),
         F.count_if(negative & imputed).alias("negative_imputed"),
     )
-    counts = totals.first().asDict()
-    return run.finish(REPAIR_STAGE, counts, problems if counts["rows"] else ["no stored prices"])
+    traced = materialize(observed, "repairs")
+    counts = observation.get
+    broken = [verdict for verdict in json.loads(counts.pop("verdicts")) if not verdict["passed"]]
+    return Repairs(traced, counts, [_PROBLEM.format(**verdict) for verdict in broken])
+
+
+def log_repair_events(run: Run, traced: DataFrame) -> None:
+    """Report per node the placeholders that were filled and those that were not."""
+    run.log_events(REPAIR_STAGE, events.repair_events(repair.donor_usage(traced)))
+
+
+def finish_repair(run: Run, repairs: Repairs) -> StageReport:
+    """Write the metrics record. The stage fails on a broken invariant, and without rows."""
+    problems = repairs.problems if repairs.counts["rows"] else ["no stored prices"]
+    return run.finish(REPAIR_STAGE, repairs.counts, problems)
+
+
+def publish_clean(run: Run, repairs: Repairs) -> StageReport:
+    """Write the repaired rows as the clean table, unless they break a hard invariant."""
+    if not repairs.problems:
+        _write_clean(run, repairs)
+    log_repair_events(run, repairs.traced)
+    return finish_repair(run, repairs)
 
 
 def preprocess(run: Run, market: str | None = None) -> StageReport:
@@ -74,6 +84,42 @@ def preprocess(run: Run, market: str | None = None) -> StageReport:
     return publish_clean(run, trace(run, run.prices.read(market)))
 
 
+def prepare(run: Run, current: DataFrame, market: str) -> Run:
+    """Write the features of one market's `current` rows, and return the run that has them.
+
+    That is `run` itself, unless the rows break a hard invariant; see `_admitted`.
+    """
+    repairs = trace(run, current)
+    run = _admitted(run, repairs)
+    publish_features(run, repairs.clean, market)
+    return run
+
+
+def prepare_all(run: Run, current: DataFrame) -> Run:
+    """`prepare` for every market, by way of the clean table."""
+    repairs = trace(run, current)
+    run = _admitted(run, repairs)
+    if repairs.counts["rows"]:
+        _write_clean(run, repairs)
+        build_features(run)
+    return run
+
+
+def _admitted(run: Run, repairs: Repairs) -> Run:
+    """The run in which work on these rows may go on.
+
+    Rows that break a hard invariant never reach the workspace, which only gets the record of the
+    failure. Whoever still wants to see what follows from them continues in a scratch workspace.
+    """
+    finish_repair(run, repairs)
+    return Run.start(run.spark, None, run.settings, run.run_id) if repairs.problems else run
+
+
+def _write_clean(run: Run, repairs: Repairs) -> None:
+    by_market = repairs.clean.withColumn("market", market_folder())
+    replacing_partitions(by_market, "market").parquet(run.clean.path)
+
+
 def read_clean(run: Run, market: str | None = None) -> DataFrame:
     """The clean table. A declared schema would hide a missing column, so the files are asked."""
     path = (run.clean if market is None else run.clean / f"market={market}").required()
@@ -110,30 +156,46 @@ def build_features(run: Run, market: str | None = None) -> StageReport:
     return publish_features(run, read_clean(run, market), market)
 
 
-def read_features(run: Run, market: str) -> DataFrame:
-    """One market's feature table. It is an error if the feature stage has not written it."""
-    features = run.features.read(market)
+def read_features(run: Run, market: str, stage: str) -> DataFrame:
+    """One market's feature table. If there is none, `stage` is recorded as failed and raises."""
     if not run.features.has_market(market):
-        raise MissingInputError(f"{run.features.folder.path} has no {market} features yet")
-    return features
+        problem = f"{run.features.folder.path} has no {market} features"
+        run.finish(stage, {}, [problem])
+        raise MissingInputError(problem)
+    return run.features.read(market)
 
 
 def refresh_recent_features(run: Run, raw: DataFrame) -> DataFrame:
     """Recompute repairs and features from the last days alone, and return the days published.
 
     The oldest days of the window only supply donors and lags. The rest replace the same days of
-    the stored feature table, whose earlier days stay as they are.
+    the stored feature table, whose earlier days stay as they are. A window that breaks a hard
+    invariant is returned all the same, but the stored table is left alone.
     """
-    settings = run.settings.features
-    newest = keyed_rows(raw).agg(F.max(day_of())).first()[0]
+    return _refresh(run, raw)[0]
+
+
+def refresh(run: Run) -> StageReport:
+    """`refresh_recent_features` from the stored history, whose older files are not opened."""
+    run.prices.folder.required()
+    reach = timedelta(days=run.settings.features.trailing_days)
+    start = next((newest - reach for newest in reversed(run.prices.periods())), None)
+    return finish_repair(run, _refresh(run, run.prices.read(start=start))[1])
+
+
+def _refresh(run: Run, raw: DataFrame) -> tuple[DataFrame, Repairs]:
+    settings, raw = run.settings.features, keyed_rows(raw)
+    newest = raw.agg(F.max(day_of())).first()[0]
     if newest is None:
-        return run.features.read().limit(0)
+        return run.features.read().limit(0), trace(run, raw)
     window_start = newest - timedelta(days=settings.trailing_days - 1)
-    published = day_of() >= F.lit(window_start + timedelta(days=settings.warm_up_days))
-
-    window = current_rows(raw.where(day_of() >= F.lit(window_start)))
-    fresh = feature_rows(repair.repair(window, run.settings.repair), settings).where(published)
-    run.features.update(
-        keyed_rows(raw).where(published), lambda stored: stored.where(~published).unionByName(fresh)
+    first_published = window_start + timedelta(days=settings.warm_up_days)
+    published = in_range("ts", first_published, None)
+
+    repairs = trace(run, current_rows(raw.where(in_range("ts", window_start, None))))
+    table = _admitted(run, repairs).features
+    fresh = feature_rows(repairs.clean, settings).where(published)
+    table.update(
+        repairs.clean.where(published), lambda stored: stored.where(~published).unionByName(fresh)
     )
-    return run.features.read().where(published)
+    return table.read(start=first_published), repairs

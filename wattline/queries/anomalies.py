@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import alerts, decomposition, detection_quality, detectors, labels
 from wattline.operators.detectors import DETECTORS, RULE_DETECTORS
 from wattline.operators.robust_scale import price_scales
-from wattline.plans import anomalies, detector_study, preparation
+from wattline.plans import anomalies, detector_study, exports, preparation, routes
 from wattline.plans.run import Run
 from wattline.queries import inputs
 from wattline.schemas import REAL_TIME
@@ -27,15 +27,27 @@ def _weekly_change_flags(spark: SparkSession, data_dir: str, settings: Settings)
     return alerts.flagged(scores, settings.anomaly.alert_rate)
 
 
+def _anomaly_run(
+    spark: SparkSession, data_dir: str, settings: Settings, workspace: str | None
+) -> Run:
+    run = Run.start(spark, workspace, settings)
+    run = preparation.prepare(run, inputs.current(spark, data_dir, REAL_TIME), REAL_TIME)
+    routes.final_stage(run, REAL_TIME)
+    return run
+
+
 def run_anomaly_detection(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Run the anomaly stage: the 1% of each node's hours that trend and seasons explain worst."""
-    run = Run.start(spark, workspace, settings)
-    preparation.publish_features(run, inputs.clean(spark, data_dir, settings, REAL_TIME))
-    if run.features.has_market(REAL_TIME):
-        anomalies.detect(run)
-    return anomalies.published_alerts(run)
+    return anomalies.published_alerts(_anomaly_run(spark, data_dir, settings, workspace))
+
+
+def export_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
+    """Run the anomaly stage, deliver its alerts as headed CSV, and return them as read back."""
+    return exports.export_alerts(_anomaly_run(spark, data_dir, settings, workspace))
 
 
 def seasonal_decompose(

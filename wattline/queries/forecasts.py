@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import accuracy, arimax, boosted, sequence
 from wattline.operators.samples import IN_TRAINING, MODEL_KEY, horizon_samples
-from wattline.plans import forecaster_study, forecasting, preparation
+from wattline.plans import exports, forecaster_study, forecasting, preparation, routes
 from wattline.plans.run import Run
 from wattline.queries import inputs
 from wattline.schemas import DAY_AHEAD
 from wattline.settings import DEFAULTS, Settings
+from wattline.sources.dataset import read_raw_prices
+from wattline.sources.responses import valid_prices
 
 
 def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -23,9 +25,8 @@ def _forecast_run(
     spark: SparkSession, data_dir: str, settings: Settings, workspace: str | None
 ) -> Run:
     run = Run.start(spark, workspace, settings)
-    preparation.publish_features(run, inputs.clean(spark, data_dir, settings, DAY_AHEAD))
-    if run.features.has_market(DAY_AHEAD):
-        forecasting.forecast(run)
+    run = preparation.prepare(run, inputs.current(spark, data_dir, DAY_AHEAD), DAY_AHEAD)
+    routes.final_stage(run, DAY_AHEAD)
     return run
 
 
@@ -36,6 +37,22 @@ def run_forecasting(
     return forecasting.published_forecasts(_forecast_run(spark, data_dir, settings, workspace))
 
 
+def export_forecasts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
+    """Run the forecast stage, deliver its forecasts as headed CSV, and return them as read back."""
+    return exports.export_forecasts(_forecast_run(spark, data_dir, settings, workspace))
+
+
+def forecast_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
+    """Forecast from the stored history, then score that against the prices that landed since."""
+    landed = valid_prices(inputs.entries(spark, data_dir))
+    run = _forecast_run(spark, data_dir, settings, workspace)
+    return forecasting.score(run, read_raw_prices(spark, data_dir).unionByName(landed))
+
+
 def replay_saved_models(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
@@ -121,5 +138,6 @@ def compare_forecasters(
 def forecaster_leaderboard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
-    """The same comparison over the whole grid: which model to use at each horizon."""
-    return accuracy.leaderboard(compare_forecasters(spark, data_dir, settings, workspace))
+    """Which model to use at each horizon: all four over the whole grid, on the hours they share."""
+    run = Run.start(spark, workspace, settings)
+    return forecaster_study.leaderboard(run, _features(spark, data_dir, settings))

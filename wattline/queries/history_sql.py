@@ -1,8 +1,14 @@
 """DuckDB SQL for the results of the history queries, at default settings."""
 
 from wattline.queries.anomalies_sql import WEEKLY_CHANGE_THRESHOLDS, weekly_change_scores_of
-from wattline.queries.inputs_sql import CURRENT_ROWS, current_rows_of
-from wattline.queries.loading_sql import EXTRACT_PRICES, REQUESTED_NODES, RESPONSE_OUTCOMES
+from wattline.queries.inputs_sql import CURRENT_ROWS, ZONE_MEMBERS, current_rows_of, traced_rows_of
+from wattline.queries.loading_sql import (
+    CLASSIFY_RESPONSES,
+    EXTRACT_PRICES,
+    READ_PRICE_CSV,
+    REQUESTED_NODES,
+    RESPONSE_OUTCOMES,
+)
 
 UPSERT_LATEST = CURRENT_ROWS
 
@@ -142,3 +148,61 @@ FROM ({weekly_change_scores_of(MERGED_REALTIME_PRICES)})
 JOIN ({WEEKLY_CHANGE_THRESHOLDS}) USING (node_id)
 WHERE score - threshold > 1e-9
 """
+
+IMPORT_ARCHIVE = current_rows_of(
+    f"FROM raw_prices UNION ALL BY NAME SELECT * EXCLUDE (file_id) FROM ({READ_PRICE_CSV})"
+)
+
+SLICE_PRICES = f"""
+SELECT zone_id, c.*
+FROM ({CURRENT_ROWS}) c
+JOIN ({ZONE_MEMBERS}) USING (node_id)
+WHERE process IN ('MDA', 'MTR') AND ts BETWEEN '2025-03-31 00:00:00' AND '2025-04-06 23:00:00'
+"""
+
+LOAD_ESCALATION = f"""
+WITH merged AS MATERIALIZED ({STREAM_UPSERT}),
+answered AS (
+    SELECT request_id, sum(n_valid) = 0 AS failed, count(*) FILTER (outcome = 'failed') AS chunks
+    FROM ({CLASSIFY_RESPONSES})
+    GROUP BY ALL
+),
+runs AS (
+    SELECT *, failed AND lag(failed) OVER series AS again
+    FROM load_requests
+    JOIN answered USING (request_id)
+    JOIN ({REQUESTED_NODES}) USING (request_id)
+    WINDOW series AS (PARTITION BY process, node_id ORDER BY requested_at, request_id)
+),
+missing AS (
+    SELECT w.process, w.node_id, 24 * any_value(n_days) - count(ts) AS n_missing
+    FROM ({OVERLAP_WINDOW}) w
+    LEFT JOIN merged m ON m.process = w.process AND m.node_id = w.node_id
+        AND ts::DATE BETWEEN from_date AND to_date AND ts = date_trunc('hour', ts)
+    GROUP BY w.process, w.node_id
+),
+markets AS (
+    SELECT
+        process,
+        if(
+            process = 'MTR',
+            bool_or(placeholder),
+            100 * count(*) FILTER (placeholder AND NOT mda_imputed) > count(*)
+        ) AS broken
+    FROM ({traced_rows_of("FROM merged")})
+    GROUP BY process
+)
+SELECT
+    process, node_id, count(request_id) AS n_runs, coalesce(bool_or(again), false) AS failed_twice,
+    coalesce(sum(chunks), 0)::BIGINT AS n_failed_chunks, n_missing,
+    coalesce(broken, false) AS invariant_broken,
+    CASE
+        WHEN failed_twice OR invariant_broken OR n_missing > 0 THEN 'alert'
+        WHEN bool_or(failed) OR n_failed_chunks > 0 THEN 'log'
+        ELSE 'silent'
+    END AS level
+FROM missing
+LEFT JOIN runs USING (process, node_id)
+LEFT JOIN markets USING (process)
+GROUP BY process, node_id, n_missing, broken
+"""

@@ -8,10 +8,11 @@ from wattline.operators.features import feature_rows
 from wattline.operators.repair import repaired_rows
 from wattline.operators.versions import current_prices, current_rows
 from wattline.operators.zones import zone_members
-from wattline.plans.extraction import import_history
+from wattline.plans.extraction import import_new_files
 from wattline.plans.run import Run
 from wattline.settings import Settings
 from wattline.sources.dataset import read_raw_prices, read_table
+from wattline.sources.responses import parse_responses
 
 # The day as of which a folder of input tables is read, unless another is given.
 SNAPSHOT_DAY = date(2025, 5, 5)
@@ -41,6 +42,11 @@ def features(
     return feature_rows(clean(spark, data_dir, settings, market), settings.features)
 
 
+def entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed entries and outcomes of the landed responses."""
+    return parse_responses(read_table(spark, data_dir, "landed_responses"))
+
+
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct nodes of each zone."""
     return zone_members(read_table(spark, data_dir, "zone_nodes"))
@@ -53,7 +59,7 @@ def run_on_history(
     workspace: str | None,
     market: str | None = None,
 ) -> Run:
-    """A run whose stored history has taken in `raw_prices`, which itself stays unchanged."""
+    """A run whose stored history has taken in every file of `raw_prices`, each only once."""
     run = Run.start(spark, workspace, settings)
-    import_history(run, read_raw_prices(spark, data_dir, market))
+    import_new_files(run, data_dir, market)
     return run

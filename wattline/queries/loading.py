@@ -1,14 +1,18 @@
 """Planning service calls, and reading and writing prices at the edges of the system."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import requests
+from wattline.operators import completeness, requests
 from wattline.plans import extraction
 from wattline.plans.run import Run
 from wattline.queries import inputs
+from wattline.queries.inputs import SNAPSHOT_DAY
 from wattline.settings import DEFAULTS, Settings
 from wattline.sources import price_csv, responses
-from wattline.sources.dataset import read_table
+from wattline.sources.dataset import read_raw_prices, read_table
+from wattline.sources.folders import materialize
 
 
 def _windows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -16,10 +20,6 @@ def _windows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
     return requests.publication_windows(load_requests, settings.extraction)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.parse_responses(read_table(spark, data_dir, "landed_responses"))
-
-
 def publication_window(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -37,6 +37,20 @@ def plan_extraction(
     return extraction.plan(run, read_table(spark, data_dir, "load_requests"))
 
 
+def plan_recovery(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """The calls that win back failed chunks, and the holes that no overlap window reaches."""
+    parsed = materialize(inputs.entries(spark, data_dir).drop("content"), "entries")
+    return completeness.recovery_calls(
+        read_raw_prices(spark, data_dir).unionByName(responses.valid_prices(parsed)),
+        parsed.where("outcome = 'failed'"),
+        read_table(spark, data_dir, "load_requests"),
+        today,
+        settings.extraction,
+    )
+
+
 def call_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per market, the requests by status and the number of service calls they take."""
     return requests.call_totals(_windows(spark, data_dir, settings), settings.extraction)
@@ -54,17 +68,23 @@ def extract_prices(
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's outcome, and how many of its entries were usable and unusable."""
-    return responses.response_outcomes(_parsed(spark, data_dir)).select(
+    return responses.response_outcomes(inputs.entries(spark, data_dir)).select(
         "response_id", "request_id", "process", "outcome", "n_valid", "n_invalid"
     )
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed responses and invalid entries, counted by market, day of fetching and reason."""
+    return responses.reject_counts(inputs.entries(spark, data_dir))
+
+
 def extraction_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hours received against hours expected for each requested node, even one that sent nothing."""
     landed = read_table(spark, data_dir, "landed_responses")
-    return requests.coverage(_windows(spark, data_dir, settings), _parsed(spark, data_dir), landed)
+    parsed = responses.parse_responses(landed)
+    return requests.coverage(_windows(spark, data_dir, settings), parsed, landed)
 
 
 def read_price_csv(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

@@ -194,3 +194,92 @@ WHERE len(f) = 9 AND process <> '' AND node_id <> '' AND fecha <> '' AND hora IS
 """
 
 EXPORT_BY_MARKET = CURRENT_ROWS
+
+POOLED_ROWS = f"""
+FROM (FROM raw_prices UNION ALL BY NAME FROM ({EXTRACT_PRICES}))
+WHERE node_id IS NOT NULL AND ts IS NOT NULL
+"""
+
+PLAN_RECOVERY = f"""
+WITH pooled AS (
+    SELECT *, ts::DATE AS day, ts = date_trunc('hour', ts) AS whole FROM ({POOLED_ROWS})
+),
+inside AS (
+    SELECT process, node_id, min(day) + unnest(range(1, max(day) - min(day)))::INT AS day
+    FROM pooled
+    GROUP BY process, node_id
+),
+asked AS (
+    SELECT DISTINCT
+        f.process, node_id, requested_at,
+        chunk_start + unnest(range(chunk_end - chunk_start + 1))::INT AS day
+    FROM (FROM ({RESPONSE_OUTCOMES}) WHERE outcome = 'failed') f
+    JOIN load_requests USING (request_id)
+    JOIN ({REQUESTED_NODES}) USING (request_id)
+),
+owed AS (
+    SELECT DISTINCT process, node_id, day
+    FROM (FROM inside UNION ALL BY NAME FROM asked)
+    LEFT JOIN pooled USING (process, node_id, day)
+    WHERE day <= if(process = 'MTR', DATE '2025-04-28', DATE '2025-05-06')
+    GROUP BY process, node_id, day, requested_at
+    HAVING
+        count(DISTINCT ts) FILTER (whole AND coalesce(fecha_extraccion >= requested_at, true)) < 24
+),
+runs AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY process, node_id ORDER BY day))::INT AS run
+    FROM owed
+),
+chunks AS (
+    SELECT process, node_id, min(day) AS chunk_start, max(day) AS chunk_end
+    FROM (SELECT *, min(day) OVER (PARTITION BY process, node_id, run) AS opening FROM runs)
+    GROUP BY process, node_id, run, (day - opening) // 7
+),
+batched AS (
+    SELECT *, ((row_number() OVER chunk - 1) // 20)::INT AS batch
+    FROM chunks
+    WINDOW chunk AS (PARTITION BY process, chunk_start, chunk_end ORDER BY node_id)
+)
+SELECT
+    process, chunk_start, chunk_end, batch, list(node_id ORDER BY node_id) AS nodes,
+    concat_ws(
+        '/', 'https://prices.example/GRID', process, string_agg(node_id, ',' ORDER BY node_id),
+        strftime(chunk_start, '%Y/%m/%d'), strftime(chunk_end, '%Y/%m/%d'), 'JSON'
+    ) AS url
+FROM batched
+GROUP BY process, chunk_start, chunk_end, batch
+"""
+
+QUARANTINE_REPORT = rf"""
+WITH rejects AS (
+    SELECT
+        process, fecha_extraccion, response_id, 'response' AS kind,
+        CASE
+            WHEN http_status IS NULL THEN 'timeout'
+            WHEN http_status = 200 THEN 'unreadable_body'
+            ELSE 'http_' || http_status
+        END AS reason
+    FROM ({RESPONSE_OUTCOMES})
+    WHERE outcome = 'failed'
+    UNION ALL
+    SELECT
+        process, fecha_extraccion, response_id, 'entry',
+        CASE
+            WHEN node_id IS NULL THEN 'bad_clv_nodo'
+            WHEN NOT regexp_full_match(fecha, '\d\d\d\d-\d\d-\d\d') THEN 'bad_fecha'
+            WHEN TRY_CAST(fecha AS DATE) IS NULL THEN 'bad_fecha'
+            WHEN hora IS NULL OR hora NOT BETWEEN 1 AND 25 THEN 'bad_hora'
+            WHEN pml IS NULL THEN 'bad_pml'
+            WHEN pml_ene IS NULL THEN 'bad_pml_ene'
+            WHEN pml_per IS NULL THEN 'bad_pml_per'
+            ELSE 'bad_pml_cng'
+        END
+    FROM ({RESPONSE_ENTRIES})
+    WHERE NOT valid
+)
+SELECT
+    process, fecha_extraccion::DATE AS fetch_date, kind, reason,
+    count(*) AS n, count(DISTINCT response_id) AS n_responses
+FROM rejects
+GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from wattline.operators.partitioning import by_node
 from wattline.plans import extraction, preparation
 from wattline.plans.run import Run
 from wattline.queries import inputs
-from wattline.schemas import CLEAN_PRICES, DAY_AHEAD, REAL_TIME
+from wattline.schemas import DAY_AHEAD, REAL_TIME
 from wattline.settings import DEFAULTS, Settings
 from wattline.sources import responses
 from wattline.sources.dataset import read_raw_prices, read_table
@@ -36,9 +36,9 @@ def preprocess_prices(
 ) -> DataFrame:
     """Run the repair stage. The repaired rows are returned even if an invariant stops the write."""
     run = Run.start(spark, workspace, settings)
-    traced = preparation.trace(run, inputs.current(spark, data_dir))
-    preparation.publish_clean(run, traced)
-    return traced.select(*CLEAN_PRICES.names)
+    repairs = preparation.trace(run, inputs.current(spark, data_dir))
+    preparation.publish_clean(run, repairs)
+    return repairs.clean
 
 
 def zero_placeholders(
@@ -85,7 +85,7 @@ def quality_events(
 ) -> DataFrame:
     """Write the quality reports of the extraction and repair stages, and return their events."""
     run = Run.start(spark, workspace, settings)
-    parsed = responses.parse_responses(read_table(spark, data_dir, "landed_responses"))
+    parsed = inputs.entries(spark, data_dir)
     load_requests = read_table(spark, data_dir, "load_requests")
     extraction.log_extraction_events(run, materialize(parsed, "entries"), load_requests)
     preparation.log_repair_events(run, _traced(spark, data_dir, settings, DAY_AHEAD))
@@ -97,9 +97,9 @@ def run_metrics(
 ) -> DataFrame:
     """Write the metrics records of the three data stages, and return their counts."""
     run = Run.start(spark, workspace, settings)
-    parsed = responses.parse_responses(read_table(spark, data_dir, "landed_responses"))
+    parsed = inputs.entries(spark, data_dir)
     extraction.finish_extraction(run, responses.valid_prices(parsed))
-    traced = preparation.trace(run, inputs.current(spark, data_dir))
-    preparation.finish_repair(run, traced)
-    preparation.finish_features(run, feature_rows(traced, settings.features))
+    repairs = preparation.trace(run, inputs.current(spark, data_dir))
+    preparation.finish_repair(run, repairs)
+    preparation.finish_features(run, feature_rows(repairs.clean, settings.features))
     return run.metrics()

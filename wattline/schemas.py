@@ -89,7 +89,13 @@ MODELS = struct(
 )
 
 FORECAST_INPUTS = struct(
-    node_id=TEXT, horizon=TEXT, ts=TIME, origin=TIME, inputs=T.ArrayType(DOUBLE), complete=BOOLEAN
+    node_id=TEXT,
+    horizon=TEXT,
+    ts=TIME,
+    origin=TIME,
+    inputs=T.ArrayType(DOUBLE),
+    complete=BOOLEAN,
+    naive=DOUBLE,
 )
 
 FORECASTS = struct(

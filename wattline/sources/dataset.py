@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
-from wattline.functions.times import day_of
+from wattline.functions.times import in_range
 from wattline.sources.folders import Location
 
 TABLES = {
@@ -22,32 +22,48 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema. A missing table is an error."""
-    path = (Location(spark, data_dir) / f"{name}.parquet").required()
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(_location(spark, data_dir, name).required())
+
+
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """One input table, or None if the folder does not have it."""
+    return read_table(spark, data_dir, name) if _location(spark, data_dir, name).exists() else None
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The `path`, `length` and time `modified` of each file of an input table. None is opened."""
+    files = spark.read.format("binaryFile").load(_location(spark, data_dir, name).required())
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """Some of the `table_files` of an input table."""
+    table, reader = _location(spark, data_dir, name), spark.read.schema(TABLES[name])
+    options = {"basePath": table.path} if table.has_partitions() else {}
+    return reader.options(**options).parquet(*paths)
 
 
 def read_raw_prices(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """Every stored version of every node-hour, of one market or of all."""
-    return select_prices(read_table(spark, data_dir, "raw_prices"), market)
+    return select_prices(read_table(spark, data_dir, "raw_prices"), market and [market])
 
 
 def select_prices(
     rows: DataFrame,
-    market: str | None = None,
+    markets: Sequence[str] | None = None,
     nodes: Sequence[str] | None = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Narrow price rows to a market, some nodes or an inclusive range of days, at the scan."""
-    if market is not None:
-        rows = rows.where(F.col("process") == market)
+    """Narrow price rows to some markets, some nodes and a range of times, at the scan.
+
+    The range includes both ends, and a date stands for its whole day. None restricts nothing.
+    """
+    if markets is not None:
+        rows = rows.where(F.col("process").isin(list(markets)))
     if nodes is not None:
         rows = rows.where(F.col("node_id").isin(list(nodes)))
-    if start is not None:
-        rows = rows.where(day_of() >= F.lit(start))
-    if end is not None:
-        rows = rows.where(day_of() <= F.lit(end))
-    return rows
+    return rows.where(in_range("ts", start, end))
 
 
 def stream_table(
@@ -55,7 +71,11 @@ def stream_table(
 ) -> DataFrame:
     """One input table as a stream of its files, including those that arrive later."""
     folder = Location(spark, data_dir)
-    (folder / f"{name}.parquet").required()
+    _location(spark, data_dir, name).required()
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but a glob matches a file or a folder alike.
     return reader.parquet(f"{folder.path}/{{{name}.parquet}}")
+
+
+def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, data_dir) / f"{name}.parquet"
