@@ -37,8 +37,8 @@ def test_the_query_equals_the_definitions_and_keeps_ordinary_hosts(sample):
 
 def test_counts_of_awkward_and_very_long_texts():
     passage = prose(0, 10)
-    texts = ["a " * 8, "a " * 9, f"{passage} x {passage}", f"{passage} {prose(1, 200_000)} {passage}"]
-    for text in [*AWKWARD_TEXTS[1:], *texts]:
+    repeating = [f"{passage} {between} {passage}" for between in ("x", prose(1, 200_000))]
+    for text in [*AWKWARD_TEXTS[1:], "a " * 8, "a " * 9, *repeating]:
         assert measure(text.encode())[:5] == plain_counts(text)
 
 
@@ -47,7 +47,8 @@ def test_a_bad_record_blocks_a_host_but_one_bad_page_does_not(spark):
         return [(1, prose(0, 40), host)] * n_good + [(None, prose(0, 40) + "#" * 9, host)] * n_bad
 
     rows = [row for host in range(40) for row in pages(f"usual{host}", 19 - host % 3, 1 + host % 3)]
-    rows += pages("spam", 5, 95) + pages("small", 0, 1) + pages("hot", 2000, 100) + pages(None, 1, 50)
+    rows += pages("spam", 5, 95) + pages("small", 0, 1) + pages("hot", 2000, 100)
+    rows += pages(None, 1, 50)
     given = with_columns(table(spark, [*rows, (2, None, "hot")], DOCUMENTS), "host", "kept", "salt")
     verdicts = judge_documents(given).where("host IS NULL OR host NOT LIKE 'usual%'")
     assert rows_of(verdicts, "host", "host_blocked", "base_failed", "kept") == {

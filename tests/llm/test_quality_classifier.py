@@ -48,7 +48,7 @@ def test_held_out_labels_language_source_and_partitioning_change_no_score(spark,
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     disguised = corpus.withColumns({"lang": F.lit("xx"), "source": F.lit(None)}).repartition(5)
     model = queries.quality_model(disguised, labels.withColumn("quality", flipped))
-    expected = {key: row["score"] for key, row in by_id(sample.result(queries.quality_scores)).items()}
+    expected = {r["doc_id"]: r["score"] for r in sample.result(queries.quality_scores).to_pylist()}
     assert dict(score_quality(disguised, model).select("doc_id", "score").collect()) == expected
 
 
@@ -63,7 +63,7 @@ def test_the_sum_of_squares_identity_equals_all_pairs():
 
 
 def test_the_machine_learns_what_no_linear_model_can():
-    rows = [(np.array([word, 2 + tag]), np.ones(2, np.float32)) for word in (0, 1) for tag in (0, 1)]
+    rows = [(np.array([word, tag]), np.ones(2, np.float32)) for word in (0, 1) for tag in (2, 3)]
     machine = fit_machine(rows, np.array([0, 1, 1, 0]), n_features=4, rank=2, n_steps=2000)
     assert [machine.probability(row) for row in rows] == pytest.approx([0, 1, 1, 0], abs=0.1)
 
@@ -97,7 +97,8 @@ def test_awkward_rows_labels_and_columns(spark):
 def test_without_both_classes_every_score_is_the_base_rate(spark, labels, score):
     corpus = documents(spark, [(1, "a"), (2, None)])
     model = fit_quality_model(corpus, table(spark, labels, LABELS))
-    assert [row.score for row in score_quality(corpus, model).collect()] == [pytest.approx(score)] * 2
+    scores = [row.score for row in score_quality(corpus, model).collect()]
+    assert scores == pytest.approx([score, score])
     assert score_quality(corpus.limit(0), model).isEmpty()
 
 

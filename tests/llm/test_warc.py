@@ -6,6 +6,7 @@ import hashlib
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -71,7 +72,7 @@ def test_copies_revisit_the_smallest_id_with_fresh_headers(spark, tmp_path):
     assert sum(b"WARC-Refers-To-Target-URI: http://a/3\r\n" in own for own in records) == 997
 
     resolved = by_id(warc.resolve_revisits(warc.read_records(spark, str(folder))), "page_id")
-    kinds = Counter((r["record_type"], r["refers_to"], r["payload_bytes"]) for r in resolved.values())
+    kinds = Counter(map(itemgetter("record_type", "refers_to", "payload_bytes"), resolved.values()))
     assert kinds == {("revisit", 3, 14): 997, ("response", None, 14): 1, ("response", None, 4): 2}
     assert len({row["record_id"] for row in resolved.values()}) == 1000
     assert {row["date"] for row in resolved.values()} == {"2025-05-05T12:00:00Z"}
