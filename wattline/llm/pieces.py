@@ -66,6 +66,13 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return spelled.withColumn("decoded", F.make_valid_utf8(data.cast("string")))
 
 
+def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Every row's `doc_id`, `token_ids` and `n_tokens`, and whether they make the `round_trip`."""
+    decoded = decode(encode(documents.select("doc_id", "text"), model), model)
+    round_trip = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
+    return decoded.select("doc_id", "token_ids", "n_tokens", round_trip)
+
+
 class Encoder:
     """Encodes the batches of a task, and remembers a bounded number of the fragments it has met."""
 

@@ -39,7 +39,10 @@ _MAIL_DOMAIN = re.compile(
     rf"(?:@|\[at\]|\(at\)|\{{at\}}|\[AT\]|\(AT\)| at | AT ) ?[\w-]{{1,63}}+"
     rf"(?:{_DOT}[\w-]{{1,63}}+){{1,8}}"
 )
-_MAILBOX = re.compile(r"(?<![\w.%+-])[\w.%+-]+ ?\Z")
+_MAILBOXES = (
+    re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?\Z"),
+    re.compile(rf"(?<![\w.%+-])(?:[\w.%+-]++{_DOT})+[\w.%+-]++ ?\Z"),
+)
 _COLON_GROUPS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}")
 _DATE = re.compile(r"(19|20)\d\d[-./]\d\d?[-./]\d\d?\b|\d\d?[-./]\d\d?[-./](19|20)\d\d\b")
 _CUE_PATTERNS = {
@@ -81,8 +84,9 @@ def propose(text: str) -> Iterator[Span]:
         yield from _numbers(text)
     for domain in _MAIL_DOMAIN.finditer(text):
         at = domain.start()
-        if mailbox := _MAILBOX.search(text, max(at - _MAX_MAILBOX - 1, 0), at):
-            yield Span("email", mailbox.start(), domain.end())
+        for pattern in _MAILBOXES:
+            if mailbox := pattern.search(text, max(at - _MAX_MAILBOX - 1, 0), at):
+                yield Span("email", mailbox.start(), domain.end())
     if ":" in text:
         yield from (Span("ip", *match.span()) for match in _COLON_GROUPS.finditer(text))
 
@@ -150,6 +154,7 @@ def _context_features(kind: str, before: str, after: str) -> list[int]:
         bool(_CUE_PATTERNS[kind].search(after)),
         *(_has_digit(before[-2:]), before[-1:].isalnum(), before[-1:] in (".", "-", "/", "]")),
         *(_has_digit(after[:2]), after[:1].isalnum(), after[:1] in (":", "-", "/", "[")),
+        before.rstrip(" ])}").endswith((" dot", "[dot", "(dot", "{dot")),
         len(_digits(before)),
         len(_digits(after)),
     ]

@@ -23,6 +23,7 @@ _SHAPES = {
         *("W [at] W [dot] T", "W.W[at]W.T", "W(at)W(dot)T", "W## (at) W.W.T", "W{at}W{dot}T"),
         *("W at W dot T", "W.W at W dot W dot T", "W @ W.T", "W.W@W[.]T", "W_W@W dot T"),
         *("WéW.##@W#.W.T", "Wñ.W@W.T", "W@WüW.T", "ßW@W.W.T"),
+        *("W dot W at W dot T", "W [dot] W [at] W [dot] T"),
     ),
     "ip": (
         *("O[.]O[.]O[.]O", "O.O.O[.]O", "2HHH:HHH:HHHH::HHHH", "fe80::HHHH:HHHH:HHH:HHHH"),
@@ -44,6 +45,7 @@ _SHAPES = {
         *("N## ### ## #### # ### ## ####", "19## 19## 20## 20##", "# # ## ## ## ## # ##"),
         *("HH:HH:HH:HH:HH:HH", "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "H" * 40, "W#########W"),
         *("W@#.##.#", "W at W.W", "W at W.T", "W @ N#.##", "W at N.##", "W::W", "W/#########/W"),
+        *("H::H", "HHH::W"),
     ),
 }
 # Shapes that are personal only where a cue says so.
