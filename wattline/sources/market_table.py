@@ -18,6 +18,7 @@ from wattline.sources.folders import FreshFolder, Location, read_or_empty
 
 _STAGING = "_staging"
 _LAYOUT = "_layout"
+_UNMARKED_LAYOUT = "month-1"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
 
@@ -122,9 +123,10 @@ class MarketTable:
     def _layout_marker(self) -> Location:
         """The file that names this layout. A table written in another must not be touched."""
         name = f"{self.layout.period}-{self.layout.node_buckets}"
-        for marker in (self.folder / _LAYOUT).children():
-            if marker.name != name:
-                raise InvalidInputError(f"{self.folder.path} is stored as {marker.name}")
+        markers = (self.folder / _LAYOUT).children()
+        stored_as = markers[0].name if markers else _UNMARKED_LAYOUT
+        if stored_as != name and (markers or self.folder.has_partitions()):
+            raise InvalidInputError(f"{self.folder.path} is stored as {stored_as}, not {name}")
         return self.folder / _LAYOUT / name
 
     def _touched_by(self, batch: DataFrame) -> Column:
