@@ -57,14 +57,18 @@ def deduplicate_lines(documents: DataFrame, window_lines: int = WINDOW_LINES) ->
 
 
 def _with_ranges(documents: DataFrame, name: str, window_lines: int) -> DataFrame:
-    """Add the column `name`: the ranges of lines that each document loses."""
+    """Add the column `name`: the ranges of lines that each document loses.
+
+    The ranges grow with the corpus, so they are merge-joined at any size and never broadcast.
+    """
     if window_lines < 1:
         raise InvalidInputError("a window needs at least one line")
     covered = F.sort_array(F.collect_set(F.struct("start", "end")))
     later = _later_windows(documents, window_lines).groupBy("document").agg(covered.alias("all"))
     cuts = materialize(later.select("document", _merged(F.col("all")).alias("ranges")), "cuts")
     key = unused_name(documents, "document")
-    matched = documents.withColumn(key, document_key()).join(cuts.toDF(key, name), key, "left")
+    keyed = documents.withColumn(key, document_key())
+    matched = keyed.join(cuts.toDF(key, name).hint("merge"), key, "left")
     return matched.drop(key).withColumn(name, F.coalesce(name, F.array().cast(_RANGES)))
 
 
