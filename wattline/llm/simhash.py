@@ -5,8 +5,8 @@ by at most one bit in some segment (Norouzi, Punjani and Fleet, "Fast Search in
 Multi-Index Hashing", 2012). Each segment has a table of buckets. A bucket is compared with those
 in the Hamming ball around its key, and the full distance decides.
 
-Copies share a fingerprint and are searched once. A crowded bucket is cut into blocks, and blocks
-are compared in parallel. A task returns only enough links to connect what it found.
+Copies share a fingerprint and are searched once. A crowded bucket is cut into blocks, which are
+paired and compared in parallel. A task returns only enough links to connect what it found.
 """
 
 from collections.abc import Iterator
@@ -93,6 +93,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     if not 0 <= max_distance < 64:
         raise InvalidInputError("the distance must be from 0 to 63 bits")
     blocks = materialize(_blocks(fingerprints, max_distance // 2 + 1), "buckets")
+    blocks = blocks.select("*", salt(F.col("block")[0]))
+    buckets = blocks.groupBy("segment", "key").agg(F.sum(F.size("block")).alias("n"), used_salts())
 
     # Of two keys one bit apart, the one that has the bit finds the other, so half a ball is enough.
     flips = _longs([0, *(1 << bit for bit in range(64) if max_distance)])
@@ -103,10 +105,15 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
         .withColumn("key", F.col("key").bitwiseXOR(flip))
         .select("segment", "key", (flip == 0).alias("is_own"), F.col("block").alias("probing"))
     )
+    hits = probes.join(buckets, ["segment", "key"]).where("NOT is_own OR n > 1")
     first, other_first = F.col("probing")[0], F.col("block")[0]
-    is_new = (first < other_first) | ((first == other_first) & (F.size("block") > 1))
-    matches = probes.join(blocks, ["segment", "key"]).where(~F.col("is_own") | is_new)
-    spread = matches.select("probing", "block").repartition(first, other_first)
+    spread = (
+        per_salt(hits)
+        .join(blocks, ["segment", "key", "salt"])
+        .where(~F.col("is_own") | (first <= other_first))
+        .select("probing", "block")
+        .repartition(first, other_first)
+    )
     return spread.mapInArrow(partial(_verified, max_distance=max_distance), LINKS)
 
 
