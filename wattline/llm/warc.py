@@ -120,16 +120,16 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     A revisit whose original is missing has null `html`.
     """
-    headers = read_records(spark, path, with_payloads=False)
-    revisits = materialize(headers.where(F.col("record_type") == REVISIT), "revisits")
+    resolved = resolve_revisits(read_records(spark, path, with_payloads=False))
+    revisits = materialize(resolved.where(F.col("record_type") == REVISIT), "revisits")
     revisits = revisits.select("*", salt("record_id"))
     responses = read_records(spark, path).where(F.col("record_type") == RESPONSE)
     payloads = (
-        responses.join(revisits.groupBy("payload_digest").agg(used_salts()), "payload_digest")
-        .select("payload_digest", "salts", "payload")
-        .dropDuplicates(["payload_digest"])
+        responses.select(F.col("record_id").alias("refers_to_record"), "payload")
+        .join(revisits.groupBy("refers_to_record").agg(used_salts()), "refers_to_record")
+        .dropDuplicates(["refers_to_record"])
     )
-    restored = revisits.join(per_salt(payloads), ["payload_digest", "salt"], "left")
+    restored = revisits.join(per_salt(payloads), ["refers_to_record", "salt"], "left")
     columns = ("page_id", "url", F.col("payload").alias("html"))
     return responses.select(*columns).unionByName(restored.select(*columns))
 
