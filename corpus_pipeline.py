@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.llm import decontamination, line_dedup, pieces, quality_classifier, simhash
 from wattline.llm.piece_model import load_model
 from wattline.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
-from wattline.sources.folders import materialize
+from wattline.sources.folders import FreshFolder, shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is written as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet in the shared folder, and removed once the next is there.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = FreshFolder(shared_folder(spark), name)
+        stage(spark, docs, sf_dir).write.parquet(folder.path)
+        folder.remove_at_exit()
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(folder.path), folder
     return docs
