@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from wattline import schemas
 from wattline.functions.times import add_hours, day_of
 from wattline.models import boosting
-from wattline.operators.partitioning import spread, spread_variants
+from wattline.operators.partitioning import spread_variants, task_count
 from wattline.operators.samples import IN_EVALUATION, IN_TRAINING, MODEL_KEY, by_horizon
 from wattline.operators.series import Series, per_pack, per_series, per_series_pair
 from wattline.schemas import DOUBLE, INT, LONG, TEXT, TIME
@@ -182,7 +182,9 @@ def cross_validate(
             ],
         }
 
-    rows = spread(folded.select(*MODEL_KEY, "ts", "inputs", "pml", "fold"), MODEL_KEY)
+    # A series is a hundred fits, so tasks are smaller than usual, or a few would finish far later.
+    n_tasks = tuning.folds * task_count(folded.sparkSession)
+    rows = folded.select(*MODEL_KEY, "ts", "inputs", "pml", "fold").repartition(n_tasks, *MODEL_KEY)
     return _candidate_scores(per_series(rows, MODEL_KEY, validate, _FOLD_ERRORS), tuning)
 
 
