@@ -86,11 +86,14 @@ def _recent_history(run: Run, touched: DataFrame, earliest: datetime, n_rows: in
         rows = with_summary(run.prices.read(REAL_TIME, start), nodes, ["node_id"])
         return rows.where(F.col("ts") >= add_hours(F.col("since"), -hours))
 
+    def leaves_one_short(hours: int) -> bool:
+        has_older_days = add_hours(F.col("since"), -hours).cast("date") >= F.lit(oldest.date())
+        nodes = touched.where(has_older_days)
+        earlier = reaching_back(nodes, hours).where("ts < since").groupBy("node_id").count()
+        return not nodes.join(earlier.where(F.col("count") >= n_rows), "node_id", "anti").isEmpty()
+
     hours = n_rows + run.settings.anomaly.seasonal_lag
-    while timedelta(hours=hours) < earliest - oldest:
-        earlier = reaching_back(touched, hours).where("ts < since").groupBy("node_id").count()
-        if touched.join(earlier.where(F.col("count") >= n_rows), "node_id", "anti").isEmpty():
-            break
+    while leaves_one_short(hours):
         hours *= 2
     return reaching_back(touched, hours)
 
