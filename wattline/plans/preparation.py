@@ -90,6 +90,7 @@ def prepare(run: Run, current: DataFrame, market: str) -> Run:
     That is `run` itself, unless the rows break a hard invariant; see `_admitted`.
     """
     repairs = trace(run, current)
+    finish_repair(run, repairs)
     run = _admitted(run, repairs)
     publish_features(run, repairs.clean, market)
     return run
@@ -98,6 +99,7 @@ def prepare(run: Run, current: DataFrame, market: str) -> Run:
 def prepare_all(run: Run, current: DataFrame) -> Run:
     """`prepare` for every market, by way of the clean table."""
     repairs = trace(run, current)
+    finish_repair(run, repairs)
     run = _admitted(run, repairs)
     if repairs.counts["rows"]:
         _write_clean(run, repairs)
@@ -111,7 +113,6 @@ def _admitted(run: Run, repairs: Repairs) -> Run:
     Rows that break a hard invariant never reach the workspace, which only gets the record of the
     failure. Whoever still wants to see what follows from them continues in a scratch workspace.
     """
-    finish_repair(run, repairs)
     return Run.start(run.spark, None, run.settings, run.run_id) if repairs.problems else run
 
 
@@ -179,15 +180,16 @@ def refresh(run: Run) -> StageReport:
     """`refresh_recent_features` from the stored history, whose older files are not opened."""
     run.prices.folder.required()
     reach = timedelta(days=run.settings.features.trailing_days)
-    start = next((newest - reach for newest in reversed(run.prices.periods())), None)
-    return finish_repair(run, _refresh(run, run.prices.read(start=start))[1])
+    periods = run.prices.periods()
+    start = periods[-1] - reach if periods else None
+    return _refresh(run, run.prices.read(start=start))[1]
 
 
-def _refresh(run: Run, raw: DataFrame) -> tuple[DataFrame, Repairs]:
+def _refresh(run: Run, raw: DataFrame) -> tuple[DataFrame, StageReport]:
     settings, raw = run.settings.features, keyed_rows(raw)
     newest = raw.agg(F.max(day_of())).first()[0]
     if newest is None:
-        return run.features.read().limit(0), trace(run, raw)
+        return run.features.read().limit(0), finish_repair(run, trace(run, raw))
     window_start = newest - timedelta(days=settings.trailing_days - 1)
     first_published = window_start + timedelta(days=settings.warm_up_days)
     published = in_range("ts", first_published, None)
@@ -198,4 +200,4 @@ def _refresh(run: Run, raw: DataFrame) -> tuple[DataFrame, Repairs]:
     table.update(
         repairs.clean.where(published), lambda stored: stored.where(~published).unionByName(fresh)
     )
-    return table.read(start=first_published), repairs
+    return table.read(start=first_published), finish_repair(run, repairs)
