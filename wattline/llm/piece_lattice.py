@@ -10,8 +10,9 @@ neighbours are that of theirs, so of the edges into a position just one may foll
 """
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -20,6 +21,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from wattline.llm.piece_model import PieceModel
 
+# The start, end and id of each occurrence of a piece.
+Edges = Iterator[tuple[int, int, int]]
+
 # Two bytes that UTF-8 never uses: one to put between texts, and one that sorts after everything.
 _BOUNDARY, _HIGHEST = b"\xfe", b"\xff"
 _NO_PIECE = -1
@@ -33,81 +37,102 @@ class PieceLattice:
     def __init__(self, model: PieceModel):
         self.model = model
         pieces = sorted(model.pieces)
-        self.width = max(map(len, pieces), default=0) + 1
+        self.width = max([8, *map(len, pieces)]) + 1
         self.ids = np.array([model.pieces[piece] for piece in pieces], np.int32)
         self.lengths = np.array([len(piece) for piece in pieces], np.int32)
         self.lowest = np.array(pieces, f"S{self.width}")
         self.highest = np.array([piece + _HIGHEST for piece in pieces], f"S{self.width}")
-        self.merges = lru_cache(maxsize=None)(self._merges)
-        self.may_follow = lru_cache(maxsize=_REMEMBERED_PAIRS)(self._may_follow)
+        self.may_follow = _neighbour_test(model)
 
     def segment(self, texts: list[bytes]) -> pa.ListArray:
-        """The ids of each text. Characters that no piece covers fall back to their bytes."""
+        """The ids of each text. Characters that no piece covers fall back to their bytes.
+
+        Neighbouring texts that begin alike are relaxed once that far, so sorted texts are fastest.
+        """
         text = _BOUNDARY.join([*texts, b""])
+        nodes = _shared_nodes(text, np.fromiter(map(len, texts), np.int32) + 1)
         edges = chain.from_iterable(
-            self._edges(text, start) for start in range(0, len(text), _INDEXED_BYTES)
+            self._edges(text, start, nodes) for start in range(0, len(text), _INDEXED_BYTES)
         )
         relax = self._relax_by_merges if self.model.is_bpe else self._relax_by_score
-        ids = self._backtrack(text, relax(edges, len(text)))
+        last = array("i", [_NO_PIECE]) * len(nodes)
+        relax(edges, last)
+        ids = self._backtrack(text, np.asarray(last)[nodes].data)
         is_boundary = ids == self.model.byte_ids[_BOUNDARY[0]]
         offsets = np.r_[0, np.flatnonzero(is_boundary) - np.arange(len(texts))]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_boundary])
 
-    def _edges(self, text: bytes, start: int) -> Iterator[tuple[int, int, int]]:
-        """The (start, end, id) of the occurrences that end in one stretch, by end and start.
-
-        Suffixes are compared only as far as the longest piece reaches, which is all a search sees.
-        """
+    def _edges(self, text: bytes, start: int, nodes: np.ndarray) -> Edges:
+        """The occurrences that end in one stretch of the text, by end and then by start."""
         origin = max(start - self.width, 0)
-        stretch = text[origin : start + _INDEXED_BYTES] + _BOUNDARY * self.width
-        windows = sliding_window_view(np.frombuffer(stretch, np.uint8), self.width)
-        suffixes = np.ascontiguousarray(windows).view(self.lowest.dtype).ravel()
-        suffix_array = np.argsort(suffixes)
-
-        firsts = np.searchsorted(suffixes, self.lowest, sorter=suffix_array)
-        counts = np.searchsorted(suffixes, self.highest, sorter=suffix_array) - firsts
+        suffix_array, suffixes = _suffix_array(text[origin : start + _INDEXED_BYTES], self.width)
+        firsts = np.searchsorted(suffixes, self.lowest)
+        counts = np.searchsorted(suffixes, self.highest) - firsts
         ranks = np.arange(counts.sum()) + np.repeat(firsts - (counts.cumsum() - counts), counts)
         starts = origin + suffix_array[ranks]
         ends = starts + np.repeat(self.lengths, counts)
-        order = np.argsort(ends * self.width + (starts - ends))
-        order = order[ends[order] > start]
+        needed = np.flatnonzero((ends > start) & (nodes[ends] == ends))
+        order = needed[np.argsort(ends[needed] * self.width + starts[needed])]
         ids = np.repeat(self.ids, counts)
-        return zip(starts[order].data, ends[order].data, ids[order].data, strict=True)
+        return zip(nodes[starts[order]].data, ends[order].data, ids[order].data, strict=True)
 
-    def _relax_by_score(self, edges: Iterator[tuple[int, int, int]], size: int) -> list[int]:
-        last, best, scores = [_NO_PIECE] * (size + 1), [0.0] * (size + 1), self.model.scores
+    def _relax_by_score(self, edges: Edges, last: array) -> None:
+        best, scores = array("d", [0]) * len(last), self.model.scores
         for start, end, piece in edges:
             score = best[start] + scores[piece]
             if last[end] == _NO_PIECE or score > best[end]:
                 last[end], best[end] = piece, score
-        return last
 
-    def _relax_by_merges(self, edges: Iterator[tuple[int, int, int]], size: int) -> list[int]:
-        last, may_follow = [_NO_PIECE] * (size + 1), self.may_follow
+    def _relax_by_merges(self, edges: Edges, last: array) -> None:
+        may_follow = self.may_follow
         for start, end, piece in edges:
             if last[end] == _NO_PIECE and may_follow(last[start], piece):
                 last[end] = piece
-        return last
 
-    def _backtrack(self, text: bytes, last: list[int]) -> np.ndarray:
+    def _backtrack(self, text: bytes, last: Sequence[int]) -> np.ndarray:
         surfaces, byte_ids = self.model.surfaces, self.model.byte_ids
-        ids, end = [], len(text)
+        ids, end = array("i"), len(text)
         while end:
             piece = byte_ids[text[end - 1]] if last[end] == _NO_PIECE else last[end]
             ids.append(piece)
             end -= len(surfaces[piece])
-        return np.array(ids[::-1], np.int32)
+        return np.asarray(ids)[::-1]
+
+
+def _neighbour_test(model: PieceModel) -> Callable[[int, int], bool]:
+    """Whether BPE builds two adjacent pieces without ever preferring a merge across their seam."""
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether BPE builds both pieces without ever preferring a merge across their seam."""
-        right_steps = self.merges(right)
+    def score(text: bytes) -> float:
+        piece = model.pieces.get(text)
+        return -math.inf if piece is None else model.scores[piece]
+
+    @cache
+    def merges(piece: int) -> list[tuple[bytes, bytes, float]]:
+        """How BPE builds a piece: at each step its two outer symbols and the next merge's score.
+
+        The list is empty if BPE never arrives at the piece. Of equal merges the leftmost is made.
+        """
+        symbols = [character.encode() for character in model.surfaces[piece].decode()]
+        steps = []
+        while True:
+            scores = [score(left + right) for left, right in pairwise(symbols)]
+            best = max(scores, default=-math.inf)
+            steps.append((symbols[0], symbols[-1], best))
+            if best == -math.inf:
+                return steps if len(symbols) == 1 else []
+            at = scores.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+    @lru_cache(maxsize=_REMEMBERED_PAIRS)
+    def may_follow(left: int, right: int) -> bool:
+        right_steps = merges(right)
         if left == _NO_PIECE or not right_steps:
             return bool(right_steps)
-        left_steps, i, j = self.merges(left), 0, 0
+        left_steps, i, j = merges(left), 0, 0
         while True:
             _, before_seam, left_score = left_steps[i]
             after_seam, _, right_score = right_steps[j]
-            across = self._score(before_seam + after_seam)
+            across = score(before_seam + after_seam)
             if across > left_score and across >= right_score:
                 return False
             if left_score == right_score == -math.inf:
@@ -117,22 +142,33 @@ class PieceLattice:
             else:
                 j += 1
 
-    def _merges(self, piece: int) -> list[tuple[bytes, bytes, float]]:
-        """How BPE builds a piece: at each step its two outer symbols and the next merge's score.
+    return may_follow
 
-        The list is empty if BPE never arrives at the piece. Of equal merges the leftmost is made.
-        """
-        symbols = [character.encode() for character in self.model.surfaces[piece].decode()]
-        steps = []
-        while True:
-            scores = [self._score(left + right) for left, right in pairwise(symbols)]
-            best = max(scores, default=-math.inf)
-            steps.append((symbols[0], symbols[-1], best))
-            if best == -math.inf:
-                return steps if len(symbols) == 1 else []
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    def _score(self, text: bytes) -> float:
-        piece = self.model.pieces.get(text)
-        return -math.inf if piece is None else self.model.scores[piece]
+def _suffix_array(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the suffixes in sorted order, and their first `width` bytes in that order.
+
+    No piece is longer, so suffixes are compared no further. Sorting their first eight bytes as
+    numbers leaves little to do for the sort that compares strings.
+    """
+    windows = sliding_window_view(np.frombuffer(text + _BOUNDARY * width, np.uint8), width)
+    roughly = np.argsort(np.ascontiguousarray(windows[:, :8]).view(">u8").ravel().astype(np.uint64))
+    suffixes = windows[roughly].view(f"S{width}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    return roughly[order], suffixes[order]
+
+
+def _shared_nodes(text: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The lattice node of each position: the first with the same text since a boundary.
+
+    `sizes` are those of the joined texts with their boundaries. Each is compared with the last.
+    """
+    data = np.frombuffer(text, np.uint8)
+    nodes = np.arange(len(data) + 1, dtype=np.int32)
+    above = nodes[:-1] - np.repeat(np.r_[0, sizes][:-1].astype(np.int32), sizes)
+    mismatches = np.r_[0, np.cumsum(data != data[above], dtype=np.int32)]
+    is_shared = mismatches[:-1] == np.repeat(mismatches[sizes.cumsum() - sizes], sizes)
+    nodes[:-1][is_shared] = above[is_shared]
+    while not np.array_equal(nodes, earlier := nodes[nodes]):
+        nodes = earlier
+    return nodes

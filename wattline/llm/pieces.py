@@ -17,8 +17,8 @@ from wattline.llm.piece_lattice import PieceLattice
 from wattline.llm.piece_model import SPACE_MARK, PieceModel
 from wattline.llm.texts import annotate_batches, broadcast
 
-_SLICE_BYTES = 2 << 20
-_SLICE_IDS = 1 << 20
+_SLICE_BYTES = 3 << 20
+_SLICE_IDS = 1 << 18
 _REMEMBERED_BYTES = 16 << 20
 
 
@@ -106,7 +106,9 @@ class Encoder:
             self._forget()
         n_known = len(self.known)
         numbered = pa.concat_arrays([self.known, fragments]).dictionary_encode()
-        new_ids = self.lattice.segment(numbered.dictionary[n_known:].to_pylist())
+        new = numbered.dictionary[n_known:]
+        order = pc.sort_indices(new)
+        new_ids = self.lattice.segment(new.take(order).to_pylist()).take(pc.sort_indices(order))
         self.known = numbered.dictionary
         self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
         return self.known_ids.take(numbered.indices[n_known:])
