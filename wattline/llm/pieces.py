@@ -18,13 +18,14 @@ from wattline.llm.piece_model import SPACE_MARK, PieceModel
 from wattline.llm.texts import annotate_batches, broadcast
 
 _SLICE_BYTES = 3 << 20
-_SLICE_IDS = 1 << 18
+_SLICE_IDS = 1 << 20
 _REMEMBERED_BYTES = 16 << 20
 
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add `token_ids`, the ids that SentencePiece gives the whole text, and `n_tokens`.
 
+    The ids are decoded again in the same pass, and `round_trip` says whether that gives the text.
     No control ids are added, and strings such as `<s>` are ordinary text. An empty text has no
     ids; a null text has null ids and no tokens. Rows are encoded one by one, so null and repeated
     ids make no difference.
@@ -32,15 +33,20 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     shared = broadcast(documents.sparkSession, model)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        encoder = Encoder(shared.value)
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
             for texts in _slices(batch, pc.binary_length(batch), _SLICE_BYTES):
                 ids = encoder.encode(texts)
-                n_tokens = pc.list_value_length(ids).fill_null(0).cast(pa.int64())
-                yield pa.StructArray.from_arrays([ids, n_tokens], ["token_ids", "n_tokens"])
-
+                columns = {
+                    "token_ids": ids,
+                    "n_tokens": pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
+                    "round_trip": pc.equal(decoder.decode(ids), texts).fill_null(True),
+                }
+                yield pa.record_batch(columns).to_struct_array()
+
+    fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    return annotate_batches(documents, compute, "token_ids array<int>, n_tokens bigint", text)
+    return annotate_batches(documents, compute, fields, text)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -53,24 +59,13 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     shared = broadcast(rows.sparkSession, model)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        surfaces = pa.array(shared.value.surfaces, pa.binary())
+        decoder = Decoder(shared.value)
         for batch in batches:
             for ids in _slices(batch, pc.list_value_length(batch), _SLICE_IDS):
-                spelled = _spell(ids, surfaces, shared.value.unknown_id)
-                yield pa.StructArray.from_arrays([spelled], ["decoded"])
+                yield pa.StructArray.from_arrays([decoder.decode(ids)], ["decoded"])
 
     spelled = annotate_batches(rows, compute, "decoded binary", F.col("token_ids"))
-    data = F.col("decoded")
-    if model.adds_leading_space:
-        data = F.when(F.startswith(data, F.lit(b" ")), F.substr(data, F.lit(2))).otherwise(data)
-    return spelled.withColumn("decoded", F.make_valid_utf8(data.cast("string")))
-
-
-def encode_and_verify(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row's `doc_id`, `token_ids` and `n_tokens`, and whether they make the `round_trip`."""
-    decoded = decode(encode(documents.select("doc_id", "text"), model), model)
-    round_trip = F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
-    return decoded.select("doc_id", "token_ids", "n_tokens", round_trip)
+    return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
 class Encoder:
@@ -118,12 +113,23 @@ class Encoder:
         self.known_ids = pa.array([], pa.list_(pa.int32()))
 
 
-def _spell(ids: pa.ListArray, surfaces: pa.Array, unknown_id: int) -> pa.Array:
-    flat = ids.flatten().fill_null(unknown_id).to_numpy()
-    flat = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
-    offsets = np.r_[0, np.cumsum(pc.list_value_length(ids).fill_null(0))].astype(np.int32)
-    spelled = pa.ListArray.from_arrays(offsets, surfaces.take(flat), mask=ids.is_null())
-    return pc.binary_join(spelled, b"")
+class Decoder:
+    """Spells batches of ids as bytes, without the space that encoding puts first."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.surfaces = pa.array(model.surfaces, pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        flat = ids.flatten().fill_null(self.model.unknown_id).to_numpy()
+        flat = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.model.unknown_id)
+        offsets = np.r_[0, np.cumsum(pc.list_value_length(ids).fill_null(0))].astype(np.int32)
+        parts = pa.ListArray.from_arrays(offsets, self.surfaces.take(flat), mask=ids.is_null())
+        spelled = pc.binary_join(parts, b"")
+        if not self.model.adds_leading_space:
+            return spelled
+        rest = pc.binary_replace_slice(spelled, 0, 1, "")
+        return pc.if_else(pc.starts_with(spelled, " "), rest, spelled)
 
 
 def _slices(batch: pa.Array, sizes: pa.Array, size: int) -> Iterator[pa.Array]:

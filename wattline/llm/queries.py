@@ -110,8 +110,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    documents = read_table(spark, data_dir, "documents")
-    return pieces.encode_and_verify(documents, load_model(model_path))
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), load_model(model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
