@@ -49,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether they decode to its text. A null text has null ids."""
-    return pieces.encode_and_verify(docs, load_model())
+    return pieces.encode(docs, load_model()).select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 STAGES = [
