@@ -58,7 +58,7 @@ class PieceLattice:
         last = array("i", [_NO_PIECE]) * len(nodes)
         relax(edges, last)
         ids = self._backtrack(text, np.asarray(last)[nodes].data)
-        is_boundary = ids == self.model.byte_ids[_BOUNDARY[0]]
+        is_boundary = ids == _NO_PIECE
         offsets = np.r_[0, np.flatnonzero(is_boundary) - np.arange(len(texts))]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_boundary])
 
@@ -90,12 +90,17 @@ class PieceLattice:
                 last[end] = piece
 
     def _backtrack(self, text: bytes, last: Sequence[int]) -> np.ndarray:
-        surfaces, byte_ids = self.model.surfaces, self.model.byte_ids
+        """The ids along the chosen edges, with `_NO_PIECE` at each boundary."""
+        surfaces, byte_ids = self.model.surfaces, self.model.byte_ids.copy()
+        byte_ids[_BOUNDARY[0]] = _NO_PIECE
         ids, end = array("i"), len(text)
         while end:
-            piece = byte_ids[text[end - 1]] if last[end] == _NO_PIECE else last[end]
-            ids.append(piece)
-            end -= len(surfaces[piece])
+            if (piece := last[end]) == _NO_PIECE:
+                end -= 1
+                ids.append(byte_ids[text[end]])
+            else:
+                end -= len(surfaces[piece])
+                ids.append(piece)
         return np.asarray(ids)[::-1]
 
 

@@ -24,7 +24,11 @@ _UNIGRAM, _BPE = 1, 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary, in UTF-8 and with real spaces. `surfaces` and `scores` are indexed by id."""
+    """A vocabulary, in UTF-8 and with real spaces. `surfaces` and `scores` are indexed by id.
+
+    Without byte fallback, all `byte_ids` are the unknown id. If the model normalizes text,
+    `normalizer` is its whole file, which holds the rules.
+    """
 
     surfaces: list[bytes]
     scores: list[float]
@@ -33,13 +37,14 @@ class PieceModel:
     unknown_id: int
     is_bpe: bool
     adds_leading_space: bool
+    normalizer: bytes | None
 
 
 def load_model(path: str | None = None) -> PieceModel:
     """Read a model, by default `piece_bpe_32k.model` in the folder that TOKENIZER_DIR names.
 
-    Unigram and BPE models are supported if they lose nothing: they must fall back to bytes and
-    leave the text unnormalized. Others, and those with user-defined pieces, are refused.
+    Unigram and BPE models are supported, unless they have user-defined pieces or put the space
+    after a word.
     """
     file = Path(path) if path else Path(os.environ.get("TOKENIZER_DIR", "")) / DEFAULT_MODEL
     if not file.is_file():
@@ -60,22 +65,23 @@ def parse_model(data: bytes) -> PieceModel:
 
     faults = {
         "is neither unigram nor BPE": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "has no byte fallback": len(byte_ids) < 256,
         "has user-defined or unused pieces": set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
         "has pieces with unknown characters": characters - pieces.keys(),
-        "normalizes text": normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZES_SPACES, 1),
         "moves spaces": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARKS_SPACES, 1),
     }
     if found := [fault for fault, is_present in faults.items() if is_present]:
         raise InvalidInputError(f"unsupported SentencePiece model: it {', '.join(found)}")
+    unknown_id = kinds.index(_UNKNOWN)
+    normalizes = normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZES_SPACES, 1)
     return PieceModel(
         surfaces=surfaces,
         scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
         pieces=pieces,
-        byte_ids=[byte_ids[byte] for byte in range(256)],
-        unknown_id=kinds.index(_UNKNOWN),
+        byte_ids=[byte_ids.get(byte, unknown_id) for byte in range(256)],
+        unknown_id=unknown_id,
         is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
         adds_leading_space=bool(normalizer.get(_ADDS_SPACE, 1)),
+        normalizer=data if normalizes else None,
     )
 
 

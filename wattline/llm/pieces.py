@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from wattline.llm.piece_lattice import PieceLattice
 from wattline.llm.piece_model import SPACE_MARK, PieceModel
@@ -52,9 +53,10 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add `decoded`, the text that `token_ids` spell.
 
-    This undoes `encode` exactly, except that U+2581, SentencePiece's own sign for a space, comes
-    back as a space. Null ids give a null text. Control ids spell nothing; unknown, null and
-    out-of-range ids, and bytes that are not UTF-8, spell U+FFFD.
+    For a model with byte fallback and no normalization this undoes `encode` exactly, except that
+    U+2581, SentencePiece's own sign for a space, comes back as a space. Null ids give a null text.
+    Control ids spell nothing; unknown, null and out-of-range ids, and bytes that are not UTF-8,
+    spell U+FFFD.
     """
     shared = broadcast(rows.sparkSession, model)
 
@@ -72,8 +74,8 @@ class Encoder:
     """Encodes the batches of a task, and remembers a bounded number of the fragments it has met."""
 
     def __init__(self, model: PieceModel):
-        self.lattice = PieceLattice(model)
-        self.prefix = b" " if model.adds_leading_space else b""
+        self.model, self.lattice = model, PieceLattice(model)
+        self.normalizer = model.normalizer and SentencePieceProcessor(model_proto=model.normalizer)
         self.may_cut = np.ones((256, 256), bool)
         self.may_cut[:, 0x80:0xC0] = False
         inside = np.frombuffer(b"\xff".join(model.pieces), np.uint8)
@@ -81,8 +83,7 @@ class Encoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        spaced = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary()).to_pylist()
-        spaced = [self.prefix + text if text else b"" for text in spaced]
+        spaced = [self._normalized(text.as_py() or "").encode() for text in texts]
         text_bounds = np.cumsum([0, *map(len, spaced)])
         data = np.frombuffer(b"".join(spaced), np.uint8)
 
@@ -92,8 +93,17 @@ class Encoder:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ids = self._ids_of(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
-        offsets = ids.offsets.take(cuts.searchsorted(text_bounds))
-        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
+        offsets = ids.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
+        offsets, flat = _merge_unknown(offsets, ids.values.to_numpy(), self.model.unknown_id)
+        return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null())
+
+    def _normalized(self, text: str) -> str:
+        """The text as the model sees it. Only its normalization rules are left to the library."""
+        if self.normalizer:
+            text = self.normalizer.normalize(text)
+        elif text and self.model.adds_leading_space:
+            text = " " + text
+        return text.replace(SPACE_MARK, " ")
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
         """Known fragments are numbered first, so the new ones are the dictionary's tail."""
@@ -132,6 +142,15 @@ class Decoder:
         return pc.if_else(pc.starts_with(spelled, " "), rest, spelled)
 
 
+def _merge_unknown(
+    offsets: np.ndarray, ids: np.ndarray, unknown_id: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Within a text, a run of unknown bytes is one token."""
+    is_unknown = ids == unknown_id
+    spare = np.setdiff1d(np.flatnonzero(is_unknown[:-1] & is_unknown[1:]) + 1, offsets)
+    return offsets - spare.searchsorted(offsets).astype(np.int32), np.delete(ids, spare)
+
+
 def _slices(batch: pa.Array, sizes: pa.Array, size: int) -> Iterator[pa.Array]:
     """Consecutive parts of a batch, each at most one row larger than `size`."""
     part = np.cumsum(sizes.fill_null(0), dtype=np.int64) // size
