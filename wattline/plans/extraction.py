@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators import completeness, events, requests, versions
@@ -49,16 +49,19 @@ def extract(run: Run, landed: DataFrame, load_requests: DataFrame | None = None)
 
 
 def extract_ranges(
-    run: Run, landed: DataFrame, ranges: Sequence[LoadRange], nodes: DataFrame | None
+    run: Run,
+    landed: DataFrame,
+    wanted: Column,
+    ranges: Sequence[LoadRange],
+    nodes: DataFrame | None,
 ) -> StageReport:
-    """`extract` only the days of a route's `ranges`, and check their coverage for `nodes`.
+    """`extract` only the rows `wanted`, and check how they cover a route's `ranges` for `nodes`.
 
     Without configured nodes, those that the responses name are checked. A shortfall is logged and
     counted, but does not fail the stage.
     """
     parsed = checkpoint_responses(run, landed)
-    wanted = responses.valid_prices(parsed).where(completeness.in_ranges(ranges))
-    prices = run.save("extracted", wanted)
+    prices = run.save("extracted", responses.valid_prices(parsed).where(wanted))
     stored = (run.prices.read(own.process, own.first_day, own.last_day) for own in ranges)
     nodes = parsed.select("node_id").dropna() if nodes is None else nodes
     coverage = completeness.range_coverage(ranges, nodes, prices, reduce(DataFrame.union, stored))
