@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -122,6 +123,7 @@ class _Pack:
 
     def __init__(self, bins: np.ndarray, residuals: list[np.ndarray], settings: BoostingSettings):
         self.bins, self.settings = bins, settings
+        self.widths = bins.max(axis=1) + np.uint16(1)
         self.residuals = np.concatenate(residuals)
         self.roots = len(residuals) + np.arange(len(residuals))
         self.root_of_row = self.roots.repeat([len(own) for own in residuals])
@@ -157,15 +159,15 @@ class _Pack:
         column, gain = np.zeros(self.heap_size, np.intp), np.zeros(self.heap_size, np.float32)
         last_bin = np.full(self.heap_size, _NO_SPLIT, np.uint8)
         nodes, node_of_row = self.roots, self.root_of_row.copy()
-        offsets = self.settings.bins * np.arange(len(columns), dtype=np.uint16)
-        cells = self.bins[columns] + offsets[:, None]
-        running = self._running_totals(nodes, node_of_row, cells, drawn)
+        offsets = np.append(0, self.widths[columns].cumsum()).astype(np.uint16)
+        cells = self.bins[columns] + offsets[:-1, None]
+        running = self._running_totals(nodes, node_of_row[drawn], drawn, cells, offsets)
         for levels_left in reversed(range(self.settings.max_depth)):
             cell, gain[nodes], second_is_smaller = _best_splits(*running, self.settings.min_leaf)
             split = gain[nodes].nonzero()[0]
             parents, cell = nodes[split], cell[split]
-            column[parents] = columns[cell // self.settings.bins]
-            last_bin[parents] = cell % self.settings.bins
+            owner = offsets.searchsorted(cell, "right") - 1
+            column[parents], last_bin[parents] = columns[owner], cell - offsets[owner]
 
             position = (column * len(self.rows)).take(node_of_row)
             position += self.rows
@@ -176,23 +178,27 @@ class _Pack:
             if levels_left:
                 # Only the smaller child is counted; the larger is the parent less the smaller.
                 smaller = 2 * parents + second_is_smaller[split]
-                counted = self._running_totals(smaller, node_of_row, cells, drawn)
+                counted = self._running_totals(smaller, node_of_row[drawn], drawn, cells, offsets)
                 nodes = np.concatenate([smaller, smaller ^ 1])
                 running = np.concatenate([counted, running.take(split, 1) - counted], axis=1)
         return (column.astype(np.uint8), last_bin, gain), node_of_row
 
     def _running_totals(
-        self, nodes: np.ndarray, node_of_row: np.ndarray, cells: np.ndarray, drawn: np.ndarray
+        self,
+        nodes: np.ndarray,
+        node_of_drawn: np.ndarray,
+        drawn: np.ndarray,
+        cells: np.ndarray,
+        offsets: np.ndarray,
     ) -> np.ndarray:
         """Sums of residuals, and numbers of rows, per node and up to each bin of each column.
 
         The two are tallied as the parts of a complex number, so that one pass gives both.
         """
-        n_bins = self.settings.bins
-        n_cells = len(cells) * n_bins
+        n_cells = int(offsets[-1])
         first_cell = np.full(self.heap_size, -1)
         first_cell[nodes] = np.arange(len(nodes)) * n_cells
-        first_cell = first_cell.take(node_of_row.take(drawn))
+        first_cell = first_cell.take(node_of_drawn)
         inside = (first_cell >= 0).nonzero()[0]
         rows, first_cell = drawn.take(inside), first_cell.take(inside)
 
@@ -204,8 +210,11 @@ class _Pack:
         for first in range(0, len(cells), columns_at_once):
             targets = first_cell + cells[first : first + columns_at_once].take(rows, axis=1)
             np.add.at(totals, targets.ravel(), tallies[: targets.size])
-        running = totals.reshape(-1, n_bins).cumsum(axis=1).reshape(-1, n_cells)
-        return np.array([running.real, running.imag])
+        running = np.empty((2, len(nodes), n_cells), np.float32)
+        for start, end in pairwise(offsets.tolist()):
+            own = totals.reshape(-1, n_cells)[:, start:end].cumsum(axis=1)
+            running[0, :, start:end], running[1, :, start:end] = own.real, own.imag
+        return running
 
 
 def _best_splits(
@@ -213,10 +222,12 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node: the best cell to split after, the error it removes, and if most rows lie before."""
     n = counts[:, -1:]
-    gains = sums - counts * (sums[:, -1:] / np.maximum(n, 1))
+    gains = counts * (sums[:, -1:] / np.maximum(n, 1))
+    gains -= sums
     gains *= gains
-    balance = counts * (n - counts)
-    gains *= balance >= min_leaf * np.maximum(n - min_leaf, min_leaf)
-    gains /= np.maximum(balance, 1, out=balance)
+    balance = n - counts
+    balance *= counts
+    np.copyto(balance, np.inf, where=balance < min_leaf * np.maximum(n - min_leaf, min_leaf))
+    gains /= balance
     best = np.arange(len(gains)), gains.argmax(axis=1)
     return best[1], gains[best] * n[:, 0], 2 * counts[best] > n[:, 0]
