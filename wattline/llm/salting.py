@@ -24,5 +24,6 @@ def used_salts() -> Column:
 
 def per_salt(groups: DataFrame) -> DataFrame:
     """One copy of each row for every salt in its `salts`."""
-    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
-    return copies.where(F.getbit("salts", "salt") == 1).drop("salts")
+    every_salt = F.sequence(F.lit(0), F.lit(N_SALTS - 1))
+    used = F.filter(every_salt, lambda own: F.getbit("salts", own) == 1)
+    return groups.withColumn("salt", F.explode(used)).drop("salts")
