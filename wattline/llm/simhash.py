@@ -77,7 +77,8 @@ def drop_near_duplicates(
     key, copy = unused_name(documents, "document"), unused_name(documents, "copy")
     members = _members(documents, shingle_words, max_distance)
     firsts = members.groupBy("root").agg(F.min("document").alias(key)).select(key)
-    kept = documents.withColumn(key, document_key()).join(firsts.hint("merge"), key, "left_semi")
+    # The key of this side needs no cast, so the window below reuses the join's partitioning.
+    kept = firsts.hint("merge").join(documents.withColumn(key, document_key()), key)
     others = F.to_json(F.struct("*").dropFields("text"))
     numbered = kept.withColumn(copy, others).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))
