@@ -5,53 +5,57 @@ Adjacent turns of one role make one message, with `<|im_sep|>` between them. Ins
 gains a backslash, so no text can pass for a marker and every turn can be recovered exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.errors import InvalidInputError
 from wattline.llm.expressions import fold, let, valid_text
+from wattline.sources.folders import materialize
 
 MESSAGE_START = "<|im_start|>"
 MESSAGE_END = "<|im_end|>\n"
 TURN_BREAK = "<|im_sep|>"
+TURNS_PER_PART = 1000
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _MASK = "struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """One row per `conv_id`, with its formatted `text`, `n_messages` and `loss_spans`.
+    """The formatted `text`, `n_messages` and `loss_spans` of each `conv_id` and `part`.
+
+    A conversation is one text, with `part` 0 and `is_whole` true, unless it has more than
+    `turns_per_part` turns. It is then cut, whatever its turn numbers, into parts of that many.
+    These are formatted in parallel, and each is a complete text, so no message spans two of them.
 
     The loss spans hold the text of each turn of `trained_role`, without any marker. They count code
     points of the formatted text from 0, and exclude their `end`.
 
     Turns are ordered by `turn`, nulls last, then by role and text. Repeated rows are all kept. A
     null text or role is empty, and rows with a null `conv_id` form one conversation. Roles are
-    percent-encoded, which leaves the usual ones as they are. Other columns are ignored.
-
-    A training text is one row, so it has to fit in a task. Where a conversation may be too long
-    for that, give `turns_per_part`: each stretch of that many turn numbers then becomes a row of
-    its own, numbered in `part`, and the parts are formatted in parallel.
+    percent-encoded, which leaves the usual ones as they are. Other columns are ignored, and no
+    turns give no rows.
     """
-    keys = [F.col("conv_id")]
-    if turns_per_part is not None:
-        keys.append(F.floor(F.col("turn") / turns_per_part).alias("part"))
+    if turns_per_part < 1:
+        raise InvalidInputError("a part needs at least one turn")
     turn = F.struct(
         F.isnull("turn").alias("lacks_turn"),
         F.col("turn"),
         valid_text("role").alias("role"),
         valid_text().alias("text"),
     )
-    collected = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    merged = collected.withColumn("messages", _messages(F.col("turns")))
-    laid_out = merged.withColumn("segments", _segments(F.col("messages"), trained_role))
-    return laid_out.select(
-        *collected.columns[:-1],
-        F.array_join("segments.text", "").alias("text"),
-        F.size("messages").cast("long").alias("n_messages"),
-        _loss_spans(F.col("segments")).alias("loss_spans"),
-    )
+    rows = turns.select("conv_id", F.lit(0).cast("long").alias("part"), turn.alias("turn"))
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = materialize(lengths.where(F.col("count") > turns_per_part), "long-conversations")
+    if long_ones.isEmpty():
+        return _formatted(rows, trained_role, is_whole=True)
+
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole = _formatted(rows.join(long_ones, is_long, "anti"), trained_role, is_whole=True)
+    parts = _in_parts(rows.join(long_ones, is_long, "semi"), turns_per_part)
+    return whole.unionByName(_formatted(parts, trained_role, is_whole=False))
 
 
 def escape(text: Column) -> Column:
@@ -95,6 +99,40 @@ def texts_under_mask(text: Column, loss_spans: Column) -> Column:
     )
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Set each turn's `part` by its place in its conversation, which no task has to hold.
+
+    Sorting deals a conversation out among tasks in stretches. Each task numbers its own rows, and
+    only the sizes of the stretches meet, to tell where each of them begins.
+    """
+    numbered = rows.sort("conv_id", "turn").select(
+        F.struct("conv_id", F.spark_partition_id().alias("task")).alias("stretch"),
+        F.monotonically_increasing_id().alias("row"),
+        "turn",
+    )
+    numbered = materialize(numbered, "long-turns")
+    stretches = numbered.groupBy("stretch").agg(F.count("*").alias("n"), F.max("row").alias("last"))
+    so_far = F.sum("n").over(Window.partitionBy("stretch.conv_id").orderBy("stretch.task"))
+    shifts = stretches.select("stretch", (so_far - 1 - F.col("last")).alias("shift"))
+    part = F.floor((F.col("row") + F.col("shift")) / turns_per_part)
+    return numbered.join(shifts, "stretch").select("stretch.conv_id", part.alias("part"), "turn")
+
+
+def _formatted(rows: DataFrame, trained_role: str, is_whole: bool) -> DataFrame:
+    in_order = F.sort_array(F.collect_list("turn"))
+    collected = rows.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    merged = collected.withColumn("messages", _messages(F.col("turns")))
+    laid_out = merged.withColumn("segments", _segments(F.col("messages"), trained_role))
+    return laid_out.select(
+        "conv_id",
+        "part",
+        F.lit(is_whole).alias("is_whole"),
+        F.array_join("segments.text", "").alias("text"),
+        F.size("messages").cast("long").alias("n_messages"),
+        _loss_spans(F.col("segments")).alias("loss_spans"),
+    )
+
+
 def _split(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")
 

@@ -114,22 +114,38 @@ def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text read back from the result."""
-    formatted = chat.format_conversations(turns)
-    trained = chat.texts_under_mask(F.col("text"), F.col("loss_spans"))
-    read_back = formatted.withColumns(
-        {"turns": chat.parse_turns(F.col("text")), "trained": F.array_join(trained, "")}
-    )
+def chat_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from the result.
+
+    A long conversation is read back part by part. Its finished strings then meet in one row,
+    because a SHA-256 cannot be put together from those of its pieces.
+    """
+    formatted = chat.format_conversations(turns, turns_per_part=turns_per_part)
     line_break = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    return read_back.select(
-        "conv_id",
+    parts = formatted.withColumn("turns", chat.parse_turns(F.col("text"))).select(
+        *("conv_id", "part", "is_whole"),
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("said"),
+        F.array_join(chat.texts_under_mask(F.col("text"), F.col("loss_spans")), "").alias("loss"),
+    )
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    of_several = parts.where(~F.col("is_whole")).groupBy("conv_id")
+    rejoined = of_several.agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(joined(name).alias(name) for name in ("said", "loss")),
+    )
+    return rejoined.unionByName(parts.where("is_whole").drop("part", "is_whole")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
