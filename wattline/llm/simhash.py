@@ -5,13 +5,16 @@ by at most one bit in some segment (Norouzi, Punjani and Fleet, "Fast Search in
 Multi-Index Hashing", 2012). Each segment has a table of buckets. A bucket is compared with those
 in the Hamming ball around its key, and the full distance decides.
 
-Copies share a fingerprint and are searched once. A crowded bucket is cut into blocks, which are
-paired and compared in parallel. A task returns only enough links to connect what it found.
+Copies share a fingerprint and are searched once. A large bucket is cut into blocks, which are
+paired and compared in parallel. The members of buckets too crowded for that are indexed again under
+longer keys. A task returns only enough links to connect what it found.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +31,21 @@ from wattline.sources.folders import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+MAX_BUCKET = 1 << 16
 
 _SEED = 42
 _BLOCK_BITS = 9
+_BUCKET = ["table", "key"]
+
+# The most tables in each finer index. At a distance of 3, their keys have 40 and 52 bits.
+_FINER_TABLES = (56, 560)
+
+
+class _Index(NamedTuple):
+    """The key bits of each table. Near fingerprints differ by at most `radius` in some key."""
+
+    masks: list[int]
+    radius: int
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -86,36 +101,82 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
     """Links (`node`, `parent`) that connect what all pairs within `max_distance` bits connect.
 
-    `fingerprints` has one row for each distinct `fingerprint`.
+    `fingerprints` has one row for each distinct `fingerprint`. Buckets of more than `max_bucket`
+    are not compared with each other but handed to a finer index, which changes no result. Up to
+    a distance of 3 no bucket of the finest can hold over 4,096, so the comparisons grow in
+    proportion to the fingerprints however these cluster.
     """
     if not 0 <= max_distance < 64:
         raise InvalidInputError("the distance must be from 0 to 63 bits")
-    blocks = materialize(_blocks(fingerprints, max_distance // 2 + 1), "buckets")
-    blocks = blocks.select("*", salt(F.col("block")[0]))
-    buckets = blocks.groupBy("segment", "key").agg(F.sum(F.size("block")).alias("n"), used_salts())
+    indexes = [
+        _Index(_segments(max_distance // 2 + 1), min(max_distance, 1)),
+        *(_finer_index(max_distance, max_tables) for max_tables in _FINER_TABLES),
+    ]
+    pairs = _block_pairs(fingerprints, indexes, max_bucket)
+    spread = pairs.repartition(F.col("probing")[0], F.col("block")[0])
+    return spread.mapInArrow(partial(_verified, max_distance=max_distance), LINKS)
+
+
+def _segments(n_segments: int) -> list[int]:
+    bounds = [64 * segment // n_segments for segment in range(n_segments + 1)]
+    return [(1 << end) - (1 << start) for start, end in pairwise(bounds)]
+
 
+def _finer_index(max_distance: int, max_tables: int) -> _Index:
+    """A table for each choice of the segments that may differ, keyed by all the others."""
+    n_segments = max(
+        (n for n in range(max_distance + 1, 65) if math.comb(n, max_distance) <= max_tables),
+        default=max_distance + 1,
+    )
+    return _Index(list(map(sum, combinations(_segments(n_segments), n_segments - max_distance))), 0)
+
+
+def _block_pairs(fingerprints: DataFrame, indexes: list[_Index], max_bucket: int) -> DataFrame:
+    """Blocks (`probing`, `block`) to compare. Any two near fingerprints meet in one such pair."""
+    index, *finer = indexes
+    blocks = materialize(_blocks(fingerprints, index.masks), "buckets")
+    blocks = blocks.select("*", salt(F.col("block")[0]))
+    buckets = blocks.groupBy(*_BUCKET).agg(F.sum(F.size("block")).alias("n"), used_salts())
+    hits = _probes(blocks, index.radius).join(buckets, _BUCKET).where("key != own_key OR n > 1")
+    is_crowded = F.col("n") > max_bucket
+    crowded = materialize(buckets.where(is_crowded), "crowded") if finer else None
+    if crowded is None or crowded.isEmpty():
+        return _fetched(hits, blocks)
+
+    senders = crowded.select("table", F.col("key").alias("own_key"), F.lit(True).alias("crowded"))
+    others = hits.withColumn("crowded", is_crowded).join(senders, senders.columns, "anti")
+    members = blocks.join(per_salt(crowded), [*_BUCKET, "salt"])
+    again = members.select(F.explode("block").alias("fingerprint")).distinct()
+    return _fetched(others, blocks).unionByName(_block_pairs(again, finer, max_bucket))
+
+
+def _probes(blocks: DataFrame, radius: int) -> DataFrame:
+    """Each block under every `key` that it looks up, in a ball of no or one bit around its own."""
     # Of two keys one bit apart, the one that has the bit finds the other, so half a ball is enough.
-    flips = _longs([0, *(1 << bit for bit in range(64) if max_distance)])
-    flip = F.col("flip")
-    probes = (
-        blocks.withColumn("flip", F.explode(flips))
-        .where(F.col("key").bitwiseAND(flip) == flip)
-        .withColumn("key", F.col("key").bitwiseXOR(flip))
-        .select("segment", "key", (flip == 0).alias("is_own"), F.col("block").alias("probing"))
+    flips = _longs([0, *(1 << bit for bit in range(64) if radius)])
+    own_key, flip = F.col("own_key"), F.col("flip")
+    return (
+        blocks.withColumnsRenamed({"key": "own_key", "block": "probing"})
+        .withColumn("flip", F.explode(flips))
+        .where(own_key.bitwiseAND(flip) == flip)
+        .select("table", own_key.bitwiseXOR(flip).alias("key"), own_key, "probing")
     )
-    hits = probes.join(buckets, ["segment", "key"]).where("NOT is_own OR n > 1")
-    first, other_first = F.col("probing")[0], F.col("block")[0]
-    spread = (
+
+
+def _fetched(hits: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair each probing block with the blocks of the bucket it hit. Those of its own meet once."""
+    is_first = F.col("probing")[0] <= F.col("block")[0]
+    return (
         per_salt(hits)
-        .join(blocks, ["segment", "key", "salt"])
-        .where(~F.col("is_own") | (first <= other_first))
+        .join(blocks, [*_BUCKET, "salt"])
+        .where((F.col("key") != F.col("own_key")) | is_first)
         .select("probing", "block")
-        .repartition(first, other_first)
     )
-    return spread.mapInArrow(partial(_verified, max_distance=max_distance), LINKS)
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -139,21 +200,19 @@ def _longs(unsigned: list[int]) -> Column:
     return F.lit(np.array(unsigned, np.uint64).view(np.int64).tolist()).cast("array<bigint>")
 
 
-def _blocks(fingerprints: DataFrame, n_segments: int) -> DataFrame:
+def _blocks(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
     """The buckets of all tables, in blocks of at most 512 fingerprints.
 
     Sorting deals the entries out by range, which splits a crowded bucket among tasks. The order
     has no ties, so a task that is run again cuts the same blocks.
     """
-    bounds = [64 * segment // n_segments for segment in range(n_segments + 1)]
-    masks = _longs([(1 << end) - (1 << start) for start, end in pairwise(bounds)])
-    entries = fingerprints.select("fingerprint", F.posexplode(masks).alias("segment", "mask"))
+    entries = fingerprints.select("fingerprint", F.posexplode(_longs(masks)).alias("table", "mask"))
     key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
     return (
-        entries.select("segment", key, "fingerprint")
-        .sort("segment", "key", "fingerprint")
+        entries.select("table", key, "fingerprint")
+        .sort(*_BUCKET, "fingerprint")
         .withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
-        .groupBy("segment", "key", "stretch")
+        .groupBy(*_BUCKET, "stretch")
         .agg(F.collect_list("fingerprint").alias("block"))
         .drop("stretch")
     )
