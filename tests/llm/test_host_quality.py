@@ -6,9 +6,18 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, prose, rows_of, stored, table, with_columns
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    assert_passes_through,
+    by_id,
+    prose,
+    rows_of,
+    stored,
+    table,
+    with_columns,
+)
 from wattline.llm import queries
-from wattline.llm.host_quality import BetaPrior, fit_prior, judge_documents, measure
+from wattline.llm.host_quality import BetaPrior, drop_rejected, fit_prior, judge_documents, measure
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 HOSTS = "n bigint, n_failed bigint"
@@ -60,6 +69,18 @@ def test_a_bad_record_blocks_a_host_but_one_bad_page_does_not(spark):
     }
 
 
+def test_the_filter_tells_rows_apart_by_id_text_and_host(spark, either_plan):
+    good = prose(0, 40)
+    kept = [(1, good, "fine")] * 30 + [(None, good, None), (None, good, "fine")]
+    rejected = [(1, good, "spam"), (1, "short", "fine"), (None, None, None)]
+    rejected += [(2, "", "spam")] * 30
+    names = ("document", "host", "kept")
+    given = with_columns(table(spark, kept + rejected, DOCUMENTS), *names)
+    result = drop_rejected(given)
+    assert rows_of(result, "doc_id", "text", "source") == Counter(kept)
+    assert_passes_through(result, given, *names)
+
+
 def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 200, 5000)
@@ -78,3 +99,4 @@ def test_without_a_measurable_spread_the_prior_is_weak(spark, hosts, prior):
 
 def test_an_empty_table(spark):
     assert judge_documents(table(spark, [], DOCUMENTS)).isEmpty()
+    assert drop_rejected(table(spark, [], DOCUMENTS)).isEmpty()

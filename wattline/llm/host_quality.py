@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.expressions import document_key, unused_name
 from wattline.llm.salting import per_salt, salt, used_salts
 from wattline.llm.texts import annotate
 from wattline.sources.folders import materialize
@@ -93,6 +94,21 @@ def judge_documents(
     )
 
 
+def drop_rejected(
+    documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows that `judge_documents` keeps, with all their columns and repeats.
+
+    Verdicts find their rows by id, text and host together, so a large host crowds no task, and
+    rows that only share an id do not share their fate.
+    """
+    key = unused_name(documents, "document")
+    keyed = documents.withColumn(key, document_key().withField("host", F.col(host)))
+    texts = keyed.select(F.col(key).alias("doc_id"), F.col(host).alias("host"), "text")
+    rejected = judge_documents(texts, "host", rules).where(~F.col("kept")).select("doc_id")
+    return keyed.join(materialize(rejected.distinct(), "rejected").toDF(key), key, "anti").drop(key)
+
+
 def fit_prior(hosts: DataFrame) -> BetaPrior:
     """Fit the prior to the hosts' `n` and `n_failed` by the method of moments.
 
