@@ -59,7 +59,7 @@ def test_the_query_reports_every_page_as_it_was(sample):
         assert tuple(result[page["page_id"]].values()) == expected
 
 
-def test_copies_revisit_the_smallest_id_with_fresh_headers(spark, tmp_path):
+def test_copies_revisit_the_smallest_id_with_fresh_headers(spark, tmp_path, either_plan):
     rows = [(page, f"http://a/{page}", b"<p>popular</p>") for page in range(1000, 2, -1)]
     rows += [(1, "http://a/1", b"tiny"), (2, "http://a/2", b"tiny")]
     folder, noon = tmp_path / "archives", datetime(2025, 5, 5, 12, tzinfo=UTC)
