@@ -5,12 +5,19 @@ tables. All but the last return the columns that they were given, extra ones inc
 their names. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.llm import decontamination, line_dedup, pieces, quality_classifier, simhash
 from wattline.llm.piece_model import load_model
 from wattline.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
-from wattline.sources.folders import FreshFolder, shared_folder
+from wattline.sources.folders import FreshFolder, Location, shared_folder
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +82,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.parquet(folder.path), folder
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, workspace: str) -> dict[str, str]:
+    """`run` for long jobs: keep every stage's table in `workspace`, and return their paths.
+
+    A job that was stopped goes on after its last finished stage. Each table is named after what it
+    was made from, so it is not used again once an input file or an earlier table has changed.
+    Changed code or another tokenizer needs a new workspace. Nothing is overwritten or removed.
+    """
+    docs, origin, paths = read_table(spark, sf_dir, "documents"), _version(spark, sf_dir), {}
+    for name, stage in STAGES:
+        attempts = Location(spark, workspace) / name / f"from-{origin}"
+        folder = next((own for own in attempts.children() if own.is_committed()), None)
+        if folder is None:
+            folder = FreshFolder(attempts, "table")
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        docs, origin, paths[name] = spark.read.parquet(folder.path), folder.name, folder.path
+    return paths
+
+
+def _version(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the names, sizes and times of the input files that hold rows."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    file = F.xxhash64(*facts).alias("file")
+    files = (read_table(spark, sf_dir, name).select(file) for name in _INPUT_TABLES)
+    [combined] = reduce(DataFrame.union, files).distinct().agg(F.hex(F.bit_xor("file"))).first()
+    return f"inputs-{combined or 0}"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of documents and its table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--workspace", required=True, help="folder for the stages' tables")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    for name, path in resume(spark, args.data, args.workspace).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
