@@ -1,19 +1,19 @@
 """Real-time alerts against fixed thresholds, kept current as responses land."""
 
-from datetime import datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.numeric import exceeds
-from wattline.functions.times import add_hours
 from wattline.operators.alerts import flagged
 from wattline.operators.detectors import seasonal_naive_scores
 from wattline.operators.partitioning import in_time_order, with_summary
 from wattline.plans.extraction import merge
 from wattline.plans.run import Run
 from wattline.schemas import BOOLEAN, DOUBLE, PRICE_KEY, REAL_TIME, TEXT, TIME, struct
+from wattline.sources.file_index import FileIndex
 from wattline.sources.folders import Location, read_or_empty, scratch_table
 from wattline.sources.market_table import MarketTable
 from wattline.streaming.batches import extracted, for_each_batch
@@ -35,6 +35,15 @@ def _thresholds_folder(run: Run) -> Location:
     return run.workspace / "live_thresholds"
 
 
+def _history_index(run: Run) -> FileIndex:
+    return FileIndex(run.prices, REAL_TIME, run.workspace / "live_row_counts")
+
+
+def _context_rows(run: Run) -> int:
+    """How many earlier rows a score depends on."""
+    return run.settings.anomaly.scale.window + run.settings.anomaly.seasonal_lag
+
+
 def alert_log(run: Run) -> MarketTable:
     """Every hour that ever alerted. `alert` is false where a correction has withdrawn it."""
     return MarketTable(run.workspace / "live_alerts", _ALERT_LOG)
@@ -49,6 +58,7 @@ def calibrate(run: Run) -> None:
     """Fix each node's threshold on the stored history and log its alerts, unless that was done."""
     if _thresholds_folder(run).is_committed():
         return
+    _history_index(run).refresh()
     settings = run.settings.anomaly
     scores = seasonal_naive_scores(run.prices.read(REAL_TIME), settings, "process")
     with scratch_table(flagged(scores, settings.alert_rate), "calibration", run.spark) as flags:
@@ -60,55 +70,31 @@ def calibrate(run: Run) -> None:
 def maintain_alerts(run: Run, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge real-time responses into the history and score again whatever they can affect."""
     calibrate(run)
-    thresholds = read_or_empty(_thresholds_folder(run), _THRESHOLDS)
+    thresholds, index = read_or_empty(_thresholds_folder(run), _THRESHOLDS), _history_index(run)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with extracted(run, "alerts", batch, batch_id) as prices:
             merge(run, prices)
+            index.refresh()
             touched = prices.groupBy("node_id").agg(F.min("ts").alias("since"))
-            with scratch_table(touched.join(thresholds, "node_id"), "touched", run.spark) as nodes:
+            touched = index.with_starts(touched.join(thresholds, "node_id"), _context_rows(run))
+            with scratch_table(touched, "touched", run.spark) as nodes:
                 if earliest := nodes.agg(F.min("since")).first()[0]:
-                    _log_changes(run, _rescored(run, nodes, earliest), earliest)
+                    _log_changes(run, _rescored(run, nodes), earliest)
 
     return for_each_batch(run, "alerts", landed.where(F.col("process") == REAL_TIME), apply, every)
 
 
-def _recent_history(run: Run, touched: DataFrame, earliest: datetime, n_rows: int) -> DataFrame:
-    """The touched nodes' rows from `since` on, with at least `n_rows` before it if they have them.
-
-    Offsets count rows, and series have gaps, so no fixed span of time would do. The span starts at
-    what a series without gaps needs, and doubles while it leaves a node short.
-    """
-    oldest = datetime.combine(run.prices.periods(REAL_TIME)[0], time.min)
-
-    def reaching_back(nodes: DataFrame, hours: int) -> DataFrame:
-        start = earliest - min(timedelta(hours=hours), earliest - oldest)
-        rows = with_summary(run.prices.read(REAL_TIME, start), nodes, ["node_id"])
-        return rows.where(F.col("ts") >= add_hours(F.col("since"), -hours))
-
-    def leaves_one_short(hours: int) -> bool:
-        has_older_days = add_hours(F.col("since"), -hours).cast("date") >= F.lit(oldest.date())
-        nodes = touched.where(has_older_days)
-        earlier = reaching_back(nodes, hours).where("ts < since").groupBy("node_id").count()
-        return not nodes.join(earlier.where(F.col("count") >= n_rows), "node_id", "anti").isEmpty()
-
-    hours = n_rows + run.settings.anomaly.seasonal_lag
-    while leaves_one_short(hours):
-        hours *= 2
-    return reaching_back(touched, hours)
-
-
-def _rescored(run: Run, touched: DataFrame, earliest: datetime) -> DataFrame:
+def _rescored(run: Run, touched: DataFrame) -> DataFrame:
     """Scores of the touched nodes from `since` on, using only as many earlier rows as they need."""
-    settings = run.settings.anomaly
-    n_rows = settings.scale.window + settings.seasonal_lag
     context = (
-        _recent_history(run, touched, earliest, n_rows)
-        .withColumn("last_reached", F.lead("ts", n_rows).over(in_time_order()))
+        with_summary(_history_index(run).read_for(touched), touched, ["node_id"])
+        .where("ts >= start")
+        .withColumn("last_reached", F.lead("ts", _context_rows(run)).over(in_time_order()))
         .where("last_reached IS NULL OR last_reached >= since")
     )
     return (
-        seasonal_naive_scores(context, settings, "process", "since", "threshold")
+        seasonal_naive_scores(context, run.settings.anomaly, "process", "since", "threshold")
         .where("ts >= since")
         .withColumn("alert", exceeds(F.col("score"), F.col("threshold")))
     )
