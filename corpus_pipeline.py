@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattline.llm import decontamination, line_dedup, pieces, quality_classifier, simhash
 from wattline.llm.piece_model import load_model
 from wattline.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
+from wattline.sources.dataset import table_files
 from wattline.sources.folders import FreshFolder, Location, shared_folder
 
 _INPUT_TABLES = ("documents", "labels", "benchmark")
@@ -103,11 +104,9 @@ def resume(spark: SparkSession, sf_dir: str, workspace: str) -> dict[str, str]:
 
 
 def _version(spark: SparkSession, sf_dir: str) -> str:
-    """A hash of the names, sizes and times of the input files that hold rows."""
-    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
-    file = F.xxhash64(*facts).alias("file")
-    files = (read_table(spark, sf_dir, name).select(file) for name in _INPUT_TABLES)
-    [combined] = reduce(DataFrame.union, files).distinct().agg(F.hex(F.bit_xor("file"))).first()
+    """A hash of the names, sizes and times of the input files."""
+    files = reduce(DataFrame.union, (table_files(spark, sf_dir, name) for name in _INPUT_TABLES))
+    [combined] = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
     return f"inputs-{combined or 0}"
 
 
