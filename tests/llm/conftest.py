@@ -1,4 +1,9 @@
+import os
+
 import pytest
+from tokenizers import Tokenizer
+
+from wattline.llm.bpe_model import DEFAULT_TOKENIZER, BpeModel, load_bpe
 
 
 @pytest.fixture(params=["small", "large"])
@@ -7,3 +12,14 @@ def either_plan(request, session_option) -> None:
     if request.param == "large":
         session_option("spark.sql.autoBroadcastJoinThreshold", -1)
         session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture(scope="session")
+def bpe_model() -> BpeModel:
+    return load_bpe()
+
+
+@pytest.fixture
+def bpe_library() -> Tokenizer:
+    """The same tokenizer as its own library runs it."""
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))

@@ -1,5 +1,6 @@
 """Small made-up corpora for the tests, and ways to look at results and plans."""
 
+import hashlib
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -32,6 +33,10 @@ def prose(seed: int, n_words: int, words_per_line: int = 12) -> str:
     return "\n".join(" ".join(words[start : start + words_per_line]) + "." for start in starts)
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -5,7 +5,6 @@ such a cut, so only the distinct fragments are concatenated and searched by `pie
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from wattline.llm.piece_lattice import PieceLattice
 from wattline.llm.piece_model import SPACE_MARK, PieceModel
+from wattline.llm.ragged import slices
 from wattline.llm.texts import annotate_batches, broadcast
 
 _SLICE_BYTES = 3 << 20
@@ -36,7 +36,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
-            for texts in _slices(batch, pc.binary_length(batch), _SLICE_BYTES):
+            for texts in slices(batch, pc.binary_length(batch), _SLICE_BYTES):
                 ids = encoder.encode(texts)
                 columns = {
                     "token_ids": ids,
@@ -63,7 +63,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         decoder = Decoder(shared.value)
         for batch in batches:
-            for ids in _slices(batch, pc.list_value_length(batch), _SLICE_IDS):
+            for ids in slices(batch, pc.list_value_length(batch), _SLICE_IDS):
                 yield pa.StructArray.from_arrays([decoder.decode(ids)], ["decoded"])
 
     spelled = annotate_batches(rows, compute, "decoded binary", F.col("token_ids"))
@@ -149,10 +149,3 @@ def _merge_unknown(
     is_unknown = ids == unknown_id
     spare = np.setdiff1d(np.flatnonzero(is_unknown[:-1] & is_unknown[1:]) + 1, offsets)
     return offsets - spare.searchsorted(offsets).astype(np.int32), np.delete(ids, spare)
-
-
-def _slices(batch: pa.Array, sizes: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive parts of a batch, each at most one row larger than `size`."""
-    part = np.cumsum(sizes.fill_null(0), dtype=np.int64) // size
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]):
-        yield batch[start:end]

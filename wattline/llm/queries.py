@@ -6,11 +6,15 @@ The folder holds `documents`, `pages`, `benchmark`, `labels` and `conversations`
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.functions.numeric import quotient
 from wattline.llm import (
+    alignment,
+    bpe,
     chat,
     decontamination,
     host_quality,
     line_dedup,
+    periodic_runs,
     pieces,
     pii,
     quality_classifier,
@@ -18,6 +22,7 @@ from wattline.llm import (
     url_filter,
     warc,
 )
+from wattline.llm.bpe_model import load_bpe
 from wattline.llm.piece_model import load_model
 from wattline.llm.pii_candidates import KINDS
 from wattline.llm.pii_examples import planted_examples
@@ -167,6 +172,51 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document: its number of byte-level BPE ids, and digests of them and of their decoding."""
+    documents = read_table(spark, data_dir, "documents")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return bpe.encode(documents, load_bpe(model_path), with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, bpe_path: str | None = None, pieces_path: str | None = None
+) -> DataFrame:
+    """Per document: how its BPE and SentencePiece tokens line up, and how usual their links are."""
+    tokenizers = alignment.Tokenizers(load_bpe(bpe_path), load_model(pieces_path))
+    aligned = alignment.align_corpus(read_table(spark, data_dir, "documents"), tokenizers)
+    return aligned.select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "n_group_links",
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document: its periodic runs counted, the longest one, and digests of runs and remainder.
+
+    Of equally long runs the earliest is reported, and then that with the shortest period.
+    """
+    place = F.array_position("runs.length", F.array_max("runs.length")).cast("int")
+    longest = F.get("runs", place - 1)
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    return periodic_runs.find_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        quotient(1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
     """Learn `quality` from four fifths of the labels. The rest are held out to judge the model."""
     training = labels.where(~_is_held_out()).select("doc_id", F.col("quality").alias("label"))
