@@ -1,5 +1,6 @@
 """Small made-up rows for tests: price series, service responses and the files that hold them."""
 
+import csv
 import json
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wattline.schemas import PRICES, RAW_PRICES
 from wattline.sources.dataset import TABLES
-from wattline.sources.market_table import MarketTable
+from wattline.sources.versioned_table import VersionedTable
 
 MONDAY = datetime(2025, 1, 6)
 FETCHED = datetime(2025, 4, 29, 6)
@@ -100,7 +101,7 @@ def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
-def corrupt(table: MarketTable, before: date) -> None:
+def corrupt(table: VersionedTable, before: date) -> None:
     """Deliberately corrupt the partitions that start before a day, so that reading one fails."""
     files = Path(table.folder.path).glob("market=*/*=*/*.parquet")
     old = [file for file in files if file.parent.name.partition("=")[2] < str(before)]
@@ -109,6 +110,17 @@ def corrupt(table: MarketTable, before: date) -> None:
         file.write_text("not Parquet")
 
 
+def csv_lines(folder: Path | str, header: str, pattern: str = "*.csv") -> list[list[str]]:
+    """The data lines of a folder's files in name order, read without Spark."""
+    lines, files = [], sorted(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        with file.open(newline="", encoding="utf-8") as text:
+            assert text.readline() == header + "\n"
+            lines += csv.reader(text)
+    return lines
+
+
 def stage_record(workspace: Path | str, stage: str) -> dict:
     """The metrics record of the latest run of a stage."""
     return json.loads(max(Path(workspace, "metrics").glob(f"{stage}_2*.json")).read_text())

@@ -20,24 +20,30 @@ WITHOUT_DONORS = [index for index in range(len(PRICES)) if index % 168 in (100,
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("job", "products", "stage"),
     [
-        features.build_features,
-        features.trailing_reprocess,
-        forecasts.run_forecasting,
-        anomalies.run_anomaly_detection,
-        quality.run_metrics,
+        (features.build_features, [], "build_features"),
+        (features.trailing_reprocess, [], None),
+        (forecasts.export_forecasts, ["models", "forecasts", "forecasts_csv"], "forecast"),
+        (forecasts.forecast_scorecard, ["models", "forecasts", "scorecard"], "forecast"),
+        (anomalies.export_alerts, ["alerts", "alerts_csv"], "detect_anomalies"),
+        (quality.run_metrics, [], None),
     ],
 )
-def test_refused_rows_are_returned_but_leave_only_a_failed_record(spark, tmp_path, query):
+def test_refused_rows_reach_no_shared_table_but_the_run_keeps_its_products(
+    spark, tmp_path, job, products, stage
+):
     broken = price_rows(PRICES, "N2", placeholders=WITHOUT_DONORS + [103, 271, 439, 607, 775, 943])
     realtime = price_rows(PRICES, market="MTR", placeholders=[5])
     write_table(tmp_path, "raw_prices", price_rows(PRICES) + broken + realtime)
     write_table(tmp_path, "landed_responses", [])
     workspace = tmp_path / "workspace"
-    assert not query(spark, str(tmp_path), workspace=str(workspace)).isEmpty()
-    assert [folder.name for folder in workspace.iterdir()] == ["metrics"]
-    assert stage_record(workspace, "preprocess")["status"] == "failed"
+    assert not job(spark, str(tmp_path), workspace=str(workspace)).isEmpty()
+    assert {"clean", "features"}.isdisjoint(folder.name for folder in workspace.iterdir())
+    assert all(list(workspace.glob(f"{name}/run=*/_SUCCESS")) for name in products)
+    refusal = stage_record(workspace, "preprocess")
+    assert refusal["status"] == "failed"
+    assert stage is None or stage_record(workspace, stage)["warnings"] == refusal["problems"]
 
 
 def test_a_refused_refresh_keeps_the_last_good_features(spark, run):

@@ -111,7 +111,7 @@ def test_without_any_price_there_is_no_future(spark):
 def test_the_feature_stage_refuses_rows_that_were_not_repaired(spark, run):
     with pytest.raises(MissingInputError):
         preparation.build_features(run)
-    frame(spark, price_rows([1, 2])).write.parquet(run.clean.path)
+    frame(spark, price_rows([1, 2])).write.parquet(run.clean.folder.path)
     with pytest.raises(InvalidInputError, match="mda_imputed"):
         preparation.build_features(run)
 

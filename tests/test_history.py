@@ -5,7 +5,9 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -20,6 +22,7 @@ from tests.builders import (
     write_table,
 )
 from tests.comparison import assert_same_rows
+from tests.plans import operators
 from wattline.errors import InvalidInputError
 from wattline.plans import extraction, incremental
 from wattline.queries import history
@@ -38,11 +41,19 @@ class Interruption(Exception):
     pass
 
 
-def test_any_batches_in_any_order_give_the_current_rows(spark, run, odd):
+@pytest.mark.parametrize(("max_change_batches", "n_compactions"), [(32, 0), (2, 1)])
+def test_any_batches_in_any_order_give_the_current_rows(
+    spark, run, odd, max_change_batches, n_compactions
+):
+    storage = StorageSettings(max_change_batches=max_change_batches)
+    run = replace(run, settings=replace(DEFAULTS, storage=storage))
     raw = read_raw_prices(spark, odd.path)
     batch = F.pmod(F.xxhash64(*raw.columns), 3)
     for number in (2, 0, 2, 1):
         extraction.merge(run, raw.where(batch == number))
+    assert run.prices.generation() == n_compactions
+    assert_same_rows(run.prices.read(), odd.sql(CURRENT_ROWS))
+    extraction.compact(run)
     assert_same_rows(run.prices.read(), odd.sql(CURRENT_ROWS))
 
 
@@ -65,15 +76,45 @@ def stored_files(workspace: Path | str) -> set[Path]:
         (StorageSettings("day", node_buckets=4), "day=2025-01-06/bucket=*"),
     ],
 )
-def test_a_merge_rewrites_only_the_partition_it_touches(spark, run, storage, folder):
+def test_a_correction_adds_one_file_and_its_compaction_rewrites_one_partition(
+    spark, run, storage, folder
+):
     run = replace(run, settings=replace(DEFAULTS, storage=storage))
     rows = [row for node in ("N1", "N2", "N3") for row in price_rows([5] * 200, node)]
     extraction.merge(run, frame(spark, rows + price_rows([5] * 10, market="MTR")))
     before = stored_files(run.workspace.path)
     extraction.merge(run, frame(spark, [CORRECTION]))
-    [rewritten] = {file.parent for file in before ^ stored_files(run.workspace.path)}
+    [added] = before ^ stored_files(run.workspace.path)
+    assert pq.read_metadata(added).num_rows == 1
+    assert stored_prices(run) == [5] * 609 + [99]
+    for unchanged in (run.prices.read("MTR"), run.prices.read("MDA", start=date(2025, 1, 13))):
+        assert "Exchange" not in operators(unchanged)
+
+    assert [extraction.compact(run).counts["partitions"] for _ in range(2)] == [1, 0]
+    [rewritten] = {file.parent for file in (before | {added}) ^ stored_files(run.workspace.path)}
     assert rewritten.match(f"market=MDA/{folder}")
     assert stored_prices(run) == [5] * 609 + [99]
+    assert "Exchange" not in operators(run.prices.read())
+
+
+def test_a_batch_and_a_slice_list_only_their_own_partitions(spark, run):
+    extraction.merge(run, frame(spark, price_rows([5] * 600) + price_rows([5] * 9, market="MTR")))
+    extraction.merge(run, frame(spark, [CORRECTION, CORRECTION | {"ts": hour(400)}]))
+    beside = run.prices.read_beside(frame(spark, [CORRECTION]))
+    for rows, n_rows in ((beside, 168), (run.prices.read("MDA", hour(2), hour(4)), 3)):
+        listed = [file.split("/")[-3:-1] for file in rows.inputFiles()]
+        assert listed == [["market=MDA", "week=2025-01-06"]] * 2
+        assert sorted(row.pml for row in rows.collect()) == [5] * (n_rows - 1) + [99]
+
+
+def test_markets_with_any_spelling_are_corrected_and_compacted(spark, run):
+    markets = ["", " ", "a/b=c", "50%", "*", "[x]", "ñ", "mda"]
+    extraction.merge(run, frame(spark, [price_row(hour(3), 5, market=own) for own in markets]))
+    extraction.merge(run, frame(spark, [CORRECTION | {"process": own} for own in markets]))
+    for _ in range(2):
+        stored = run.prices.read().select("process", "pml").collect()
+        assert sorted(stored) == sorted((own, 99) for own in markets)
+        extraction.compact(run)
 
 
 def test_a_table_is_not_read_or_written_in_another_layout(spark, run):
@@ -84,7 +125,7 @@ def test_a_table_is_not_read_or_written_in_another_layout(spark, run):
 
 
 def test_the_number_of_files_does_not_grow_with_the_number_of_tasks(spark, run):
-    run.prices.write(frame(spark, price_rows([5] * 3 * 168)).repartition(50))
+    run.prices.base.write(frame(spark, price_rows([5] * 3 * 168)).repartition(50))
     assert len(stored_files(run.workspace.path)) == 3
 
 
@@ -115,7 +156,8 @@ def test_archives_fill_holes_in_any_order_and_overwrite_no_fetched_price(spark,
 
 @pytest.fixture
 def interrupted(spark, run, monkeypatch):
-    """A merge of `CORRECTION` that stopped between removing a partition and putting it back."""
+    """A merge of `CORRECTION` whose compaction removed a partition and never put it back."""
+    run = replace(run, settings=replace(DEFAULTS, storage=StorageSettings(max_change_batches=1)))
     extraction.merge(run, frame(spark, price_rows([5] * 10)))
 
     def lose_the_partition(table, _):
@@ -133,14 +175,25 @@ def stored_prices(run) -> list[float]:
 
 def test_an_interrupted_merge_loses_nothing(spark, run, interrupted):
     assert stored_prices(run) == [5] * 9 + [99]
-    assert not run.prices.has_market("MDA"), "reading must not write"
+    assert not run.prices.base.has_market("MDA"), "reading must not write"
     extraction.merge(run, frame(spark, [price_row(hour(20), 100)]))
     assert stored_prices(run) == [5] * 9 + [99, 100]
+    assert (run.prices.generation(), run.prices.base.read().count()) == (1, 10)
 
 
 def test_an_interrupted_merge_does_not_undo_a_later_write(spark, run, interrupted):
-    run.prices.write(frame(spark, price_rows([7])))
-    assert stored_prices(run) == [7]
+    run.prices.base.write(frame(spark, price_rows([7])))
+    assert [row.pml for row in run.prices.base.read().collect()] == [7]
+
+
+def test_a_merge_whose_tasks_fail_leaves_no_trace(spark, run):
+    extraction.merge(run, frame(spark, price_rows([5] * 10)))
+    failing = frame(spark, [CORRECTION]).withColumn("pml", F.raise_error("lost").cast("double"))
+    with pytest.raises(PySparkException):
+        extraction.merge(run, failing)
+    assert stored_prices(run) == [5] * 10
+    extraction.merge(run, frame(spark, [CORRECTION]))
+    assert stored_prices(run) == [5] * 9 + [99]
 
 
 @pytest.fixture

@@ -1,9 +1,7 @@
 """What a run delivers: CSV files, ordered tables, and the scorecard of its forecasts."""
 
-import csv
 from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +10,7 @@ import pytest
 from tests.builders import (
     ZEROS,
     body,
+    csv_lines,
     entry,
     frame,
     hour,
@@ -32,17 +31,6 @@ FORECAST_HEADER = (
 ALERT_HEADER = "node_id,timestamp,hora_dia,dia_semana,pml,m4_resid,m4_score,umbral,exceso"
 
 
-def csv_lines(folder: Path | str, header: str) -> list[list[str]]:
-    """The data lines of a folder's files in name order, read without Spark."""
-    lines, files = [], sorted(Path(folder).glob("*.csv"))
-    assert files
-    for file in files:
-        with file.open(newline="", encoding="utf-8") as text:
-            assert text.readline() == header + "\n"
-            lines += csv.reader(text)
-    return lines
-
-
 @pytest.fixture
 def several_files(session_option):
     session_option("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -76,7 +76,7 @@ def test_the_clean_table_is_written_only_if_the_invariants_hold(spark, run, rows
     extraction.merge(run, frame(spark, rows))
     report = preparation.preprocess(run)
     assert [text.split(":")[0] for text in report.problems] == ([problem] if problem else [])
-    assert run.clean.exists() == (problem is None)
+    assert run.clean.folder.exists() == (problem is None)
     file = Path(run.workspace.path, "metrics", f"preprocess_{run.run_id}.json")
     record = json.loads(file.read_text())
     assert record["status"] == ("failed" if problem else "succeeded")

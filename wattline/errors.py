@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class InvalidInputError(ValueError):
     """An argument, a setting or the columns of a table cannot be used."""
+
+
+class WorkspaceBusyError(RuntimeError):
+    """Another job is writing to the same workspace. The refused one can be tried again."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
+HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -56,6 +57,11 @@ def day_of(ts: str = "ts") -> Column:
     return F.col(ts).cast("date")
 
 
+def clock_hour(ts: str = "ts") -> Column:
+    """The number of the hour on the wall clock since 1970."""
+    return F.unix_date(day_of(ts)) * HOURS_PER_DAY + F.hour(ts)
+
+
 def month_of(ts: str = "ts") -> Column:
     """First day of the month."""
     return F.trunc(day_of(ts), "month")
@@ -66,6 +72,12 @@ def period_start(day: Column, period: str) -> Column:
     return day if period == "day" else F.trunc(day, period)
 
 
+def first_day_of_period(day: date, period: str) -> date:
+    """`period_start` of a single day or time."""
+    days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1}
+    return date.fromordinal(day.toordinal() - days_in[period])
+
+
 def in_range(ts: str, start: date | None, end: date | None) -> Column:
     """Whether the named time lies from `start` to `end`, in a form that reaches the scan.
 

@@ -62,6 +62,11 @@ def feature_schema(settings: FeatureSettings) -> StructType:
 
 def feature_rows(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The feature table: each clean row with its inputs, its signed log and its `split`."""
+    return features_of_nodes(by_node(clean), settings)
+
+
+def features_of_nodes(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """`feature_rows` of rows that are partitioned by node already, in any number of parts."""
     return (
         _with_inputs(clean.select(*schemas.CLEAN_PRICES.names), settings, SERIES)
         .withColumns(
@@ -75,10 +80,10 @@ def feature_rows(clean: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def _with_inputs(prices: DataFrame, settings: FeatureSettings, keys: Sequence[str]) -> DataFrame:
-    """Add every model input to rows of `keys`, `ts` and `pml`."""
+    """Add every model input to rows of `keys`, `ts` and `pml` that are partitioned by node."""
     # Ordering by day and then by time lets the windows over a day share one sort with the rest.
     order = Window.partitionBy(*keys).orderBy("fecha_dt", "ts")
-    rows = _with_frozen(by_node(prices).withColumn("fecha_dt", day_of()), keys, order)
+    rows = _with_frozen(prices.withColumn("fecha_dt", day_of()), keys, order)
     for size in sorted(settings.windows):
         rows = _with_rolling(rows, size, order)
     lags = {f"pml_lag{back}": F.lag("pml", back).over(order) for back in settings.lags}

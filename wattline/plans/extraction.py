@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import completeness, events, requests, versions
 from wattline.operators.completeness import LoadRange
-from wattline.plans.run import Run, StageReport
+from wattline.plans.run import Run, StageReport, exclusive
 from wattline.schemas import LONG, MARKETS, RAW_PRICES, TEXT, TIME, struct
 from wattline.sources import dataset, price_csv, responses
 from wattline.sources.folders import materialize, read_or_empty
@@ -105,22 +105,31 @@ def finish_extraction(run: Run, prices: DataFrame, **more: int) -> StageReport:
     return run.finish(STAGE, counts, [] if counts["rows"] else ["no response held a usable price"])
 
 
+@exclusive
 def merge(run: Run, raw: DataFrame) -> None:
     """Upsert raw price rows into the stored history, where the latest version of an hour wins.
 
     The result does not depend on how rows are divided into batches, on their order, or on a batch
-    being merged twice. `raw` is read more than once.
+    being merged twice. The rows are appended as change files, until `compact` takes them in.
     """
-    batch = versions.keyed_rows(raw)
-    run.prices.update(batch, lambda stored: versions.current_rows(stored.unionByName(batch)))
+    run.prices.merge(raw)
 
 
+@exclusive
+def compact(run: Run) -> StageReport:
+    """Fold the history's change files into its partitions, so that reading needs no shuffle."""
+    run.prices.folder.required()
+    return run.finish("compact", {"partitions": run.prices.compact()})
+
+
+@exclusive
 def import_history(run: Run, raw: DataFrame) -> None:
     """`merge` rows that did not come through extraction, and so may lack a node or a time."""
     quarantine_keyless(run, raw)
     merge(run, raw)
 
 
+@exclusive
 def import_new_files(run: Run, data_dir: str, market: str | None = None) -> None:
     """`import_history` from those files of `raw_prices` that the workspace has not taken in yet.
 
@@ -147,6 +156,7 @@ def read_archives(run: Run, files: DataFrame) -> DataFrame:
     return price_csv.valid_lines(_quarantine_lines(run, price_csv.parse_archives(files)))
 
 
+@exclusive
 def import_archives(run: Run, files: DataFrame) -> None:
     """Merge archived CSV texts into the stored history, where they overwrite no fetched row.
 
@@ -156,6 +166,7 @@ def import_archives(run: Run, files: DataFrame) -> None:
     merge(run, lines.withColumn("fecha_extraccion", F.lit(None).cast(TIME)))
 
 
+@exclusive
 def import_csv(run: Run, path: str) -> None:
     """Merge the valid lines of the price CSV files at `path` into the stored history."""
     parsed = _quarantine_lines(run, price_csv.parse_csv_files(run.spark, path))

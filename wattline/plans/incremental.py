@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattline.functions.times import day_of
 from wattline.operators import events, marks, versions
 from wattline.plans import extraction
-from wattline.plans.run import Run
+from wattline.plans.run import Run, exclusive
 from wattline.schemas import LOAD_STATE, SERIES
 from wattline.sources.folders import materialize, read_or_empty
 from wattline.sources.responses import valid_prices
@@ -41,6 +41,7 @@ def write_state(run: Run, series: DataFrame, rows_added: Column) -> None:
     run.save("state", entries)
 
 
+@exclusive
 def load(
     run: Run,
     landed: DataFrame,

@@ -1,4 +1,8 @@
-"""From the stored history to model inputs: the repair stage and the feature stage."""
+"""From the stored history to model inputs: the repair stage and the feature stage.
+
+The repair brings each node's rows together. Every table after it is bucketed by node, so that is
+the only shuffle from the history to the features.
+"""
 
 import json
 from dataclasses import dataclass
@@ -6,18 +10,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattline.errors import InvalidInputError, MissingInputError
 from wattline.functions.times import day_of, in_range
 from wattline.operators import events, invariants, repair
-from wattline.operators.features import feature_rows
-from wattline.operators.partitioning import by_node
+from wattline.operators.features import features_of_nodes
 from wattline.operators.samples import IN_TRAINING
 from wattline.operators.versions import current_rows, keyed_rows
-from wattline.plans.run import Run, StageReport
-from wattline.schemas import CLEAN_PRICES, DAY_AHEAD, SERIES
-from wattline.sources.folders import materialize
-from wattline.sources.market_table import market_folder, replacing_partitions
+from wattline.plans.run import Run, StageReport, exclusive
+from wattline.schemas import CLEAN_PRICES, DAY_AHEAD, SERIES, TEXT, struct
+from wattline.sources.market_table import market_folder
+from wattline.sources.node_buckets import materialize_by_node
 
 REPAIR_STAGE = "preprocess"
 FEATURE_STAGE = "build_features"
@@ -43,7 +47,7 @@ def trace(run: Run, current: DataFrame) -> Repairs:
     settings, observation = run.settings.repair, Observation()
     imputed = F.col("mda_imputed")
     negative = (F.col("process") == DAY_AHEAD) & (F.col("pml") < 0)
-    observed = repair.trace_repairs(by_node(current), settings).observe(
+    observed = repair.trace_repairs(run.clean.deal(current), settings).observe(
         observation,
         F.to_json(invariants.verdicts(settings)).alias("verdicts"),
         F.count("*").alias("rows"),
@@ -53,7 +57,7 @@ def trace(run: Run, current: DataFrame) -> Repairs:
         F.count_if(negative & ~imputed).alias("negative_original"),
         F.count_if(negative & imputed).alias("negative_imputed"),
     )
-    traced = materialize(observed, "repairs")
+    traced = materialize_by_node(observed, "repairs", run.clean.count())
     counts = observation.get
     broken = [verdict for verdict in json.loads(counts.pop("verdicts")) if not verdict["passed"]]
     return Repairs(traced, counts, [_PROBLEM.format(**verdict) for verdict in broken])
@@ -70,6 +74,7 @@ def finish_repair(run: Run, repairs: Repairs) -> StageReport:
     return run.finish(REPAIR_STAGE, repairs.counts, problems)
 
 
+@exclusive
 def publish_clean(run: Run, repairs: Repairs) -> StageReport:
     """Write the repaired rows as the clean table, unless they break a hard invariant."""
     if not repairs.problems:
@@ -78,12 +83,14 @@ def publish_clean(run: Run, repairs: Repairs) -> StageReport:
     return finish_repair(run, repairs)
 
 
+@exclusive
 def preprocess(run: Run, market: str | None = None) -> StageReport:
     """The repair stage: from the stored history of one market, or of all, to the clean table."""
     run.prices.folder.required()
     return publish_clean(run, trace(run, run.prices.read(market)))
 
 
+@exclusive
 def prepare(run: Run, current: DataFrame, market: str) -> Run:
     """Write the features of one market's `current` rows, and return the run that has them.
 
@@ -96,6 +103,7 @@ def prepare(run: Run, current: DataFrame, market: str) -> Run:
     return run
 
 
+@exclusive
 def prepare_all(run: Run, current: DataFrame) -> Run:
     """`prepare` for every market, by way of the clean table."""
     repairs = trace(run, current)
@@ -103,29 +111,29 @@ def prepare_all(run: Run, current: DataFrame) -> Run:
     run = _admitted(run, repairs)
     if repairs.counts["rows"]:
         _write_clean(run, repairs)
-        build_features(run)
+        publish_features(run, read_clean(run))
     return run
 
 
 def _admitted(run: Run, repairs: Repairs) -> Run:
     """The run in which work on these rows may go on.
 
-    Rows that break a hard invariant never reach the workspace, which only gets the record of the
-    failure. Whoever still wants to see what follows from them continues in a scratch workspace.
+    Rows that break a hard invariant never reach the shared clean and feature tables. Whoever still
+    wants what follows from them gets it under the run's id, with the broken rule in every record.
     """
-    return Run.start(run.spark, None, run.settings, run.run_id) if repairs.problems else run
+    return run.with_private_stages(*repairs.problems) if repairs.problems else run
 
 
 def _write_clean(run: Run, repairs: Repairs) -> None:
-    by_market = repairs.clean.withColumn("market", market_folder())
-    replacing_partitions(by_market, "market").parquet(run.clean.path)
+    run.clean.write(repairs.clean.withColumn("market", market_folder()))
 
 
 def read_clean(run: Run, market: str | None = None) -> DataFrame:
     """The clean table. A declared schema would hide a missing column, so the files are asked."""
-    path = (run.clean if market is None else run.clean / f"market={market}").required()
-    _require_clean_columns(run.spark.read.parquet(path))
-    return run.spark.read.schema(CLEAN_PRICES).parquet(path).select(*CLEAN_PRICES.names)
+    folder = run.clean.folder if market is None else run.clean.folder / f"market={market}"
+    _require_clean_columns(run.spark.read.parquet(folder.required()))
+    rows = run.clean.read(StructType([*CLEAN_PRICES, *struct(market=TEXT)]))
+    return (rows if market is None else rows.where(F.col("market") == market)).drop("market")
 
 
 def _require_clean_columns(rows: DataFrame) -> None:
@@ -137,10 +145,15 @@ def _require_clean_columns(rows: DataFrame) -> None:
 def publish_features(run: Run, clean: DataFrame, market: str | None = None) -> StageReport:
     """Write the feature table of each market in `clean`; name the `market` if there is only one."""
     _require_clean_columns(clean)
-    run.features.write(feature_rows(clean, run.settings.features))
+    run.features.write(stage_features(run, clean))
     return finish_features(run, run.features.read(market))
 
 
+def stage_features(run: Run, clean: DataFrame) -> DataFrame:
+    """The feature rows of `clean`, computed in the buckets that they will be stored in."""
+    return features_of_nodes(run.features.buckets.deal(clean), run.settings.features)
+
+
 def finish_features(run: Run, features: DataFrame) -> StageReport:
     """Write the metrics record for the feature rows."""
     totals = features.agg(
@@ -152,6 +165,7 @@ def finish_features(run: Run, features: DataFrame) -> StageReport:
     return run.finish(FEATURE_STAGE, totals.first().asDict())
 
 
+@exclusive
 def build_features(run: Run, market: str | None = None) -> StageReport:
     """The feature stage: from the clean table of one market, or of all, to the feature tables."""
     return publish_features(run, read_clean(run, market), market)
@@ -185,6 +199,7 @@ def refresh(run: Run) -> StageReport:
     return _refresh(run, run.prices.read(start=start))[1]
 
 
+@exclusive
 def _refresh(run: Run, raw: DataFrame) -> tuple[DataFrame, StageReport]:
     settings, raw = run.settings.features, keyed_rows(raw)
     newest = raw.agg(F.max(day_of())).first()[0]
@@ -196,7 +211,7 @@ def _refresh(run: Run, raw: DataFrame) -> tuple[DataFrame, StageReport]:
 
     repairs = trace(run, current_rows(raw.where(in_range("ts", window_start, None))))
     table = _admitted(run, repairs).features
-    fresh = feature_rows(repairs.clean, settings).where(published)
+    fresh = stage_features(run, repairs.clean).where(published)
     table.update(
         repairs.clean.where(published), lambda stored: stored.where(~published).unionByName(fresh)
     )

@@ -4,6 +4,7 @@
     <output>/run=<id>/             what one run produced: forecasts, models, alerts, quarantine...
     quality/run=<id>/stage=<name>/ quality events
     metrics/<stage>_<id>.json      one record per stage
+    writers/                       the ticket of the run that is writing the shared tables
 
 A run never touches the outputs of another, and repeating it under the same id replaces its own.
 """
@@ -14,25 +15,32 @@ import json
 import logging
 import re
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from functools import reduce
-from typing import Any
+from functools import cached_property, reduce, wraps
+from typing import Any, Concatenate, ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
 from wattline import schemas
 from wattline.errors import InvalidInputError
 from wattline.operators.features import feature_schema
-from wattline.settings import DEFAULTS, Settings
-from wattline.sources.folders import FreshFolder, Location, read_or_empty, shared_folder
+from wattline.operators.versions import current_rows
+from wattline.settings import DEFAULTS, Settings, StorageSettings
+from wattline.sources.folders import FreshFolder, Location, no_rows, read_or_empty, shared_folder
 from wattline.sources.market_table import MarketTable, replacing_partitions
+from wattline.sources.node_buckets import NodeBuckets, StageTable
+from wattline.sources.versioned_table import VersionedTable
+from wattline.sources.writer_lock import WriterLock
 
 log = logging.getLogger(__name__)
 
+_Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
+
+_RUN_FOLDER = schemas.struct(run=schemas.TEXT)
 _RECORD = schemas.struct(
     run_id=schemas.TEXT, stage=schemas.TEXT, counts=MapType(schemas.TEXT, schemas.LONG)
 )
@@ -53,12 +61,18 @@ class StageReport:
 
 @dataclass(frozen=True)
 class Run:
-    """What every stage is given. Make one with `Run.start`."""
+    """What every stage is given. Make one with `Run.start`.
+
+    Its clean and feature tables are the workspace's, unless it has `private_stages`. Every record
+    that it writes repeats its `warnings`.
+    """
 
     workspace: Location
     settings: Settings
     run_id: str
     started: float = field(default_factory=time.monotonic)
+    private_stages: Location | None = None
+    warnings: tuple[str, ...] = ()
 
     @classmethod
     def start(
@@ -86,23 +100,46 @@ class Run:
     def spark(self) -> SparkSession:
         return self.workspace.spark
 
+    @cached_property
+    def lock(self) -> WriterLock:
+        """What a run must hold to change the stored history or the tables made from it."""
+        lease_seconds = self.settings.storage.lease_seconds
+        return WriterLock(self.workspace / "writers", f"run-{self.run_id}", lease_seconds)
+
     @property
-    def prices(self) -> MarketTable:
+    def prices(self) -> VersionedTable:
         """The stored history: the current version of every node-hour."""
-        folder = self.workspace / "prices"
-        return MarketTable(folder, schemas.RAW_PRICES, layout=self.settings.storage)
+        folder, layout = self.workspace / "prices", self.settings.storage
+        return VersionedTable(MarketTable(folder, schemas.RAW_PRICES, layout=layout), current_rows)
 
     @property
-    def clean(self) -> Location:
-        return self.workspace / "clean"
+    def clean(self) -> NodeBuckets:
+        folder = (self.private_stages or self.workspace) / "clean"
+        return NodeBuckets(folder, ("market",), self.settings.storage.stage_buckets)
 
     @property
-    def features(self) -> MarketTable:
-        return MarketTable(self.workspace / "features", feature_schema(self.settings.features))
+    def features(self) -> StageTable:
+        """The feature table has the clean table's buckets, so months divide it finely enough."""
+        folder = (self.private_stages or self.workspace) / "features"
+        layout = StorageSettings("month", stage_buckets=self.clean.count())
+        return StageTable(folder, feature_schema(self.settings.features), layout=layout)
+
+    def with_private_stages(self, *warnings: str) -> Run:
+        """The same run, with clean and feature tables that no other sees and that do not last."""
+        scratch = FreshFolder(shared_folder(self.spark), "stages")
+        scratch.remove_at_exit()
+        return replace(self, private_stages=scratch, warnings=(*self.warnings, *warnings))
 
     def output(self, name: str) -> Location:
         return self.workspace / name / f"run={self.run_id}"
 
+    def outputs_of_all_runs(self, name: str, schema: StructType) -> DataFrame:
+        """One output of every `run` that finished writing it."""
+        folder, stamped = self.workspace / name, StructType([*schema, *_RUN_FOLDER])
+        if not (paths := [own.path for own in folder.children() if own.is_committed()]):
+            return no_rows(self.spark, stamped)
+        return self.spark.read.schema(stamped).option("basePath", folder.path).parquet(*paths)
+
     def save(self, name: str, rows: DataFrame, *partitions: str, **options: Any) -> DataFrame:
         """Write one of this run's outputs, and return it as read from there."""
         folder = self.output(name)
@@ -132,6 +169,7 @@ class Run:
             "run_id": self.run_id,
             "status": "succeeded" if report.succeeded else "failed",
             "problems": report.problems,
+            "warnings": self.warnings,
             "seconds_into_run": round(time.monotonic() - self.started, 1),
             "counts": counts,
             **details,
@@ -149,3 +187,16 @@ class Run:
             .json(records.path)
             .select("run_id", "stage", F.explode("counts").alias("metric", "amount"))
         )
+
+
+def exclusive(
+    job: Callable[Concatenate[Run, _Arguments], _Result],
+) -> Callable[Concatenate[Run, _Arguments], _Result]:
+    """Make a job hold its run's lock, and so fail at once while another run is writing."""
+
+    @wraps(job)
+    def guarded(run: Run, *args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        with run.lock.held():
+            return job(run, *args, **kwargs)
+
+    return guarded

@@ -14,6 +14,8 @@ from wattline.queries.profiling_sql import PIVOT_DAY_HOURS
 
 BUILD_FEATURES = FEATURE_ROWS
 
+EXPORT_STAGE_TABLES = f'SELECT * RENAME (ts AS "timestamp") FROM ({FEATURE_ROWS})'
+
 TRAILING_REPROCESS = f"""
 WITH stored AS ({CURRENT_ROWS}),
 newest AS (SELECT max(ts)::DATE FROM stored),

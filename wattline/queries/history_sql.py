@@ -115,6 +115,52 @@ LEFT JOIN failures USING (process, node_id)
 GROUP BY process, node_id, from_date, to_date, last_date, failed
 """
 
+DATED_PRICES = f"SELECT *, fecha_extraccion::DATE AS run_date FROM ({EXTRACT_PRICES})"
+
+GUARDED_LOADS = f"""
+WITH versions AS (
+    SELECT
+        process, node_id, ts, run_date, [pml, pml_ene, pml_per, pml_cng] AS prices,
+        row_number() OVER (
+            PARTITION BY process, node_id, ts
+            ORDER BY fecha_extraccion, fecha NULLS FIRST, hora, pml NULLS FIRST,
+                pml_ene NULLS FIRST, pml_per NULLS FIRST, pml_cng NULLS FIRST
+        ) AS precedence
+    FROM (
+        FROM ({CURRENT_ROWS})
+        UNION ALL BY NAME
+        FROM ({current_rows_of(DATED_PRICES, "process, node_id, ts, run_date")})
+    )
+),
+effects AS (
+    SELECT
+        process, run_date, ts,
+        arg_max(prices, precedence) OVER (loads ROWS UNBOUNDED PRECEDING) AS kept,
+        arg_max(prices, precedence) OVER (
+            loads ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS found
+    FROM versions
+    WINDOW loads AS (PARTITION BY process, node_id, ts ORDER BY run_date NULLS FIRST)
+),
+runs AS (
+    SELECT
+        process, fecha_extraccion::DATE AS run_date,
+        count(*) FILTER (outcome = 'failed') AS n_failed
+    FROM ({RESPONSE_OUTCOMES})
+    GROUP BY ALL
+)
+SELECT
+    r.process, r.run_date, n_failed,
+    count(*) FILTER (e.run_date = r.run_date AND found IS NULL) AS n_inserted,
+    count(found) FILTER (e.run_date = r.run_date AND found IS DISTINCT FROM kept) AS n_changed,
+    count(*) FILTER (e.run_date = r.run_date AND found IS NOT DISTINCT FROM kept) AS n_unchanged,
+    count(ts) FILTER (found IS NULL) AS n_rows,
+    max(ts) AS last_ts
+FROM runs r
+LEFT JOIN effects e ON e.process = r.process AND coalesce(e.run_date <= r.run_date, true)
+GROUP BY ALL
+"""
+
 STREAM_UPSERT = current_rows_of(f"FROM raw_prices UNION ALL BY NAME FROM ({EXTRACT_PRICES})")
 
 STREAM_RESPONSE_HEALTH = f"""

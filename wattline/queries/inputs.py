@@ -12,6 +12,7 @@ from wattline.plans.extraction import import_new_files
 from wattline.plans.run import Run
 from wattline.settings import Settings
 from wattline.sources.dataset import read_raw_prices, read_table
+from wattline.sources.node_buckets import materialize_by_node
 from wattline.sources.responses import parse_responses
 
 # The day as of which a folder of input tables is read, unless another is given.
@@ -42,6 +43,14 @@ def features(
     return feature_rows(clean(spark, data_dir, settings, market), settings.features)
 
 
+def stored_features(
+    spark: SparkSession, data_dir: str, settings: Settings, market: str
+) -> DataFrame:
+    """`features` in a scratch table that is bucketed by node, for jobs that read them again."""
+    rows = features(spark, data_dir, settings, market)
+    return materialize_by_node(rows, "features", settings.storage.stage_buckets)
+
+
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed entries and outcomes of the landed responses."""
     return parse_responses(read_table(spark, data_dir, "landed_responses"))

@@ -88,6 +88,22 @@ MODELS = struct(
     ensemble=T.BinaryType(),
 )
 
+ARIMAX_MODELS = struct(
+    node_id=TEXT,
+    **dict.fromkeys(("beta", "ar", "ma", "errors", "shocks"), T.ArrayType(DOUBLE)),
+    sigma2=DOUBLE,
+    last_ts=TIME,
+)
+
+ISOLATION_TREES = struct(
+    node_id=TEXT,
+    tree=INT,
+    n_train=LONG,
+    n_drawn=INT,
+    split_inputs=T.ArrayType(T.ShortType()),
+    node_values=T.ArrayType(DOUBLE),
+)
+
 FORECAST_INPUTS = struct(
     node_id=TEXT,
     horizon=TEXT,

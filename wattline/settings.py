@@ -42,18 +42,29 @@ class ExtractionSettings:
 
 @dataclass(frozen=True)
 class StorageSettings:
-    """The partitions of the stored history, which are what a merge rewrites.
+    """How the stored tables are laid out and kept.
 
-    A `period` is a day, a week or a month. Weeks suit the service's seven-day chunks. For a very
-    large grid, choose days and enough `node_buckets` to keep a partition near a gigabyte.
+    The history's partitions are what a compaction rewrites. A `period` is a day, a week or a month.
+    Weeks suit the service's seven-day chunks. For a very large grid, choose days and enough
+    `node_buckets` to keep a partition near a gigabyte. A compaction follows by itself after
+    `max_change_batches` merges.
+
+    The clean and feature tables have `stage_buckets`, by default as many as the session that first
+    writes them has shuffle partitions. A killed writer blocks others for `lease_seconds`.
     """
 
     period: str = "week"
     node_buckets: int = 1
+    max_change_batches: int = 32
+    stage_buckets: int | None = None
+    lease_seconds: float = 60
 
     def __post_init__(self) -> None:
-        if self.period not in ("day", "week", "month") or self.node_buckets < 1:
-            raise InvalidInputError(f"unusable period or number of buckets: {self}")
+        sizes = self.node_buckets, self.max_change_batches, self.stage_buckets, self.lease_seconds
+        if self.period not in ("day", "week", "month"):
+            raise InvalidInputError(f"the period must be a day, a week or a month: {self}")
+        if any(size <= 0 for size in sizes if size is not None):
+            raise InvalidInputError(f"sizes must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -139,21 +150,29 @@ class ArimaxSettings:
 
 @dataclass(frozen=True)
 class SequenceSettings:
-    """Window lengths to choose from, and the share of training time used before validation."""
+    """Window lengths to choose from, and the share of training time used before validation.
+
+    Windows are cut in blocks of `block_hours`, whose size changes no result.
+    """
 
     hours: tuple[int, ...] = (24, 48)
     days: tuple[int, ...] = (7, 14)
     fit_share: float = 0.85
     min_hour_samples: int = 168
     min_day_samples: int = 7
+    block_hours: int = 20_000
 
 
 @dataclass(frozen=True)
 class ScaleSettings:
-    """The robust scale looks back `window` rows and needs `min_values` values among them."""
+    """The robust scale looks back `window` rows and needs `min_values` values among them.
+
+    A series is worked on in blocks of `block_rows`, whose size changes no result.
+    """
 
     window: int = 720
     min_values: int = 240
+    block_rows: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -172,7 +191,11 @@ class Season:
 
 @dataclass(frozen=True)
 class DecompositionSettings:
-    """Robust MSTL with a daily and a weekly season, and the trailing trend used for scoring."""
+    """Robust MSTL with a daily and a weekly season, and the trailing trend used for scoring.
+
+    A grid of more than `block_weeks`, fifty years, is smoothed in blocks of that length, each with
+    `margin_weeks` on either side. What counts as an outlier is then judged within each block.
+    """
 
     daily: Season = Season(period=24, seasonal_span=11, trend_span=43, low_pass_span=25)
     weekly: Season = Season(period=168, seasonal_span=15, trend_span=281, low_pass_span=169)
@@ -180,6 +203,8 @@ class DecompositionSettings:
     inner_iterations: int = 2
     robust_iterations: int = 15
     min_trend_values: int = 48
+    block_weeks: int = 2610
+    margin_weeks: int = 52
 
     @property
     def min_hours(self) -> int:
@@ -189,9 +214,13 @@ class DecompositionSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """An isolation forest whose trees each see at most `sample_size` training rows."""
+    """An isolation forest whose trees each see at most `sample_size` training rows.
+
+    A task grows `trees_per_batch` of them at a time, which changes no tree.
+    """
 
     trees: int = 300
+    trees_per_batch: int = 100
     sample_size: int = 4096
     seed: int = 42
 

@@ -6,77 +6,81 @@ the rows that they need. The counts say which files do.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from posixpath import dirname
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.schemas import LONG, SERIES, TEXT, TIME, struct
-from wattline.sources.folders import Location, read_or_empty
+from wattline.sources.folders import Location
 from wattline.sources.market_table import MarketTable
+from wattline.sources.versioned_table import VersionedTable
 
 _COUNTS = struct(process=TEXT, node_id=TEXT, file=TEXT, first=TIME, last=TIME, n=LONG)
+_COUNTED = "_generations"
 
 
 @dataclass(frozen=True)
 class FileIndex:
     """The counts for one `market` of `table`, kept in `folder` under the table's own partitions.
 
-    Files are never changed, only replaced under new names, so the index notices every writer.
-    Only file names leave the executors, and Spark lists as many to plan any scan of the table.
+    They cover the base, which changes only when it is compacted. Pending changes can only add rows,
+    so without them the counts reach back at least as far as needed.
     """
 
-    table: MarketTable
+    table: VersionedTable
     market: str
     folder: Location
 
     def refresh(self) -> None:
-        """Count again the partitions that have new files. No other is opened."""
-        prefix = f"/{self._market_folder.name}/"
-        paths = read_or_empty(self._market_folder, self.table.schema).inputFiles()
-        files = {path.rpartition(prefix)[2] for path in paths}
-        changed = set(map(dirname, files - _files_in(self._counts.read())))
-        if not changed:
+        """Count again the partitions that were compacted since last time. No other is listed."""
+        base, generation = self.table.base, self.table.generation()
+        counted = [int(marker.name) for marker in (self.folder / _COUNTED).children()]
+        if generation in counted or not base.has_market(self.market):
             return
-        rows = self._read(file for file in files if dirname(file) in changed)
-        file = F.substring_index("_metadata.file_path", prefix, -1).alias("file")
-        time = self.table.time_column
+        missed = list(map(self.table.changes, range(max(counted, default=0), generation)))
+        if counted and all(changes.folder.has_partitions() for changes in missed):
+            partitions = {own for changes in missed for own in changes.partitions(self.market)}
+        else:
+            partitions = base.partitions(self.market)
+
+        rows = self._read(map(base.folder_of, partitions))
+        file = F.substring_index("_metadata.file_path", f"/{self._market_folder.name}/", -1)
+        time = base.time_column
         tallies = F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n")
-        self._counts.write(rows.select(*SERIES, file, time).groupBy(*SERIES, "file").agg(*tallies))
+        by_file = rows.select(*SERIES, file.alias("file"), time).groupBy(*SERIES, "file")
+        self._counts.write(by_file.agg(*tallies))
+        (self.folder / _COUNTED / str(generation)).write_text("")
 
     def with_starts(self, nodes: DataFrame, n_rows: int) -> DataFrame:
-        """Add to each stored node a `start` that lies at least `n_rows` rows before its `since`.
+        """Add to each node a `start` that lies at least `n_rows` rows before its `since`.
 
         Only files that end before `since` are counted, so this may reach one period further than
-        it has to. A node that has fewer rows starts at its first.
+        it has to. For a node that has fewer rows, `start` is null: all of them are needed.
         """
         newest_first = Window.partitionBy("node_id").orderBy(F.desc("first"))
         passed = F.sum(F.when(F.col("last") < F.col("since"), F.col("n"))).over(newest_first)
         return (
-            self._counts.read()
-            .join(nodes, "node_id")
+            nodes.join(self._counts.read(), "node_id", "left")
             .withColumn("far_enough", F.when(passed >= n_rows, F.col("first")))
             .groupBy(*nodes.columns)
-            .agg(F.coalesce(F.max("far_enough"), F.min("first")).alias("start"))
+            .agg(F.max("far_enough").alias("start"))
         )
 
-    def read_for(self, nodes: DataFrame) -> DataFrame:
-        """All rows of the files in which one of `nodes` has a row from its `start` on."""
-        needed = self._counts.read().join(nodes, "node_id").where(F.col("last") >= F.col("start"))
-        return self._read(_files_in(needed))
+    def versions_for(self, nodes: DataFrame) -> DataFrame:
+        """The pending changes, and the files in which one of `nodes` has rows from its `start`."""
+        needed = self._counts.read().join(nodes, "node_id").where("start IS NULL OR last >= start")
+        files = needed.select("file").distinct().collect()
+        stored = self._read(self._market_folder / file for [file] in files)
+        return stored.unionByName(self.table.changes().read(self.market))
 
     @property
     def _market_folder(self) -> Location:
-        return self.table.folder / f"market={self.market}"
+        return self.table.base.folder_of((self.market,))
 
     @property
     def _counts(self) -> MarketTable:
-        return MarketTable(self.folder, _COUNTS, "first", self.table.layout)
+        return MarketTable(self.folder, _COUNTS, "first", self.table.base.layout)
 
-    def _read(self, files: Iterable[str]) -> DataFrame:
-        paths = ((self._market_folder / file).path for file in files)
-        return self.folder.spark.read.schema(self.table.schema).parquet(*paths)
-
-
-def _files_in(counts: DataFrame) -> set[str]:
-    return {row.file for row in counts.select("file").distinct().collect()}
+    def _read(self, places: Iterable[Location]) -> DataFrame:
+        paths = (place.path for place in places)
+        return self.folder.spark.read.schema(self.table.base.schema).parquet(*paths)

@@ -35,6 +35,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The path with its file system, which a catalog would not take to be relative."""
+        file_system, path = self._resolved()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolved()
         return file_system.exists(path)
@@ -56,6 +61,12 @@ class Location:
         names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
         return [self / name for name in names]
 
+    def modification_times(self) -> dict[str, float]:
+        """When each file that this path matches as a pattern was last written, in seconds."""
+        file_system, pattern = self._resolved()
+        matches = file_system.globStatus(pattern) or ()
+        return {own.getPath().toString(): own.getModificationTime() / 1000 for own in matches}
+
     def has_partitions(self) -> bool:
         """Whether a partitioned write to this folder had any rows."""
         return any("=" in child.name for child in self.children())
@@ -105,6 +116,13 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path) / "wattline"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage. It asks the context, which misses settings made later."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder.path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a scratch table that lasts as long as the application.
 
@@ -132,5 +150,10 @@ def read_or_empty(folder: Location, schema: StructType) -> DataFrame:
     """The Parquet rows in a folder that a job writes only when it has something to say."""
     if folder.exists():
         return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    return no_rows(folder.spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with these columns."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return folder.spark.range(0).select(*nulls)
+    return spark.range(0).select(*nulls)

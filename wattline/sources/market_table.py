@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,15 +13,21 @@ from pyspark.sql.types import StructType
 
 from wattline import schemas
 from wattline.errors import InvalidInputError
-from wattline.functions.times import day_of, in_range, period_start
+from wattline.functions.times import day_of, first_day_of_period, in_range, period_start
 from wattline.settings import StorageSettings
-from wattline.sources.folders import FreshFolder, Location, read_or_empty
+from wattline.sources.folders import FreshFolder, Location, no_rows, read_or_empty
+
+# The market, the first day of the period and, if there are several, the bucket; all as text.
+Partition = tuple[str, ...]
 
 _STAGING = "_staging"
 _LAYOUT = "_layout"
 _UNMARKED_LAYOUT = "month-1"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
+# What Spark calls the folder of an empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def market_folder() -> Column:
     """Folder name of a row's market. `process` stays in the files, so no spelling is lost."""
@@ -49,37 +56,71 @@ class MarketTable:
     layout: StorageSettings = StorageSettings(period="month")
 
     def has_market(self, market: str) -> bool:
-        return (self.folder / f"market={market}").exists()
+        return self.folder_of((market,)).exists()
+
+    def partitions(self, market: str | None = None) -> list[Partition]:
+        """The published partitions of one market or of all, told from the folder names."""
+        return self._listed(market, depth=len(self._partitions()))
+
+    def partitions_of(self, batch: DataFrame) -> list[Partition]:
+        """The partitions that `batch` falls in. This fetches one name each, whatever its size."""
+        placed = batch.withColumns(self._partitions()).select(*self._partitions()).distinct()
+        return sorted(map(tuple, placed.select(*self._partition_values()).collect()))
+
+    def folder_of(self, partition: Partition) -> Location:
+        """The folder of a partition, or of all that begin with these values."""
+        folder = self.folder
+        for name, value in zip(("market", self.layout.period, "bucket"), partition):
+            folder /= f"{name}={quote(value, safe='+') or _NO_VALUE}"
+        return folder
 
     def periods(self, market: str | None = None) -> list[date]:
         """The first days of the periods that hold rows, in order, told from the folder names."""
-        markets = self.folder.children() if market is None else [self.folder / f"market={market}"]
-        names = {own.name for each in markets if "=" in each.name for own in each.children()}
-        starts = {date.fromisoformat(name.partition("=")[2]) for name in names}
+        partitions = self._listed(market, depth=2)
         if staged := self._unpublished():
-            pending = self._placed(read_or_empty(staged, self.schema)).select(self.layout.period)
-            starts |= {start for [start] in pending.distinct().collect()}
-        return sorted(starts)
+            partitions += self.partitions_of(read_or_empty(staged, self.schema))
+        return sorted({date.fromisoformat(start) for _, start, *_ in partitions})
 
     def read(
-        self, market: str | None = None, start: date | None = None, end: date | None = None
+        self,
+        market: str | None = None,
+        start: date | None = None,
+        end: date | None = None,
+        without: Collection[Partition] = (),
     ) -> DataFrame:
         """The stored rows of one market or of all, from `start` to `end` as `in_range` takes them.
 
-        Files of other markets and periods are not opened. An unwritten table has no rows.
+        Folders of other markets and periods are not even listed. An unwritten table has no rows.
         """
-        rows, period = self._stored(), self.layout.period
+        if start is None and end is None:
+            rows = self._stored([() if market is None else (market,)])
+        else:
+            rows = self._stored(self.within(self._listed(market, depth=2), start, end))
         if market is not None:
             rows = rows.where(F.col("market") == market)
-        if start is not None:
-            rows = rows.where(F.col(period) >= period_start(F.lit(str(start)).cast("date"), period))
-        if end is not None:
-            rows = rows.where(F.col(period) <= F.lit(str(end)).cast("date"))
+        if without:
+            rows = rows.where(~self._lies_in(without))
         return rows.where(in_range(self.time_column, start, end)).select(*self.schema.names)
 
+    def within(
+        self, partitions: Iterable[Partition], start: date | None, end: date | None
+    ) -> list[Partition]:
+        """Those of `partitions` whose period has a day from `start` to `end`."""
+        first = first_day_of_period(start or date.min, self.layout.period)
+        return [own for own in partitions if str(first) <= own[1] <= str(end or date.max)]
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The stored rows of some partitions; no other folder is listed."""
+        return self._stored(partitions).where(self._lies_in(partitions)).select(*self.schema.names)
+
     def read_beside(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `batch` falls in; other files are not opened."""
-        return self._stored().where(self._touched_by(batch)).select(*self.schema.names)
+        """The stored rows of the partitions that `batch` falls in."""
+        return self.read_partitions(self.partitions_of(batch))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the partitions that `rows` fall in, and touch none that is there."""
+        self.layout_marker().write_text("")
+        self._arranged(rows).write.parquet(self.folder.path, "append", list(self._partitions()))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in. For rows that can be computed again."""
@@ -87,62 +128,95 @@ class MarketTable:
         self._replace_partitions(rows)
 
     def update(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `batch` falls in by `combine` of their stored rows.
+        """`update_partitions` for those that `batch` falls in."""
+        self.update_partitions(self.partitions_of(batch), combine)
+
+    def update_partitions(
+        self, partitions: Collection[Partition], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some partitions by `combine` of their stored rows.
 
         Where they hold nothing yet, nothing can be lost, and the rows are written only once.
         """
         self._finish_interrupted_update()
-        stored = self.read_beside(batch) if self.folder.has_partitions() else self.read()
-        if stored.isEmpty():
-            self._replace_partitions(combine(stored))
+        combined = combine(self.read_partitions(partitions))
+        if not any(self.folder_of(own).exists() for own in partitions):
+            self._replace_partitions(combined)
             return
         staging = self.folder / _STAGING
         staged = FreshFolder(staging, f"update-{len(staging.children()):06d}")
-        combine(stored).write.parquet(staged.path)
+        combined.write.parquet(staged.path)
         self._replace_partitions(read_or_empty(staged, self.schema))
         staged.remove()
 
+    def layout_marker(self) -> Location:
+        """The file that names this layout. A table written in another must not be touched."""
+        name = f"{self.layout.period}-{self.layout.node_buckets}"
+        markers = (self.folder / _LAYOUT).children()
+        stored_as = markers[0].name if markers else _UNMARKED_LAYOUT
+        if stored_as != name and (markers or self.folder.has_partitions()):
+            raise InvalidInputError(f"{self.folder.path} is stored as {stored_as}, not {name}")
+        return self.folder / _LAYOUT / name
+
     def _partitions(self) -> dict[str, Column]:
         period, n_buckets = self.layout.period, self.layout.node_buckets
         start = period_start(day_of(self.time_column), period)
         bucket = {"bucket": F.pmod(F.hash("node_id"), n_buckets)} if n_buckets > 1 else {}
         return {"market": market_folder(), period: start, **bucket}
 
+    def _partition_values(self) -> list[Column]:
+        return [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self._partitions()]
+
+    def _lies_in(self, partitions: Collection[Partition]) -> Column:
+        """A filter on partitions, which may all be cut short after equally many values."""
+        depth = max(map(len, partitions), default=0)
+        name = F.concat_ws("/", *self._partition_values()[:depth])
+        return name.isin(["/".join(own) for own in partitions])
+
+    def _listed(self, market: str | None, depth: int) -> list[Partition]:
+        found = [() if market is None else (market,)]
+        for _ in range(len(found[0]), depth):
+            found = [
+                (*parent, unquote(child.name.partition("=")[2]).replace(_NO_VALUE, ""))
+                for parent in found
+                for child in self.folder_of(parent).children()
+                if "=" in child.name
+            ]
+        return found
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).withColumns(self._partitions())
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
+    def _placed_schema(self) -> StructType:
+        kinds = dict(zip(self._partitions(), (schemas.TEXT, schemas.DATE, schemas.INT)))
+        return StructType([*self.schema, *schemas.struct(**kinds)])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a partition as many files as its size needs, however many tasks ran."""
-        self._layout_marker().write_text("")
         partitions = list(self._partitions())
         order = [name for name in ("node_id", self.time_column) if name in self.schema.names]
         grouped = self._placed(rows).hint("rebalance", *partitions)
-        ordered = grouped.sortWithinPartitions(*partitions, *order)
-        replacing_partitions(ordered, *partitions).parquet(self.folder.path)
-
-    def _layout_marker(self) -> Location:
-        """The file that names this layout. A table written in another must not be touched."""
-        name = f"{self.layout.period}-{self.layout.node_buckets}"
-        markers = (self.folder / _LAYOUT).children()
-        stored_as = markers[0].name if markers else _UNMARKED_LAYOUT
-        if stored_as != name and (markers or self.folder.has_partitions()):
-            raise InvalidInputError(f"{self.folder.path} is stored as {stored_as}, not {name}")
-        return self.folder / _LAYOUT / name
-
-    def _touched_by(self, batch: DataFrame) -> Column:
-        """A filter on partitions. It fetches one name per partition, whatever the batch's size."""
-        market, *others = partitions = self._partitions()
-        name = F.concat_ws("/", F.coalesce(market, F.lit("")), *others)
-        touched = batch.withColumns(partitions).select(*partitions).distinct().select(name)
-        return name.isin([row[0] for row in touched.collect()])
+        return grouped.sortWithinPartitions(*partitions, *order)
 
-    def _stored(self) -> DataFrame:
-        self._layout_marker()
-        kinds = dict(zip(self._partitions(), (schemas.TEXT, schemas.DATE, schemas.INT)))
-        rows = read_or_empty(self.folder, StructType([*self.schema, *schemas.struct(**kinds)]))
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        self.layout_marker().write_text("")
+        replacing_partitions(self._arranged(rows), *self._partitions()).parquet(self.folder.path)
+
+    def _scan(self, partitions: Collection[Partition]) -> DataFrame:
+        spark, schema = self.folder.spark, self._placed_schema()
+        paths = [folder.path for folder in map(self.folder_of, partitions) if folder.exists()]
+        if not paths:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def _stored(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of these folders, and all that an interrupted update has yet to publish."""
+        self.layout_marker()
+        rows = self._scan(partitions)
         if staged := self._unpublished():
             newer = read_or_empty(staged, self.schema)
-            rows = rows.where(~self._touched_by(newer)).unionByName(self._placed(newer))
+            superseded = self._lies_in(self.partitions_of(newer))
+            rows = rows.where(~superseded).unionByName(self._placed(newer))
         return rows
 
     def _unpublished(self) -> Location | None:

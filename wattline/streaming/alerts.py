@@ -10,13 +10,14 @@ from wattline.functions.numeric import exceeds
 from wattline.operators.alerts import flagged
 from wattline.operators.detectors import seasonal_naive_scores
 from wattline.operators.partitioning import in_time_order, with_summary
+from wattline.operators.versions import latest_versions
 from wattline.plans.extraction import merge
-from wattline.plans.run import Run
+from wattline.plans.run import Run, exclusive
 from wattline.schemas import BOOLEAN, DOUBLE, PRICE_KEY, REAL_TIME, TEXT, TIME, struct
 from wattline.sources.file_index import FileIndex
 from wattline.sources.folders import Location, read_or_empty, scratch_table
 from wattline.sources.market_table import MarketTable
-from wattline.streaming.batches import extracted, for_each_batch
+from wattline.streaming.batches import extracted, merging_each_batch
 
 _THRESHOLDS = struct(node_id=TEXT, threshold=DOUBLE)
 _ALERT_LOG = struct(
@@ -46,7 +47,7 @@ def _context_rows(run: Run) -> int:
 
 def alert_log(run: Run) -> MarketTable:
     """Every hour that ever alerted. `alert` is false where a correction has withdrawn it."""
-    return MarketTable(run.workspace / "live_alerts", _ALERT_LOG)
+    return MarketTable(run.workspace / "live_alerts", _ALERT_LOG, layout=run.settings.storage)
 
 
 def standing_alerts(run: Run) -> DataFrame:
@@ -54,6 +55,7 @@ def standing_alerts(run: Run) -> DataFrame:
     return alert_log(run).read().where("alert").drop("process", "alert")
 
 
+@exclusive
 def calibrate(run: Run) -> None:
     """Fix each node's threshold on the stored history and log its alerts, unless that was done."""
     if _thresholds_folder(run).is_committed():
@@ -82,14 +84,16 @@ def maintain_alerts(run: Run, landed: DataFrame, every: str | None = None) -> St
                 if earliest := nodes.agg(F.min("since")).first()[0]:
                     _log_changes(run, _rescored(run, nodes), earliest)
 
-    return for_each_batch(run, "alerts", landed.where(F.col("process") == REAL_TIME), apply, every)
+    realtime = landed.where(F.col("process") == REAL_TIME)
+    return merging_each_batch(run, "alerts", realtime, apply, every)
 
 
 def _rescored(run: Run, touched: DataFrame) -> DataFrame:
     """Scores of the touched nodes from `since` on, using only as many earlier rows as they need."""
+    versions = with_summary(_history_index(run).versions_for(touched), touched, ["node_id"])
+    needed = versions.where("start IS NULL OR ts >= start").drop("start")
     context = (
-        with_summary(_history_index(run).read_for(touched), touched, ["node_id"])
-        .where("ts >= start")
+        latest_versions(needed, (*PRICE_KEY, "since", "threshold"))
         .withColumn("last_reached", F.lead("ts", _context_rows(run)).over(in_time_order()))
         .where("last_reached IS NULL OR last_reached >= since")
     )

@@ -9,7 +9,7 @@ from wattline.plans.extraction import merge
 from wattline.plans.run import Run
 from wattline.schemas import DATE, DOUBLE, LONG, TEXT, TIME, struct
 from wattline.sources.market_table import MarketTable
-from wattline.streaming.batches import extracted, for_each_batch
+from wattline.streaming.batches import extracted, merging_each_batch
 
 _DAILY_PRICES = struct(
     process=TEXT,
@@ -30,12 +30,13 @@ def upsert_responses(run: Run, landed: DataFrame, every: str | None = None) -> S
         with extracted(run, "upsert", batch, batch_id) as prices:
             merge(run, prices)
 
-    return for_each_batch(run, "upsert", landed, apply, every)
+    return merging_each_batch(run, "upsert", landed, apply, every)
 
 
 def daily_table(run: Run) -> MarketTable:
     """Where `maintain_daily_prices` keeps one row per series and day."""
-    return MarketTable(run.workspace / "daily_prices", _DAILY_PRICES, "op_date", run.prices.layout)
+    folder = run.workspace / "daily_prices"
+    return MarketTable(folder, _DAILY_PRICES, "op_date", run.settings.storage)
 
 
 def maintain_daily_prices(run: Run, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -49,4 +50,4 @@ def maintain_daily_prices(run: Run, raw: DataFrame, every: str | None = None) ->
         merge(run, batch)
         daily_table(run).write(daily_statistics(run.prices.read_beside(keyed_rows(batch))))
 
-    return for_each_batch(run, "daily_prices", raw, apply, every)
+    return merging_each_batch(run, "daily_prices", raw, apply, every)
