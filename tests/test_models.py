@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from tests.builders import seasonal_prices
 from wattline.models import arma, boosting, dependence, isolation, order_statistics, stl
-from wattline.models.window_regression import WindowTask, complete_windows, daily_design
+from wattline.models.window_regression import (
+    WindowTask,
+    complete_windows,
+    daily_design,
+    ridge_weights,
+)
 from wattline.settings import BoostingSettings, DecompositionSettings, ForestSettings
 
 
@@ -178,6 +183,11 @@ def _plain_depths(drawn, rows, depth_left, random):
     return depths
 
 
+def _isolation_scores(x: np.ndarray, n_train: int, chosen: ForestSettings) -> np.ndarray:
+    trees = list(isolation.grow(x[:n_train], range(chosen.trees), chosen))
+    return isolation.scores(trees, x, min(n_train, chosen.sample_size))
+
+
 @pytest.mark.parametrize("sample_size", [32, 4096])
 def test_isolation_scores_agree_with_recursive_trees(sample_size):
     random = np.random.default_rng(5)
@@ -188,17 +198,17 @@ def test_isolation_scores_agree_with_recursive_trees(sample_size):
         for _ in range(1000)
     ]
     expected = 2 ** (-np.mean(depths, axis=0) / isolation.expected_depth(size))
-    actual = isolation.scores(x, 64, ForestSettings(trees=20_000, sample_size=sample_size))
+    actual = _isolation_scores(x, 64, ForestSettings(trees=20_000, sample_size=sample_size))
     np.testing.assert_allclose(actual, expected, atol=0.015)
 
 
 def test_test_rows_do_not_shape_isolation_trees():
     x = np.random.default_rng(6).normal(size=(300, 5))
     chosen = ForestSettings(trees=50, sample_size=128)
-    with_tests = isolation.scores(np.vstack([x, 50 + x]), 300, chosen)
-    np.testing.assert_array_equal(with_tests[:300], isolation.scores(x, 300, chosen))
+    with_tests = _isolation_scores(np.vstack([x, 50 + x]), 300, chosen)
+    np.testing.assert_array_equal(with_tests[:300], _isolation_scores(x, 300, chosen))
     assert with_tests[300:].min() > with_tests[:300].max()
-    assert not np.array_equal(with_tests[:300], isolation.scores(x, 300, replace(chosen, seed=1)))
+    assert not np.array_equal(with_tests[:300], _isolation_scores(x, 300, replace(chosen, seed=1)))
 
 
 def _planted_arma(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,9 +272,11 @@ def test_arma_shocks_and_projections_equal_the_recursion(ma):
         return u, e
 
     np.testing.assert_allclose(model.shocks(x, y), recursion(300)[1], atol=1e-9)
-    projected = model.project(x, y, np.array([100, 200]), steps=24)
+    projected = model.project(model.run(x, y), np.array([100, 200]), steps=24)
     expected = [recursion(known)[0][known : known + 24] for known in (100, 200)]
     np.testing.assert_allclose(projected, expected, atol=1e-9)
+    resumed = model.run(x[50:], y[50:], model.remembered(model.run(x[:50], y[:50])))
+    np.testing.assert_allclose(resumed, np.array(recursion(300))[:, 48:], atol=1e-9)
 
 
 SEQUENCES = {
@@ -284,7 +296,7 @@ def test_partial_autocorrelations_solve_the_yule_walker_equations(x):
         np.linalg.solve(r[np.abs(np.subtract.outer(range(k), range(k)))], r[1 : k + 1])[-1]
         for k in range(1, max_lag + 1)
     ]
-    actual = dependence.partial_autocorrelations(x, max_lag)
+    actual = dependence.partial_autocorrelations(r[1:])
     np.testing.assert_allclose(actual, expected, atol=1e-10)
 
 
@@ -358,4 +370,6 @@ def test_windows_with_a_missing_price_are_not_samples():
 def test_the_daily_window_model_learns_a_weekly_pattern():
     days = seasonal_prices(24 * 70, seed=0, noise=0).reshape(70, 24)
     fitted = np.arange(70) < 56
-    assert WindowTask(days, 7, daily_design).validation_error(fitted, ~fitted) < 1
+    task = WindowTask(days, 7, daily_design, days[fitted].mean(), days[fitted].std())
+    forecast = task.forecast(ridge_weights(task.gram(fitted)), ~fitted)
+    assert np.abs(forecast - days[~fitted]).mean() < 1

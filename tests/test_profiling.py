@@ -111,9 +111,9 @@ def test_each_series_is_tested_for_stationarity_in_time_order(dataset):
 
 def test_each_node_gets_its_partial_autocorrelations(dataset):
     expected = []
-    for node, rows in dataset.sql(DAY_AHEAD_PRICES).to_pandas().groupby("node_id"):
-        n = len(rows)
-        values = dependence.partial_autocorrelations(rows.pml.to_numpy(), min(168, n // 2))
+    correlations = dataset.sql(f"FROM ({profiling_sql.AUTOCORRELATION}) ORDER BY lag_rows")
+    for (node, n), rows in correlations.to_pandas().groupby(["node_id", "n"]):
+        values = dependence.partial_autocorrelations(rows.acf.to_numpy()[: n // 2])
         assert not (np.abs(values) > 1).any()
         for lag, value in enumerate(values, start=1):
             expected.append((node, lag, n, None if np.isnan(value) else value, 1.96 / n**0.5))

@@ -33,10 +33,11 @@ from wattline.sources.folders import materialize
         (features.expanding_folds, 2, 0),
         (features.day_sequences, 2, 0),
         (anomalies.pair_markets, 2, 0),
-        (anomalies.score_same_hour, 2, 1),
-        (anomalies.seasonal_decompose, 2, 1),
-        (profiling.adf_test, 2, 1),
-        (forecasts.sequence_forecast_day_ahead, 2, 1),
+        (anomalies.score_same_hour, 3, 1),
+        (anomalies.seasonal_decompose, 3, 1),
+        (profiling.autocorrelation, 4, 0),
+        (profiling.partial_autocorrelation, 5, 1),
+        (profiling.adf_test, 4, 2),
         (forecasts.boosted_backtest, 3, 1),
     ],
 )
@@ -47,6 +48,12 @@ def test_one_scan_few_shuffles_and_no_join(spark, sample, query, n_shuffles, n_p
     assert not [name for name in names if "Join" in name or "Cartesian" in name]
 
 
+def test_the_sequence_model_reads_its_stored_blocks_twice_and_joins_nothing(spark, sample):
+    names = operators(forecasts.sequence_forecast_day_ahead(spark, sample.path))
+    assert (names.count("Scan"), names.count("Exchange")) == (2, 5)
+    assert not [name for name in names if "Join" in name or "Cartesian" in name]
+
+
 def test_features_from_a_stored_table_take_one_shuffle_and_one_sort(spark):
     clean = materialize(repaired_rows(frame(spark, price_rows([1])), DEFAULTS.repair), "clean")
     names = operators(feature_rows(clean, DEFAULTS.features))

@@ -10,13 +10,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline import queries
-from wattline.errors import InvalidInputError, MissingInputError
-from wattline.plans import anomalies, extraction, forecasting, incremental, preparation, routes
+from wattline.errors import InvalidInputError, MissingInputError, WorkspaceBusyError
+from wattline.plans import (
+    anomalies,
+    extraction,
+    forecast_review,
+    forecasting,
+    incremental,
+    pooled_models,
+    preparation,
+    routes,
+    saved_models,
+    scheduled_loads,
+    stage_csv,
+)
 from wattline.plans.exports import export_alerts, export_forecasts
 from wattline.plans.run import Run, StageReport
-from wattline.schemas import MARKETS
+from wattline.schemas import DAY_AHEAD, MARKETS, REAL_TIME
 from wattline.settings import DEFAULTS, load_settings
 from wattline.sources.dataset import optional_table, read_table, select_prices, stream_table
+from wattline.sources.folders import Location
 from wattline.sources.price_csv import export_prices
 from wattline.streaming import alerts, health, history
 
@@ -56,6 +69,22 @@ def _export_csv(run: Run, args: argparse.Namespace) -> None:
     export_prices(select_prices(stored, nodes=args.nodes), args.path)
 
 
+def _export_stages(run: Run, args: argparse.Namespace) -> list[StageReport]:
+    """Write the repaired history, and the features of each market, as headed CSV."""
+    run.prices.folder.required()
+    return stage_csv.export_stages(run, run.prices.read(), Location(run.spark, args.path))
+
+
+def _import_clean(run: Run, args: argparse.Namespace) -> list[StageReport]:
+    """Build the feature tables from a clean table in headed CSV."""
+    return [stage_csv.import_clean(run, Location(run.spark, args.path))]
+
+
+def _import_features(run: Run, args: argparse.Namespace) -> None:
+    """Take feature tables in from headed CSV, to forecast or to detect on."""
+    stage_csv.import_features(run, Location(run.spark, args.path))
+
+
 def _deliver(run: Run, args: argparse.Namespace) -> None:
     """Write the forecasts or the alerts of the run given by --run-id as headed CSV."""
     run.output(args.name).required()
@@ -84,6 +113,17 @@ def _load(run: Run, args: argparse.Namespace) -> None:
     incremental.load(run, *tables, state.unionByName(incremental.saved_state(run)), args.today)
 
 
+def _work_off(run: Run, args: argparse.Namespace) -> None:
+    """Apply the landed responses that are not yet loaded, day by day, and show the load log."""
+    scheduled_loads.work_off(run, read_table(run.spark, args.data, "landed_responses"))
+    scheduled_loads.load_log(run).orderBy("run_date", "process", ascending=False).show()
+
+
+def _compact(run: Run, _: argparse.Namespace) -> list[StageReport]:
+    """Fold the stored history's change files into its partitions."""
+    return [extraction.compact(run)]
+
+
 def _preprocess(run: Run, args: argparse.Namespace) -> list[StageReport]:
     """Repair the stored history and write the clean table."""
     return [preparation.preprocess(run, args.market)]
@@ -105,6 +145,44 @@ def _forecast(run: Run, args: argparse.Namespace) -> list[StageReport]:
     return [forecasting.forecast(run, horizons)]
 
 
+def _train_pooled(run: Run, _: argparse.Namespace) -> list[StageReport]:
+    """Train, save and test one forecaster per horizon on the day-ahead features of all nodes."""
+    features = preparation.read_features(run, DAY_AHEAD, pooled_models.STAGE)
+    return [pooled_models.train(run, features)]
+
+
+def _forecast_pooled(run: Run, args: argparse.Namespace) -> list[StageReport]:
+    """Publish forecasts for every node from the pooled forecasters of an earlier run."""
+    return [pooled_models.forecast(run, args.models)]
+
+
+def _train_arimax(run: Run, _: argparse.Namespace) -> None:
+    """Fit and save every node's ARIMAX models on the day-ahead features."""
+    features = preparation.read_features(run, DAY_AHEAD, "arimax_training")
+    for horizon in run.settings.horizons:
+        saved_models.fit_arimax(run, features, horizon)
+
+
+def _forecast_arimax(run: Run, args: argparse.Namespace) -> list[StageReport]:
+    """Advance the ARIMAX models of an earlier run over the new hours, and publish forecasts."""
+    return [saved_models.forecast_with_arimax(run, args.models)]
+
+
+def _train_forest(run: Run, _: argparse.Namespace) -> None:
+    """Grow and save every node's isolation trees on the real-time features."""
+    saved_models.fit_forest(run, preparation.read_features(run, REAL_TIME, "forest_training"))
+
+
+def _score_forest(run: Run, args: argparse.Namespace) -> None:
+    """Score real-time hours by the isolation trees of an earlier run."""
+    saved_models.score_with_forest(run, args.models, args.start)
+
+
+def _review(run: Run, _: argparse.Namespace) -> None:
+    """Score the forecasts of every run in the workspace against the stored history."""
+    forecast_review.review(run)
+
+
 def _detect(run: Run, _: argparse.Namespace) -> list[StageReport]:
     """Score the real-time features and publish alerts."""
     return [anomalies.detect(run)]
@@ -148,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         "market": {"choices": MARKETS, "help": "default: all markets"},
         "nodes": {"nargs": "+", "help": "default: all nodes"},
         "horizon": {"choices": [each.name for each in DEFAULTS.horizons], "help": "default: both"},
+        "models": {"required": True, "metavar": "RUN_ID", "help": "the run that saved the models"},
         "every": {"help": "keep running at this interval, such as '5 minutes'"},
     }
 
@@ -166,13 +245,25 @@ def _parser() -> argparse.ArgumentParser:
     add("import-archive", _import_archive, "data")
     add("import-csv", _import_csv, "path")
     add("export-csv", _export_csv, "path", "market", "nodes", "start", "end")
+    add("export-stages", _export_stages, "path")
+    add("import-clean", _import_clean, "path")
+    add("import-features", _import_features, "path")
     add("route", _route, "data", "today", "start", "end", choices=list(ROUTES))
     add("extract", _extract, "data")
     add("load", _load, "data", "today")
+    add("work-off", _work_off, "data")
+    add("compact", _compact)
     add("preprocess", _preprocess, "market")
     add("features", _features, "market")
     add("refresh", _refresh)
     add("forecast", _forecast, "horizon")
+    add("train-pooled", _train_pooled)
+    add("forecast-pooled", _forecast_pooled, "models")
+    add("train-arimax", _train_arimax)
+    add("forecast-arimax", _forecast_arimax, "models")
+    add("train-forest", _train_forest)
+    add("score-forest", _score_forest, "models", "start")
+    add("review", _review)
     add("detect", _detect)
     add("deliver", _deliver, choices=list(PRODUCTS))
     add("stream", _stream, "data", "every", choices=list(STREAMS))
@@ -181,7 +272,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 0 on success, 1 if a stage failed, and 2 if an input is missing or unusable."""
+    """Returns 0, or 1 if a stage failed, 2 for a bad input and 3 while another job is writing."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattline").setLevel(logging.INFO)
@@ -192,4 +283,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MissingInputError, InvalidInputError) as error:
         log.error("%s", error)
         return 2
+    except WorkspaceBusyError as error:
+        log.error("%s", error)
+        return 3
     return 0 if all(report.succeeded for report in reports or ()) else 1

@@ -10,6 +10,7 @@ from numpy.polynomial.polynomial import polyval
 
 _MIN_VALUES = 4
 _CANCELLATION = 1e-4
+_REGRESSION_ROWS = 8192
 
 # A column is taken to be explained by others once less than this share of its length is left.
 _RELATIVE_NOISE = 1e-10
@@ -60,17 +61,13 @@ def _autocovariances(deviations: np.ndarray, max_lag: int) -> np.ndarray:
     return np.correlate(padded, deviations) / len(deviations)
 
 
-def autocorrelations(x: np.ndarray, max_lag: int) -> np.ndarray:
-    """Lags 1 to `max_lag`, about the one overall mean; NaN for a constant sequence."""
-    covariances = _autocovariances(_centred(x), max_lag)
-    return covariances[1:] / (covariances[0] or np.nan)
+def partial_autocorrelations(r: np.ndarray) -> np.ndarray:
+    """From the autocorrelations at lags 1, 2..., each order's last Yule-Walker coefficient.
 
-
-def partial_autocorrelations(x: np.ndarray, max_lag: int) -> np.ndarray:
-    """The last Yule-Walker coefficient of each order, by the Durbin-Levinson recursion."""
-    r = autocorrelations(x, max_lag)
-    partial, coefficients, unexplained = np.empty(max_lag), np.empty(0), 1.0
-    for k in range(max_lag):
+    This is the Durbin-Levinson recursion.
+    """
+    partial, coefficients, unexplained = np.empty(len(r)), np.empty(0), 1.0
+    for k in range(len(r)):
         partial[k] = (r[k] - coefficients[::-1] @ r[:k]) / unexplained
         coefficients = np.append(coefficients - partial[k] * coefficients[::-1], partial[k])
         unexplained *= 1 - partial[k] ** 2
@@ -79,11 +76,36 @@ def partial_autocorrelations(x: np.ndarray, max_lag: int) -> np.ndarray:
 
 def augmented_dickey_fuller(x: np.ndarray) -> Verdict:
     """Unit-root test with a constant. A small p-value says that the level reverts."""
-    n = len(x)
-    if n < _MIN_VALUES:
+    if len(x) < _MIN_VALUES:
         return Verdict()
-    max_order = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
-    nested = _difference_regression(x, max_order)
+    order, mean = adf_max_order(len(x)), x.mean()
+    starts = range(0, len(x), _REGRESSION_ROWS)
+    blocks = (x[start : start + _REGRESSION_ROWS + order + 1] for start in starts)
+    factors = np.array([regression_factor(block, mean, order) for block in blocks])
+    return adf_from_factors(factors, x[: order + 1], mean, len(x))
+
+
+def adf_max_order(n: int) -> int:
+    """The most earlier steps that the test of `n` values tries."""
+    return max(min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2), 0)
+
+
+def regression_factor(x: np.ndarray, mean: float, order: int) -> np.ndarray:
+    """All that the test needs of a stretch of values: a triangular root of its Gram matrix.
+
+    Stacking such roots adds up their Gram matrices, without losing half the digits by squaring.
+    """
+    square = np.zeros((order + 3, order + 3))
+    return np.linalg.qr(np.vstack([_regression_rows(x, mean, order), square]), mode="r")
+
+
+def adf_from_factors(factors: np.ndarray, head: np.ndarray, mean: float, n: int) -> Verdict:
+    """The test of `n` values, from the `regression_factor` of each block at the greatest order.
+
+    A lower order can also use the steps within `head`, the values before that one's first row.
+    """
+    max_order = adf_max_order(n)
+    nested = None if n < _MIN_VALUES else _full_rank_factor(factors.reshape(-1, max_order + 3))
     if nested is None:
         return Verdict()
     # The last column holds what each further regressor explains, so one factorisation gives the
@@ -91,7 +113,8 @@ def augmented_dickey_fuller(x: np.ndarray) -> Verdict:
     unexplained = np.cumsum(nested[::-1, -1] ** 2)[::-1][2:]
     aic = (n - 1 - max_order) * np.log(unexplained) + 2 * np.arange(max_order + 1)
     order = int(aic.argmin())
-    chosen = _difference_regression(x, order)
+    rows = [nested[:, [*range(order + 2), -1]], _regression_rows(head, mean, order)]
+    chosen = _full_rank_factor(np.vstack(rows))
     if chosen is None:
         return Verdict()
     of_level = np.linalg.inv(chosen[:-1, :-1])[1]
@@ -100,12 +123,18 @@ def augmented_dickey_fuller(x: np.ndarray) -> Verdict:
     return Verdict(order, statistic, adf_p_value(statistic))
 
 
-def _difference_regression(x: np.ndarray, order: int) -> np.ndarray | None:
-    """Triangular factor of [1, level, `order` earlier steps, step]; None if singular or exact."""
+def _regression_rows(x: np.ndarray, mean: float, order: int) -> np.ndarray:
+    """Per step that has enough before it: 1, the level, `order` earlier steps, and itself."""
+    if len(x) < order + 2:
+        return np.zeros((0, order + 3))
     steps = sliding_window_view(np.diff(x), order + 1)
-    levels = _centred(x)[order:-1]
-    columns = np.column_stack([np.ones(len(levels)), levels, steps[:, :-1][:, ::-1], steps[:, -1]])
-    factor = np.linalg.qr(columns, mode="r")
+    levels = x[order:-1] - mean
+    return np.column_stack([np.ones(len(levels)), levels, steps[:, :-1][:, ::-1], steps[:, -1]])
+
+
+def _full_rank_factor(rows: np.ndarray) -> np.ndarray | None:
+    """The triangular factor; None if the regression is singular or exact."""
+    factor = np.linalg.qr(rows, mode="r")
     independent = np.abs(factor.diagonal()) > _RELATIVE_NOISE * np.linalg.norm(factor, axis=0)
     return factor if independent.all() else None
 

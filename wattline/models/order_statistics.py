@@ -55,13 +55,24 @@ def _windows(values: np.ndarray, starts: np.ndarray, size: int):
         yield some, _SortedWindows(values[some[0] : some[-1] + size], some - some[0], size)
 
 
-def trailing_median(values: np.ndarray, size: int, min_values: int) -> np.ndarray:
-    """For each value, the median of the up to `size` before it; NaN with under `min_values`."""
+def trailing_median(
+    values: np.ndarray, size: int, min_values: int, slots: np.ndarray | None = None
+) -> np.ndarray:
+    """For each value, the median of the up to `size` before it; NaN with under `min_values`.
+
+    Given their rising `slots`, the values in between are interpolated. Of a gap, however long, only
+    the last `size` slots are ever built.
+    """
+    places = np.arange(len(values))
+    if slots is not None and len(slots):
+        counts = np.diff(slots, prepend=slots[0] - 1).clip(max=size + 1)
+        places = counts.cumsum() - 1
+        values = np.interp((slots - places).repeat(counts) + np.arange(counts.sum()), slots, values)
     padded = np.concatenate([np.full(size, np.nan), values])
     medians = np.empty(len(values))
-    for starts, windows in _windows(padded, np.arange(len(values)), size):
+    for starts, windows in _windows(padded, places, size):
         medians[starts] = np.where(windows.counts >= min_values, windows.median(), np.nan)
-    return medians
+    return medians[places]
 
 
 def median_and_deviation(

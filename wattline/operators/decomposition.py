@@ -1,40 +1,45 @@
-"""Trend and daily and weekly seasons of one market's log prices, node by node."""
+"""Trend and daily and weekly seasons of one market's log prices, node by node.
+
+Only real rows are shuffled. The hours between them are interpolated inside the tasks, block by
+block, so neither a long series nor a stray time far from the others can exhaust one.
+"""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline import schemas
 from wattline.functions.numeric import signed_log
-from wattline.functions.times import day_of
+from wattline.functions.times import HOURS_PER_WEEK, clock_hour, day_of
 from wattline.models import stl
-from wattline.models.order_statistics import trailing_median
-from wattline.operators.grid import interpolated_grid
-from wattline.operators.partitioning import spread
+from wattline.models.order_statistics import median_and_deviation, trailing_median
+from wattline.operators.blocks import copied_to_blocks, numbered, overlapping_blocks
+from wattline.operators.grid import slots_before, with_interpolated, with_slots
+from wattline.operators.partitioning import by_node, in_time_order, spread, whole
+from wattline.operators.robust_scale import is_warmed_up
 from wattline.operators.series import Series, per_series
-from wattline.schemas import DOUBLE, TIME
-from wattline.settings import DecompositionSettings
+from wattline.schemas import DOUBLE, INT, LONG, TIME
+from wattline.settings import AnomalySettings, DecompositionSettings
 
 PARTS = ("trend", "season_24", "season_168", "remainder")
 
+_BLOCK = ("node_id", "block")
+_SEASONS = PARTS[1:3]
 _COMPONENTS = schemas.struct(ts=TIME, y=DOUBLE, **dict.fromkeys(PARTS[:-1], DOUBLE))
-_BASELINE = schemas.struct(ts=TIME, pml=DOUBLE, y=DOUBLE, trend=DOUBLE, season=DOUBLE)
+_SEASON_VALUES = schemas.struct(season=INT, phase=INT, value=DOUBLE, weight=LONG)
+_RESIDUALS = schemas.struct(
+    ts=TIME, **dict.fromkeys(("pml", "y", "trend", "season", "resid", "resid_mad"), DOUBLE)
+)
 
 
 def components(prices: DataFrame, settings: DecompositionSettings) -> DataFrame:
     """Split each grid hour's `y` into four parts that sum to it. Short histories give no rows."""
-
-    def split(series: Series) -> Series | None:
-        if len(series["y"]) < settings.min_hours:
-            return None
-        return series | dict(zip(PARTS, stl.decompose(series["y"], settings)))
-
-    grid = _grids(prices).where("y IS NOT NULL").select("node_id", "ts", "y")
-    return per_series(grid, ["node_id"], split, _COMPONENTS).withColumn(
-        "remainder", F.expr("y - trend - season_24 - season_168")
-    )
+    split = partial(_decomposed, settings=settings)
+    parts = per_series(_fitting_blocks(prices, settings), _BLOCK, split, _COMPONENTS, "hour")
+    return parts.drop("block").withColumn("remainder", F.expr("y - trend - season_24 - season_168"))
 
 
 def variance_shares(parts: DataFrame) -> DataFrame:
@@ -44,46 +49,125 @@ def variance_shares(parts: DataFrame) -> DataFrame:
     return parts.groupBy("node_id").agg(F.count("*").alias("n"), total.alias("y_variance"), *shares)
 
 
-def seasonal_baseline(
+def fitted_templates(
     prices: DataFrame, settings: DecompositionSettings, fit_before: date | None = None
 ) -> DataFrame:
-    """What each price row's `y` was expected to be: a `trend` plus a `season`.
+    """Per node, the median of each fitted season at every `clock_hour` of its cycle, as arrays.
 
-    The season is the typical value of the two fitted seasons at that hour of the week, learned
-    before `fit_before` or else on all history. The fitted trend would look ahead, so the median of
-    the preceding week takes its place. Nodes with too little history to learn from give no rows.
+    They are learned before `fit_before`, or else on all history. Nodes with too little history to
+    learn from give no rows.
     """
+    periods = settings.daily.period, settings.weekly.period
+
+    def season_values(block: Series) -> Series:
+        parts, columns = _decomposed(block, settings), []
+        hours = parts["ts"].astype("datetime64[h]").astype(np.int64)
+        for number, (name, period) in enumerate(zip(_SEASONS, periods, strict=True)):
+            phases, values, weights = hours % period, parts[name], np.ones(len(hours), np.int64)
+            # A median may stand for its values if they are all there is, or all equal.
+            if len(hours) == block["n_hours"][0] or not values.any():
+                values = _typical_cycle(values, period)
+                phases, weights = phases[:period], np.bincount(phases)[phases[:period]]
+            columns.append((np.full(len(values), number), phases, values, weights))
+        return dict(zip(_SEASON_VALUES.names, map(np.concatenate, zip(*columns))))
+
+    def cycle(number: int) -> Column:
+        entries = F.collect_list(F.when(F.col("season") == number, F.struct("phase", "typical")))
+        return F.sort_array(entries)["typical"]
+
+    blocks = _fitting_blocks(prices, settings, fit_before)
+    return (
+        by_node(per_series(blocks, _BLOCK, season_values, _SEASON_VALUES, "hour"))
+        .groupBy("node_id", "season", "phase")
+        .agg(F.percentile("value", 0.5, F.col("weight")).alias("typical"))
+        .groupBy("node_id")
+        .agg(*(cycle(number).alias(name) for number, name in enumerate(_SEASONS)))
+    )
 
-    def expect(series: Series) -> Series | None:
-        y, on_grid = series["y"], series["on_grid"]
-        learned = series["in_fit"] & ~np.isnan(y)
-        if learned.sum() < settings.min_hours:
-            return None
-        _, daily, weekly = stl.decompose(y[learned], settings)
-        hours = series["ts"].astype("datetime64[h]").astype(np.int64)
-        hours -= hours[learned][0]
-        season = _typical_cycle(daily, settings.daily.period).take(hours, mode="wrap")
-        season += _typical_cycle(weekly, settings.weekly.period).take(hours, mode="wrap")
-        trend = np.full(len(y), np.nan)
-        trend[on_grid] = trailing_median(
-            y[on_grid], settings.weekly.period, settings.min_trend_values
-        )
-        expected = series | {"trend": trend, "season": season}
-        return {name: expected[name][~series["inserted"]] for name in _BASELINE.names}
 
-    in_fit = F.lit(True) if fit_before is None else day_of() < F.lit(fit_before)
-    grid = _grids(prices).withColumn("in_fit", in_fit)
-    return per_series(grid, ["node_id"], expect, _BASELINE)
+def residuals(prices: DataFrame, templates: DataFrame, settings: AnomalySettings) -> DataFrame:
+    """What `trend` and `season` leave of each row's `y`, as `resid`, with its rolling MAD.
+
+    The season is that of the node's `fitted_templates`. The fitted trend would look ahead, so the
+    median of the preceding week of the grid takes its place.
+    """
+    scale, fit = settings.scale, settings.decomposition
+    week, order = fit.weekly.period, in_time_order()
+
+    def measure(block: Series) -> Series:
+        y, on_grid = block["y"], block["on_grid"]
+        trend, slots = np.full(len(y), np.nan), block["slot"][on_grid]
+        trend[on_grid] = trailing_median(y[on_grid], week, fit.min_trend_values, slots)
+        resid = y - trend - block["season"]
+        padded = np.concatenate([np.full(scale.window, np.nan), resid])
+        _, mad = median_and_deviation(padded, block["warmed_up"], scale.window, scale.min_values)
+        measured = block | {"trend": trend, "resid": resid, "resid_mad": mad}
+        return {name: measured[name][~block["is_copy"]] for name in _RESIDUALS.names}
+
+    # A row enters the trend of the next week's worth of rows on the grid, and each of those enters
+    # the scale of one more window.
+    last_position = F.max("position").over(whole(order))
+    last_trend = F.expr(f"lead(if(on_grid, position, NULL), {week}) IGNORE NULLS").over(order)
+    reach = F.least(last_trend + scale.window, last_position) - F.col("position")
+    daily, weekly = (F.get(name, F.pmod(clock_hour(), F.size(name))) for name in _SEASONS)
+    rows = (
+        numbered(with_interpolated(prices.select("node_id", "ts", "pml")))
+        .withColumn("reach", reach)
+        .join(templates, "node_id")
+        .withColumn("season", daily + weekly)
+        .drop(*_SEASONS)
+    )
+    blocks = overlapping_blocks(rows, scale.block_rows, F.col("reach"))
+    blocks = blocks.withColumn("warmed_up", is_warmed_up(scale)).drop("reach", "position")
+    return per_series(blocks.repartition(*_BLOCK), _BLOCK, measure, _RESIDUALS).drop("block")
+
+
+def _fitting_blocks(
+    prices: DataFrame, settings: DecompositionSettings, before: date | None = None
+) -> DataFrame:
+    """The known `y` that shape each block and its margins, by `hour` since the node's first one."""
+    order, slot = in_time_order(), F.col("slot")
+    is_known = F.col("on_grid") & F.col("pml").isNotNull()
+    first = F.min(F.when(is_known, slot)).over(whole(order))
+    end = F.max(slot).over(whole(order)) + 1
+    if before is not None:
+        end = F.least(end, slots_before(F.col("first_ts"), before))
+    known = (
+        with_slots(prices, ["node_id"])
+        .withColumns({"hour": slot - first, "n_hours": end - first})
+        .where(is_known & (F.col("n_hours") >= settings.min_hours))
+        .withColumn("since", F.lag("hour", default=0).over(order))
+        .withColumn("until", F.lead("hour").over(order))
+        .where("since < n_hours")
+    )
+    margin = settings.margin_weeks * HOURS_PER_WEEK
+    blocks = copied_to_blocks(
+        known,
+        F.greatest(F.col("since") - margin, F.lit(0)),
+        F.least(F.col("until") + margin, F.col("n_hours") - 1),
+        settings.block_weeks * HOURS_PER_WEEK,
+    )
+    y = signed_log(F.col("pml")).alias("y")
+    return spread(blocks.select(*_BLOCK, "ts", "hour", "n_hours", y), _BLOCK)
 
 
-def _grids(prices: DataFrame) -> DataFrame:
-    return interpolated_grid(spread(prices), keep_series_together=True)
+def _decomposed(block: Series, settings: DecompositionSettings) -> Series:
+    """The parts of a block's own grid hours. Within a gap `y` is a line, which is all trend."""
+    size, margin = settings.block_weeks * HOURS_PER_WEEK, settings.margin_weeks * HOURS_PER_WEEK
+    known, start = block["hour"], block["block"] * size
+    hours = np.arange(max(start - margin, 0), min(start + size + margin, block["n_hours"][0]))
+    y = np.interp(hours, known, block["y"])
+    has_bend = ((known > hours[0]) & (known < hours[-1])).any()
+    parts = stl.decompose(y, settings) if has_bend else (y, np.zeros_like(y), np.zeros_like(y))
+    ts = block["ts"][0] + (hours - known[0]).astype("timedelta64[h]")
+    own = hours // size == block["block"]
+    return {name: values[own] for name, values in zip(_COMPONENTS.names, (ts, y, *parts))}
 
 
 def _typical_cycle(values: np.ndarray, period: int) -> np.ndarray:
-    """The median at each position of the cycle."""
+    """The median at each position of the cycle that the values reach."""
     padded = np.concatenate([values, np.full(-len(values) % period, np.nan)])
-    return np.nanmedian(padded.reshape(-1, period), axis=0)
+    return np.nanmedian(padded.reshape(-1, period)[:, : len(values)], axis=0)
 
 
 def median_templates(prices: DataFrame) -> DataFrame:

@@ -1,55 +1,85 @@
 """How each price series depends on its own past: correlograms and stationarity tests.
 
 These need up to 168 lags of every price. As window columns they would make each row that much
-wider, so each series is sent to NumPy once instead.
+wider, so a series is cut into overlapping blocks instead. Each block is reduced to a few sums, and
+only those meet.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wattline import schemas
+from wattline.functions.numeric import finite
 from wattline.models import dependence
-from wattline.operators.partitioning import in_time_order
+from wattline.operators.blocks import numbered, overlapping_blocks
+from wattline.operators.partitioning import in_time_order, spread, whole
 from wattline.operators.series import Series, per_series
 from wattline.schemas import DOUBLE, INT, LONG, SERIES, TEXT
 
 SEASONAL_LAGS = (24, 168)
+BLOCK_ROWS = 8192
 
 # A normal deviate that is exceeded, in either direction, 5% of the time.
 _Z_95 = 1.96
 
+_REDUCED_BLOCK = schemas.struct(
+    n=LONG, mean=DOUBLE, head=ArrayType(DOUBLE), factor=ArrayType(DOUBLE)
+)
+
 
 def _present(values: np.ndarray) -> np.ndarray:
     return values[~np.isnan(values)]
 
 
-def _correlogram(
-    prices: DataFrame, name: str, correlate: Callable[[np.ndarray], np.ndarray]
+def autocorrelations(
+    prices: DataFrame, max_lag: int = 168, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    def of_node(series: Series) -> Series:
-        values = correlate(series["pml"])
-        return {"lag_rows": np.arange(1, len(values) + 1), "n": len(series["pml"]), name: values}
+    """Per node of one market and lag, the autocorrelation and its 95% significance `band`.
+
+    It is null for a node whose prices are all equal.
+    """
+    # Measuring from the first price makes the deviations of equal prices exactly zero.
+    series = whole(in_time_order())
+    centred = {"d": F.col("d") - F.avg("d").over(series), "n": F.count("*").over(series)}
+    priced = numbered(prices.where(F.col("pml").isNotNull()))
+    rows = priced.withColumn("d", F.col("pml") - F.first("pml").over(series)).withColumns(centred)
+
+    key, is_own, lag = ["node_id", "block"], ~F.col("is_copy"), F.col("lag_rows")
+    blocks = spread(overlapping_blocks(rows.where("n > 1"), block_rows, max_lag), key)
+    packed = blocks.groupBy(*key, "n").agg(
+        F.sort_array(F.collect_list(F.struct("position", "d")), False)["d"].alias("newest_first"),
+        F.count_if(is_own).alias("n_own"),
+        F.sum(F.when(is_own, F.col("d") * F.col("d"))).alias("scatter"),
+    )
+    n_pairs = F.greatest(F.least("n_own", F.size("newest_first") - lag), F.lit(0)).cast("int")
+    later, earlier = (F.slice("newest_first", start, n_pairs) for start in (F.lit(1), lag + 1))
+    products = F.zip_with(later, earlier, lambda one, other: one * other)
+    total = F.sum(F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product))
+    lags = F.sequence(F.lit(1), F.least(F.col("n") - 1, F.lit(max_lag)).cast("int"))
+    return (
+        packed.withColumn("lag_rows", F.explode(lags))
+        .groupBy("node_id", "lag_rows", "n")
+        .agg(finite(F.try_divide(total, F.sum("scatter"))).alias("acf"))
+        .withColumn("band", _Z_95 / F.sqrt("n"))
+    )
 
-    priced = prices.where(F.col("pml").isNotNull()).select("node_id", "ts", "pml")
-    output = schemas.struct(lag_rows=INT, n=LONG, **{name: DOUBLE})
-    return per_series(priced, ["node_id"], of_node, output).withColumn("band", _Z_95 / F.sqrt("n"))
 
+def partial_autocorrelations(prices: DataFrame, max_lag: int = 168) -> DataFrame:
+    """As `autocorrelations`, with the effect of all shorter lags removed.
 
-def autocorrelations(prices: DataFrame, max_lag: int = 168) -> DataFrame:
-    """Per node of one market and lag, the autocorrelation and its 95% significance `band`."""
-    return _correlogram(
-        prices, "acf", lambda x: dependence.autocorrelations(x, min(max_lag, len(x) - 1))
-    )
+    Only a node's autocorrelations reach Python, not its prices.
+    """
 
+    def of_node(series: Series) -> Series:
+        return series | {"pacf": dependence.partial_autocorrelations(series["acf"])}
 
-def partial_autocorrelations(prices: DataFrame, max_lag: int = 168) -> DataFrame:
-    """As `autocorrelations`, with the effect of all shorter lags removed."""
-    return _correlogram(
-        prices, "pacf", lambda x: dependence.partial_autocorrelations(x, min(max_lag, len(x) // 2))
-    )
+    output = schemas.struct(lag_rows=INT, n=LONG, pacf=DOUBLE, band=DOUBLE)
+    correlations = autocorrelations(prices, max_lag).where("2 * lag_rows <= n")
+    return per_series(correlations, ["node_id"], of_node, output, order="lag_rows")
 
 
 def with_seasonal_differences(clean: DataFrame, lags: Sequence[int] = SEASONAL_LAGS) -> DataFrame:
@@ -61,16 +91,35 @@ def with_seasonal_differences(clean: DataFrame, lags: Sequence[int] = SEASONAL_L
     return clean.select("process", "node_id", "ts", "pml").withColumns(changes)
 
 
-def unit_root_tests(clean: DataFrame) -> DataFrame:
-    """The augmented Dickey-Fuller test of every series, with its lag order chosen by AIC."""
-
-    def test(series: Series) -> Series:
-        x = _present(series["pml"])
-        verdict = dependence.augmented_dickey_fuller(x)
-        return {"n": len(x), "used_lag": verdict.lags, **verdict._asdict()}
-
+def unit_root_tests(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The augmented Dickey-Fuller test of every series, with its lag order chosen by AIC.
+
+    No task holds a series' regression: each block gives one small matrix, and these are combined.
+    """
+
+    def reduce_block(block: Series) -> Series:
+        n, mean = block["n"][0], block["mean"][0]
+        order = dependence.adf_max_order(n)
+        x = block["pml"][max(block["is_copy"].sum() - order - 1, 0) :]
+        factor = dependence.regression_factor(x, mean, order)
+        return {"n": n, "mean": mean, "head": [x[: order + 1]], "factor": [factor.ravel()]}
+
+    def test(blocks: Series) -> Series:
+        n, mean, head = blocks["n"][0], blocks["mean"][0], max(blocks["head"], key=len)
+        verdict = dependence.adf_from_factors(blocks["factor"], head, mean, n)
+        return {"n": n, "used_lag": verdict.lags, **verdict._asdict()}
+
+    series = whole(in_time_order(SERIES))
+    totals = {"n": F.count("pml").over(series), "mean": F.avg("pml").over(series)}
+    priced = clean.withColumns(totals).where("pml IS NOT NULL OR n = 0")
+    enough_rows = F.ceil(12 * (F.col("n") / 100) ** 0.25) + 2
+    blocks = overlapping_blocks(numbered(priced, SERIES), block_rows, enough_rows)
+    blocks = blocks.select(*SERIES, "block", "ts", "pml", "is_copy", *totals)
+    reduced = per_series(
+        blocks.repartition(*SERIES, "block"), [*SERIES, "block"], reduce_block, _REDUCED_BLOCK
+    )
     output = schemas.struct(n=LONG, used_lag=INT, statistic=DOUBLE, p_value=DOUBLE)
-    tests = per_series(clean.select(*SERIES, "ts", "pml"), SERIES, test, output)
+    tests = per_series(reduced, SERIES, test, output, order="block")
     return tests.select("process", "node_id", *output.names)
 
 

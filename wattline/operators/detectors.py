@@ -5,22 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline import schemas
 from wattline.functions.numeric import row_median
-from wattline.models import isolation
-from wattline.operators.decomposition import seasonal_baseline
-from wattline.operators.features import RATIO_INPUTS, with_ratios
-from wattline.operators.partitioning import in_time_order, spread
+from wattline.operators import decomposition, forest
+from wattline.operators.partitioning import in_time_order
 from wattline.operators.robust_scale import scale_of, scaled, with_rolling_mad
-from wattline.operators.samples import IN_TRAINING
-from wattline.operators.series import Series, per_series
-from wattline.settings import CYCLIC_INPUTS, AnomalySettings, ForestSettings, Settings
+from wattline.settings import AnomalySettings, Settings
 
 RULE_DETECTORS = ("same_hour", "seasonal_naive")
 DETECTORS = ("same_hour", "isolation_forest", "seasonal_naive", "decomposition")
 
-_FOREST_SCORES = schemas.struct(ts=schemas.TIME, n_train=schemas.LONG, score=schemas.DOUBLE)
-
 
 def _with_expectations(prices: DataFrame, settings: AnomalySettings) -> DataFrame:
     """Add what each rule-based detector expects the price to be, as `<detector>_expected`."""
@@ -36,11 +29,12 @@ def _with_expectations(prices: DataFrame, settings: AnomalySettings) -> DataFram
 
 def _scored(rows: DataFrame, settings: AnomalySettings) -> DataFrame:
     """Add the rolling `scale` of `resid`, and the size of `resid` in that scale as `score`."""
-    return (
-        with_rolling_mad(rows, ["resid"], settings.scale)
-        .withColumns({"scale": scale_of("resid"), "score": F.abs(scaled("resid"))})
-        .drop("resid_median", "resid_mad")
-    )
+    return _in_scale(with_rolling_mad(rows, ["resid"], settings.scale))
+
+
+def _in_scale(measured: DataFrame) -> DataFrame:
+    scores = {"scale": scale_of("resid"), "score": F.abs(scaled("resid"))}
+    return measured.withColumns(scores).drop("resid_median", "resid_mad")
 
 
 def _residual(detector: str) -> Column:
@@ -70,32 +64,9 @@ def seasonal_naive_scores(prices: DataFrame, settings: AnomalySettings, *kept: s
 def decomposition_scores(
     prices: DataFrame, settings: AnomalySettings, fit_before: date | None = None
 ) -> DataFrame:
-    """Score the part of the log price that neither the trailing trend nor the seasons explain."""
-    baseline = seasonal_baseline(prices, settings.decomposition, fit_before)
-    return _scored(baseline.withColumn("resid", F.expr("y - trend - season")), settings)
-
-
-def isolation_scores(features: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Score how rare an hour's ratios and calendar terms are among its node's training rows."""
-
-    def score_node(series: Series) -> Series | None:
-        n_train = int(series["trains"].sum())
-        if n_train < 2:
-            return None
-        scores = isolation.scores(series["inputs"], n_train, settings)
-        return {"ts": series["ts"], "n_train": n_train, "score": scores}
-
-    rows = (
-        with_ratios(features)
-        .where("complete")
-        .select(
-            "node_id",
-            "ts",
-            F.array(*RATIO_INPUTS, *CYCLIC_INPUTS).alias("inputs"),
-            F.expr(IN_TRAINING).alias("trains"),
-        )
-    )
-    return per_series(spread(rows), ["node_id"], score_node, _FOREST_SCORES)
+    """Score what neither the trailing trend nor the seasons explain. `prices` is read twice."""
+    templates = decomposition.fitted_templates(prices, settings.decomposition, fit_before)
+    return _in_scale(decomposition.residuals(prices, templates, settings))
 
 
 def with_rule_scores(hours: DataFrame, settings: AnomalySettings) -> DataFrame:
@@ -111,8 +82,9 @@ def with_fitted_scores(hours: DataFrame, features: DataFrame, settings: Settings
     """Add the scores of the two detectors that are fitted, on training rows of `features` only."""
     key, test_start = ["node_id", "ts"], settings.features.test_start
     prices = features.select(*key, "pml")
+    trees = forest.grow_trees(features, settings.anomaly.forest)
     fitted = {
-        "isolation_forest": isolation_scores(features, settings.anomaly.forest),
+        "isolation_forest": forest.tree_scores(trees, features),
         "decomposition": decomposition_scores(prices, settings.anomaly, test_start),
     }
     for name, scores in fitted.items():

@@ -51,55 +51,69 @@ def series_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
-def interpolated_grid(prices: DataFrame, keep_series_together: bool = False) -> DataFrame:
+def with_interpolated(prices: DataFrame) -> DataFrame:
+    """One market's rows `with_slots` and the `y` of `interpolated_grid`. No hour is inserted."""
+    y = F.when(F.col("on_grid"), _y_at(F.col("slot"))).alias("y")
+    return _with_anchors(prices).select(*prices.columns, "slot", "on_grid", y)
+
+
+def interpolated_grid(prices: DataFrame) -> DataFrame:
     """Fill one market's series out to their grids, with `y` the interpolated signed log price.
 
     Gaps are bridged linearly, the last known value is carried forward, and hours before the first
     price stay null. Rows that are not `on_grid` are kept, without a `y`, and fill nothing.
 
-    A gap of any length is filled in pieces. These are dealt out to all tasks, unless the next step
-    needs the series where they are.
+    A gap of any length is filled in pieces, which are dealt out to all tasks.
     """
-    order = in_time_order()
-    known = F.col("on_grid") & F.col("pml").isNotNull()
-    anchors = {
-        "known_slot": F.when(known, F.col("slot")),
-        "known_y": F.when(known, signed_log(F.col("pml"))),
-    }
-    surroundings = {"next_elapsed": F.lead("elapsed").over(order)}
-    for part in ("slot", "y"):
-        surroundings[f"{part}_before"] = F.last(f"known_{part}", True).over(so_far(order))
-        surroundings[f"{part}_after"] = F.expr(f"lead(known_{part}) IGNORE NULLS").over(order)
-
     # Every row stands for itself and for the grid hours that are missing before the next row.
     last_hour = F.coalesce(quotient(F.col("next_elapsed") - 1, MICROS_PER_HOUR), "slot")
     in_pieces = (
-        with_slots(prices, ["node_id"])
-        .withColumns(anchors)
-        .withColumns(surroundings)
+        _with_anchors(prices)
         .withColumn("piece", F.explode(F.sequence("slot", last_hour, F.lit(_PIECE_HOURS))))
+        .withColumn("stretch", quotient(F.col("piece"), _PIECE_HOURS))
     )
-    if not keep_series_together:
-        stretch = quotient(F.col("piece"), _PIECE_HOURS)
-        in_pieces = spread(in_pieces.withColumn("stretch", stretch), ["node_id", "stretch"])
-    piece_end = F.least(F.col("piece") + _PIECE_HOURS - 1, last_hour)
-    filled = in_pieces.withColumn("hour", F.explode(F.sequence("piece", piece_end)))
+    hours = F.sequence("piece", F.least(F.col("piece") + _PIECE_HOURS - 1, last_hour))
+    filled = spread(in_pieces, ["node_id", "stretch"]).withColumn("hour", F.explode(hours))
 
-    hour, y_before = F.col("hour"), F.col("y_before")
+    hour = F.col("hour")
     inserted = hour > F.col("slot")
     on_grid = inserted | F.col("on_grid")
-    progress = (hour - F.col("slot_before")) / (F.col("slot_after") - F.col("slot_before"))
-    y = F.coalesce(y_before + (F.col("y_after") - y_before) * progress, y_before)
     return filled.select(
         "node_id",
         F.when(inserted, add_hours(F.col("first_ts"), hour)).otherwise(F.col("ts")).alias("ts"),
         F.when(~inserted, F.col("pml")).alias("pml"),
-        F.when(on_grid, y).alias("y"),
+        F.when(on_grid, _y_at(hour)).alias("y"),
         inserted.alias("inserted"),
         on_grid.alias("on_grid"),
     )
 
 
+def _with_anchors(prices: DataFrame) -> DataFrame:
+    """Add the slots, the next row's time, and the nearest known values on either side."""
+    order = in_time_order()
+    known = F.col("on_grid") & F.col("pml").isNotNull()
+    anchors = {
+        "known_slot": F.when(known, F.col("slot")),
+        "known_y": F.when(known, signed_log(F.col("pml"))),
+    }
+    surroundings = {"next_elapsed": F.lead("elapsed").over(order)}
+    for part in ("slot", "y"):
+        surroundings[f"{part}_before"] = F.last(f"known_{part}", True).over(so_far(order))
+        surroundings[f"{part}_after"] = F.expr(f"lead(known_{part}) IGNORE NULLS").over(order)
+    return with_slots(prices, ["node_id"]).withColumns(anchors).withColumns(surroundings)
+
+
+def _y_at(hour: Column) -> Column:
+    y_before = F.col("y_before")
+    progress = (hour - F.col("slot_before")) / (F.col("slot_after") - F.col("slot_before"))
+    return F.coalesce(y_before + (F.col("y_after") - y_before) * progress, y_before)
+
+
+def slots_before(first_ts: Column, day: date) -> Column:
+    """How many hours of the grid that starts at `first_ts` are earlier than `day`."""
+    return pieces(micros_between(first_ts, F.lit(day).cast("timestamp_ntz")), MICROS_PER_HOUR)
+
+
 def interpolated_hours(prices: DataFrame, before: date | None = None) -> DataFrame:
     """Per node, how many grid hours `interpolated_grid` gives a value, without building them.
 
@@ -108,7 +122,6 @@ def interpolated_hours(prices: DataFrame, before: date | None = None) -> DataFra
     first_priced = F.min(F.when(F.col("on_grid") & F.col("pml").isNotNull(), F.col("slot")))
     end = F.max("slot") + 1
     if before is not None:
-        reach = micros_between(F.min("ts"), F.lit(before).cast("timestamp_ntz"))
-        end = F.least(end, pieces(reach, MICROS_PER_HOUR))
+        end = F.least(end, slots_before(F.min("ts"), before))
     available = F.greatest(end - first_priced, F.lit(0))
     return with_slots(prices, ["node_id"]).groupBy("node_id").agg(available.alias("available"))

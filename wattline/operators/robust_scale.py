@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from wattline import schemas
 from wattline.functions.numeric import TOLERANCE
 from wattline.models.order_statistics import median_and_deviation
+from wattline.operators.blocks import numbered, overlapping_blocks
 from wattline.operators.partitioning import in_time_order
 from wattline.settings import ScaleSettings
 
@@ -24,8 +26,8 @@ def with_rolling_mad(rows: DataFrame, columns: Sequence[str], settings: ScaleSet
     Deviations are measured from that same window's median, which no Spark window function does.
     Both are null until a node has `window` rows, and wherever too few of them have a value.
 
-    Rows stream through in sorted batches, and only one window is carried from batch to batch, so
-    memory does not depend on the length of a series.
+    A long series is shared out among tasks in blocks that overlap by the window. Rows stream
+    through in sorted batches, and only one window is carried from batch to batch.
     """
     window, kept = settings.window, rows.columns
     added = [f"{name}_{statistic}" for name in columns for statistic in ("median", "mad")]
@@ -41,20 +43,28 @@ def with_rolling_mad(rows: DataFrame, columns: Sequence[str], settings: ScaleSet
                 carried[name] = values[len(arrived) :]
                 results += median_and_deviation(values, warmed_up, window, settings.min_values)
             measured = [pa.array(result, mask=np.isnan(result)) for result in results]
-            yield pa.record_batch(batch.select(kept).columns + measured, names=kept + added)
+            answer = pa.record_batch(batch.select(kept).columns + measured, names=kept + added)
+            yield answer.filter(pc.invert(batch["is_copy"]))
 
-    # A warmed-up row's window of previous values lies within its own node, so `measure` need not
-    # know where one node ends and the next begins.
-    order = in_time_order()
-    previous = {f"{name}_previous": F.lag(name).over(order) for name in columns}
+    # A warmed-up row's window of previous values lies within its own block and the copies before
+    # it, so `measure` need not know where one block ends and the next begins.
+    previous = {f"{name}_previous": F.lag(name).over(in_time_order()) for name in columns}
     statistics = schemas.struct(**dict.fromkeys(added, schemas.DOUBLE))
     return (
-        rows.withColumns({**previous, "warmed_up": F.row_number().over(order) >= window})
-        .sortWithinPartitions("node_id", "ts")
+        overlapping_blocks(numbered(rows.withColumns(previous)), settings.block_rows, window)
+        .withColumn("warmed_up", is_warmed_up(settings))
+        .repartition("node_id", "block")
+        .sortWithinPartitions("node_id", "block", "position")
+        .drop("block", "position")
         .mapInArrow(measure, StructType(rows.schema.fields + statistics.fields).toNullable())
     )
 
 
+def is_warmed_up(settings: ScaleSettings) -> Column:
+    """On overlapping blocks: a block's own row that comes late enough to have a scale."""
+    return ~F.col("is_copy") & (F.col("position") + 1 >= settings.window)
+
+
 def scale_of(column: str, floor: float = TOLERANCE) -> Column:
     """The column's rolling MAD in units of a deviation; null where the window is flat."""
     scale = MAD_TO_SIGMA * F.col(f"{column}_mad")

@@ -46,15 +46,18 @@ def per_series_pair(
     compute: Callable[[Series, Series], Series | None],
     output: StructType,
 ) -> DataFrame:
-    """Apply `compute` to the rows of both sides, for every key that occurs in both."""
+    """Apply `compute` to the rows of both sides, for every key that occurs in both.
+
+    Those of the right side are in time order.
+    """
     schema = _with_keys(left, keys, output)
     layout = to_arrow_schema(schema)
 
     def apply(left_table: pa.Table, right_table: pa.Table) -> pa.Table:
         if not (left_table.num_rows and right_table.num_rows):
             return layout.empty_table()
-        series = _to_series(left_table, keys)
-        return _to_table(series, keys, compute(series, _to_series(right_table, keys)), layout)
+        series, other = _to_series(left_table, keys), _to_series(right_table.sort_by("ts"), keys)
+        return _to_table(series, keys, compute(series, other), layout)
 
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
@@ -123,7 +126,7 @@ def _to_series(table: pa.Table, keys: Sequence[str]) -> Series:
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
     """A vector, or a matrix for a column of equally long arrays."""
-    if pa.types.is_list(column.type):
+    if pa.types.is_list(column.type) and len(column.value_lengths().unique()) == 1:
         return _to_numpy(column.flatten()).reshape(len(column), -1)
     return column.to_numpy(zero_copy_only=False)
 

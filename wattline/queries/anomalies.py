@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import alerts, decomposition, detection_quality, detectors, labels
+from wattline.operators import alerts, decomposition, detection_quality, detectors, forest, labels
 from wattline.operators.detectors import DETECTORS, RULE_DETECTORS
 from wattline.operators.robust_scale import price_scales
-from wattline.plans import anomalies, detector_study, exports, preparation, routes
+from wattline.plans import anomalies, detector_study, exports, preparation, routes, saved_models
 from wattline.plans.run import Run
 from wattline.queries import inputs
 from wattline.schemas import REAL_TIME
 from wattline.settings import DEFAULTS, Settings
 from wattline.sources.folders import materialize
+from wattline.sources.node_buckets import materialize_by_node
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +91,19 @@ def score_decomposition(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Each hour scored against a trailing trend and seasons learned on the training period."""
-    prices = materialize(_prices(spark, data_dir), "prices")
+    prices = materialize_by_node(_prices(spark, data_dir), "prices", settings.storage.stage_buckets)
     test_start = settings.features.test_start
     anomalies.log_short_histories(Run.start(spark, workspace, settings), prices, test_start)
     return detectors.decomposition_scores(prices, settings.anomaly, test_start).drop("pml", "scale")
 
 
 def score_isolation_forest(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
-    """Each hour scored by how rare its combination of price ratios and calendar terms is."""
-    features = inputs.features(spark, data_dir, settings, REAL_TIME)
-    return detectors.isolation_scores(features, settings.anomaly.forest)
+    """Grow and store each node's trees, and score by them how rare each hour's ratios are."""
+    features = inputs.stored_features(spark, data_dir, settings, REAL_TIME)
+    trees = saved_models.fit_forest(Run.start(spark, workspace, settings), features)
+    return forest.tree_scores(trees, features)
 
 
 def weekly_change_alerts(

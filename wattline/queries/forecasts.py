@@ -1,10 +1,22 @@
 """Forecasting day-ahead prices: the production stage, backtests and model selection."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import accuracy, arimax, boosted, sequence
 from wattline.operators.samples import IN_TRAINING, MODEL_KEY, horizon_samples
-from wattline.plans import exports, forecaster_study, forecasting, preparation, routes
+from wattline.plans import (
+    exports,
+    forecast_review,
+    forecaster_study,
+    forecasting,
+    pooled_models,
+    preparation,
+    routes,
+    saved_models,
+)
 from wattline.plans.run import Run
 from wattline.queries import inputs
 from wattline.schemas import DAY_AHEAD
@@ -12,6 +24,9 @@ from wattline.settings import DEFAULTS, Settings
 from wattline.sources.dataset import read_raw_prices
 from wattline.sources.responses import valid_prices
 
+# The days whose forecasts are published and then reviewed, unless others are given.
+REVIEWED_DAYS = (date(2025, 4, 1), date(2025, 4, 15), date(2025, 4, 29))
+
 
 def _features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return inputs.features(spark, data_dir, settings, DAY_AHEAD)
@@ -53,6 +68,29 @@ def forecast_scorecard(
     return forecasting.score(run, read_raw_prices(spark, data_dir).unionByName(landed))
 
 
+def review_published_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    days: Sequence[date] = REVIEWED_DAYS,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Publish the forecasts of some past days, then score every stored run on today's prices."""
+    run, raw = Run.start(spark, workspace, settings), read_raw_prices(spark, data_dir)
+    landed = valid_prices(inputs.entries(spark, data_dir))
+    forecast_review.publish_as_of(run, raw, days)
+    return forecast_review.review(run, raw.unionByName(landed))
+
+
+def pooled_forecasting(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
+    """Train one model per horizon on all nodes, save and reload it, and test it on every node."""
+    run = Run.start(spark, workspace, settings)
+    pooled_models.train(run, inputs.stored_features(spark, data_dir, settings, DAY_AHEAD))
+    return pooled_models.backtest(run)
+
+
 def replay_saved_models(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
@@ -99,18 +137,24 @@ def arimax_order_search(
     return arimax.order_search(_features(spark, data_dir, settings), settings.arimax)
 
 
-def arimax_one_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Next-hour ARIMAX forecasts through the test period."""
-    features = _features(spark, data_dir, settings)
-    return arimax.one_step_backtest(features, settings.next_hour.naive, settings.arimax)
+def arimax_one_step(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
+) -> DataFrame:
+    """Fit and store next-hour ARIMAX models, and forecast the test period from the stored ones."""
+    features = inputs.stored_features(spark, data_dir, settings, DAY_AHEAD)
+    run = Run.start(spark, workspace, settings)
+    models = saved_models.fit_arimax(run, features, settings.next_hour)
+    return arimax.one_step_backtest(models, features, settings)
 
 
 def arimax_walk_forward(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
-    """Next-day ARIMAX forecasts through the test period, made day by day."""
-    features = _features(spark, data_dir, settings)
-    return arimax.walk_forward_backtest(features, settings.next_day.naive, settings.arimax)
+    """Fit and store next-day ARIMAX models, and forecast the test period day by day from them."""
+    features = inputs.stored_features(spark, data_dir, settings, DAY_AHEAD)
+    run = Run.start(spark, workspace, settings)
+    models = saved_models.fit_arimax(run, features, settings.next_day)
+    return arimax.walk_forward_backtest(models, features, settings)
 
 
 def sequence_forecast_next_hour(

@@ -1,7 +1,13 @@
 """DuckDB SQL for what the forecast queries return that needs no model, at default settings."""
 
 from wattline.queries.features_sql import FUTURE_FEATURES
-from wattline.queries.inputs_sql import HAS_NEXT_DAY_INPUTS, HAS_NEXT_HOUR_INPUTS, HORIZON_SAMPLES
+from wattline.queries.history_sql import STREAM_UPSERT
+from wattline.queries.inputs_sql import (
+    HAS_NEXT_DAY_INPUTS,
+    HAS_NEXT_HOUR_INPUTS,
+    HORIZON_SAMPLES,
+    IS_PLACEHOLDER,
+)
 
 BACKTEST_HOURS = f"""
 SELECT node_id, horizon, ts, pml AS actual, naive
@@ -10,6 +16,16 @@ QUALIFY split = 'test' AND NOT mda_imputed
     AND bool_or(split = 'train') OVER (PARTITION BY node_id, horizon)
 """
 
+POOLED_HOURS = f"""
+SELECT
+    node_id, horizon, ts,
+    count(*) FILTER (split = 'train') OVER (PARTITION BY node_id, horizon) AS n_train,
+    count(*) FILTER (split = 'train') OVER (PARTITION BY horizon) AS n_pooled,
+    pml AS actual, naive
+FROM ({HORIZON_SAMPLES})
+QUALIFY split = 'test' AND NOT mda_imputed AND n_pooled > 0
+"""
+
 TRAINING_SETS = f"""
 SELECT node_id, horizon, count(*) AS n_train, max(ts) AS train_end
 FROM ({HORIZON_SAMPLES})
@@ -36,3 +52,25 @@ FROM ({HORIZON_SAMPLES})
 WHERE split = 'test' AND NOT mda_imputed
 GROUP BY ALL
 """
+
+# Needs the stored forecasts, each with its baseline, as the table `published`.
+FORECAST_REVIEW = f"""
+SELECT
+    run_id, node_id, horizon, origin,
+    list(forecast ORDER BY ts) AS forecasts,
+    count(pml) AS n_scored,
+    avg(abs(forecast - pml)) AS mae,
+    sqrt(avg((forecast - pml) ** 2)) AS rmse,
+    100 * avg(if(forecast = pml, 0, 2 * abs(forecast - pml) / (abs(pml) + abs(forecast)))) AS smape,
+    avg(abs(naive - pml)) AS naive_mae,
+    100 * (1 - mae / nullif(naive_mae, 0)) AS gain,
+    100 * (
+        1 - sum(sum(abs(forecast - pml))) OVER pool
+            / nullif(sum(sum(abs(naive - pml))) OVER pool, 0)
+    ) AS overall_gain
+FROM published
+LEFT JOIN (FROM ({STREAM_UPSERT}) WHERE process = 'MDA' AND NOT {IS_PLACEHOLDER})
+    USING (node_id, ts)
+GROUP BY run_id, node_id, horizon, origin
+WINDOW pool AS (PARTITION BY horizon)
+"""
