@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.errors import InvalidInputError
+from wattline.functions.numeric import quotient
 from wattline.llm.expressions import fold, let, valid_text
 from wattline.sources.folders import materialize
 
@@ -17,6 +18,7 @@ MESSAGE_END = "<|im_end|>\n"
 TURN_BREAK = "<|im_sep|>"
 TURNS_PER_PART = 1000
 
+_SEAMS = ("role_before", "role_after")
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _MASK = "struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
@@ -27,11 +29,12 @@ def format_conversations(
     """The formatted `text`, `n_messages` and `loss_spans` of each `conv_id` and `part`.
 
     A conversation is one text, with `part` 0 and `is_whole` true, unless it has more than
-    `turns_per_part` turns. It is then cut, whatever its turn numbers, into parts of that many.
-    These are formatted in parallel, and each is a complete text, so no message spans two of them.
+    `turns_per_part` turns. That same text then comes in consecutive parts of that many turns, which
+    are formatted in parallel. A part that begins inside a message names its `continued_role`, and
+    a message is counted where it begins.
 
     The loss spans hold the text of each turn of `trained_role`, without any marker. They count code
-    points of the formatted text from 0, and exclude their `end`.
+    points of their part's text from 0, and exclude their `end`.
 
     Turns are ordered by `turn`, nulls last, then by role and text. Repeated rows are all kept. A
     null text or role is empty, and rows with a null `conv_id` form one conversation. Roles are
@@ -46,7 +49,7 @@ def format_conversations(
         valid_text("role").alias("role"),
         valid_text().alias("text"),
     )
-    rows = turns.select("conv_id", F.lit(0).cast("long").alias("part"), turn.alias("turn"))
+    rows = turns.select("conv_id", F.inline(F.array(_entry(F.lit(0), turn))))
     lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ones = materialize(lengths.where(F.col("count") > turns_per_part), "long-conversations")
     if long_ones.isEmpty():
@@ -68,8 +71,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def parse_turns(text: Column) -> Column:
-    """The `role` and original `text` of every turn in a formatted text."""
+def parse_turns(text: Column, continued_role: Column | None = None) -> Column:
+    """The `role` and original `text` of every turn in a formatted text, or in a part of one."""
+    if continued_role is not None:
+        reopened = F.concat(_header(continued_role), F.substr(text, F.lit(len(TURN_BREAK) + 1)))
+        text = F.coalesce(reopened, text)
 
     def turns_of(header_and_body: Column) -> Column:
         role = F.url_decode(F.substr(header_and_body[0], F.lit(len(MESSAGE_START) + 1)))
@@ -103,7 +109,8 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Set each turn's `part` by its place in its conversation, which no task has to hold.
 
     Sorting deals a conversation out among tasks in stretches. Each task numbers its own rows, and
-    only the sizes of the stretches meet, to tell where each of them begins.
+    only the sizes of the stretches meet, to tell where each of them begins. The turns at either end
+    of a part also send their role across the seam.
     """
     numbered = rows.sort("conv_id", "turn").select(
         F.struct("conv_id", F.spark_partition_id().alias("task")).alias("stretch"),
@@ -114,13 +121,28 @@ def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     stretches = numbered.groupBy("stretch").agg(F.count("*").alias("n"), F.max("row").alias("last"))
     so_far = F.sum("n").over(Window.partitionBy("stretch.conv_id").orderBy("stretch.task"))
     shifts = stretches.select("stretch", (so_far - 1 - F.col("last")).alias("shift"))
-    part = F.floor((F.col("row") + F.col("shift")) / turns_per_part)
-    return numbered.join(shifts, "stretch").select("stretch.conv_id", part.alias("part"), "turn")
+    position, role = F.col("row") + F.col("shift"), F.col("turn.role")
+    part, place = quotient(position, turns_per_part), position % turns_per_part
+    entries = F.array(
+        _entry(part, F.col("turn")),
+        F.when(place == 0, _entry(part - 1, role_after=role)),
+        F.when(place == turns_per_part - 1, _entry(part + 1, role_before=role)),
+    )
+    placed = numbered.join(shifts, "stretch")
+    return placed.select("stretch.conv_id", F.inline(F.array_compact(entries)))
+
+
+def _entry(part: Column, turn: Column | None = None, **seams: Column) -> Column:
+    """What a part is given: one of its turns, or the role of the turn before or after it."""
+    roles = (F.lit(seams.get(name)).cast("string").alias(name) for name in _SEAMS)
+    return F.struct(part.cast("long").alias("part"), F.lit(turn).alias("turn"), *roles)
 
 
 def _formatted(rows: DataFrame, trained_role: str, is_whole: bool) -> DataFrame:
-    in_order = F.sort_array(F.collect_list("turn"))
-    collected = rows.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    seams = (F.get(F.collect_list(name), 0).alias(name) for name in _SEAMS)
+    collected = rows.groupBy("conv_id", "part").agg(in_order, *seams).where(F.size("turns") > 0)
+    continues = F.col("turns")[0]["role"].eqNullSafe(F.col("role_before"))
     merged = collected.withColumn("messages", _messages(F.col("turns")))
     laid_out = merged.withColumn("segments", _segments(F.col("messages"), trained_role))
     return laid_out.select(
@@ -128,11 +150,16 @@ def _formatted(rows: DataFrame, trained_role: str, is_whole: bool) -> DataFrame:
         "part",
         F.lit(is_whole).alias("is_whole"),
         F.array_join("segments.text", "").alias("text"),
-        F.size("messages").cast("long").alias("n_messages"),
+        F.when(continues, F.col("role_before")).alias("continued_role"),
+        (F.size("messages") - continues.cast("long")).alias("n_messages"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
     )
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(MESSAGE_START), F.url_encode(role), F.lit("\n"))
+
+
 def _split(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")
 
@@ -157,21 +184,27 @@ def _messages(turns: Column) -> Column:
 
 
 def _segments(messages: Column, trained_role: str) -> Column:
-    """The markers and escaped texts in their order, each saying whether it is trained on."""
+    """The markers and escaped texts in their order, each saying whether it is trained on.
+
+    A message that crosses a seam is opened and closed only where it really begins and ends.
+    """
 
     def segment(text: Column, is_trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(is_trained).alias("is_trained"))
 
-    def of_message(message: Column) -> Column:
-        header = F.concat(F.lit(MESSAGE_START), F.url_encode(message["role"]), F.lit("\n"))
+    def of_message(message: Column, number: Column) -> Column:
+        role = message["role"]
+        began_earlier = (number == 0) & role.eqNullSafe(F.col("role_before"))
+        goes_on = (number == F.size(messages) - 1) & role.eqNullSafe(F.col("role_after"))
         body = F.transform(
             message["texts"],
             lambda text, i: F.array(
-                segment(F.when(i == 0, header).otherwise(TURN_BREAK)),
-                segment(escape(text), message["role"] == trained_role),
+                segment(F.when((i == 0) & ~began_earlier, _header(role)).otherwise(TURN_BREAK)),
+                segment(escape(text), role == trained_role),
             ),
         )
-        return F.concat(F.flatten(body), F.array(segment(F.lit(MESSAGE_END))))
+        end = segment(F.when(goes_on, "").otherwise(MESSAGE_END))
+        return F.concat(F.flatten(body), F.array(end))
 
     return F.flatten(F.transform(messages, of_message))
 

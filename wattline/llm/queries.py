@@ -39,7 +39,7 @@ URL_RULES = (
 MIN_QUALITY_SCORE = 0.3
 
 # A document's size class is its only metadata: its language and source must not sway its score.
-_QUALITY_SETTINGS = quality_classifier.ClassifierSettings(metadata=("floor(log2(n_chars))",))
+_QUALITY_SETTINGS = quality_classifier.ClassifierSettings(metadata=("floor(log2(length(text)))",))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,7 +128,8 @@ def chat_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) ->
     formatted = chat.format_conversations(turns, turns_per_part=turns_per_part)
     line_break = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    parts = formatted.withColumn("turns", chat.parse_turns(F.col("text"))).select(
+    read_back = chat.parse_turns(F.col("text"), F.col("continued_role"))
+    parts = formatted.withColumn("turns", read_back).select(
         *("conv_id", "part", "is_whole"),
         F.size("turns").cast("long").alias("n_turns"),
         F.length("text").cast("long").alias("formatted_chars"),
