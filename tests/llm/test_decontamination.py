@@ -1,5 +1,7 @@
 """Benchmark passages are found however they are written, and nothing else is."""
 
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -33,6 +35,28 @@ def test_the_query_matches_its_sql_without_a_shuffle(spark, sample):
     assert_same_rows(result, expected)
 
 
+def test_random_texts_equal_a_search_for_every_window(spark):
+    draw = random.Random(0)
+    bits = ["a", "A", "b", "é", "7", " ", " ", "-", "\n"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(200))) for _ in range(300)]
+    items = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(25)]
+
+    def words(text: str) -> list[str]:
+        return re.findall("[abé7]+", text.lower())
+
+    benchmark = table(spark, enumerate(items), BENCHMARK)
+    found = decontamination.find_contamination(documents(spark, enumerate(texts)), benchmark, 3)
+    for row in found.collect():
+        own, hit, ids = words(row.text), set(), set()
+        for item_id, item in enumerate(map(words, items)):
+            size = min(3, len(item))
+            windows = [item[i : i + size] for i in range(len(item) - size + 1) if size]
+            for start in (i for i in range(len(own)) if own[i : i + size] in windows):
+                hit |= set(range(start, start + size))
+                ids.add(str(item_id))
+        assert (row.n_words, row.n_hit, row.item_ids) == (len(own), len(hit), sorted(ids))
+
+
 @pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 30}])
 def test_windows_short_items_and_odd_ids_in_one_scan_or_several(spark, options):
     cases = {

@@ -64,7 +64,7 @@ def test_the_sum_of_squares_identity_equals_all_pairs():
 
 def test_the_machine_learns_what_no_linear_model_can():
     rows = [(np.array([word, tag]), np.ones(2, np.float32)) for word in (0, 1) for tag in (2, 3)]
-    machine = fit_machine(rows, np.array([0, 1, 1, 0]), n_features=4, rank=2, n_steps=2000)
+    machine = fit_machine(rows, np.array([0, 1, 1, 0]), n_features=4, rank=2, min_steps=2000)
     assert [machine.probability(row) for row in rows] == pytest.approx([0, 1, 1, 0], abs=0.1)
 
 
@@ -72,7 +72,7 @@ def test_metadata_can_decide(spark):
     rows = [(i, "same words", "wiki" if i % 2 else None) for i in range(20)]
     corpus = table(spark, rows, "doc_id bigint, text string, kind string")
     labels = table(spark, [(i, i % 2) for i in range(20)], LABELS)
-    model = fit_quality_model(corpus, labels, ClassifierSettings(metadata=["kind"], n_steps=2000))
+    model = fit_quality_model(corpus, labels, ClassifierSettings(metadata=["kind"], min_steps=2000))
     assert rows_of(drop_low_quality(corpus, model, 0.5), "kind") == {("wiki",): 10}
 
 
@@ -82,7 +82,8 @@ def test_awkward_rows_labels_and_columns(spark):
     labels = [*((i, i % 2) for i in range(60)), (0, 1), (1, None), (None, 1), (3, 7), (999, 0)]
     awkward = [(None, text) for text in [*AWKWARD_TEXTS, prose(7, 200_000), good, good, bad]]
     given = with_columns(documents(spark, rows + rows[:5] + awkward), "score", "label", "inputs")
-    model = fit_quality_model(given, table(spark, labels, LABELS), ClassifierSettings(n_steps=2000))
+    settings = ClassifierSettings(min_steps=2000)
+    model = fit_quality_model(given, table(spark, labels, LABELS), settings)
 
     scored = score_quality(given, model).collect()
     scores = {row.text: row.score for row in scored}
@@ -106,3 +107,10 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     one, many = (bounded_sample(spark.range(0, 9000, 1, n), F.col("id"), 500) for n in (1, 13))
     assert len(rows_of(one)) == 500 and rows_of(one) == rows_of(many)
     assert bounded_sample(spark.range(20), F.col("id"), 500).count() == 20
+
+
+def test_every_example_is_learned_from_however_many_there_are():
+    rows = [(np.array([own]), np.ones(1, np.float32)) for own in range(300)]
+    labels = np.arange(300) % 2
+    machine = fit_machine(rows, labels, n_features=300, rank=2, min_steps=10)
+    np.testing.assert_array_equal(np.sign(machine.weights), 2 * labels - 1)

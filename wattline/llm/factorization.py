@@ -5,6 +5,7 @@ product of their vectors. All pairs together are half of the square of the sum l
 squares, so a row costs time in proportion to its non-zero features.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ import numpy as np
 # The distinct positions of a row's non-zero features, and their values.
 SparseRow = tuple[np.ndarray, np.ndarray]
 
+_MIN_PASSES = 2
 _LEARNING_RATE = 0.05
 _DECAY = 1e-3
 _INITIAL_SPREAD = 0.02
@@ -37,10 +39,11 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: Sequence[SparseRow], labels: np.ndarray, n_features: int, rank: int, n_steps: int
+    rows: Sequence[SparseRow], labels: np.ndarray, n_features: int, rank: int, min_steps: int
 ) -> FactorizationMachine:
-    """Minimize the log loss by `n_steps` steps of AdaGrad, passing over the rows in shuffled order.
+    """Minimize the log loss by AdaGrad, in whole passes over the rows in shuffled order.
 
+    There are two passes, and more if that makes fewer than `min_steps` steps.
     Without both classes there is nothing to tell apart, and every row gets the smoothed base rate.
     """
     n_positive = int(labels.sum())
@@ -56,8 +59,8 @@ def fit_machine(
     parameters = random.normal(0, _INITIAL_SPREAD, (n_features, 1 + rank)).astype(np.float32)
     parameters[:, 0] = 0
     squared_gradients = np.full_like(parameters, 0.01)
-    passes = [random.permutation(len(rows)) for _ in range(0, n_steps, len(rows))]
-    for i in np.concatenate(passes)[:n_steps]:
+    n_passes = max(_MIN_PASSES, math.ceil(min_steps / len(rows)))
+    for i in np.concatenate([random.permutation(len(rows)) for _ in range(n_passes)]):
         positions, values = rows[i]
         own = parameters.take(positions, axis=0)
         local = FactorizationMachine(machine.bias, own[:, 0], own[:, 1:])

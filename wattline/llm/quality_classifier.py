@@ -50,7 +50,7 @@ class ClassifierSettings:
     max_examples: int = 10_000
     n_buckets: int = 1 << 16
     rank: int = 8
-    n_steps: int = 20_000
+    min_steps: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def fit_quality_model(
     rows = list(map(_row, (table - center) / spread, buckets, values))
     n_features = len(center) + settings.n_buckets
     machine = fit_machine(
-        rows, sample["label"].to_numpy(), n_features, settings.rank, settings.n_steps
+        rows, sample["label"].to_numpy(), n_features, settings.rank, settings.min_steps
     )
     return QualityModel(settings, center, spread, machine)
 
