@@ -3,18 +3,23 @@
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, rows_of, stored, table, with_columns
+from tests.plans import plan_of
 from wattline.errors import InvalidInputError
 from wattline.llm import queries, warc
 from wattline.llm.warc_records import parse_records
+from wattline.sources.folders import Location
 
 PAGES = "page_id bigint, url string, html binary"
 
@@ -47,6 +52,11 @@ def members(folder: Path) -> list[bytes]:
     return found
 
 
+def recording_plans(plans: list[str], step, rows, *arguments):
+    plans.append(plan_of(rows))
+    return step(rows, *arguments)
+
+
 def test_the_query_reports_every_page_as_it_was(sample):
     result = by_id(sample.result(queries.archived_pages), "page_id")
     pages, firsts = stored(sample.path, "pages").sort_by("page_id").to_pylist(), {}
@@ -96,6 +106,55 @@ def test_awkward_pages_make_an_exact_round_trip(spark, tmp_path):
     assert revisits == Counter([*((8 + page, page) for page in range(8)), (12, 4), (None, 0)])
 
 
+@pytest.mark.parametrize(("masks_at_once", "n_writes"), [(1000, 2), (4, 4)])
+def test_no_payload_is_shuffled_though_half_the_pages_are_copies(
+    spark, tmp_path, session_option, monkeypatch, masks_at_once, n_writes
+):
+    session_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(page, "http://a/", b"body %d" % (page // 2)) for page in range(600)]
+    for first in (0, 200, 400):
+        some = table(spark, rows[first : first + 200], PAGES)
+        some.coalesce(1).write.parquet(str(tmp_path / "my pages"), "append")
+
+    plans = {"annotate": [], "materialize": []}
+    for name, step in ((name, getattr(warc, name)) for name in plans):
+        monkeypatch.setattr(warc, name, partial(recording_plans, plans[name], step))
+    monkeypatch.setattr(warc, "_MASKS_AT_ONCE", masks_at_once)
+    warc.write_archives(spark.read.parquet(str(tmp_path / "my pages")), str(tmp_path / "archives"))
+
+    moved = re.findall(r"Exchange\nInput.*", "".join(plans["annotate"] + plans["materialize"]))
+    assert moved and not [inputs for inputs in moved if re.search("(payload|html)#", inputs)]
+    assert len(plans["annotate"]) == n_writes
+    assert sum(b"body" in record for record in members(tmp_path / "archives")) == 300
+    assert rows_of(warc.read_pages(spark, str(tmp_path / "archives"))) == Counter(rows)
+
+
+def test_several_pages_from_one_stored_row_are_told_apart(spark, tmp_path):
+    table(spark, [(0, "http://a/", b"")], PAGES).write.parquet(str(tmp_path / "pages"))
+    several = F.posexplode(F.lit(["same", "same", "other"])).alias("page_id", "html")
+    pages = spark.read.parquet(str(tmp_path / "pages")).select("url", several)
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    records = warc.read_records(spark, str(tmp_path / "archives"))
+    kinds = rows_of(records, "page_id", "record_type")
+    assert kinds == Counter(enumerate(["response", "revisit", "response"]))
+
+
+def test_an_interrupted_write_cannot_be_read_as_complete(spark, tmp_path, monkeypatch):
+    def move_the_first_only(file: Location, target: Location) -> None:
+        if "c000" not in file.name:
+            raise OSError("stopped")
+        move(file, target)
+
+    move, folder = Location.move_to, tmp_path / "archives"
+    monkeypatch.setattr(Location, "move_to", move_the_first_only)
+    pages = table(spark, [(page, None, b"%d" % page) for page in range(400)], PAGES)
+    with pytest.raises(OSError, match="stopped"):
+        warc.write_archives(pages, str(folder), records_per_file=10)
+    assert list(folder.glob("*.warc.gz")) and not Location(spark, folder).is_committed()
+    with pytest.raises(InvalidInputError, match="incomplete"):
+        warc.read_records(spark, str(folder))
+
+
 def test_archives_of_other_crawlers_and_revisits_without_an_original(spark, tmp_path):
     first = foreign(b"warcinfo", b"software: x") + foreign(b"response", b"body")
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(first))

@@ -1,6 +1,7 @@
 """Deduplicated WARC archives: each payload is stored once, and its other captures revisit it.
 
 Originals are found, and revisits resolved, by shuffling headers alone on the payload's digest.
+A revisit is written from its header, and a response by the task that reads it: no payload moves.
 The files go through Spark's own text source and sink, so they can lie on any file system that it
 reaches, and a task that is run twice leaves one file.
 """
@@ -10,28 +11,37 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattline.errors import InvalidInputError
+from wattline.functions.numeric import quotient
 from wattline.llm import warc_records
 from wattline.llm.expressions import valid_text
 from wattline.llm.salting import per_salt, salt, used_salts
 from wattline.llm.texts import annotate
 from wattline.llm.warc_records import BLANK_LINE, RESPONSE, REVISIT
-from wattline.sources.folders import Location, materialize
+from wattline.sources.folders import SUCCESS_MARKER, Location, materialize
 
 RECORDS_PER_FILE = 50_000
 
 _SUFFIX = ".warc.gz"
 _BATCH_BYTES = 8 << 20
 _HEADER_BYTES = 1 << 10
+_UNFINISHED_MARKER = "_UNFINISHED"
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# A mask covers 64 rows of a file. A turn has at most this many, beside those of its first file.
+_MASKS_AT_ONCE = 250_000
+_STRETCH, _ROW_BIT = "`row` DIV 64", "shiftleft(1L, int(`row` % 64))"
 
 
 def write_archives(
@@ -52,21 +62,31 @@ def write_archives(
     last, and the URL breaks ties. Repeated rows are the same record, written each time. Other
     columns are ignored, and no pages give an archive without records.
     """
-    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    captures = _captures(pages, date)
-    headers = captures.where(F.length("payload") >= min_payload_bytes).select("page", "digest")
-    revisits = materialize(_revisits(materialize(headers, "warc-headers")), "revisits")
-    planned = captures.join(revisits, F.col("page.identity") == revisits["identity"], "left")
-    capture = F.struct("page", "original", "payload")
-    members = annotate(planned, partial(_gzip_member, date=date), "member binary", capture)
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
-
     folder = Location(pages.sparkSession, path)
+    if folder.exists():
+        raise InvalidInputError(f"{path} exists already")
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    captures, headers = _located_captures(pages, date)
+    large_enough = headers.where(F.col("payload_bytes") >= min_payload_bytes)
+    revisits = materialize(_revisits(large_enough), "revisits")
+
+    def append(rows: DataFrame, content: str) -> None:
+        capture = F.struct("page", "digest", "payload_bytes", content)
+        members = annotate(rows, partial(_gzip_member, date=date), "member binary", capture)
+        writer = members.select(F.col("member").cast("string")).write.mode("append")
+        writer.option("maxRecordsPerFile", records_per_file).option(_MARKS_SUCCESS, False)
+        writer.text(path, "none", lineSep="\0")
+
+    (folder / _UNFINISHED_MARKER).write_text("")
+    for responses in _without_rows(captures, revisits):
+        append(responses, "payload")
+    if not revisits.isEmpty():
+        append(revisits, "original")
     parts = [file for file in folder.children() if file.name.endswith(".txt")]
     with ThreadPoolExecutor() as pool:
         names = (folder / (part.name.removesuffix(".txt") + _SUFFIX) for part in parts)
         list(pool.map(Location.move_to, parts, names))
+    (folder / _UNFINISHED_MARKER).move_to(folder / SUCCESS_MARKER)
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -74,8 +94,10 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
 
     A response's `payload_digest` and `payload_bytes` are computed from its bytes. A revisit has
     only the digest that it states. Files are streamed, so their size does not matter. One that is
-    cut off or fails a digest check is an error.
+    cut off or fails a digest check is an error, and so is a folder whose writing did not finish.
     """
+    if (Location(spark, path) / _UNFINISHED_MARKER).exists():
+        raise InvalidInputError(f"{path} is incomplete: its writing did not finish")
     schema = StructType.fromDDL(f"archive string, {warc_records.FIELDS}")
     schema = StructType([field for field in schema if with_payloads or field.name != "payload"])
     pieces = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter=f"*{_SUFFIX}")
@@ -134,30 +156,71 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return responses.select(*columns).unionByName(restored.select(*columns))
 
 
+def _located_captures(pages: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
+    """The captures and their stored headers. Each is known by a `file` and a `row` of its own.
+
+    Pages that are not simply rows of Parquet files are first stored as such.
+    """
+    try:
+        captures = _captures(pages, date)
+    except AnalysisException:
+        pass
+    else:
+        headers = materialize(captures.drop("payload"), "warc-headers")
+        if _row_masks(headers).where("bit_count(mask) < n_rows").isEmpty():
+            return captures, headers
+    captures = _captures(materialize(pages.select("page_id", "url", "html"), "pages"), date)
+    return captures, materialize(captures.drop("payload"), "warc-headers")
+
+
 def _captures(pages: DataFrame, date: str) -> DataFrame:
+    origin = pages.metadataColumn("_metadata")
     rows = pages.select(
+        origin["file_path"].alias("file"),
+        origin["row_index"].alias("row"),
         F.col("page_id").cast("long"),
         valid_text("url").alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
-    ).withColumn("digest", F.unhex(F.sha1("payload")))
+    ).withColumns({"digest": F.unhex(F.sha1("payload")), "payload_bytes": F.length("payload")})
     identity = F.md5(F.to_json(F.struct("page_id", "url", "digest", F.lit(date))))
     page = F.struct(
         F.isnull("page_id").alias("lacks_id"), "page_id", "url", identity.alias("identity")
     )
-    return rows.select(page.alias("page"), "digest", "payload")
+    return rows.withColumn("page", page).drop("page_id", "url")
 
 
 def _revisits(headers: DataFrame) -> DataFrame:
-    """The `identity` of every page that is not the first with its payload, and that `original`."""
-    headers = headers.select("*", salt("page.identity"))
+    """The header of every page that is not the first with its payload, and that `original`."""
+    headers = headers.select("*", salt("file", "row"))
     shared = (
         headers.groupBy("digest")
         .agg(F.min("page").alias("original"), F.count("*").alias("n"), used_salts())
         .where(F.col("n") > 1)
     )
     paired = headers.join(per_salt(shared), ["digest", "salt"])
-    later = paired.where(F.col("page") > F.col("original"))
-    return later.select("page.identity", "original").distinct()
+    return paired.where(F.col("page") > F.col("original")).drop("salt", "n")
+
+
+def _without_rows(captures: DataFrame, skipped: DataFrame) -> Iterator[DataFrame]:
+    """The captures that are not `skipped`, left in the tasks that read them.
+
+    The rows to skip are broadcast as bit masks. Where there are too many masks for that, the files
+    are taken in several turns, each with its own masks, and each file is still read only once.
+    """
+    masks = materialize(_row_masks(skipped), "row-masks")
+    so_far = F.sum("count").over(Window.orderBy("file"))
+    sizes = masks.groupBy("file").count().withColumn("turn", quotient(so_far, _MASKS_AT_ONCE))
+    firsts = sorted(row[1] for row in sizes.groupBy("turn").agg(F.min("file")).collect())
+    for low, high in pairwise(["", *firsts[1:], None]):
+        own = (F.col("file") >= low) & (F.lit(True) if high is None else F.col("file") < high)
+        rows = captures.where(own).withColumn("stretch", F.expr(_STRETCH))
+        marked = rows.join(F.broadcast(masks.where(own)), ["file", "stretch"], "left")
+        yield marked.where(f"mask IS NULL OR mask & {_ROW_BIT} = 0")
+
+
+def _row_masks(rows: DataFrame) -> DataFrame:
+    by_stretch = rows.groupBy("file", F.expr(_STRETCH).alias("stretch"))
+    return by_stretch.agg(F.bit_or(F.expr(_ROW_BIT)).alias("mask"), F.count("*").alias("n_rows"))
 
 
 def _gzip_member(capture: dict[str, Any], date: str) -> tuple[bytes]:

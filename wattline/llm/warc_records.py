@@ -23,17 +23,17 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 
 
 def format_record(capture: dict[str, Any], date: str) -> bytes:
-    """A response record, or a revisit record without the payload if there is an `original`."""
-    page, original, payload = capture["page"], capture["original"], capture["payload"]
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    block = _head("HTTP/1.1 200 OK", http_fields) + (b"" if original else payload)
+    """A response record for a capture with a `payload`, or a revisit of its `original`."""
+    page, original, size = capture["page"], capture.get("original"), capture["payload_bytes"]
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": size}
+    block = _head("HTTP/1.1 200 OK", http_fields) + capture.get("payload", b"")
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": _record_id(page),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
         "Wattline-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
+        "WARC-Payload-Digest": "sha1:" + base64.b32encode(capture["digest"]).decode(),
         "WARC-Block-Digest": f"sha1:{_digest(block)}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
