@@ -38,7 +38,7 @@ _NUMBER_GAP = re.compile(r"[ \u00a0]?[-./()\u2013]?[ \u00a0]?|\[\.\]")
 _DOT = r"(?:\.| ?[\[({](?:dot|DOT|\.)[\])}] ?| dot | DOT )"
 _MAIL_DOMAIN = re.compile(
     rf"(?:@|\[at\]|\(at\)|\{{at\}}|\[AT\]|\(AT\)| at | AT ) ?[\w-]{{1,63}}+"
-    rf"(?:{_DOT}[\w-]{{1,63}}+){{1,8}}"
+    rf"(?:{_DOT}[\w-]{{1,63}}+){{1,126}}"
 )
 _MAILBOXES = (
     re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?\Z"),
@@ -51,7 +51,7 @@ _CUE_PATTERNS = {
     for kind, words in (CUES | {None: OTHER_CUES}).items()
 }
 _CONTEXT = 32
-_MAX_GROUPS = 7
+_MAX_DIGITS = 19
 _MAX_MAILBOX = 64
 
 
@@ -80,7 +80,11 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def propose(text: str) -> Iterator[Span]:
-    """Overlapping spans that could be personal data in a national, spaced or disguised form."""
+    """Overlapping spans that could be personal data in a national, spaced or disguised form.
+
+    The only limits are those of the standards: 19 digits in a number, however they are grouped,
+    64 characters in a mailbox, and 127 labels of 63 characters in a domain.
+    """
     if _has_digit(text):
         yield from _numbers(text)
     for domain in _MAIL_DOMAIN.finditer(text):
@@ -109,7 +113,7 @@ def luhn_sum(digits: str) -> int:
 
 def _numbers(text: str) -> Iterator[Span]:
     """Every run of neighbouring groups of digits that is as long as some kind of number."""
-    groups = deque(maxlen=_MAX_GROUPS)
+    groups = deque(maxlen=_MAX_DIGITS)
     for match in _DIGITS.finditer(text):
         if groups and not _NUMBER_GAP.fullmatch(text, groups[-1][1], match.start()):
             groups.clear()
@@ -117,9 +121,11 @@ def _numbers(text: str) -> Iterator[Span]:
         n_digits, end = 0, match.end()
         for n_groups, (start, group_end) in enumerate(reversed(groups), 1):
             n_digits += group_end - start
+            if n_digits > _MAX_DIGITS:
+                break
             if 7 <= n_digits <= 15:
                 yield Span("phone", start - text.endswith(("+", "("), 0, start), end)
-            if 12 <= n_digits <= 19:
+            if n_digits >= 12:
                 yield Span("card", start, end)
             if n_groups == 4 and n_digits <= 12 and text.count(".", start, end) == 3:
                 yield Span("ip", start, end)

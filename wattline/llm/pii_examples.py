@@ -50,8 +50,11 @@ _SHAPES = {
 }
 # Shapes that are personal only where a cue says so.
 _AMBIGUOUS = {
-    "card": ("N###############", "N### #### #### ####", "1###############"),
-    "phone": ("N#########", "N##-####", "N## ### ###", "0N########", "N## ## ## ##"),
+    "card": ("N###############", "N### #### #### ####", "1###############", "N" + " #" * 15),
+    "phone": (
+        *("N#########", "N##-####", "N## ### ###", "0N########", "N## ## ## ##"),
+        *("### ### ####", "N" + " #" * 9),
+    ),
 }
 _SUFFIXES = ("", "", "", ".", ",", ")", "\n")
 _PLACEHOLDER = re.compile("[#NOHWT]")
