@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of input
 tables. All but the last return the columns that they were given, extra ones included, whatever
-their names. An empty table passes through every stage as an empty table.
+their names; only `doc_id` and `text` are needed. Every stage works on the whole of a text, however
+long, and an empty table passes through as an empty table.
 """
 
 import argparse
