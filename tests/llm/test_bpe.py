@@ -5,6 +5,7 @@ import random
 import sys
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -34,7 +35,7 @@ def library_ids(library, texts: list[str | None]) -> list[list[int]]:
 
 
 def own_ids(model, texts: list[str], match_added: bool = True) -> list[list[int]]:
-    return bpe.Encoder(model, match_added).encode(pa.array(texts)).to_pylist()
+    return bpe.encode_batch(pa.array(texts), model, match_added).to_pylist()
 
 
 def merged_one_by_one(word: bytes, labels: list[bytes], merges: list[tuple]) -> list[int]:
@@ -65,13 +66,16 @@ def test_the_automaton_accepts_exactly_what_the_merges_give(seed):
             labels.append(labels[left] + labels[right])
             merges.append((left, right))
     automaton = compile_merges(labels, merges)
-    for tokens in product(range(len(labels)), repeat=3):
-        word, state = b"".join(labels[token] for token in tokens), START
-        for token in tokens:
-            state = None if state is None else automaton.step(state, token)
-        expected = merged_one_by_one(word, labels, merges)
-        assert (state is not None) == (list(tokens) == expected)
-        assert automaton.path(word) == expected
+    sequences = np.array(list(product(range(len(labels)), repeat=3)))
+    words = pa.array([b"".join(labels[token] for token in own) for own in sequences])
+    expected = [merged_one_by_one(word, labels, merges) for word in words.to_pylist()]
+
+    states = np.insert(automaton.target[sequences[:, :-1]], 0, START, axis=1)
+    is_accepted = automaton.has_arc(states, sequences).all(axis=1)
+    assert is_accepted.tolist() == [own == ids for own, ids in zip(sequences.tolist(), expected)]
+    assert automaton.paths(words).to_pylist() == expected
+    in_small_batches = [automaton.paths(words[i : i + 12]) for i in range(0, len(words), 12)]
+    assert pa.concat_arrays(in_small_batches).to_pylist() == expected
 
 
 @pytest.mark.parametrize("match_added", [True, False])
@@ -99,14 +103,6 @@ def test_any_two_tokens_side_by_side(bpe_model, bpe_library):
     assert own_ids(bpe_model, texts) == library_ids(bpe_library, texts)
 
 
-def test_forgetting_words_changes_nothing(bpe_model, bpe_library, monkeypatch):
-    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 2000)
-    encoder = bpe.Encoder(bpe_model, match_added=True)
-    for seed in range(10):
-        texts = [prose(seed, 60) + END_OF_TEXT]
-        assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(bpe_library, texts)
-
-
 def test_awkward_and_very_long_texts_make_an_exact_round_trip(spark, bpe_model, bpe_library):
     one_word = "".join(random.Random(2).choices("acgt", k=200_000))
     texts = [*AWKWARD_TEXTS, END_OF_TEXT, prose(0, 500_000), one_word, "-" * 100_001, " " * 50_000]

@@ -69,13 +69,12 @@ def tokenize(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         a, b = shared.value.a, shared.value.b
-        a_encoder, b_encoder = bpe.Encoder(a, match_added=False), pieces.Encoder(b)
-        labels = a.labels, pa.array(b.surfaces, pa.binary())
+        b_encoder, labels = pieces.Encoder(b), (a.labels, pa.array(b.surfaces, pa.binary()))
         for batch in batches:
             for texts in ragged.slices(batch, pc.binary_length(batch), _SLICE_BYTES):
                 prefix = " " * b.adds_leading_space
                 spaced = pc.binary_replace_slice(texts.cast(pa.binary()), 0, 0, prefix)
-                both = a_encoder.encode(spaced), b_encoder.encode(texts)
+                both = bpe.encode_batch(spaced, a, match_added=False), b_encoder.encode(texts)
                 usable = pc.not_equal(texts, "")
                 for own_labels, ids in zip(labels, both, strict=True):
                     spelled = ragged.spell(own_labels, *ragged.flat_lists(ids))

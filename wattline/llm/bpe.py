@@ -5,7 +5,7 @@ splits each batch into words and sends only the distinct ones through it.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,9 +19,10 @@ from wattline.llm.bpe_model import BpeModel
 from wattline.llm.bpe_words import word_starts
 from wattline.llm.texts import annotate_batches, broadcast, text_bytes
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _SLICE_IDS = 1 << 20
-_REMEMBERED_BYTES = 8 << 20
+_WALKED_BYTES = 1 << 17
+_IDS = pa.list_(pa.int32())
 
 
 def encode(
@@ -40,10 +41,9 @@ def encode(
     shared = broadcast(documents.sparkSession, model)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        encoder = Encoder(shared.value, match_added)
         for batch in batches:
             for texts in ragged.slices(batch, pc.binary_length(batch), _SLICE_BYTES):
-                ids = encoder.encode(texts)
+                ids = encode_batch(texts, shared.value, match_added)
                 columns = {"token_ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
                 if with_decoded:
                     columns["decoded"] = emit_labels(ids, shared.value)
@@ -79,48 +79,31 @@ def emit_labels(ids: pa.ListArray, model: BpeModel) -> pa.BinaryArray:
     return ragged.spell(model.labels, bounds, np.delete(flat, unknown))
 
 
-class Encoder:
-    """Encodes the batches of a task, and remembers the paths of a bounded number of words."""
-
-    def __init__(self, model: BpeModel, match_added: bool):
-        self.model, self.added = model, model.added if match_added else {}
-        longest_first = sorted(self.added, key=len, reverse=True)
-        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first)))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        bounds, data = ragged.flat_bytes(texts)
-        added = self._added_spans(data, bounds)
-        starts = word_starts(data, np.append(bounds, added), self.model.character_kinds)
-        starts[ragged.ranges(added[:, 0] + 1, added[:, 1] - added[:, 0] - 1)] = False
-        word_bounds = np.flatnonzero(starts)
-        ids = self._paths(ragged.cut(data, word_bounds))
-        offsets = ids.offsets.take(word_bounds.searchsorted(bounds))
-        return pa.ListArray.from_arrays(offsets, ids.values)
-
-    def _added_spans(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
-        texts = pairwise(bounds) if self.added and self.added_pattern.search(data) else ()
-        spans = [hit.span() for text in texts for hit in self.added_pattern.finditer(data, *text)]
-        return np.array(spans, np.int32).reshape(-1, 2)
-
-    def _paths(self, words: pa.BinaryArray) -> pa.ListArray:
-        """Known words are numbered first, so the new ones are the dictionary's tail."""
-        if self.known.nbytes + self.known_paths.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        n_known = len(self.known)
-        numbered = pa.concat_arrays([self.known, words]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
-        paths = (
-            pa.array(map(self.model.automaton.path, some.to_pylist()), self.known_paths.type)
-            for some in ragged.slices(new, pc.binary_length(new), _SLICE_BYTES)
-        )
-        self.known_paths = pa.concat_arrays([self.known_paths, *paths])
-        self.known = numbered.dictionary
-        return self.known_paths.take(numbered.indices[n_known:])
-
-    def _forget(self) -> None:
-        self.known = pa.array(list(self.added), pa.binary())
-        self.known_paths = pa.array([[own] for own in self.added.values()], pa.list_(pa.int32()))
+def encode_batch(texts: pa.Array, model: BpeModel, match_added: bool) -> pa.ListArray:
+    """The ids of some texts. Added tokens are words of their own, and are numbered first."""
+    added = model.added if match_added else {}
+    bounds, data = ragged.flat_bytes(texts)
+    spans = _spans_of(added, data, bounds)
+    starts = word_starts(data, np.append(bounds, spans), model.character_kinds)
+    starts[ragged.ranges(spans[:, 0] + 1, spans[:, 1] - spans[:, 0] - 1)] = False
+    word_bounds = np.flatnonzero(starts)
+
+    words = pa.concat_arrays([pa.array(list(added), pa.binary()), ragged.cut(data, word_bounds)])
+    numbered = words.dictionary_encode()
+    distinct = numbered.dictionary[len(added) :]
+    portions = ragged.slices(distinct, pc.binary_length(distinct), _WALKED_BYTES)
+    walked = map(model.automaton.paths, portions)
+    paths = pa.concat_arrays([pa.array([[own] for own in added.values()], _IDS), *walked])
+    ids = paths.take(numbered.indices[len(added) :])
+    return pa.ListArray.from_arrays(ids.offsets.take(word_bounds.searchsorted(bounds)), ids.values)
+
+
+def _spans_of(strings: Collection[bytes], data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """Where the strings occur within the texts: from the left, and the longest first."""
+    pattern = re.compile(b"|".join(map(re.escape, sorted(strings, key=len, reverse=True))))
+    texts = pairwise(bounds) if strings and pattern.search(data) else ()
+    spans = [match.span() for text in texts for match in pattern.finditer(data, *text)]
+    return np.array(spans, np.int32).reshape(-1, 2)
 
 
 def _as_text(rows: DataFrame) -> DataFrame:

@@ -8,66 +8,109 @@ All arcs with one label lead to the same state, so the transition table only has
 exist: one bit per state and class of tokens that no merge has told apart.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from wattline.errors import InvalidInputError
+from wattline.llm import ragged
 
 START = 0
 _NO_TOKEN = -1
 
+# Below this many unfinished words, a step for all of them at once costs more than one for each.
+_FEW_WORDS = 32
+
+
+@dataclass(frozen=True)
+class _Trie:
+    """The labels, byte by byte. A node's child is at its `base` plus the byte, if it is its own."""
+
+    base: np.ndarray
+    parent: np.ndarray
+    longest: np.ndarray
+
+    def longest_labels(self, data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+        """For every position, the longest label that begins there and ends within its word."""
+        found = np.empty(len(data), np.int32)
+        origins = np.arange(len(data), dtype=np.int32)
+        nodes, depth = np.zeros_like(origins), 0
+        while len(origins):
+            children = self.base.take(nodes) + data.take(origins + depth)
+            exists = self.parent.take(children) == nodes
+            found[origins] = self.longest.take(np.where(exists, children, nodes))
+            depth += 1
+            going = np.flatnonzero(exists & ~is_start.take(origins + depth))
+            origins, nodes = origins.take(going), children.take(going)
+        return found
+
 
 @dataclass(frozen=True)
 class MergeAutomaton:
-    """The tables of a compiled automaton. The lists are indexed by token.
+    """The tables of a compiled automaton. Those by token end with an entry for no token at all.
 
     `missing` has a row of bits per state, set in the `column` of each token that has no arc there.
-    `branches` leads from byte to byte through a trie of the labels, `longest` gives the longest
-    label that a trie node has passed, and `shorter` the next one after a token's own.
+    `shorter` gives the longest label that a token's own begins with.
     """
 
-    lengths: list[int]
-    target: list[int]
-    column: list[int]
-    shorter: list[int]
-    missing: list[bytes]
-    branches: dict[int, int]
-    longest: list[int]
+    lengths: np.ndarray
+    target: np.ndarray
+    column: np.ndarray
+    shorter: np.ndarray
+    missing: np.ndarray
+    trie: _Trie
 
-    def step(self, state: int, token: int) -> int | None:
-        """Where the arc labelled `token` leads from `state`, if there is such an arc."""
-        column = self.column[token]
-        return None if self.missing[state][column >> 3] >> (column & 7) & 1 else self.target[token]
+    def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Whether an arc labelled with each token leaves the state beside it."""
+        columns = self.column[tokens]
+        return self.missing[states, columns >> 3] >> (columns & 7) & 1 == 0
 
-    def path(self, word: bytes) -> list[int]:
-        """The labels of the one path that spells `word`.
+    def paths(self, words: pa.BinaryArray) -> pa.ListArray:
+        """For each non-empty word, the labels of the one path that spells it.
 
         The longest arc that fits is followed first, and taken back if it leads nowhere. A prefix
         too has only one path, so no position is entered twice and the time is linear.
         """
-        tokens, state, position = [], START, 0
-        token = self._longest_label(word, position)
-        while position < len(word):
+        bounds, data = ragged.flat_bytes(words)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[bounds] = True
+        # By position: the label to try next, the arc that leaves, and the arc that arrived.
+        untried = self.trie.longest_labels(np.frombuffer(data, np.uint8), is_start)
+        leaving, arrived = np.full((2, len(data)), _NO_TOKEN, np.int32)
+
+        at, ends = bounds[:-1], bounds[1:]
+        while len(at) > _FEW_WORDS:
+            token, last = untried[at], arrived[at]
+            untried[at] = self.shorter[token]
+            leaving[at] = taken = np.where(self.has_arc(self.target[last], token), token, _NO_TOKEN)
+            at = at + np.where(token == _NO_TOKEN, -self.lengths[last], self.lengths[taken])
+            going = np.flatnonzero(at < ends)
+            at, ends, taken = at[going], ends[going], taken[going]
+            arrived[at] = np.where(taken == _NO_TOKEN, arrived[at], taken)
+        for position, end in zip(at.tolist(), ends.tolist(), strict=True):
+            self._walk_on(position, end, *map(memoryview, (untried, leaving, arrived)))
+
+        starts = np.flatnonzero(leaving != _NO_TOKEN)
+        return pa.ListArray.from_arrays(starts.searchsorted(bounds), leaving[starts])
+
+    def _walk_on(
+        self, at: int, end: int, untried: memoryview, leaving: memoryview, arrived: memoryview
+    ) -> None:
+        """The steps of `paths` for the rest of one word."""
+        tables = self.lengths, self.target, self.column, self.shorter, self.missing
+        lengths, target, column, shorter, missing = map(memoryview, tables)
+        while at < end:
+            token, last = untried[at], arrived[at]
+            untried[at], leaving[at] = shorter[token], token
             if token == _NO_TOKEN:
-                last = tokens.pop()
-                state = self.target[tokens[-1]] if tokens else START
-                position, token = position - self.lengths[last], self.shorter[last]
-            elif (reached := self.step(state, token)) is None:
-                token = self.shorter[token]
-            else:
-                tokens.append(token)
-                state, position = reached, position + self.lengths[token]
-                token = self._longest_label(word, position)
-        return tokens
-
-    def _longest_label(self, word: bytes, position: int) -> int:
-        node, follow = 0, self.branches.get
-        while position < len(word) and (child := follow(node << 8 | word[position])):
-            node, position = child, position + 1
-        return self.longest[node]
+                at -= lengths[last]
+            elif not missing[target[last], column[token] >> 3] >> (column[token] & 7) & 1:
+                at += lengths[token]
+                if at < end:
+                    arrived[at] = token
 
 
 def compile_merges(labels: Sequence[bytes], merges: Iterable[tuple[int, int]]) -> MergeAutomaton:
@@ -88,16 +131,18 @@ def compile_merges(labels: Sequence[bytes], merges: Iterable[tuple[int, int]]) -
         raise InvalidInputError(f"{labels[min(early)]!r} is merged before it is made")
 
     nowhere = arcs.add_unusable_class()
-    branches, longest, shorter = _trie({labels[token]: token for token in arcs.target})
-    tokens = range(len(labels))
+    trie, shorter = _trie({labels[token]: token for token in arcs.target})
+
+    def by_token(values: dict[int, int], default: int) -> np.ndarray:
+        return np.array([values.get(token, default) for token in range(len(labels) + 1)], np.int32)
+
     return MergeAutomaton(
-        lengths=list(map(len, labels)),
-        target=[arcs.target.get(token, START) for token in tokens],
-        column=[arcs.column.get(token, nowhere) for token in tokens],
-        shorter=[shorter.get(token, _NO_TOKEN) for token in tokens],
-        missing=arcs.rows(),
-        branches=branches,
-        longest=longest,
+        lengths=by_token(dict(enumerate(map(len, labels))), 0),
+        target=by_token(arcs.target, START),
+        column=by_token(arcs.column, nowhere),
+        shorter=by_token(shorter, _NO_TOKEN),
+        missing=arcs.table(),
+        trie=trie,
     )
 
 
@@ -135,9 +180,8 @@ class _Arcs:
         self._missing[:, column // 8] |= 1 << column % 8
         return column
 
-    def rows(self) -> list[bytes]:
-        used = self._missing[: len(self._state_users), : len(self._column_users) // 8 + 1]
-        return [row.tobytes() for row in used]
+    def table(self) -> np.ndarray:
+        return self._missing[: len(self._state_users), : len(self._column_users) // 8 + 1].copy()
 
     def _own_state(self, token: int) -> int:
         shared = self.target[token]
@@ -168,15 +212,24 @@ class _Arcs:
         return number
 
 
-def _trie(tokens: dict[bytes, int]) -> tuple[dict[int, int], list[int], dict[int, int]]:
-    """`branches`, `longest` and `shorter`. In sorted order a label follows all of its prefixes."""
-    branches, longest, shorter = {}, [_NO_TOKEN], {}
-    for label, token in sorted(tokens.items()):
-        node = 0
-        for byte in label:
-            child = branches.setdefault(node << 8 | byte, len(longest))
-            if child == len(longest):
-                longest.append(longest[node])
-            node = child
-        shorter[token], longest[node] = longest[node], token
-    return branches, longest, shorter
+def _trie(tokens: dict[bytes, int]) -> tuple[_Trie, dict[int, int]]:
+    """The trie of some labels, and the `shorter` of each. A prefix sorts before its extensions."""
+    next_bytes = defaultdict(set)
+    for label in tokens:
+        for length, byte in enumerate(label):
+            next_bytes[label[:length]].add(byte)
+
+    # Any byte may be added to any base, so both ends have spare room.
+    size = 2 * 256 + sum(max(own) - min(own) + 1 for own in next_bytes.values())
+    base, parent, longest = [0] * size, [-1] * size, [_NO_TOKEN] * size
+    nodes, shorter, free = {b"": 0}, {}, 256
+    for prefix, own in sorted(next_bytes.items()):
+        node = nodes[prefix]
+        base[node], free = free - min(own), free + max(own) - min(own) + 1
+        for byte in own:
+            label, child = prefix + bytes([byte]), base[node] + byte
+            nodes[label], parent[child] = child, node
+            longest[child] = tokens.get(label, longest[node])
+            if label in tokens:
+                shorter[tokens[label]] = longest[node]
+    return _Trie(*np.array([base, parent, longest], np.int32)), shorter
