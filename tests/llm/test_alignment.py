@@ -114,7 +114,7 @@ def test_links_name_both_tokens_and_what_they_share(spark, tokenizers, plain, by
     assert rows_of(alignment.link_tokens(tokens, tokenizers, by_group)) == Counter(expected)
 
 
-@pytest.mark.parametrize(("by_group", "limit"), [(False, 10**6), (False, 40), (False, 0), (True, 9)])
+@pytest.mark.parametrize(("by_group", "limit"), [(False, 9999), (False, 40), (False, 0), (True, 9)])
 def test_awkward_rows_score_the_same_however_many_counts_are_broadcast(
     spark, tokenizers, plain, by_group, limit
 ):

@@ -28,8 +28,8 @@ from wattline.sources.folders import materialize
 # At 17 bytes a pair, this many take 34 MB.
 MAX_BROADCAST_PAIRS = 2_000_000
 
-_SLICE_BYTES = 2 << 20
-_SLICE_TOKENS = 1 << 18
+_SLICE_BYTES = 3 << 19
+_ALIGNED_BYTES = 1 << 19
 _SCORES = ("n_links", "n_best", "count_sum")
 _DESCRIPTION = "n_a bigint, n_b bigint, n_groups bigint, n_group_links bigint, groups string"
 
@@ -64,6 +64,8 @@ def tokenize(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     If B puts a space before a text, A is given that space too. The strings of special tokens are
     ordinary text. Both lists are empty for a null or empty text, and for one that either encoding
     does not spell exactly, such as a text with U+2581, which B reads as a space.
+
+    The lists are packed as little-endian bytes: two for each id, or four in a large vocabulary.
     """
     shared = broadcast(documents.sparkSession, tokenizers)
 
@@ -80,9 +82,10 @@ def tokenize(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                     spelled = ragged.spell(own_labels, *ragged.flat_lists(ids))
                     usable = pc.and_(usable, pc.equal(spelled, spaced))
                 kept = [pc.if_else(usable, ids, pa.scalar([], ids.type)) for ids in both]
-                yield pa.StructArray.from_arrays(kept, ["a_ids", "b_ids"])
+                packed = list(map(ragged.packed, kept, map(len, labels)))
+                yield pa.StructArray.from_arrays(packed, ["a_ids", "b_ids"])
 
-    return annotate_batches(documents, compute, "a_ids array<int>, b_ids array<int>", valid_text())
+    return annotate_batches(documents, compute, "a_ids binary, b_ids binary", valid_text())
 
 
 def link_tokens(tokens: DataFrame, tokenizers: Tokenizers, by_group: bool = False) -> DataFrame:
@@ -214,7 +217,7 @@ def _alignments(
     batches: Iterator[pa.StructArray], lengths: tuple[np.ndarray, np.ndarray]
 ) -> Iterator[tuple[pa.StructArray, Alignment]]:
     for batch in batches:
-        for rows in ragged.slices(batch, pc.list_value_length(batch.field("a_ids")), _SLICE_TOKENS):
+        for rows in ragged.slices(batch, pc.binary_length(batch.field("a_ids")), _ALIGNED_BYTES):
             both = rows.field("a_ids"), rows.field("b_ids")
             yield rows, Alignment(*map(Encoding.of, both, lengths))
 

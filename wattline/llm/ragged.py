@@ -56,3 +56,21 @@ def spell(labels: pa.BinaryArray, bounds: np.ndarray, ids: np.ndarray) -> pa.Bin
     """Per row, the `labels` of its `ids` joined."""
     _, offsets, data = labels.take(ids).buffers()
     return cut(data, np.frombuffer(offsets, np.int32)[bounds])
+
+
+def packed(lists: pa.ListArray, n_ids: int) -> pa.BinaryArray:
+    """Lists of ids below `n_ids` as bytes, which Spark moves whole and not id by id."""
+    bounds, ids = flat_lists(lists)
+    kind = _id_type(n_ids)
+    return cut(ids.astype(kind).tobytes(), bounds * kind.itemsize)
+
+
+def unpacked(column: pa.BinaryArray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """`flat_lists` of `packed` lists."""
+    bounds, data = flat_bytes(column)
+    kind = _id_type(n_ids)
+    return bounds // kind.itemsize, np.frombuffer(data, kind).astype(np.int32)
+
+
+def _id_type(n_ids: int) -> np.dtype:
+    return np.min_scalar_type(n_ids - 1).newbyteorder("<")

@@ -125,7 +125,7 @@ class _Blocks:
 def _stretches(
     blocks: _Blocks, positions: np.ndarray, lags: np.ndarray, spacings: np.ndarray
 ) -> np.ndarray:
-    """The start, lag and length of the long enough periodic stretches, each from its first probe."""
+    """The start, lag and length of each long enough periodic stretch, from its first probe."""
     probes = np.stack([positions, lags, spacings])
     probes = probes[:, blocks.words[positions] == blocks.words[positions + lags]]
     before = blocks.agreement(*probes, backwards=True)

@@ -27,8 +27,8 @@ class Encoding:
     byte_bounds: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.ListArray, token_lengths: np.ndarray) -> "Encoding":
-        text_bounds, ids = ragged.flat_lists(lists)
+    def of(cls, packed: pa.BinaryArray, token_lengths: np.ndarray) -> "Encoding":
+        text_bounds, ids = ragged.unpacked(packed, len(token_lengths))
         return cls(ids, text_bounds, ragged.bounds_of(token_lengths[ids]))
 
     def over_bytes(self, start: int, end: int) -> tuple[int, Incidence]:
