@@ -4,9 +4,8 @@ A host's failure rate is shrunk towards that of a typical host, by a beta prior
 them. One bad page then does not condemn a small site, while a long record speaks for itself.
 """
 
-from collections import Counter
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.expressions import document_key, unused_name
 from wattline.llm.salting import per_salt, salt, used_salts
-from wattline.llm.texts import annotate
+from wattline.llm.texts import annotate, each_word
 from wattline.sources.folders import materialize
 
 REPEAT_WINDOW = 8
@@ -24,6 +23,7 @@ _SYMBOLS = b"#*$%&|<>"
 # Bytes that begin no character of a word: ASCII blanks and UTF-8 continuation bytes.
 _UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+_WINDOW_WEIGHTS = np.random.PCG64(0).random_raw(REPEAT_WINDOW)
 
 # The prior weighs as much as this many documents, at least and at most.
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 1000.0
@@ -60,7 +60,7 @@ def judge_documents(
 
     A null text has no words, so it is too short. A null host is unknown: it has no rate and is
     never blocked. Repeated rows are each returned and each counted. Ids may be null or repeated,
-    and other columns are ignored.
+    other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select("doc_id", F.col(host).alias("host"), "text")
     counted = annotate(texts, measure, ", ".join(f"{name} bigint" for name in _COUNTS))
@@ -134,7 +134,7 @@ def measure(text: bytes) -> tuple[int, ...]:
     lines with a word that equal an earlier line; `n_repeat_words`, the words inside any run of
     eight that occurs more than once; and `n_lines`, the lines with a word.
     """
-    words = text.split()
+    words = np.fromiter(map({}.setdefault, each_word(text), count()), np.uint32)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words),
@@ -146,13 +146,26 @@ def measure(text: bytes) -> tuple[int, ...]:
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(islice(words, first, None) for first in range(REPEAT_WINDOW))))
-    if len(set(windows)) == len(windows):
+def _repeated_words(words: np.ndarray, weights: np.ndarray = _WINDOW_WEIGHTS) -> int:
+    """Sorting by a hash puts equal windows of the numbered words side by side.
+
+    Those neighbours are then compared word by word. Should two differ, other weights are tried.
+    """
+    if len(words) <= REPEAT_WINDOW:
+        return 0
+    hashes = np.correlate(words, weights)
+    order = hashes.argsort().astype(np.int32)
+    hashes.sort()
+    is_alike = hashes[1:] == hashes[:-1]
+    if not is_alike.any():
         return 0
-    counts = Counter(windows)
-    starts = np.flatnonzero([counts[window] > 1 for window in windows])
-    return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
+    one, other = order[1:][is_alike], order[:-1][is_alike]
+    is_repeated = np.zeros(len(words), bool)
+    for place in range(REPEAT_WINDOW):
+        if (words[place:][one] != words[place:][other]).any():
+            return _repeated_words(words, np.random.PCG64(weights).random_raw(REPEAT_WINDOW))
+        is_repeated[place:][one] = is_repeated[place:][other] = True
+    return int(is_repeated.sum())
 
 
 def _failures(rules: QualityRules) -> tuple[Column, Column]:

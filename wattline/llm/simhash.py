@@ -13,7 +13,7 @@ longer keys. A task returns only enough links to connect what it found.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, pairwise, repeat
+from itertools import chain, combinations, islice, pairwise, repeat, tee
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from wattline.errors import InvalidInputError
 from wattline.llm.components import LINKS, as_stars, connected_components
 from wattline.llm.expressions import document_key, unused_name
 from wattline.llm.salting import per_salt, salt, used_salts
-from wattline.llm.texts import annotate
+from wattline.llm.texts import annotate, each_word
 from wattline.sources.folders import materialize
 
 SHINGLE_WORDS = 3
@@ -34,6 +34,7 @@ MAX_DISTANCE = 3
 MAX_BUCKET = 1 << 16
 
 _SEED = 42
+_VOTES_AT_ONCE = 1 << 15
 _BLOCK_BITS = 9
 _BUCKET = ["table", "key"]
 
@@ -54,11 +55,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words lie between ASCII blanks and have A-Z lower-cased. A text shorter than a shingle is one
     shingle, and a text without words has the fingerprint zero.
     """
-    words = text.lower().split()
-    columns = (islice(words, first, None) for first in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*columns))
+    words = each_word(text.lower())
+    head = list(islice(words, shingle_words))
+    copies = tee(chain(head, words), len(head))
+    shingles = map(b" ".join, zip(*(islice(own, first, None) for first, own in enumerate(copies))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
@@ -70,7 +75,7 @@ def group_near_duplicates(
     Fingerprints that differ in at most `max_distance` bits are linked, and a component is named
     after the smallest id that its links reach. Null and blank texts have the fingerprint zero,
     which links like any other. Repeated rows each get a row. A row with a null id takes part, and
-    a component of only such rows has a null id. Other columns are ignored.
+    a component of only such rows has a null id. Other columns are ignored, and no rows give none.
     """
     members = materialize(_members(documents, shingle_words, max_distance), "members")
     components = members.groupBy("root").agg(

@@ -1,7 +1,9 @@
 """Running Python over whole texts in Arrow batches, and adding what it finds as columns."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +15,17 @@ from pyspark.sql.types import StructType
 
 from wattline.llm.expressions import unused_name, valid_text
 
+_BLANK = re.compile(rb"\s")
+_SPLIT_BYTES = 1 << 18
+
+
+def each_word(text: bytes) -> Iterator[bytes]:
+    """The words between ASCII blanks. A long text is split a stretch at a time."""
+    cuts = [0]
+    while blank := _BLANK.search(text, cuts[-1] + _SPLIT_BYTES):
+        cuts.append(blank.start())
+    return chain.from_iterable(text[start:end].split() for start, end in pairwise([*cuts, None]))
+
 
 def text_bytes() -> Column:
     """The column `text` in UTF-8, with null as the empty text."""
