@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     with_columns,
 )
 from tests.plans import operators
-from wattline.llm import alignment, incidence, queries, ragged
+from wattline.llm import alignment, incidence, queries, ragged, token_links
 from wattline.llm.piece_model import DEFAULT_MODEL, load_model
 
 COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "n_group_links")
@@ -72,6 +72,11 @@ class Plain:
         return ";".join(map("|".join, sides))
 
 
+@pytest.fixture
+def short_stretches(monkeypatch):
+    monkeypatch.setattr(token_links, "_STRETCH_TOKENS", 3)
+
+
 @pytest.fixture
 def plain(bpe_library):
     bpe_library.encode_special_tokens = True
@@ -108,7 +113,9 @@ def test_the_query_equals_the_plain_alignment(sample, plain):
 
 
 @pytest.mark.parametrize("by_group", [False, True])
-def test_links_name_both_tokens_and_what_they_share(spark, tokenizers, plain, by_group):
+def test_links_name_both_tokens_and_what_they_share(
+    spark, tokenizers, plain, short_stretches, by_group
+):
     tokens = alignment.tokenize(documents(spark, enumerate(TEXTS)), tokenizers).coalesce(1)
     expected = [(i, *link) for i, text in enumerate(TEXTS) for link in plain(text).links(by_group)]
     assert rows_of(alignment.link_tokens(tokens, tokenizers, by_group)) == Counter(expected)
@@ -116,7 +123,7 @@ def test_links_name_both_tokens_and_what_they_share(spark, tokenizers, plain, by
 
 @pytest.mark.parametrize(("by_group", "limit"), [(False, 9999), (False, 40), (False, 0), (True, 9)])
 def test_awkward_rows_score_the_same_however_many_counts_are_broadcast(
-    spark, tokenizers, plain, by_group, limit
+    spark, tokenizers, plain, short_stretches, by_group, limit
 ):
     rows = [(None if i % 2 else 7, text) for i, text in enumerate(TEXTS)]
     given = with_columns(documents(spark, rows), "row", "more", "pair", "unseen_pairs", "n_best")

@@ -22,7 +22,7 @@ from tests.llm.corpus import (
 )
 from tests.plans import operators
 from wattline.errors import InvalidInputError, MissingInputError
-from wattline.llm import bpe, queries
+from wattline.llm import bpe, queries, ragged
 from wattline.llm.bpe_model import load_bpe
 from wattline.llm.merge_automaton import START, compile_merges
 
@@ -80,8 +80,9 @@ def test_the_automaton_accepts_exactly_what_the_merges_give(seed):
 
 @pytest.mark.parametrize("match_added", [True, False])
 def test_random_mixtures_are_split_and_merged_as_by_the_library(
-    bpe_model, bpe_library, match_added
+    bpe_model, bpe_library, monkeypatch, match_added
 ):
+    monkeypatch.setattr(ragged, "_STRETCH_BYTES", 5000)
     bits = [*"'''  \n\t\r\x0b\x1c\x85\xa0 　stmdrevlS1٣²!<|>é中\U0001f600\0"]
     bits += ["'re", "'ll", " the", "aaaa", "====", END_OF_TEXT, END_OF_TEXT[:6], END_OF_TEXT[6:]]
     draw = random.Random(0)

@@ -22,16 +22,14 @@ from wattline.llm.bpe_model import BpeModel
 from wattline.llm.expressions import unused_name, valid_text
 from wattline.llm.piece_model import PieceModel
 from wattline.llm.texts import annotate_batches, broadcast
-from wattline.llm.token_links import Alignment, Encoding, group_numerals
+from wattline.llm.token_links import SIZES, Alignment, Encoding, alignments, group_numerals
 from wattline.sources.folders import materialize
 
 # At 17 bytes a pair, this many take 34 MB.
 MAX_BROADCAST_PAIRS = 2_000_000
 
 _SLICE_BYTES = 3 << 19
-_ALIGNED_BYTES = 1 << 19
 _SCORES = ("n_links", "n_best", "count_sum")
-_DESCRIPTION = "n_a bigint, n_b bigint, n_groups bigint, n_group_links bigint, groups string"
 
 
 @dataclass(frozen=True)
@@ -97,12 +95,17 @@ def link_tokens(tokens: DataFrame, tokenizers: Tokenizers, by_group: bool = Fals
     names = ["a_position", "b_position", "a_id", "b_id", "weight"]
 
     def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, aligned in _alignments(map(pa.RecordBatch.to_struct_array, batches), lengths):
-            a, b = aligned.a, aligned.b
-            for i, j, weight in aligned.links(by_group):
-                text = a.text_bounds.searchsorted(i, "right") - 1
-                found = i - a.text_bounds[text], j - b.text_bounds[text], a.ids[i], b.ids[j], weight
-                yield pa.record_batch([rows.field("doc_id").take(text), *found], ["doc_id", *names])
+        for rows, stretches in _aligned(map(pa.RecordBatch.to_struct_array, batches), lengths):
+            for aligned in stretches:
+                yield from of_stretch(rows.field("doc_id"), aligned)
+
+    def of_stretch(doc_ids: pa.Array, aligned: Alignment) -> Iterator[pa.RecordBatch]:
+        a, b = aligned.a, aligned.b
+        for i, j, weight in aligned.links(by_group):
+            text = a.text_starts.searchsorted(i, "right") - 1
+            found = i - a.text_starts[text], j - b.text_starts[text], a.ids[i], b.ids[j], weight
+            columns = doc_ids.take(text), *np.array(found, np.int32)
+            yield pa.record_batch(list(columns), ["doc_id", *names])
 
     schema = tokens.select("doc_id", *(F.lit(0).alias(name) for name in names)).schema.toNullable()
     return tokens.select("doc_id", "a_ids", "b_ids").mapInArrow(list_links, schema)
@@ -117,9 +120,10 @@ def count_pairs(tokens: DataFrame, tokenizers: Tokenizers, by_group: bool = Fals
     lengths = tokenizers.token_lengths()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, aligned in _alignments(map(pa.RecordBatch.to_struct_array, batches), lengths):
-            for _, pairs in _linked_pairs(aligned, by_group):
-                yield pa.record_batch(pc.value_counts(pairs).flatten(), ["pair", "n"])
+        for _, stretches in _aligned(map(pa.RecordBatch.to_struct_array, batches), lengths):
+            for aligned in stretches:
+                for _, pairs in _linked_pairs(aligned, by_group):
+                    yield pa.record_batch(pc.value_counts(pairs).flatten(), ["pair", "n"])
 
     tallies = tokens.select("a_ids", "b_ids").mapInArrow(tally, "pair bigint, n bigint")
     counts = tallies.groupBy("pair").agg(F.sum("n").alias("n_links"))
@@ -151,16 +155,26 @@ def score_alignments(
     frequent, rare = _split_by_frequency(counts, max_broadcast_pairs)
     known = broadcast(tokens.sparkSession, _PairCounts.of(frequent.toArrow()))
     lengths = tokenizers.token_lengths()
-    unseen = unused_name(tokens, "unseen_pairs")
+    numbers, unseen = (*SIZES, *_SCORES), unused_name(tokens, "unseen_pairs")
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         numerals = group_numerals(max(map(len, lengths)))
-        for _, aligned in _alignments(batches, lengths):
-            scores, left_over = known.value.score(aligned, by_group)
-            columns = aligned.describe(numerals) | dict(zip(_SCORES, scores)) | {unseen: left_over}
-            yield pa.record_batch(columns).to_struct_array()
-
-    fields = [_DESCRIPTION, *(f"{name} bigint" for name in _SCORES), f"{unseen} array<bigint>"]
+        for rows, stretches in _aligned(batches, lengths):
+            totals = np.zeros((len(numbers) + 2, len(rows)), np.int64)
+            notation, left_over = bytearray(), bytearray()
+            for aligned in stretches:
+                scores, pairs = known.value.score(aligned, by_group)
+                bounds, spelled = ragged.flat_bytes(aligned.notation(numerals))
+                totals += np.vstack([aligned.sizes(), scores, np.diff(bounds)])
+                notation += spelled
+                left_over += pairs.data
+            *sums, n_unseen, n_bytes = totals
+            groups = ragged.cut(notation, ragged.bounds_of(n_bytes)).view(pa.string())
+            lacking = ragged.bounds_of(n_unseen), np.frombuffer(left_over, np.int64)
+            columns = [*sums, groups, pa.ListArray.from_arrays(*lacking)]
+            yield pa.StructArray.from_arrays(columns, [*numbers, "groups", unseen])
+
+    fields = [*(f"{name} bigint" for name in numbers), "groups string", f"{unseen} array<bigint>"]
     scored = annotate_batches(tokens, compute, ", ".join(fields), F.struct("a_ids", "b_ids"))
     return (scored if rare is None else _with_rare_pairs(scored, unseen, rare)).drop(unseen)
 
@@ -178,8 +192,8 @@ class _PairCounts:
         pairs, n_links, is_best = (column.to_numpy() for column in counts.sort_by("pair").columns)
         return cls(np.append(pairs, -1), np.append(n_links, 0), np.append(is_best, False))
 
-    def score(self, aligned: Alignment, by_group: bool) -> tuple[np.ndarray, pa.ListArray]:
-        """Per text, the `_SCORES` as far as these counts tell, and the pairs that they lack."""
+    def score(self, aligned: Alignment, by_group: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, its `_SCORES` by these counts and how many links they lack; and those pairs."""
         text_bounds = aligned.a.text_bounds
         totals = np.zeros((len(_SCORES) + 1, len(text_bounds) - 1), np.int64)
         unseen = [np.zeros(0, np.int64)]
@@ -192,8 +206,7 @@ class _PairCounts:
             terms = self.is_best[places], self.n_links[places], is_unseen
             for total, values in zip(totals[1:], terms, strict=True):
                 total += np.diff(np.append(0, values.cumsum())[link_bounds])
-        lists = pa.ListArray.from_arrays(ragged.bounds_of(totals[-1]), np.concatenate(unseen))
-        return totals[:-1], lists
+        return totals, np.concatenate(unseen)
 
     def _places(self, pairs: np.ndarray) -> np.ndarray:
         numbered = pa.array(pairs).dictionary_encode()
@@ -213,13 +226,13 @@ def _linked_pairs(aligned: Alignment, by_group: bool) -> Iterator[tuple[np.ndarr
         yield i, aligned.a.ids[i].astype(np.int64) << 32 | aligned.b.ids[j]
 
 
-def _alignments(
+def _aligned(
     batches: Iterator[pa.StructArray], lengths: tuple[np.ndarray, np.ndarray]
-) -> Iterator[tuple[pa.StructArray, Alignment]]:
+) -> Iterator[tuple[pa.StructArray, Iterator[Alignment]]]:
     for batch in batches:
-        for rows in ragged.slices(batch, pc.binary_length(batch.field("a_ids")), _ALIGNED_BYTES):
+        for rows in ragged.slices(batch, pc.binary_length(batch.field("a_ids")), _SLICE_BYTES):
             both = rows.field("a_ids"), rows.field("b_ids")
-            yield rows, Alignment(*map(Encoding.of, both, lengths))
+            yield rows, alignments(*map(Encoding.of, both, lengths))
 
 
 def _split_by_frequency(counts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:

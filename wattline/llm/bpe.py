@@ -86,16 +86,16 @@ def encode_batch(texts: pa.Array, model: BpeModel, match_added: bool) -> pa.List
     spans = _spans_of(added, data, bounds)
     starts = word_starts(data, np.append(bounds, spans), model.character_kinds)
     starts[ragged.ranges(spans[:, 0] + 1, spans[:, 1] - spans[:, 0] - 1)] = False
-    word_bounds = np.flatnonzero(starts)
-
-    words = pa.concat_arrays([pa.array(list(added), pa.binary()), ragged.cut(data, word_bounds)])
-    numbered = words.dictionary_encode()
-    distinct = numbered.dictionary[len(added) :]
-    portions = ragged.slices(distinct, pc.binary_length(distinct), _WALKED_BYTES)
-    walked = map(model.automaton.paths, portions)
-    paths = pa.concat_arrays([pa.array([[own] for own in added.values()], _IDS), *walked])
-    ids = paths.take(numbered.indices[len(added) :])
-    return pa.ListArray.from_arrays(ids.offsets.take(word_bounds.searchsorted(bounds)), ids.values)
+
+    def paths_of(words: pa.BinaryArray) -> pa.ListArray:
+        numbered = pa.concat_arrays([pa.array(list(added), pa.binary()), words]).dictionary_encode()
+        distinct = numbered.dictionary[len(added) :]
+        portions = ragged.slices(distinct, pc.binary_length(distinct), _WALKED_BYTES)
+        walked = map(model.automaton.paths, portions)
+        paths = pa.concat_arrays([pa.array([[own] for own in added.values()], _IDS), *walked])
+        return paths.take(numbered.indices[len(added) :])
+
+    return ragged.encode_parts(data, bounds, starts, paths_of)
 
 
 def _spans_of(strings: Collection[bytes], data: bytes, bounds: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from wattline.llm.piece_lattice import PieceLattice
 from wattline.llm.piece_model import SPACE_MARK, PieceModel
-from wattline.llm.ragged import slices
+from wattline.llm.ragged import encode_parts, flat_lists, slices
 from wattline.llm.texts import annotate_batches, broadcast
 
 _SLICE_BYTES = 3 << 20
@@ -29,7 +29,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     The ids are decoded again in the same pass, and `round_trip` says whether that gives the text.
     No control ids are added, and strings such as `<s>` are ordinary text. An empty text has no
     ids; a null text has null ids and no tokens. Rows are encoded one by one, so null and repeated
-    ids make no difference.
+    ids make no difference, and an empty table stays empty.
     """
     shared = broadcast(documents.sparkSession, model)
 
@@ -85,16 +85,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         spaced = [self._normalized(text.as_py() or "").encode() for text in texts]
         text_bounds = np.cumsum([0, *map(len, spaced)])
-        data = np.frombuffer(b"".join(spaced), np.uint8)
+        data = np.frombuffer(joined := b"".join(spaced), np.uint8)
 
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self.may_cut[data[:-1], data[1:]]
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        ids = self._ids_of(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
-        offsets = ids.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
-        offsets, flat = _merge_unknown(offsets, ids.values.to_numpy(), self.model.unknown_id)
+        ids = encode_parts(joined, text_bounds, is_cut, self._ids_of)
+        offsets, flat = _merge_unknown(*flat_lists(ids), self.model.unknown_id)
         return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null())
 
     def _normalized(self, text: str) -> str:
@@ -146,6 +143,7 @@ def _merge_unknown(
     offsets: np.ndarray, ids: np.ndarray, unknown_id: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Within a text, a run of unknown bytes is one token."""
-    is_unknown = ids == unknown_id
+    if not (is_unknown := ids == unknown_id).any():
+        return offsets, ids
     spare = np.setdiff1d(np.flatnonzero(is_unknown[:-1] & is_unknown[1:]) + 1, offsets)
     return offsets - spare.searchsorted(offsets).astype(np.int32), np.delete(ids, spare)

@@ -1,12 +1,14 @@
 """Arrow columns of texts and of id lists, seen as one flat array and the bounds of each row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_STRETCH_BYTES = 4 << 20
+
 
 def slices(batch: pa.Array, sizes: pa.Array, size: int) -> Iterator[pa.Array]:
     """Consecutive parts of a batch, each at most one row larger than `size`."""
@@ -42,16 +44,39 @@ def flat_lists(lists: pa.ListArray, missing: int = -1) -> tuple[np.ndarray, np.n
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, bytes]:
     """The bounds and the bytes of texts. A null text is empty."""
     texts = texts.cast(pa.binary()).fill_null(b"")
-    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")
-    return bounds_of(pc.binary_length(texts)), whole[0].as_py()
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return bounds - bounds[0], data[bounds[0] : bounds[-1]].to_pybytes()
 
 
-def cut(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
+def cut(data: bytes | bytearray | pa.Buffer, bounds: np.ndarray) -> pa.BinaryArray:
     """The inverse of `flat_bytes`. The bytes are not copied."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def encode_parts(
+    data: bytes,
+    bounds: np.ndarray,
+    is_cut: np.ndarray,
+    encode: Callable[[pa.BinaryArray], pa.ListArray],
+) -> pa.ListArray:
+    """Per text, the ids that `encode` gives its parts, joined. `is_cut` includes all `bounds`.
+
+    The parts of a very long text are taken a stretch at a time.
+    """
+    offsets, values, low = np.zeros(len(bounds), np.int32), bytearray(), 0
+    while low < len(data):
+        high = min(low + _STRETCH_BYTES, len(data))
+        high += is_cut[high:].argmax()
+        cuts = low + np.flatnonzero(is_cut[low : high + 1])
+        part_bounds, ids = flat_lists(encode(cut(data, cuts)))
+        offsets += part_bounds[cuts.searchsorted(bounds.clip(low, high))]
+        values += ids.data
+        low = high
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(values, np.int32))
+
+
 def spell(labels: pa.BinaryArray, bounds: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
     """Per row, the `labels` of its `ids` joined."""
     _, offsets, data = labels.take(ids).buffers()
@@ -69,7 +94,7 @@ def unpacked(column: pa.BinaryArray, n_ids: int) -> tuple[np.ndarray, np.ndarray
     """`flat_lists` of `packed` lists."""
     bounds, data = flat_bytes(column)
     kind = _id_type(n_ids)
-    return bounds // kind.itemsize, np.frombuffer(data, kind).astype(np.int32)
+    return bounds // kind.itemsize, np.frombuffer(data, kind)
 
 
 def _id_type(n_ids: int) -> np.dtype:

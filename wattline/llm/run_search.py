@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from wattline.llm import ragged
 
-_PROBES_AT_ONCE = 1 << 18
+_COUNTED_AT_ONCE = _PROBES_AT_ONCE = 1 << 18
 _DOUBLINGS_PER_LEVEL = 3
 
 # Splitting only saves work. A chain such as 1 2 1 3 2 4 3 loses two words a round, so once this
@@ -43,23 +43,37 @@ def surviving_segments(
     words: np.ndarray, bounds: np.ndarray, min_length: int, min_repeats: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of the stretches that are long enough and hold no rare word."""
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    stable, allowance = [], _RECOUNTS * len(words)
-    while (is_long := sizes >= min_length).any() and allowance > 0:
-        starts, sizes = starts[is_long], sizes[is_long]
-        positions, edges = ragged.ranges(starts, sizes), ragged.bounds_of(sizes)
-        in_segment = _numbered(np.arange(len(sizes)).repeat(sizes), words[positions])
-        frequent = (np.bincount(in_segment) >= min_repeats)[in_segment]
-        is_stable = np.logical_and.reduceat(frequent, edges[:-1])
-        stable.append((starts[is_stable], sizes[is_stable]))
-
-        frequent &= ~is_stable.repeat(sizes)
-        continues = np.concatenate([[False], frequent[1:] & frequent[:-1], [False]])
-        continues[edges] = False
-        starts = positions[frequent & ~continues[:-1]]
-        sizes = positions[frequent & ~continues[1:]] + 1 - starts
-        allowance -= len(positions)
-    return tuple(map(np.concatenate, zip(*stable, (starts[is_long], sizes[is_long]))))
+    pending, stable = [np.stack([bounds[:-1], np.diff(bounds)])], []
+    allowance = _RECOUNTS * len(words)
+    while pending:
+        segments = pending.pop()
+        segments = segments[:, segments[1] >= min_length]
+        if not segments.size or allowance <= 0:
+            stable.append(segments)
+            continue
+        allowance -= segments[1].sum()
+        for low, high in ragged.portions(segments[1], _COUNTED_AT_ONCE):
+            unchanged, pieces = _split_at_rare_words(words, segments[:, low:high], min_repeats)
+            stable.append(unchanged)
+            pending.append(pieces)
+    return tuple(np.hstack(stable))
+
+
+def _split_at_rare_words(
+    words: np.ndarray, segments: np.ndarray, min_repeats: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the segments without a rare word, and of the pieces of the others."""
+    starts, sizes = segments
+    positions, edges = ragged.ranges(starts, sizes), ragged.bounds_of(sizes)
+    in_segment = _numbered(starts.repeat(sizes), words[positions])
+    frequent = (np.bincount(in_segment) >= min_repeats)[in_segment]
+    is_stable = np.logical_and.reduceat(frequent, edges[:-1])
+
+    frequent &= ~is_stable.repeat(sizes)
+    continues = np.concatenate([[False], frequent[1:] & frequent[:-1], [False]])
+    continues[edges] = False
+    firsts, lasts = positions[frequent & ~continues[:-1]], positions[frequent & ~continues[1:]]
+    return segments[:, is_stable], np.stack([firsts, lasts + 1 - firsts])
 
 
 def _numbered(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -1,18 +1,25 @@
 """Which tokens of two encodings of the same bytes belong together, for a batch of texts at once.
 
-The texts are laid end to end. Both encodings end where a text does, so nothing links two texts.
+The texts are laid end to end. Nothing is linked across an offset at which both encodings end, such
+as the end of a text, so a batch of any length can be aligned stretch by stretch.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+from wattline.errors import InvalidInputError
 from wattline.llm import ragged
 from wattline.llm.incidence import Entries, Incidence
 
-_TOKENS_AT_ONCE = 1 << 14
+SIZES = ("n_a", "n_b", "n_groups", "n_group_links")
+
+_STRETCH_TOKENS = 1 << 17
 
 # What precedes an id in the notation of groups.
 _SEPARATORS = ("", ",", "|", ";")
@@ -20,47 +27,68 @@ _SEPARATORS = ("", ",", "|", ";")
 
 @dataclass(frozen=True)
 class Encoding:
-    """The `ids` of a batch, which of them belong to each text, and which bytes each covers."""
+    """Consecutive `ids`, and the tokens at which the batch's texts begin, counted from the first.
+
+    Texts that begin earlier have negative `text_starts`. `token_lengths` is indexed by id.
+    """
 
     ids: np.ndarray
-    text_bounds: np.ndarray
-    byte_bounds: np.ndarray
+    text_starts: np.ndarray
+    token_lengths: np.ndarray
 
     @classmethod
-    def of(cls, packed: pa.BinaryArray, token_lengths: np.ndarray) -> "Encoding":
-        text_bounds, ids = ragged.unpacked(packed, len(token_lengths))
-        return cls(ids, text_bounds, ragged.bounds_of(token_lengths[ids]))
-
-    def over_bytes(self, start: int, end: int) -> tuple[int, Incidence]:
-        """The first token in a range of bytes, and the matrix of the range's tokens by bytes."""
-        first = int(self.byte_bounds.searchsorted(start, "right")) - 1
-        bounds = self.byte_bounds[first : self.byte_bounds.searchsorted(end) + 1]
-        return first, Incidence.of_ranges(bounds.clip(start, end) - start)
+    def of(cls, packed: pa.BinaryArray, token_lengths: np.ndarray) -> Encoding:
+        text_starts, ids = ragged.unpacked(packed, len(token_lengths))
+        return cls(ids, text_starts, token_lengths)
+
+    @cached_property
+    def byte_bounds(self) -> np.ndarray:
+        return ragged.bounds_of(self.token_lengths.take(self.ids))
+
+    @property
+    def text_bounds(self) -> np.ndarray:
+        """Which of these tokens belong to each text."""
+        return self.text_starts.clip(0, len(self.ids))
+
+    def split(self, n_tokens: int) -> tuple[Encoding, Encoding]:
+        rest = replace(self, ids=self.ids[n_tokens:], text_starts=self.text_starts - n_tokens)
+        return replace(self, ids=self.ids[:n_tokens]), rest
+
+
+def alignments(a: Encoding, b: Encoding) -> Iterator[Alignment]:
+    """Align two encodings in stretches, each up to the last offset in reach where both end."""
+    reach = _STRETCH_TOKENS
+    while n_left := max(len(a.ids), len(b.ids)):
+        a_ends, b_ends = (own.split(reach)[0].byte_bounds for own in (a, b))
+        if n_a := np.flatnonzero(np.isin(a_ends, b_ends, kind="table"))[-1]:
+            (a_head, a), (b_head, b) = a.split(n_a), b.split(b_ends.searchsorted(a_ends[n_a]))
+            yield Alignment(a_head, b_head)
+        elif reach >= n_left:
+            raise InvalidInputError("the two encodings do not cover the same bytes")
+        else:
+            reach *= 2
 
 
 class Alignment:
-    """The links and groups between encodings `a` and `b`. Tokens are numbered through the batch."""
+    """The links and groups between encodings `a` and `b`.
+
+    With A and B the matrices of their tokens by bytes, `overlaps` is A times the transpose of B.
+    Its entries are the bytes that two tokens share.
+    """
 
     def __init__(self, a: Encoding, b: Encoding):
         self.a, self.b = a, b
-        self.overlaps = tuple(map(np.concatenate, zip(*self._overlap_blocks())))
-
-    def _overlap_blocks(self) -> Iterator[Entries]:
-        """A times the transpose of B, whose entries are the bytes that two tokens share."""
-        yield (np.zeros(0, np.int32),) * 3
-        for first in range(0, len(self.a.ids), _TOKENS_AT_ONCE):
-            span = self.a.byte_bounds[first : first + _TOKENS_AT_ONCE + 1][[0, -1]]
-            (a_first, a_bytes), (b_first, b_bytes) = (e.over_bytes(*span) for e in (self.a, self.b))
-            for rows, columns, shared in a_bytes.times(b_bytes.transposed()):
-                yield rows + a_first, columns + b_first, shared
+        a_bytes, b_bytes = (Incidence.of_ranges(own.byte_bounds) for own in (a, b))
+        self.overlaps = tuple(map(np.concatenate, zip(*a_bytes.times(b_bytes.transposed()))))
 
+    @cached_property
     def groups(self) -> tuple[Incidence, Incidence]:
         """The matrices of groups by tokens of A, and by tokens of B.
 
         Both encodings end at a byte exactly where an overlap shares no token with the one before.
         """
         rows, columns, _ = self.overlaps
-        opens = (np.diff(rows, prepend=-1) > 0) & (np.diff(columns, prepend=-1) > 0)
+        opens = np.append(True, (np.diff(rows) > 0) & (np.diff(columns) > 0))
         a_members = Incidence.of_ranges(np.append(rows[opens], np.int32(len(self.a.ids))))
         b_members = Incidence.of_ranges(np.append(columns[opens], np.int32(len(self.b.ids))))
         return a_members, b_members
@@ -69,40 +97,34 @@ class Alignment:
         """The pairs of tokens that share bytes, or with `by_group` those that share a group."""
         if not by_group:
             return iter([self.overlaps])
-        a_members, b_members = self.groups()
+        a_members, b_members = self.groups
         return a_members.transposed().times(b_members)
 
-    def describe(self, numerals: pa.BinaryArray) -> dict[str, np.ndarray | pa.Array]:
-        """Per text: its numbers of tokens, groups and links within groups, and the groups' ids."""
-        a_members, b_members = self.groups()
-        a_groups = a_members.transposed()
-        group_links = np.append(0, a_groups.terms_per_row(b_members).cumsum())
-        counts = {
-            "n_a": self.a.text_bounds,
-            "n_b": self.b.text_bounds,
-            "n_groups": a_members.row_bounds.searchsorted(self.a.text_bounds),
-            "n_group_links": group_links[self.a.text_bounds],
-        }
-        sizes = {name: np.diff(so_far).astype(np.int64) for name, so_far in counts.items()}
-        return sizes | {"groups": self._notation(a_members, b_members, numerals)}
-
-    def _notation(
-        self, a_members: Incidence, b_members: Incidence, numerals: pa.BinaryArray
-    ) -> pa.Array:
+    def sizes(self) -> np.ndarray:
+        """The `SIZES` of each text: its tokens, its groups, and the links within its groups."""
+        (a_members, b_members), a_bounds = self.groups, self.a.text_bounds
+        groups = a_members.row_bounds.searchsorted(a_bounds)
+        group_links = np.append(0, a_members.transposed().terms_per_row(b_members).cumsum())
+        return np.diff([a_bounds, self.b.text_bounds, groups, group_links[a_bounds]])
+
+    def notation(self, numerals: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each text's groups, spelled by `group_numerals`."""
+        a_members, b_members = self.groups
         a_starts = a_members.row_bounds[:-1] + b_members.row_bounds[:-1]
         b_starts = a_starts + a_members.row_sizes()
-        text_bounds = self.a.text_bounds + self.b.text_bounds
-        ids = np.empty(text_bounds[-1], np.int32)
+        ids = np.empty(len(self.a.ids) + len(self.b.ids), np.int32)
         ids[ragged.ranges(a_starts, a_members.row_sizes())] = self.a.ids
         ids[ragged.ranges(b_starts, b_members.row_sizes())] = self.b.ids
+
+        text_bounds = self.a.text_bounds + self.b.text_bounds
+        places = {";": a_starts, "|": b_starts, "": text_bounds[self.a.text_starts >= 0]}
         separators = np.full(len(ids) + 1, _SEPARATORS.index(","), np.int8)
-        for separator, places in {";": a_starts, "|": b_starts, "": text_bounds}.items():
-            separators[places] = _SEPARATORS.index(separator)
-        spelled = ragged.spell(numerals, text_bounds, ids * len(_SEPARATORS) + separators[:-1])
-        return spelled.view(pa.string())
+        for separator, own in places.items():
+            separators[own] = _SEPARATORS.index(separator)
+        return ragged.spell(numerals, text_bounds, ids * len(_SEPARATORS) + separators[:-1])
 
 
 def group_numerals(n_ids: int) -> pa.BinaryArray:
-    """Every id in decimal after each separator, as `Alignment.describe` needs them."""
+    """Every id in decimal after each separator."""
     numerals = (f"{separator}{token}" for token in range(n_ids) for separator in _SEPARATORS)
     return pa.array(numerals, pa.binary())
