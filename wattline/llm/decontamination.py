@@ -50,7 +50,7 @@ def find_contamination(
     A null text has no words, whether of a document or of an item. Items that share an id are
     listed once, and one with a null id hits words without being listed. Rows are judged one by
     one, so null and repeated ids make no difference. A benchmark of over `max_broadcast_bytes` is
-    applied in several scans, with the same result.
+    applied in several scans, with the same result. An empty table stays empty.
     """
     rows = documents.withColumns(
         {"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)}

@@ -31,7 +31,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES
     `n_removed_lines` and `removed_lines`: the merged ranges of lines from `start` up to but not
     including `end`, counted from 0. Null, empty and shorter texts have no window and stay as they
     are. Rows equal in id and text are one document: they do not repeat each other, and get the
-    same result. Null ids come last.
+    same result. Null ids come last, and an empty table stays empty.
     """
     name = unused_name(documents, "ranges")
     ranges = F.col(name)

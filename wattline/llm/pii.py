@@ -107,7 +107,7 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
 
     Positions count code points from 0 and exclude the end. Strict matches have a null probability.
     A null or empty text has no spans. Rows are searched one by one, so null and repeated ids make
-    no difference.
+    no difference, and an empty table stays empty.
     """
     return annotate(documents, lambda text: (detector.spans(text.decode()),), _SPANS)
 

@@ -113,7 +113,7 @@ def score_quality(documents: DataFrame, model: QualityModel, name: str = "score"
     """Add the column `name`: the probability, from 0 to 1, that the document is good.
 
     A null text is scored as an empty one, and null metadata is a category of its own. Rows are
-    scored one by one and ids play no part, so they may be null or repeated.
+    scored one by one and ids play no part, so they may be null or repeated. No rows give none.
     """
     shared = broadcast(documents.sparkSession, model)
     return annotate(

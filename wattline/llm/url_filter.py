@@ -50,7 +50,7 @@ def judge_urls(
     id and URL give one row, a null id is an id like any other, and other columns are ignored. A
     rule without a host or a verdict is ignored, and one without a path fits every path. A rule
     with an unknown verdict, a path that does not start with `/`, or over 65,535 characters is
-    refused.
+    refused. No pages give no rows.
     """
     rules = _normalized(rules)
     n_rules, depths, path_lengths = _shapes(rules)
