@@ -110,10 +110,11 @@ def residuals(prices: DataFrame, templates: DataFrame, settings: AnomalySettings
     last_trend = F.expr(f"lead(if(on_grid, position, NULL), {week}) IGNORE NULLS").over(order)
     reach = F.least(last_trend + scale.window, last_position) - F.col("position")
     daily, weekly = (F.get(name, F.pmod(clock_hour(), F.size(name))) for name in _SEASONS)
+    # Both sides are by node already. Left to estimate, the planner may broadcast the prices.
     rows = (
         numbered(with_interpolated(prices.select("node_id", "ts", "pml")))
         .withColumn("reach", reach)
-        .join(templates, "node_id")
+        .join(templates.hint("merge"), "node_id")
         .withColumn("season", daily + weekly)
         .drop(*_SEASONS)
     )

@@ -16,7 +16,6 @@ from wattline.errors import InvalidInputError, MissingInputError
 from wattline.functions.times import day_of, in_range
 from wattline.operators import events, invariants, repair
 from wattline.operators.features import features_of_nodes
-from wattline.operators.samples import IN_TRAINING
 from wattline.operators.versions import current_rows, keyed_rows
 from wattline.plans.run import Run, StageReport, exclusive
 from wattline.schemas import CLEAN_PRICES, DAY_AHEAD, SERIES, TEXT, struct
@@ -91,21 +90,21 @@ def preprocess(run: Run, market: str | None = None) -> StageReport:
 
 
 @exclusive
-def prepare(run: Run, current: DataFrame, market: str) -> Run:
-    """Write the features of one market's `current` rows, and return the run that has them.
+def prepare(run: Run, current: DataFrame) -> Run:
+    """Write the features of some `current` rows, and return the run that has them.
 
     That is `run` itself, unless the rows break a hard invariant; see `_admitted`.
     """
     repairs = trace(run, current)
     finish_repair(run, repairs)
     run = _admitted(run, repairs)
-    publish_features(run, repairs.clean, market)
+    publish_features(run, repairs.clean)
     return run
 
 
 @exclusive
 def prepare_all(run: Run, current: DataFrame) -> Run:
-    """`prepare` for every market, by way of the clean table."""
+    """`prepare` by way of the clean table."""
     repairs = trace(run, current)
     finish_repair(run, repairs)
     run = _admitted(run, repairs)
@@ -142,11 +141,11 @@ def _require_clean_columns(rows: DataFrame) -> None:
         raise InvalidInputError(f"features are built from repaired rows, but these lack {missing}")
 
 
-def publish_features(run: Run, clean: DataFrame, market: str | None = None) -> StageReport:
-    """Write the feature table of each market in `clean`; name the `market` if there is only one."""
+def publish_features(run: Run, clean: DataFrame) -> StageReport:
+    """Write the feature table of each market in `clean`."""
     _require_clean_columns(clean)
     run.features.write(stage_features(run, clean))
-    return finish_features(run, run.features.read(market))
+    return finish_features(run, clean)
 
 
 def stage_features(run: Run, clean: DataFrame) -> DataFrame:
@@ -154,13 +153,14 @@ def stage_features(run: Run, clean: DataFrame) -> DataFrame:
     return features_of_nodes(run.features.buckets.deal(clean), run.settings.features)
 
 
-def finish_features(run: Run, features: DataFrame) -> StageReport:
-    """Write the metrics record for the feature rows."""
-    totals = features.agg(
+def finish_features(run: Run, clean: DataFrame) -> StageReport:
+    """Write the metrics record for the features of `clean`, which has a row for each of theirs."""
+    is_test = in_range("ts", run.settings.features.test_start, None)
+    totals = clean.agg(
         F.count("*").alias("rows"),
         F.count_distinct(*SERIES).alias("series"),
-        F.count_if(F.expr(IN_TRAINING)).alias("train_rows"),
-        F.count_if(~F.expr(IN_TRAINING)).alias("test_rows"),
+        F.count_if(~is_test).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
     )
     return run.finish(FEATURE_STAGE, totals.first().asDict())
 
@@ -168,7 +168,7 @@ def finish_features(run: Run, features: DataFrame) -> StageReport:
 @exclusive
 def build_features(run: Run, market: str | None = None) -> StageReport:
     """The feature stage: from the clean table of one market, or of all, to the feature tables."""
-    return publish_features(run, read_clean(run, market), market)
+    return publish_features(run, read_clean(run, market))
 
 
 def read_features(run: Run, market: str, stage: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _anomaly_run(
     spark: SparkSession, data_dir: str, settings: Settings, workspace: str | None
 ) -> Run:
     run = Run.start(spark, workspace, settings)
-    run = preparation.prepare(run, inputs.current(spark, data_dir, REAL_TIME), REAL_TIME)
+    run = preparation.prepare(run, inputs.current(spark, data_dir, REAL_TIME))
     routes.final_stage(run, REAL_TIME)
     return run
 

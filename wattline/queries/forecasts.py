@@ -40,7 +40,7 @@ def _forecast_run(
     spark: SparkSession, data_dir: str, settings: Settings, workspace: str | None
 ) -> Run:
     run = Run.start(spark, workspace, settings)
-    run = preparation.prepare(run, inputs.current(spark, data_dir, DAY_AHEAD), DAY_AHEAD)
+    run = preparation.prepare(run, inputs.current(spark, data_dir, DAY_AHEAD))
     routes.final_stage(run, DAY_AHEAD)
     return run
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import audits, grid, invariants, repair
-from wattline.operators.features import feature_rows
 from wattline.operators.partitioning import by_node
 from wattline.plans import extraction, preparation
 from wattline.plans.run import Run
@@ -101,5 +100,5 @@ def run_metrics(
     extraction.finish_extraction(run, responses.valid_prices(parsed))
     repairs = preparation.trace(run, inputs.current(spark, data_dir))
     preparation.finish_repair(run, repairs)
-    preparation.finish_features(run, feature_rows(repairs.clean, settings.features))
+    preparation.finish_features(run, repairs.clean)
     return run.metrics()

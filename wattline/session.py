@@ -11,6 +11,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
