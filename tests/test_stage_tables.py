@@ -54,8 +54,7 @@ def test_nothing_is_shuffled_from_the_clean_table_on(spark, tmp_path, session_op
 
     # A later session has neither the catalog nor the settings of the one that wrote the table.
     session_option("spark.sql.shuffle.partitions", 5)
-    for table in spark.sql("SHOW TABLES LIKE 'wattline_*'").collect():
-        spark.sql(f"DROP TABLE {table.tableName}")
+    assert spark.catalog.listTables() == []
     run = Run.start(spark, str(workspace))
     clean = preparation.read_clean(run)
     assert "Exchange" not in operators(preparation.stage_features(run, clean))
@@ -92,9 +91,10 @@ def test_both_tables_survive_csv_and_an_export_replaces_the_last(spark, run):
     nodes = ["", " a,b ", 'say "x"', "#ñ\\", "two\nlines", "Z"]
     odd = [price_row(datetime(2025, 1, 6, 0, 0, 0, 500), 1e-7, node, fecha="") for node in nodes]
     odd += [price_row(datetime(2025, 1, 6), None, node, fecha=None) for node in nodes]
-    rows, folder = odd + price_rows([0.1 + 0.2] * 200, placeholders=[190]), run.workspace / "csv"
+    rows = odd + price_rows([0.1 + 0.2] * 200, placeholders=[190])
+    folder = stage_csv.export_folder(run)
     for own in (rows + price_rows([1], market="MTR"), rows):
-        reports = stage_csv.export_stages(run, current_rows(frame(spark, own)), folder)
+        reports = stage_csv.export_stages(run, current_rows(frame(spark, own)))
         assert [report.counts["rows"] for report in reports] == [len(own)] * 2
         read_back = stage_csv.read_features(run, folder / "features")
         assert_same_rows(read_back, expected_features(spark, own))
@@ -133,8 +133,8 @@ def test_clean_csv_must_be_there_and_be_repaired(spark, run):
 
 @pytest.mark.parametrize("table", ["clean", "features"])
 def test_the_final_stages_run_on_exported_csv_alone(spark, run, tmp_path, table):
-    folder = run.workspace / "csv"
-    stage_csv.export_stages(run, current_rows(frame(spark, GRID[:400])), folder)
+    folder = stage_csv.export_folder(run)
+    stage_csv.export_stages(run, current_rows(frame(spark, GRID[:400])))
     other = Run.start(spark, str(tmp_path / "other"))
     where = ["--workspace", other.workspace.path, "--run-id", other.run_id]
     assert cli.main([f"import-{table}", "--path", (folder / table).path, *where]) == 0

@@ -70,9 +70,9 @@ def _export_csv(run: Run, args: argparse.Namespace) -> None:
 
 
 def _export_stages(run: Run, args: argparse.Namespace) -> list[StageReport]:
-    """Write the repaired history, and the features of each market, as headed CSV."""
+    """Write the repaired history, and the features of each market, as CSV in the workspace."""
     run.prices.folder.required()
-    return stage_csv.export_stages(run, run.prices.read(), Location(run.spark, args.path))
+    return stage_csv.export_stages(run, run.prices.read())
 
 
 def _import_clean(run: Run, args: argparse.Namespace) -> list[StageReport]:
@@ -245,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     add("import-archive", _import_archive, "data")
     add("import-csv", _import_csv, "path")
     add("export-csv", _export_csv, "path", "market", "nodes", "start", "end")
-    add("export-stages", _export_stages, "path")
+    add("export-stages", _export_stages)
     add("import-clean", _import_clean, "path")
     add("import-features", _import_features, "path")
     add("route", _route, "data", "today", "start", "end", choices=list(ROUTES))

@@ -131,8 +131,7 @@ def read_clean(run: Run, market: str | None = None) -> DataFrame:
     """The clean table. A declared schema would hide a missing column, so the files are asked."""
     folder = run.clean.folder if market is None else run.clean.folder / f"market={market}"
     _require_clean_columns(run.spark.read.parquet(folder.required()))
-    rows = run.clean.read(StructType([*CLEAN_PRICES, *struct(market=TEXT)]))
-    return (rows if market is None else rows.where(F.col("market") == market)).drop("market")
+    return run.clean.read(StructType([*CLEAN_PRICES, *struct(market=TEXT)]), folder).drop("market")
 
 
 def _require_clean_columns(rows: DataFrame) -> None:

@@ -1,15 +1,15 @@
 """Stage tables that are bucketed and sorted by node, so that the next stage need not shuffle them.
 
 Spark knows that files are bucketed only through a catalog. The folder therefore records its number
-of buckets itself, and is entered as an external table of whichever session reads it.
+of buckets itself, and is an external table of the session's only while it is opened or written.
 """
 
-import hashlib
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattline.sources.folders import FreshFolder, Location, no_rows, shared_folder
@@ -46,33 +46,27 @@ class NodeBuckets:
         if self._is_plain():
             writer.parquet(self.folder.path)
             return
-        # Overwriting drops a table's entry first, so the name that readers use is left alone.
-        name = f"wattline_{uuid.uuid4().hex}"
         writer = writer.bucketBy(n_buckets, "node_id").sortBy("node_id", "ts")
-        writer.saveAsTable(name, "parquet", path=self.folder.qualified())
-        self.folder.spark.sql(f"DROP TABLE {name}")
+        with _table_name(self.folder.spark) as name:
+            writer.saveAsTable(name, "parquet", path=self.folder.qualified())
         (self.folder / _BUCKETS / str(n_buckets)).write_text("")
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows, partitioned by node. `schema` includes the `partitions`."""
-        spark, path = self.folder.spark, self.folder.qualified()
-        if not self.folder.exists():
+    def read(self, schema: StructType, part: Location | None = None) -> DataFrame:
+        """The rows of the table, or of one folder of it, by node. `schema` has the partitions."""
+        spark, part = self.folder.spark, part or self.folder
+        if not part.exists():
             return no_rows(spark, schema)
+        base, path = self.folder.qualified(), part.qualified()
         if self._is_plain():
-            return self.deal(spark.read.schema(schema).parquet(path))
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        divided = f"PARTITIONED BY ({', '.join(self.partitions)})" if self.partitions else ""
-        definition = f"""
-            ({schema.toNullable().toDDL()}) USING parquet {divided}
-            CLUSTERED BY (node_id) SORTED BY (node_id, ts) INTO {self.count()} BUCKETS
-            LOCATION '{location}'
-        """
-        name = f"wattline_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        if self.partitions:
-            spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
-        return spark.table(name)
+            return self.deal(spark.read.schema(schema).option("basePath", base).parquet(path))
+        with _table_name(spark) as name:
+            spark.sql(f"""
+                CREATE TABLE {name} ({schema.toNullable().toDDL()})
+                USING parquet OPTIONS (basePath {_quoted(base)})
+                CLUSTERED BY (node_id) SORTED BY (node_id, ts) INTO {self.count()} BUCKETS
+                LOCATION {_quoted(path)}
+            """)
+            return spark.table(name)
 
     def _is_plain(self) -> bool:
         return self.folder.has_partitions() and not (self.folder / _BUCKETS).exists()
@@ -90,7 +84,8 @@ class StageTable(MarketTable):
         self.buckets.write(self._placed(rows))
 
     def _scan(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.buckets.read(self._placed_schema()).where(self._lies_in(partitions))
+        part = self.folder_of(*partitions) if len(partitions) == 1 else None
+        return self.buckets.read(self._placed_schema(), part).where(self._lies_in(partitions))
 
 
 def materialize_by_node(rows: DataFrame, purpose: str, n_buckets: int | None = None) -> DataFrame:
@@ -100,3 +95,17 @@ def materialize_by_node(rows: DataFrame, purpose: str, n_buckets: int | None = N
     table.write(rows)
     folder.remove_at_exit()
     return table.read(rows.schema)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table. Dropping it leaves the files, and the plans that read them."""
+    name = f"wattline_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
