@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     table,
     with_columns,
 )
-from wattline.llm import queries
+from wattline.llm import quality_classifier, queries
 from wattline.llm.factorization import FactorizationMachine, fit_machine
 from wattline.llm.quality_classifier import (
     ClassifierSettings,
@@ -62,6 +62,22 @@ def test_the_sum_of_squares_identity_equals_all_pairs():
     assert machine.margin(row) == pytest.approx(0.5 + linear + interactions)
 
 
+def test_the_scores_of_the_query_equal_a_sum_over_all_pairs_of_features(spark, sample):
+    corpus, labels = (queries.read_table(spark, sample.path, n) for n in ("documents", "labels"))
+    model = queries.quality_model(corpus, labels)
+    result = by_id(sample.result(queries.quality_scores))
+    for doc_id, row in by_id(stored(sample.path, "documents")).items():
+        text = row["text"] or ""
+        size_class = b"%d" % (len(text).bit_length() - 1) if text else None
+        document = {"text": text.encode(), "metadata": [size_class]}
+        statistics, *hashed = quality_classifier._features(document, model.settings.n_buckets)
+        places, x = quality_classifier._row((statistics - model.center) / model.spread, *hashed)
+        factors = model.machine.factors[places].astype(float)
+        pairs = x @ np.triu(factors @ factors.T, 1) @ x
+        margin = model.machine.bias + model.machine.weights[places] @ x + pairs
+        assert result[doc_id]["score"] == pytest.approx(1 / (1 + np.exp(-margin)), abs=1e-4)
+
+
 def test_the_machine_learns_what_no_linear_model_can():
     rows = [(np.array([word, tag]), np.ones(2, np.float32)) for word in (0, 1) for tag in (2, 3)]
     machine = fit_machine(rows, np.array([0, 1, 1, 0]), n_features=4, rank=2, min_steps=2000)

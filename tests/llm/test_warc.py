@@ -12,7 +12,6 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, rows_of, stored, table, with_columns
 from tests.plans import plan_of
@@ -129,10 +128,12 @@ def test_no_payload_is_shuffled_though_half_the_pages_are_copies(
     assert rows_of(warc.read_pages(spark, str(tmp_path / "archives"))) == Counter(rows)
 
 
-def test_several_pages_from_one_stored_row_are_told_apart(spark, tmp_path):
-    table(spark, [(0, "http://a/", b"")], PAGES).write.parquet(str(tmp_path / "pages"))
-    several = F.posexplode(F.lit(["same", "same", "other"])).alias("page_id", "html")
-    pages = spark.read.parquet(str(tmp_path / "pages")).select("url", several)
+@pytest.mark.parametrize("stored_url", ["http://a/", "http://b/"], ids=["one row", "no row"])
+def test_pages_that_are_not_one_stored_row_each_are_told_apart(spark, tmp_path, stored_url):
+    table(spark, [(stored_url,)], "url string").write.parquet(str(tmp_path / "urls"))
+    rows = [(page, "http://a/", html) for page, html in enumerate([b"same", b"same", b"other"])]
+    urls = spark.read.parquet(str(tmp_path / "urls"))
+    pages = table(spark, rows, PAGES).join(urls, "url", "left")
     warc.write_archives(pages, str(tmp_path / "archives"))
     records = warc.read_records(spark, str(tmp_path / "archives"))
     kinds = rows_of(records, "page_id", "record_type")

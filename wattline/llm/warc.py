@@ -167,7 +167,7 @@ def _located_captures(pages: DataFrame, date: str) -> tuple[DataFrame, DataFrame
         pass
     else:
         headers = materialize(captures.drop("payload"), "warc-headers")
-        if _row_masks(headers).where("bit_count(mask) < n_rows").isEmpty():
+        if _row_masks(headers).where("mask IS NULL OR bit_count(mask) < n_rows").isEmpty():
             return captures, headers
     captures = _captures(materialize(pages.select("page_id", "url", "html"), "pages"), date)
     return captures, materialize(captures.drop("payload"), "warc-headers")
