@@ -98,7 +98,10 @@ def write_table(data_dir: Path, name: str, rows: list[dict]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    # A running stream passes over hidden files, and so never sees this one half written.
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def corrupt(table: VersionedTable, before: date) -> None:

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import body, entry, frame, hour, price_rows, response, write_table
 from wattline import cli
@@ -70,6 +71,23 @@ def test_a_load_a_route_and_a_stream_are_refused_while_another_run_writes(spark,
     assert run.prices.read().count() == 26
 
 
+def test_a_running_stream_lets_others_in_and_loses_nothing_when_refused(spark, run, tmp_path):
+    write_table(tmp_path, "landed_responses", LANDED[:1])
+    stream = stream_table(spark, str(tmp_path), "landed_responses")
+    running = history.upsert_responses(run, stream, every="1 second")
+    try:
+        running.processAllAvailable()
+        with replace(run, run_id="20250505T070000").lock.held():
+            write_table(tmp_path, "landed_responses", LANDED[1:])
+            with pytest.raises(StreamingQueryException, match="WorkspaceBusyError"):
+                running.awaitTermination(120)
+    finally:
+        running.stop()
+    assert run.prices.read().count() == 2
+    history.upsert_responses(run, stream).awaitTermination()
+    assert sorted(row.pml for row in run.prices.read().collect()) == [6, 7, 9]
+
+
 def test_another_thread_of_the_same_run_is_a_second_writer(run):
     with run.lock.held(), run.lock.held(), ThreadPoolExecutor() as pool:
         assert isinstance(pool.submit(run.lock.require_free).exception(), WorkspaceBusyError)

@@ -2,5 +2,5 @@
 
 MLlib fits one model on a whole cluster, while this work needs one small model for each of very
 many series. Spark therefore selects, partitions and orders the rows, and these functions fit a
-single series inside a task.
+single series, or a block of one, inside a task.
 """

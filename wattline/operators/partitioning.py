@@ -3,7 +3,7 @@
 Two kinds of group occur in price data. A market, a zone or the versions of a much-fetched node
 grow without limit, so they are only ever aggregated in parts or split. A series of current rows
 is bounded by the calendar, at 8,784 rows a year however large the grid is, so it is the unit that
-windows and model fits work on.
+Spark's windows work on. Heavier work takes it in overlapping `blocks` wherever the method allows.
 """
 
 import math
