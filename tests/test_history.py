@@ -29,6 +29,7 @@ from wattline.queries import history
 from wattline.queries.inputs_sql import CURRENT_ROWS
 from wattline.schemas import ARCHIVE_FILES, LANDED_RESPONSES, LOAD_REQUESTS, ZONE_NODES
 from wattline.settings import DEFAULTS, StorageSettings
+from wattline.sources import versioned_table
 from wattline.sources.dataset import read_raw_prices
 from wattline.sources.market_table import MarketTable
 from wattline.sources.price_csv import ARCHIVE_HEADER
@@ -97,6 +98,21 @@ def test_a_correction_adds_one_file_and_its_compaction_rewrites_one_partition(
     assert "Exchange" not in operators(run.prices.read())
 
 
+@pytest.mark.parametrize(("max_keys", "n_resolved"), [(2, 3), (1, 102)])
+def test_few_changes_are_resolved_without_the_rest_of_their_partition(
+    spark, run, monkeypatch, max_keys, n_resolved
+):
+    def resolve(versions):
+        assert versions.count() == n_resolved
+        return run.prices.resolve(versions)
+
+    monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", max_keys)
+    extraction.merge(run, frame(spark, price_rows([5] * 100)))
+    extraction.merge(run, frame(spark, [CORRECTION, price_row(hour(100), 6)]))
+    stored = replace(run.prices, resolve=resolve).read().collect()
+    assert sorted(row.pml for row in stored) == [5] * 99 + [6, 99]
+
+
 def test_a_batch_and_a_slice_list_only_their_own_partitions(spark, run):
     extraction.merge(run, frame(spark, price_rows([5] * 600) + price_rows([5] * 9, market="MTR")))
     extraction.merge(run, frame(spark, [CORRECTION, CORRECTION | {"ts": hour(400)}]))

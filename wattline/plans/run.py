@@ -110,7 +110,8 @@ class Run:
     def prices(self) -> VersionedTable:
         """The stored history: the current version of every node-hour."""
         folder, layout = self.workspace / "prices", self.settings.storage
-        return VersionedTable(MarketTable(folder, schemas.RAW_PRICES, layout=layout), current_rows)
+        base = MarketTable(folder, schemas.RAW_PRICES, layout=layout)
+        return VersionedTable(base, schemas.PRICE_KEY, current_rows)
 
     @property
     def clean(self) -> NodeBuckets:

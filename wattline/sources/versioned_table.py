@@ -14,11 +14,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattline.functions.times import in_range
 from wattline.sources.folders import Location
 from wattline.sources.market_table import MarketTable, Partition
 
+MAX_BROADCAST_KEYS = 100_000
+
 _CHANGES = "_changes"
 _BATCHES = "_batches"
 _OPENED_MARKER = "_OPENED"
@@ -27,13 +30,14 @@ _SEALED_MARKER = "_SEALED"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """`base` with its pending changes. `resolve` reduces any versions to the current rows.
+    """`base` with its pending changes. `resolve` reduces any versions to one row per `key`.
 
-    A merge costs what its batch costs. A read shuffles only the partitions that have changes.
-    There is one writer at a time.
+    A merge costs what its batch costs. A read shuffles only the changed rows while they are few,
+    and otherwise the partitions that they lie in. There is one writer at a time.
     """
 
     base: MarketTable
+    key: tuple[str, ...]
     resolve: Callable[[DataFrame], DataFrame]
 
     @property
@@ -107,5 +111,9 @@ class VersionedTable:
     ) -> DataFrame:
         if not changed:
             return settled
-        versions = self.base.read_partitions(changed).unionByName(changes.read_partitions(changed))
-        return settled.unionByName(self.resolve(versions))
+        stored, newer = self.base.read_partitions(changed), changes.read_partitions(changed)
+        if newer.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(newer.select(*self.key))
+            settled = settled.unionByName(stored.join(keys, keys.columns, "anti"))
+            stored = stored.join(keys, keys.columns, "semi")
+        return settled.unionByName(self.resolve(stored.unionByName(newer)))
