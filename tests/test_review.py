@@ -37,7 +37,10 @@ def test_the_review_of_three_runs_follows_from_what_they_stored(spark, sample, r
         """)
         for day in forecasts.REVIEWED_DAYS
     }
-    assert len(list(Path(run.workspace.path).glob("models/run=*"))) == 3
+    models = set(Path(run.workspace.path).glob("models/run=*/*/*.parquet"))
+    assert len({file.parents[1] for file in models}) == 3
+    forecasts.review_published_forecasts(spark, sample.path, workspace=run.workspace.path)
+    assert all(file.exists() for file in models), "a second review trains nothing again"
 
 
 def test_a_past_run_sees_nothing_that_was_fetched_after_its_day(spark, tmp_path):

@@ -153,7 +153,7 @@ def test_a_stop_before_or_after_the_data_changes_neither_table_nor_log(
     scheduled_loads.work_off(replace(run, run_id="20250505T070000"), landed)
     assert sorted(map(tuple, scheduled_loads.load_log(run).collect())) == LOG
     assert sorted(row.pml for row in run.prices.read().collect()) == [5] * 23 + [6, 7, 9]
-    set_aside = spark.read.parquet(run.output("quarantined_responses").path).collect()
+    set_aside = spark.read.parquet((run.workspace / "loads" / "quarantine").path).collect()
     assert sorted(row.reason for row in set_aside) == ["HTTP 500", "invalid pml"]
 
 

@@ -1,14 +1,15 @@
 """Working off landed responses as the loads that fetched them: one per market and day, in order.
 
-    loads/responses/      which responses each load took
-    loads/counts/<load>/  what it is about to change, written before its data
-    loads/log/<load>/     its log entry, written after its data
+    loads/responses/<load>/   which responses a load took
+    loads/quarantine/<load>/  what was unusable in them
+    loads/counts/<load>/      what it is about to change, written before its data
+    loads/log/<load>/         its log entry, written after its data
 
 A load that has no log entry is done again. Merging twice changes nothing, and the counts of the
 first attempt are kept, so a restart ends with the same table and the same log.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattline.functions.times import day_of
@@ -17,8 +18,8 @@ from wattline.plans import extraction
 from wattline.plans.run import Run, exclusive
 from wattline.schemas import DATE, LONG, PRICE_KEY, RAW_PRICES, TEXT, TIME, struct
 from wattline.sources.folders import Location, read_or_empty
-from wattline.sources.market_table import market_folder
-from wattline.sources.responses import response_outcomes, valid_prices
+from wattline.sources.market_table import market_folder, replacing_partitions
+from wattline.sources.responses import rejects, response_outcomes, valid_prices
 
 _KEY = ("process", "run_date")
 _EFFECTS = {f"n_{effect}": effect for effect in ("inserted", "changed", "unchanged")}
@@ -38,12 +39,12 @@ def work_off(run: Run, landed: DataFrame) -> None:
     """Apply and log, one at a time, the loads of all responses that no logged load has taken."""
     taken = read_or_empty(_folder(run) / "responses", _TAKEN).join(_entries(run), "load", "semi")
     parsed = extraction.checkpoint_responses(run, landed.join(taken, "response_id", "anti"))
-    dated = {"run_date": day_of("fecha_extraccion"), "market": market_folder()}
-    offered = valid_prices(parsed).withColumns(dated)
-    incoming = run.save("incoming", versions.latest_versions(offered, (*PRICE_KEY, *dated)), *dated)
+    parts = _load_columns()
+    offered = valid_prices(parsed).withColumns(parts)
+    incoming = run.save("incoming", versions.latest_versions(offered, (*PRICE_KEY, *parts)), *parts)
 
     latest_entries = {}
-    for load in _register(run, response_outcomes(parsed).withColumns(dated)):
+    for load in _register(run, parsed):
         own = (F.col("process") == load.process) & (F.col("run_date") == load.run_date)
         batch = incoming.where(own).select(*RAW_PRICES.names)
         latest_entries[load.process] = _apply(run, load, batch, latest_entries.get(load.process))
@@ -67,8 +68,13 @@ def _entries(run: Run) -> DataFrame:
     return read_or_empty(_folder(run) / "log", _LOG)
 
 
-def _register(run: Run, outcomes: DataFrame) -> list[Row]:
+def _load_columns() -> dict[str, Column]:
+    return {"run_date": day_of("fecha_extraccion"), "market": market_folder()}
+
+
+def _register(run: Run, parsed: DataFrame) -> list[Row]:
     """The loads in order, each named for its responses, so that a restart finds the same name."""
+    outcomes = response_outcomes(parsed).withColumns(_load_columns())
     fingerprint = F.hex(F.bit_xor(F.xxhash64("response_id")))
     loads = outcomes.groupBy(*_KEY, "market").agg(
         F.concat_ws("-", "run_date", fingerprint).alias("load"),
@@ -76,7 +82,9 @@ def _register(run: Run, outcomes: DataFrame) -> list[Row]:
     )
     loads = run.save("pending_loads", loads)
     taken = outcomes.join(loads, list(_KEY)).select(*_TAKEN.names)
-    taken.write.parquet((_folder(run) / "responses").path, "append")
+    kept = {"responses": taken, "quarantine": rejects(parsed).join(taken, "response_id")}
+    for name, rows in kept.items():
+        replacing_partitions(rows, "load").parquet((_folder(run) / name).path)
     return sorted(loads.collect(), key=lambda load: (load.run_date, load.process))
 
 
