@@ -7,6 +7,10 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A session on `cores` threads, sized so that small inputs still use all of them."""
     options = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Model fits free and take large arrays all the time, so the C library should keep them.
+        "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+        "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
