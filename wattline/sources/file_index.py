@@ -1,22 +1,25 @@
 """How many rows of each node lie in each file of a stored table, to read back by rows, not time.
 
 Lags and windows count rows, and series have gaps and beginnings, so no span of time is sure to hold
-the rows that they need. The counts say which files do.
+the rows that they need. The counts say which files do. They are themselves read only as far back as
+needed: each node's first hour is kept apart, and tells when there is no more to find.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.times import first_day_of_period
 from wattline.schemas import LONG, SERIES, TEXT, TIME, struct
-from wattline.sources.folders import Location
+from wattline.sources.folders import Location, no_rows, read_or_empty
 from wattline.sources.market_table import MarketTable
 from wattline.sources.versioned_table import VersionedTable
 
 _COUNTS = struct(process=TEXT, node_id=TEXT, file=TEXT, first=TIME, last=TIME, n=LONG)
-_COUNTED = "_generations"
+_BEGINNINGS = struct(node_id=TEXT, first=TIME)
 
 
 @dataclass(frozen=True)
@@ -34,11 +37,11 @@ class FileIndex:
     def refresh(self) -> None:
         """Count again the partitions that were compacted since last time. No other is listed."""
         base, generation = self.table.base, self.table.generation()
-        counted = [int(marker.name) for marker in (self.folder / _COUNTED).children()]
-        if generation in counted or not base.has_market(self.market):
+        counted = self._counted_generation()
+        if generation == counted or not base.has_market(self.market):
             return
-        missed = list(map(self.table.changes, range(max(counted, default=0), generation)))
-        if counted and all(changes.folder.has_partitions() for changes in missed):
+        missed = list(map(self.table.changes, range(counted or 0, generation)))
+        if counted is not None and all(changes.folder.has_partitions() for changes in missed):
             partitions = {own for changes in missed for own in changes.partitions(self.market)}
         else:
             partitions = base.partitions(self.market)
@@ -49,30 +52,65 @@ class FileIndex:
         tallies = F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n")
         by_file = rows.select(*SERIES, file.alias("file"), time).groupBy(*SERIES, "file")
         self._counts.write(by_file.agg(*tallies))
-        (self.folder / _COUNTED / str(generation)).write_text("")
+
+        recounted = self._counts.read_partitions(partitions).select(*_BEGINNINGS.names)
+        by_node = recounted.unionByName(self._beginnings()).groupBy("node_id")
+        beginnings = by_node.agg(F.min("first").alias("first"))
+        beginnings.write.parquet((self._beginnings_folder / str(generation)).path, "overwrite")
 
     def with_starts(self, nodes: DataFrame, n_rows: int) -> DataFrame:
         """Add to each node a `start` that lies at least `n_rows` rows before its `since`.
 
         Only files that end before `since` are counted, so this may reach one period further than
         it has to. For a node that has fewer rows, `start` is null: all of them are needed.
+        The search begins with the periods that gapless series need, and widens only across gaps.
         """
-        newest_first = Window.partitionBy("node_id").orderBy(F.desc("first"))
-        passed = F.sum(F.when(F.col("last") < F.col("since"), F.col("n"))).over(newest_first)
-        return (
-            nodes.join(self._counts.read(), "node_id", "left")
-            .withColumn("far_enough", F.when(passed >= n_rows, F.col("first")))
-            .groupBy(*nodes.columns)
-            .agg(F.max("far_enough").alias("start"))
-        )
+        since = nodes.agg(F.min("since")).first()[0]
+        if since is None:
+            return nodes.withColumn("start", F.lit(None).cast(TIME))
+        span = timedelta(hours=2 * n_rows + 1)
+        while True:
+            searched_from = since - min(span, since - datetime.min)
+            found = _with_starts(nodes, self._counts_from(searched_from), n_rows)
+            needed_from = self._first_needed(found)
+            if needed_from is None or needed_from >= searched_from:
+                return found
+            span *= 4
 
     def versions_for(self, nodes: DataFrame) -> DataFrame:
         """The pending changes, and the files in which one of `nodes` has rows from its `start`."""
-        needed = self._counts.read().join(nodes, "node_id").where("start IS NULL OR last >= start")
-        files = needed.select("file").distinct().collect()
+        files = []
+        if needed_from := self._first_needed(nodes):
+            counts = self._counts_from(needed_from).join(nodes, "node_id")
+            needed = counts.where("start IS NULL OR last >= start")
+            files = needed.select("file").distinct().collect()
         stored = self._read(self._market_folder / file for [file] in files)
         return stored.unionByName(self.table.changes().read(self.market))
 
+    def _first_needed(self, nodes: DataFrame) -> datetime | None:
+        """The earliest hour in the base that one of `nodes` has from its `start` on."""
+        stored = nodes.join(self._beginnings(), "node_id")
+        return stored.agg(F.min(F.greatest("start", "first"))).first()[0]
+
+    def _counts_from(self, hour: datetime) -> DataFrame:
+        first_day = first_day_of_period(hour, self.table.base.layout.period)
+        return self._counts.read(self.market, first_day)
+
+    def _counted_generation(self) -> int | None:
+        """The beginnings are written last, so they also mark a refresh as finished."""
+        written = sorted(self._beginnings_folder.children(), key=lambda own: -int(own.name))
+        return next((int(own.name) for own in written if own.is_committed()), None)
+
+    def _beginnings(self) -> DataFrame:
+        generation = self._counted_generation()
+        if generation is None:
+            return no_rows(self.folder.spark, _BEGINNINGS)
+        return read_or_empty(self._beginnings_folder / str(generation), _BEGINNINGS)
+
+    @property
+    def _beginnings_folder(self) -> Location:
+        return self.folder / "_beginnings"
+
     @property
     def _market_folder(self) -> Location:
         return self.table.base.folder_of((self.market,))
@@ -84,3 +122,14 @@ class FileIndex:
     def _read(self, places: Iterable[Location]) -> DataFrame:
         paths = (place.path for place in places)
         return self.folder.spark.read.schema(self.table.base.schema).parquet(*paths)
+
+
+def _with_starts(nodes: DataFrame, counts: DataFrame, n_rows: int) -> DataFrame:
+    newest_first = Window.partitionBy("node_id").orderBy(F.desc("first"))
+    passed = F.sum(F.when(F.col("last") < F.col("since"), F.col("n"))).over(newest_first)
+    return (
+        nodes.join(counts, "node_id", "left")
+        .withColumn("far_enough", F.when(passed >= n_rows, F.col("first")))
+        .groupBy(*nodes.columns)
+        .agg(F.max("far_enough").alias("start"))
+    )
