@@ -33,6 +33,11 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
     assert actual.is_null().equals(expected.is_null()), f"nulls of {name} differ"
+    if pa.types.is_struct(actual.type):
+        assert actual.type.names == expected.type.names, name
+        for field, *sides in zip(actual.type.names, actual.flatten(), expected.flatten()):
+            _assert_same_values(f"{name}.{field}", *sides)
+        return
     if pa.types.is_list(actual.type):
         assert pc.list_value_length(actual).equals(pc.list_value_length(expected)), name
         _assert_same_values(name, actual.flatten(), expected.flatten())

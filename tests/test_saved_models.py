@@ -141,6 +141,28 @@ def test_arimax_models_take_in_new_hours_without_a_fit_or_the_old_prices(run, mo
     assert command(run, "forecast-arimax", "--models", run.run_id) == 2
 
 
+def test_only_the_arimax_models_whose_hours_changed_go_through_them_again(run):
+    nodes = ("SAME", "CORRECTED", "LATE", "WITHDRAWN")
+    before, after = ({own: price_rows(PRICES, own, start=FEBRUARY) for own in nodes} for _ in "ab")
+    after["CORRECTED"][-26]["pml"] += 500
+    del before["LATE"][-27], after["WITHDRAWN"][-28]
+    inputs = DEFAULTS.arimax.inputs
+
+    features = publish(run, [row for rows in before.values() for row in rows[:-24]])
+    fitted, _ = (saved_models.fit_arimax(run, features, own) for own in DEFAULTS.horizons)
+    assert saved_models.forecast_with_arimax(later(run, 6), run.run_id).succeeded
+    advanced = run.spark.read.parquet(later(run, 6).output("arimax_models/h1").path)
+    assert_same_rows(arimax.rewind_corrected(advanced, features, inputs), advanced)
+
+    features = publish(run, [row for rows in after.values() for row in rows])
+    expected = advanced.where("node_id = 'SAME'").union(fitted.where("node_id != 'SAME'"))
+    assert_same_rows(arimax.rewind_corrected(advanced, features, inputs), expected)
+
+    assert saved_models.forecast_with_arimax(later(run, 7), later(run, 6).run_id).succeeded
+    stored = run.spark.read.parquet(later(run, 7).output("arimax_models/h1").path)
+    assert_same_rows(stored, arimax.take_in(fitted, features, inputs))
+
+
 def test_isolation_scores_do_not_depend_on_how_the_trees_are_batched(spark, odd):
     anomaly = replace(DEFAULTS.anomaly, forest=ForestSettings(trees_per_batch=37))
     settings = replace(DEFAULTS, anomaly=anomaly)

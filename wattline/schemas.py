@@ -93,6 +93,8 @@ ARIMAX_MODELS = struct(
     **dict.fromkeys(("beta", "ar", "ma", "errors", "shocks"), T.ArrayType(DOUBLE)),
     sigma2=DOUBLE,
     last_ts=TIME,
+    as_fitted=struct(errors=T.ArrayType(DOUBLE), shocks=T.ArrayType(DOUBLE), last_ts=TIME),
+    digest=LONG,
 )
 
 ISOLATION_TREES = struct(
