@@ -123,13 +123,21 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder.path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
+    """A new place in the shared folder. It lasts until it is removed, or the application ends."""
+    folder = FreshFolder(shared_folder(spark), purpose)
+    folder.remove_at_exit()
+    return folder
+
+
+def materialize(rows: DataFrame, purpose: str, within: FreshFolder | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table that lasts as long as the application.
 
     Unlike a cache, the table survives the loss of executors. Its readers also get column pruning,
-    and the planner learns its true size before choosing how to join it.
+    and the planner learns its true size before choosing how to join it. An iteration puts each
+    step's tables `within` a `scratch_folder`, to remove them once the next step is stored.
     """
-    folder = FreshFolder(shared_folder(rows.sparkSession), purpose)
+    folder = FreshFolder(within or shared_folder(rows.sparkSession), purpose)
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
