@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.plans import plan_of
+
 AWKWARD_TEXTS = [
     None,
     "",
@@ -69,6 +72,11 @@ def stored(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{name}.parquet")
 
 
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """What each shuffle of the plan moves."""
+    return re.findall(r"^\(\d+\) Exchange\s+Input \[\d+\]: (.*)", plan_of(rows), re.MULTILINE)
+
+
 def assert_passes_through(result: DataFrame, given: DataFrame, *names: str) -> None:
     """`result` has the columns of `given`, and those from `with_columns` kept their values."""
     assert result.dtypes == given.dtypes

@@ -1,13 +1,14 @@
 """Removing runs of lines that the corpus already holds, found by overlapping windows of lines.
 
-Only hashes and positions are shuffled to find the repeats. The texts move once, to meet the
-ranges that they lose.
+Only hashes and positions are shuffled to find the repeats. The texts that lose lines move once, to
+meet their ranges, and a Bloom filter lets the others pass.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.errors import InvalidInputError
+from wattline.llm.bypass import split_by_keys
 from wattline.llm.expressions import document_key, let, unused_name
 from wattline.llm.salting import per_salt, salt, used_salts
 from wattline.llm.texts import recounted
@@ -67,9 +68,10 @@ def _with_ranges(documents: DataFrame, name: str, window_lines: int) -> DataFram
     later = _later_windows(documents, window_lines).groupBy("document").agg(covered.alias("all"))
     cuts = materialize(later.select("document", _merged(F.col("all")).alias("ranges")), "cuts")
     key = unused_name(documents, "document")
-    keyed = documents.withColumn(key, document_key())
-    matched = keyed.join(cuts.toDF(key, name).hint("merge"), key, "left")
-    return matched.drop(key).withColumn(name, F.coalesce(name, F.array().cast(_RANGES)))
+    suspects, untouched = split_by_keys(documents, F.col("doc_id"), cuts.select("document.doc_id"))
+    keyed, none = suspects.withColumn(key, document_key()), F.array().cast(_RANGES)
+    matched = keyed.join(cuts.toDF(key, name).hint("merge"), key, "left").drop(key)
+    return matched.withColumn(name, F.coalesce(name, none)).union(untouched.withColumn(name, none))
 
 
 def _later_windows(documents: DataFrame, window_lines: int) -> DataFrame:
