@@ -1,8 +1,11 @@
-"""Reading a byte-level BPE tokenizer from the JSON file of the `tokenizers` library."""
+"""Reading a byte-level BPE tokenizer from a `tokenizers` JSON file or a `tiktoken` rank file."""
 
+import base64
 import json
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -49,6 +52,46 @@ def load_bpe(path: str | None = None) -> BpeModel:
         is_byte_level = byte_of.keys() >= set(entry)
         labels[token] = bytes(map(byte_of.get, entry)) if is_byte_level else entry.encode()
     merges = [(vocabulary[left], vocabulary[right]) for left, right in _merges(described)]
+    return _compiled(labels, merges, added)
+
+
+def load_ranks(path: str, special_tokens: Mapping[str, int] | None = None) -> BpeModel:
+    """Read and compile a rank file, each line of which holds a token in base64 and its id.
+
+    Such a file names neither its `special_tokens` nor its pattern; words are split by the usual
+    byte-level one. It lists no merges either, so each token's is recovered from the lower ranks.
+    A file with a token that they cannot make, or without some single byte, is refused.
+    """
+    if not Path(path).is_file():
+        raise MissingInputError(f"{path} does not exist")
+    lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+    ranks = {base64.b64decode(entry): int(rank) for entry, rank in lines}
+    added = {text.encode(): token for text, token in (special_tokens or {}).items()}
+    ids = [*ranks.values(), *added.values()]
+    if len(set(ids)) < len(ids) or any(bytes([byte]) not in ranks for byte in range(256)):
+        raise InvalidInputError("unsupported tokenizer: it repeats an id or lacks some bytes")
+
+    labels = [b""] * (max(ids) + 1)
+    for label, token in ranks.items():
+        labels[token] = label
+    merges = [_last_merge(label, ranks) for label in labels if len(label) > 1]
+    return _compiled(labels, merges, added)
+
+
+def _last_merge(label: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
+    """The two tokens that are left of `label` after all merges of a lower rank."""
+    parts, own = [bytes([byte]) for byte in label], ranks[label]
+    while len(parts) > 2:
+        rank, place = min((ranks.get(a + b, own), i) for i, (a, b) in enumerate(pairwise(parts)))
+        if rank >= own:
+            raise InvalidInputError(f"unsupported tokenizer: no merge makes {label!r}")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return ranks[parts[0]], ranks[parts[1]]
+
+
+def _compiled(
+    labels: list[bytes], merges: list[tuple[int, int]], added: dict[bytes, int]
+) -> BpeModel:
     automaton = compile_merges(labels, merges)
     for label, token in added.items():
         labels[token] = label
