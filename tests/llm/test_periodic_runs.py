@@ -133,6 +133,24 @@ def test_collapsing_leaves_clean_texts_and_other_columns_alone(spark):
     assert rows_of(result, "doc_id", "text") == Counter(enumerate([*clean, "Buy it now please"]))
 
 
+def test_loops_are_cut_without_touching_the_layout_of_the_rest(spark):
+    draw = random.Random(0)
+    gaps, texts = [" ", "\n", "\r\n\t", "  "], [None, "", " \n", " a:\n\t" + "é b " * 9 + "\nc\n"]
+    for _ in range(300):
+        loops = (draw.choices("abé", k=draw.randint(1, 4)) * draw.randint(1, 8) for _ in range(3))
+        text = "".join(word + draw.choice(gaps) for loop in loops for word in loop)
+        texts.append(draw.choice([text, text.strip(), "\t" + text, ""]))
+    given = documents(spark, enumerate(texts))
+    found = by_id(periodic_runs.find_runs(given))
+    cut = by_id(periodic_runs.collapse_runs(given, keep_layout=True))
+    assert cut[3]["text"] == " a:\n\té b \nc\n"
+    for number, text in enumerate(texts):
+        runs = (run.values() for run in found[number]["runs"])
+        dropped = {start + i for start, length, period in runs for i in range(period, length)}
+        parts = enumerate(re.findall(r"\s*\S+|\s+", text or ""))
+        assert cut[number]["text"] == (text and "".join(own for i, own in parts if i not in dropped))
+
+
 def test_an_empty_table_and_unusable_limits(spark):
     assert queries.run_digests(documents(spark, [])).collect() == []
     with pytest.raises(InvalidInputError):

@@ -21,6 +21,7 @@ MIN_LENGTH = 12
 MIN_REPEATS = 2
 
 _SLICE_BYTES = 1 << 19
+_IS_BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
 _RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
 
@@ -43,17 +44,29 @@ def find_runs(
 
 
 def collapse_runs(
-    documents: DataFrame, min_length: int = MIN_LENGTH, min_repeats: int = MIN_REPEATS
+    documents: DataFrame,
+    min_length: int = MIN_LENGTH,
+    min_repeats: int = MIN_REPEATS,
+    keep_layout: bool = False,
 ) -> DataFrame:
-    """Replace the texts that have a run by their collapsed form. All others, and nulls, stay."""
+    """Replace the texts that have a run by their collapsed form. All others, and nulls, stay.
+
+    With `keep_layout` a dropped word takes along only the white space before it, so the lines and
+    indentation of the rest survive, as code and any later work on lines need.
+    """
     runs, collapsed = (unused_name(documents, name) for name in ("runs", "collapsed"))
-    searched = _with_runs(documents, runs, collapsed, min_length, min_repeats)
+    searched = _with_runs(documents, runs, collapsed, min_length, min_repeats, keep_layout)
     text = F.when(F.size(runs) > 0, F.col(collapsed)).otherwise(F.col("text"))
     return recounted(searched.withColumn("text", text).drop(runs, collapsed))
 
 
 def _with_runs(
-    documents: DataFrame, runs: str, collapsed: str, min_length: int, min_repeats: int
+    documents: DataFrame,
+    runs: str,
+    collapsed: str,
+    min_length: int,
+    min_repeats: int,
+    keep_layout: bool = False,
 ) -> DataFrame:
     if min_length < 1 or min_repeats < 2:
         raise InvalidInputError("a run has a positive length and at least two periods")
@@ -61,13 +74,15 @@ def _with_runs(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         for batch in batches:
             for texts in ragged.slices(batch, pc.binary_length(batch), _SLICE_BYTES):
-                found = _search(texts.cast(pa.string()), min_length, min_repeats)
+                found = _search(texts.cast(pa.string()), min_length, min_repeats, keep_layout)
                 yield pa.StructArray.from_arrays(found, [runs, collapsed])
 
     return annotate_batches(documents, compute, f"{runs} {_RUNS}, {collapsed} string", valid_text())
 
 
-def _search(texts: pa.Array, min_length: int, min_repeats: int) -> tuple[pa.Array, pa.Array]:
+def _search(
+    texts: pa.Array, min_length: int, min_repeats: int, keep_layout: bool = False
+) -> tuple[pa.Array, pa.Array]:
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     bounds, words = split.offsets.to_numpy(), split.values
     numbers = words.dictionary_encode().indices.to_numpy()
@@ -81,5 +96,19 @@ def _search(texts: pa.Array, min_length: int, min_repeats: int) -> tuple[pa.Arra
     np.add.at(covering, starts + periods, 1)
     np.add.at(covering, starts + lengths, -1)
     is_kept = covering.cumsum(dtype=np.int32)[:-1] == 0
+    if keep_layout:
+        return runs, _without_words(texts, ~is_kept[pc.binary_length(words).to_numpy() > 0])
     kept = pa.ListArray.from_arrays(ragged.bounds_of(is_kept)[bounds], words.filter(is_kept))
     return runs, pc.binary_join(kept, " ")
+
+
+def _without_words(texts: pa.Array, is_dropped: np.ndarray) -> pa.Array:
+    """Cut each dropped word from the end of the word before it. No text's first word is dropped."""
+    bounds, joined = ragged.flat_bytes(texts)
+    data = np.frombuffer(joined, np.uint8)
+    in_word = ~_IS_BLANK[data]
+    goes_on = np.append(in_word, False)
+    goes_on[bounds] = False
+    ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
+    is_kept = np.append(~is_dropped, True).repeat(np.diff(ends, prepend=0, append=len(data)))
+    return ragged.cut(data[is_kept].tobytes(), ragged.bounds_of(is_kept)[bounds]).view(pa.string())
