@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.expressions import unused_name
 
-# A block takes 4 KB, so at most 16 MB are broadcast, however many keys there are.
+# A block takes 4 KB, so 16 MB are broadcast, however many keys there are.
 N_BLOCKS = 4096
 
 _BLOCK_BITS = 1 << 15
@@ -35,16 +35,19 @@ def split_by_keys(
         return rows, rows.limit(0)
     block, bitmap = unused_name(rows, "block"), unused_name(rows, "bitmap")
     own_block, own_bits = _places(F.col("key"), n_blocks)
+    # With a bitmap for every block, both parts are inner joins and share one broadcast.
+    every_block = rows.sparkSession.range(n_blocks).withColumn("bit", F.lit(None))
     # Shuffling the keys first keeps each task from sending its own copy of every bitmap.
     bitmaps = (
         keys.toDF("key")
         .select(own_block.alias(block), F.explode(F.array(*own_bits)).alias("bit"))
+        .union(every_block)
         .repartition(block)
         .groupBy(block)
         .agg(F.bitmap_construct_agg("bit").alias(bitmap))
     )
     probed_block, probed_bits = _places(key, n_blocks)
-    probed = rows.withColumn(block, probed_block).join(F.broadcast(bitmaps), block, "left")
+    probed = rows.withColumn(block, probed_block).join(F.broadcast(bitmaps), block)
     is_hit = reduce(operator.and_, (_is_set(bitmap, bit) for bit in probed_bits))
     return probed.where(is_hit).drop(block, bitmap), probed.where(~is_hit).drop(block, bitmap)
 
@@ -57,7 +60,6 @@ def _places(key: Column, n_blocks: int) -> tuple[Column, list[Column]]:
 
 
 def _is_set(bitmap: str, bit: Column) -> Column:
-    """False also for a block without any key, which has no bitmap."""
     byte = F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
     value = F.conv(F.hex(byte), 16, 10).cast("int")
-    return F.getbit(value, (bit % 8).cast("int")).eqNullSafe(1)
+    return F.getbit(value, (bit % 8).cast("int")) == 1
