@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.errors import InvalidInputError
+from wattline.llm.bypass import split_by_keys
 from wattline.llm.components import LINKS, as_stars, connected_components
 from wattline.llm.expressions import document_key, unused_name
 from wattline.llm.salting import per_salt, salt, used_salts
@@ -92,18 +93,30 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each component of `group_near_duplicates`.
 
     It is the row with the smallest id, nulls last. Of rows equal in id and text one stays, chosen
-    by their other columns.
+    by their other columns. A Bloom filter lets the ids that lose no row pass without a shuffle.
     """
     key, copy = unused_name(documents, "document"), unused_name(documents, "copy")
-    members = _members(documents, shingle_words, max_distance)
-    firsts = members.groupBy("root").agg(F.min("document").alias(key)).select(key)
+    members = _members(documents, shingle_words, max_distance).select("document", "root")
+    members = materialize(members, "members")
+    firsts = materialize(members.groupBy("root").agg(F.min("document").alias("document")), "firsts")
+    losing = materialize(_ids_that_lose_rows(members, firsts), "losing-ids")
+    suspects, untouched = split_by_keys(documents, F.col("doc_id"), losing)
+
     # The key of this side needs no cast, so the window below reuses the join's partitioning.
-    kept = firsts.hint("merge").join(documents.withColumn(key, document_key()), key)
+    keyed = suspects.withColumn(key, document_key())
+    kept = firsts.select(F.col("document").alias(key)).hint("merge").join(keyed, key)
     others = F.to_json(F.struct("*").dropFields("text"))
     numbered = kept.withColumn(copy, others).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(copy))
     )
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    return numbered.where(F.col(copy) == 1).drop(key, copy).union(untouched)
+
+
+def _ids_that_lose_rows(members: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ids that have more rows among all `members` than among the `firsts` of the components."""
+    rows = members.select("document.doc_id", F.lit(1).alias("surplus"))
+    balance = rows.union(firsts.select("document.doc_id", F.lit(-1))).groupBy("doc_id")
+    return balance.agg(F.sum("surplus").alias("n_lost")).where("n_lost > 0").select("doc_id")
 
 
 def link_fingerprints(
