@@ -148,7 +148,8 @@ def test_loops_are_cut_without_touching_the_layout_of_the_rest(spark):
         runs = (run.values() for run in found[number]["runs"])
         dropped = {start + i for start, length, period in runs for i in range(period, length)}
         parts = enumerate(re.findall(r"\s*\S+|\s+", text or ""))
-        assert cut[number]["text"] == (text and "".join(own for i, own in parts if i not in dropped))
+        kept = "".join(own for i, own in parts if i not in dropped)
+        assert cut[number]["text"] == (text and kept)
 
 
 def test_an_empty_table_and_unusable_limits(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.salting import per_salt, salt, used_salts
-from wattline.sources.folders import materialize
+from wattline.sources.folders import materialize, scratch_folder
 
 LINKS = "node bigint, parent bigint"
 
@@ -25,11 +25,16 @@ _LINKS_IN_MEMORY = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """The `root`, or smallest member of the component, of each `node` that is not a root itself.
 
-    Each row of `links` joins a `node` to a smaller `parent`.
+    Each row of `links` joins a `node` to a smaller `parent`. A step's tables are removed once the
+    next step's are stored, so the space needed does not grow with the number of steps.
     """
+    folder = None
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, LINKS), "links")
-        unsettled = materialize(_unsettled(links), "unsettled")
+        earlier, folder = folder, scratch_folder(links.sparkSession, "components")
+        links = materialize(links.distinct().mapInArrow(_contract, LINKS), "links", folder)
+        if earlier:
+            earlier.remove()
+        unsettled = materialize(_unsettled(links), "unsettled", folder)
         if unsettled.isEmpty():
             return links.withColumnRenamed("parent", "root")
         links = _shortened(links, unsettled)

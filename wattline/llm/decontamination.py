@@ -2,13 +2,15 @@
 
 The hashes of the benchmark's word windows are broadcast, and each document's windows are looked up
 where the document lies, so the corpus is never shuffled. Every hit is verified word for word.
+A benchmark too large for one broadcast takes several scans. Only their findings are stored, and
+the texts that have any are joined to them for the last scan.
 """
 
 import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.errors import InvalidInputError
+from wattline.llm.bypass import split_by_keys
+from wattline.llm.expressions import unused_name
 from wattline.llm.texts import annotate, broadcast, recounted, text_bytes
 from wattline.sources.folders import materialize
 
@@ -52,15 +56,11 @@ def find_contamination(
     one, so null and repeated ids make no difference. A benchmark of over `max_broadcast_bytes` is
     applied in several scans, with the same result. An empty table stays empty.
     """
-    rows = documents.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)}
-    )
-    so_far = F.struct(text_bytes().alias("text"), "item_ids", "hit_spans")
-    for number, items in enumerate(_portions(benchmark, max_broadcast_bytes)):
-        rows = materialize(rows, "contamination") if number else rows
-        index = broadcast(documents.sparkSession, WindowIndex(items, window_words))
-        rows = annotate(rows, partial(_scan, index), _FINDINGS, so_far)
-    return rows
+    spark, portions = documents.sparkSession, _portions(benchmark, max_broadcast_bytes)
+    indexes = (broadcast(spark, WindowIndex(own, window_words)) for own in portions)
+    last = next(indexes)
+    findings = [materialize(_findings(documents, index), "contamination") for index in indexes]
+    return _scanned(_with_findings(documents, findings), last)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -173,6 +173,42 @@ def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str |
     yield portion
 
 
+def _scanned(rows: DataFrame, index: Broadcast) -> DataFrame:
+    so_far = F.struct(text_bytes().alias("text"), "item_ids", "hit_spans")
+    return annotate(rows, partial(_scan, index), _FINDINGS, so_far)
+
+
+def _findings(documents: DataFrame, index: Broadcast) -> DataFrame:
+    """The hits of one index: a row for each distinct text that has any, under its `digest`."""
+    hit = _scanned(_without_findings(documents.select("text")), index).where("n_hit > 0")
+    digests = hit.select(F.sha2(text_bytes(), 256).alias("digest"), "item_ids", "hit_spans")
+    return digests.dropDuplicates(["digest"])
+
+
+def _without_findings(documents: DataFrame) -> DataFrame:
+    none = {"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)}
+    return documents.withColumns(none)
+
+
+def _with_findings(documents: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
+    """Give each row the `item_ids` and `hit_spans` that the earlier scans found in its text.
+
+    They are stored before the join, so that adaptive execution can split a much-copied text.
+    """
+    rows = _without_findings(documents)
+    if not findings:
+        return rows
+    key, found = unused_name(rows, "digest"), unused_name(rows, "found")
+    names, digest = ("item_ids", "hit_spans"), F.sha2(text_bytes(), 256)
+    together = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+    by_text = reduce(DataFrame.union, findings).groupBy("digest").agg(together).toDF(key, found)
+    by_text = materialize(by_text, "contaminated-texts")
+    suspects, clean = split_by_keys(rows, digest, by_text.select(key))
+    matched = suspects.withColumn(key, digest).join(by_text.hint("merge"), key, "left")
+    known = {name: F.coalesce(F.col(found)[name], name) for name in names}
+    return matched.withColumns(known).drop(key, found).union(clean)
+
+
 def _scan(index: Broadcast, row: dict[str, Any]) -> tuple:
     """Add the hits of one index to those that the row already has."""
     is_hit, item_ids = index.value.search(_words(row["text"]))
