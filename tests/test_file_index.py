@@ -42,7 +42,8 @@ def test_old_counts_are_not_opened_even_for_young_and_unknown_nodes(index):
         for file in folder.rglob("*.parquet"):
             file.write_bytes(b"unreadable")
     found = look_back(index, "OLD", "YOUNG", "UNKNOWN")
-    assert found == {"OLD": (hour(38 * WEEK), 2 * WEEK), "YOUNG": (None, WEEK), "UNKNOWN": (None, 0)}
+    assert found.pop("UNKNOWN") == (None, 0)
+    assert found == {"OLD": (hour(38 * WEEK), 2 * WEEK), "YOUNG": (None, WEEK)}
     assert look_back(index) == {}
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         look_back(index, "GAP")
