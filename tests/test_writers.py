@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import body, entry, frame, hour, price_rows, response, write_table
 from wattline import cli
@@ -128,12 +129,76 @@ def test_a_living_writer_outlasts_its_lease_and_a_killed_one_does_not(run):
 def test_a_writer_that_was_paused_past_its_lease_gives_way(run, monkeypatch):
     monkeypatch.setattr(writer_lock, "_RENEWALS_PER_LEASE", 0.01)
     paused, other = (WriterLock(run.lock.folder, name, lease_seconds=1) for name in ("a", "b"))
-    with paused.held():
+    with pytest.raises(WorkspaceBusyError, match="taken over by b"), paused.held():
         time.sleep(1.2)
-        with other.held(), pytest.raises(WorkspaceBusyError):
+        with other.held(), pytest.raises(WorkspaceBusyError, match="held by b"):
             paused.require_free()
 
 
+def let_lease_lapse(lock: WriterLock) -> None:
+    """Make a held lock look as it does after a pause of twice its lease."""
+    [ticket] = lock._tickets.values()
+    ticket.renewed -= 2 * lock.lease_seconds
+    os.utime((ticket.folder / "heartbeat").path, (0, ticket.renewed))
+
+
+@pytest.fixture
+def no_heartbeat(monkeypatch):
+    monkeypatch.setattr(writer_lock, "_RENEWALS_PER_LEASE", 0.01)
+
+
+def test_a_pause_that_no_other_writer_used_does_no_harm(run, no_heartbeat):
+    with run.lock.held():
+        let_lease_lapse(run.lock)
+        run.lock.confirm()
+    run.lock.require_free()
+
+
+def overtake(run, prices: list[int]) -> None:
+    """While `run` is paused, another run merges these prices, compacts, and is gone again."""
+    let_lease_lapse(run.lock)
+    other = replace(run, run_id="20250505T070000")
+    extraction.merge(other, frame(run.spark, price_rows(prices, node="N2")))
+    extraction.compact(other)
+
+
+def test_an_overtaken_compaction_does_not_publish_its_stale_rows(
+    spark, run, monkeypatch, no_heartbeat
+):
+    write = DataFrameWriter.parquet
+
+    def stage_then_pause(writer, path):
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        write(writer, path)
+        overtake(run, [8])
+
+    for prices in ([5, 5], [6]):
+        extraction.merge(run, frame(spark, price_rows(prices)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", stage_then_pause)
+    with pytest.raises(WorkspaceBusyError, match="taken over by run-20250505T070000"):
+        extraction.compact(run)
+    assert sorted(row.pml for row in run.prices.read().collect()) == [5, 6, 8]
+
+
+def test_a_merge_into_changes_that_were_compacted_meanwhile_fails_and_can_be_repeated(
+    spark, run, monkeypatch, no_heartbeat
+):
+    write = DataFrameWriter.parquet
+
+    def pause_then_append(*arguments):
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        overtake(run, [8])
+        write(*arguments)
+
+    extraction.merge(run, frame(spark, price_rows([5, 5])))
+    correction = frame(spark, price_rows([6]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", pause_then_append)
+    with pytest.raises(WorkspaceBusyError, match="taken over"):
+        extraction.merge(run, correction)
+    extraction.merge(run, correction)
+    assert sorted(row.pml for row in run.prices.read().collect()) == [5, 6, 8]
+
+
 @pytest.mark.parametrize(
     ("module", "step"), [(extraction, "merge"), (scheduled_loads, "_write_entry")]
 )

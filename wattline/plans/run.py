@@ -110,7 +110,7 @@ class Run:
     def prices(self) -> VersionedTable:
         """The stored history: the current version of every node-hour."""
         folder, layout = self.workspace / "prices", self.settings.storage
-        base = MarketTable(folder, schemas.RAW_PRICES, layout=layout)
+        base = MarketTable(folder, schemas.RAW_PRICES, "ts", layout, self.lock.confirm)
         return VersionedTable(base, schemas.PRICE_KEY, current_rows)
 
     @property

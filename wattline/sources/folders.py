@@ -77,6 +77,14 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolved()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        file_system, path = self._resolved()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         file_system, path = self._resolved()
         stream = file_system.create(path)

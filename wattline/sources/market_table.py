@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from urllib.parse import quote, unquote
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline import schemas
-from wattline.errors import InvalidInputError
+from wattline.errors import InvalidInputError, WorkspaceBusyError
 from wattline.functions.times import day_of, first_day_of_period, in_range, period_start
 from wattline.settings import StorageSettings
 from wattline.sources.folders import FreshFolder, Location, no_rows, read_or_empty
@@ -48,12 +48,14 @@ class MarketTable:
     therefore first writes the new contents of its partitions to a staging folder. If it is
     interrupted while publishing them, readers use the staged rows and the next writer publishes
     them, so no stored row is lost. A table has one writer at a time, and one `layout` for life.
+    `confirm_writer` raises if another got in, and the staged rows, now stale, are then given up.
     """
 
     folder: Location
     schema: StructType
     time_column: str = "ts"
     layout: StorageSettings = StorageSettings(period="month")
+    confirm_writer: Callable[[], None] = field(default=lambda: None, compare=False, repr=False)
 
     def has_market(self, market: str) -> bool:
         return self.folder_of((market,)).exists()
@@ -141,11 +143,17 @@ class MarketTable:
         self._finish_interrupted_update()
         combined = combine(self.read_partitions(partitions))
         if not any(self.folder_of(own).exists() for own in partitions):
+            self.confirm_writer()
             self._replace_partitions(combined)
             return
         staging = self.folder / _STAGING
         staged = FreshFolder(staging, f"update-{len(staging.children()):06d}")
         combined.write.parquet(staged.path)
+        try:
+            self.confirm_writer()
+        except WorkspaceBusyError:
+            staged.remove()
+            raise
         self._replace_partitions(read_or_empty(staged, self.schema))
         staged.remove()
 

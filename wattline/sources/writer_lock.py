@@ -3,6 +3,9 @@
 A writer puts down a ticket under a name of its own and then looks for those of others. Of two that
 overlap, at least one sees the other, so this needs no atomic rename. A ticket counts only while it
 is being renewed, so a job that was killed stands in the way for no longer than its lease.
+
+Whoever gets the lock also leaves its name behind. A job that was only paused past its lease learns
+from this whether another has written meanwhile, even one that is gone again, and then fails.
 """
 
 import logging
@@ -19,6 +22,7 @@ from wattline.sources.folders import FreshFolder, Location
 log = logging.getLogger(__name__)
 
 _HEARTBEAT = "heartbeat"
+_LATEST_HOLDER = "latest-holder"
 _RENEWALS_PER_LEASE = 5
 
 
@@ -31,21 +35,32 @@ class WriterLock:
 
     @contextmanager
     def held(self) -> Iterator[None]:
-        """Hold the lock for a block. Raises `WorkspaceBusyError` instead of waiting for it."""
+        """Hold the lock for a block. Raises `WorkspaceBusyError` instead of waiting for it.
+
+        It is also raised at the end of a block during which another writer got in, so that the
+        work is done again rather than recorded as done.
+        """
         thread = threading.get_ident()
         if thread in self._tickets:
-            self._tickets[thread].confirm()
+            self.confirm()
             yield
+            self.confirm()
             return
         self._tickets[thread] = ticket = _Ticket(self)
         try:
             ticket.confirm()
             with ticket.kept_alive():
                 yield
+                ticket.confirm()
         finally:
             del self._tickets[thread]
             ticket.folder.remove()
 
+    def confirm(self) -> None:
+        """Raise `WorkspaceBusyError` if this thread took the lock and has since lost it."""
+        if ticket := self._tickets.get(threading.get_ident()):
+            ticket.confirm()
+
     def require_free(self) -> None:
         """Raise `WorkspaceBusyError` if the lock could not be taken now."""
         with self.held():
@@ -55,7 +70,7 @@ class WriterLock:
 class _Ticket:
     def __init__(self, lock: WriterLock):
         self.lock, self.folder = lock, FreshFolder(lock.folder, lock.owner)
-        self.renewed, self.is_unbroken = time.time(), False
+        self.renewed, self.is_unbroken, self.was_granted = time.time(), False, False
 
     def confirm(self) -> None:
         """Look for other writers, unless the ticket has been valid ever since the last look."""
@@ -68,7 +83,12 @@ class _Ticket:
         oldest_valid = beats.pop(self.folder.name) - self.lock.lease_seconds
         if rivals := sorted(name for name, seconds in beats.items() if seconds > oldest_valid):
             raise WorkspaceBusyError(f"{self.lock.folder.path} is held by {rivals[0]}")
-        self.is_unbroken = True
+        latest = self.lock.folder / _LATEST_HOLDER
+        if not self.was_granted:
+            latest.write_text(self.folder.name)
+        elif (holder := latest.read_text()) != self.folder.name:
+            raise WorkspaceBusyError(f"{self.lock.folder.path} was taken over by {holder}")
+        self.is_unbroken = self.was_granted = True
 
     @contextmanager
     def kept_alive(self) -> Iterator[None]:

@@ -47,7 +47,8 @@ def _context_rows(run: Run) -> int:
 
 def alert_log(run: Run) -> MarketTable:
     """Every hour that ever alerted. `alert` is false where a correction has withdrawn it."""
-    return MarketTable(run.workspace / "live_alerts", _ALERT_LOG, layout=run.settings.storage)
+    folder = run.workspace / "live_alerts"
+    return MarketTable(folder, _ALERT_LOG, "ts", run.settings.storage, run.lock.confirm)
 
 
 def standing_alerts(run: Run) -> DataFrame:

@@ -36,7 +36,7 @@ def upsert_responses(run: Run, landed: DataFrame, every: str | None = None) -> S
 def daily_table(run: Run) -> MarketTable:
     """Where `maintain_daily_prices` keeps one row per series and day."""
     folder = run.workspace / "daily_prices"
-    return MarketTable(folder, _DAILY_PRICES, "op_date", run.settings.storage)
+    return MarketTable(folder, _DAILY_PRICES, "op_date", run.settings.storage, run.lock.confirm)
 
 
 def maintain_daily_prices(run: Run, raw: DataFrame, every: str | None = None) -> StreamingQuery:
