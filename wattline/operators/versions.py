@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numeric import all_of, all_present, finite
 from wattline.functions.times import day_of, minute_label
-from wattline.schemas import COMPONENTS, PRICE_KEY, PRICES
+from wattline.schemas import COMPONENTS, PRICE_KEY, PRICES, REAL_TIME
+from wattline.settings import ExtractionSettings
 
 # The latest fetch wins. The other columns settle ties, so that the winner never depends on the
 # order in which versions arrive.
@@ -105,6 +106,42 @@ def daily_revisions(raw: DataFrame) -> DataFrame:
     )
 
 
+def correction_ages(raw: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """Per market, how many hours got their last correction `age_days` after their own day.
+
+    `share_caught` is the share of the market's corrected hours that loads reaching back so many
+    days end up with rightly, and `within_overlap` says whether the configured ones reach that far.
+    `max_change` is the largest single step of those hours' prices. A correction dates from the
+    fetch that first brought it, also where it restores earlier prices. Rows without a time of
+    fetching are left out.
+    """
+    fetched = raw.where(F.col("fecha_extraccion").isNotNull())
+    minutes = _revisions_within_minutes(latest_versions(fetched, (*PRICE_KEY, "fecha_extraccion")))
+    earlier = F.lag("closing").over(Window.partitionBy(*PRICE_KEY).orderBy("minute"))
+    link = _rewrite(F.col("earlier"), F.col("opening"))
+    hours = (
+        minutes.withColumn("earlier", earlier)
+        .where(link["changed"] | (F.col("n_changes") > 0))
+        .groupBy(*PRICE_KEY)
+        .agg(
+            F.max(F.datediff("fetch_date", day_of())).alias("age_days"),
+            F.max(F.greatest("max_change", link["size"])).alias("max_change"),
+        )
+    )
+    ages = hours.groupBy("process", "age_days").agg(
+        F.count("*").alias("n_hours"), F.max("max_change").alias("max_change")
+    )
+    market, n_hours = Window.partitionBy("process"), F.sum("n_hours")
+    reach = F.when(F.col("process") == REAL_TIME, settings.realtime_overlap_days).otherwise(
+        settings.day_ahead_overlap_days
+    )
+    return ages.select(
+        "*",
+        (n_hours.over(market.orderBy("age_days")) / n_hours.over(market)).alias("share_caught"),
+        (F.col("age_days") <= reach).alias("within_overlap"),
+    )
+
+
 def _rewrite(earlier: Column, later: Column) -> dict[str, Column]:
     return {
         "changed": earlier.isNotNull() & _prices_differ(earlier, later),
@@ -122,6 +159,7 @@ def _revisions_within_minutes(versions: DataFrame) -> DataFrame:
         .groupBy(*PRICE_KEY, "minute")
         .agg(
             F.count("*").alias("n_versions"),
+            F.max(day_of("fecha_extraccion")).alias("fetch_date"),
             F.count_if(link["changed"]).alias("n_changes"),
             F.max(link["size"]).alias("max_change"),
             F.min_by("prices", fetched).alias("opening"),

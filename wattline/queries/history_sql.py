@@ -33,6 +33,29 @@ FROM rewrites
 GROUP BY ALL
 """
 
+CORRECTION_DELAYS = f"""
+WITH corrections AS (
+    SELECT process, node_id, ts, fecha_extraccion, abs(pml - lag(pml) OVER fetches) AS size
+    FROM ({current_rows_of("FROM raw_prices", "process, node_id, ts, fecha_extraccion")})
+    WHERE fecha_extraccion IS NOT NULL
+    WINDOW fetches AS (PARTITION BY process, node_id, ts ORDER BY fecha_extraccion)
+    QUALIFY row_number() OVER fetches > 1 AND [pml, pml_ene, pml_per, pml_cng]
+        IS DISTINCT FROM lag([pml, pml_ene, pml_per, pml_cng]) OVER fetches
+),
+hours AS (
+    SELECT process, (max(fecha_extraccion)::DATE - ts::DATE)::INT AS age_days, max(size) AS size
+    FROM corrections
+    GROUP BY process, node_id, ts
+)
+SELECT
+    process, age_days, count(*) AS n_hours, max(size) AS max_change,
+    sum(count(*)) OVER (PARTITION BY process ORDER BY age_days)
+        / sum(count(*)) OVER (PARTITION BY process) AS share_caught,
+    age_days <= CASE process WHEN 'MTR' THEN 10 ELSE 2 END AS within_overlap
+FROM hours
+GROUP BY process, age_days
+"""
+
 LAST_TIMES = """
 SELECT process, node_id, max(ts) AS last_ts
 FROM raw_prices
