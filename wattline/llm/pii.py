@@ -1,4 +1,4 @@
-"""Finding and redacting personal data: emails, IP addresses, card numbers and phone numbers.
+"""Finding and redacting personal data: emails, IP addresses, card and phone numbers, and secrets.
 
 Well-formed values are always reported. For the rest, loose generators propose overlapping spans,
 boosted trees judge each by its format and context, and a calibrated threshold per kind selects
@@ -21,7 +21,10 @@ from wattline.llm.texts import annotate, rewrite, text_bytes
 from wattline.sources.folders import materialize
 
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
-_CANDIDATES = "candidates array<struct<kind: string, features: array<int>, is_true: boolean>>"
+_CANDIDATES = (
+    "candidates array<struct<"
+    "kind: string, features: array<int>, is_true: boolean, is_false_alarm: boolean>>"
+)
 _THRESHOLDS = np.arange(30, 100) / 100
 _SCORED_AT_ONCE = 2_000
 
@@ -31,6 +34,8 @@ class DetectorSettings:
     """`max_candidates` bounds the labelled proposals that are brought together to fit the trees.
 
     Each kind's threshold is the lowest probability, from 0.3 up, that reaches `min_precision`.
+    Proposals that only miss the ends of a true span do not count against that: choosing among
+    overlaps settles them, while a higher threshold would leave the whole value in the text.
     """
 
     max_candidates: int = 20_000
@@ -71,18 +76,23 @@ class Detector:
 def fit_detector(examples: DataFrame, settings: DetectorSettings = DetectorSettings()) -> Detector:
     """Learn from `examples`: each a `text` with all its true `spans` (`kind`, `start`, `end`).
 
-    A proposal is true if it equals one of them. The trees learn from three quarters of the texts;
-    the others calibrate their probabilities and set the thresholds. Null spans are none. With no
-    proposals in either part, the detector reports strict matches only.
+    A proposal is true if it equals one of them. The examples marked `is_held_out` calibrate the
+    probabilities and set the thresholds, and the trees learn from the others. Hold out whole
+    formats or sources where they are known; of unmarked examples, a quarter is held out by hash.
+    Null spans are none. With no proposals in either part, the detector reports strict matches only.
     """
+    example = F.xxhash64("text").alias("example")
+    mark = F.col("is_held_out") if "is_held_out" in examples.columns else F.lit(None)
+    is_held_out = F.coalesce(mark, F.pmod(example, F.lit(4)) == 0).alias("is_held_out")
     source = F.struct(text_bytes().alias("text"), "spans")
-    proposed = annotate(examples.select("text", "spans"), _labelled, _CANDIDATES, source)
+    marked = examples.select("text", "spans", is_held_out)
+    proposed = annotate(marked, _labelled, _CANDIDATES, source)
     candidates = materialize(
-        proposed.select(F.xxhash64("text").alias("example"), F.posexplode("candidates")), "spans"
+        proposed.select(example, "is_held_out", F.posexplode("candidates")), "spans"
     )
     sample = (
         bounded_sample(candidates, F.struct("example", "pos"), settings.max_candidates)
-        .select("col.*", (F.pmod("example", F.lit(4)) == 0).alias("is_held_out"))
+        .select("col.*", "is_held_out")
         .toArrow()
     )
     kinds, labels, held = (sample[name].to_numpy() for name in ("kind", "is_true", "is_held_out"))
@@ -92,9 +102,9 @@ def fit_detector(examples: DataFrame, settings: DetectorSettings = DetectorSetti
     rows = np.stack(sample["features"].to_numpy())
     trees = fit_trees(rows[~held], labels[~held], settings.n_trees, settings.depth)
     trees = trees.calibrated(rows[held], labels[held])
-    thresholds = {}
+    thresholds, is_decisive = {}, labels | sample["is_false_alarm"].to_numpy()
     for kind in KINDS:
-        own = held & (kinds == kind)
+        own = held & is_decisive & (kinds == kind)
         is_selected = trees.probabilities(rows[own]) >= _THRESHOLDS[:, None]
         precision = (is_selected & labels[own]).sum(axis=1) / is_selected.sum(axis=1).clip(1)
         if len(precise := _THRESHOLDS[precision >= settings.min_precision]):
@@ -141,8 +151,15 @@ def _candidates(text: str, strict: list[Span]) -> Iterator[Span]:
             yield span
 
 
-def _labelled(example: dict[str, Any]) -> tuple[list[tuple[str, list[int], bool]]]:
+def _labelled(example: dict[str, Any]) -> tuple[list[tuple[str, list[int], bool, bool]]]:
     text = example["text"].decode()
     truth = {Span(span["kind"], span["start"], span["end"]) for span in example["spans"] or ()}
-    candidates = _candidates(text, strict_spans(text))
-    return ([(own.kind, list(map(int, describe(text, own))), own in truth) for own in candidates],)
+    is_personal = np.zeros(len(text), bool)
+    for span in truth:
+        is_personal[span.start : span.end] = True
+
+    def labelled(span: Span) -> tuple[str, list[int], bool, bool]:
+        is_false_alarm = not is_personal[span.start : span.end].any()
+        return span.kind, list(map(int, describe(text, span))), span in truth, is_false_alarm
+
+    return (list(map(labelled, _candidates(text, strict_spans(text)))),)

@@ -9,7 +9,10 @@ from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone")
+from wattline.llm.pii_secrets import SECRET_CUES, randomness_features, secret_ranges
+
+STRICT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*STRICT_KINDS, "secret")
 
 # Words that announce each kind, in English, German, French and Spanish.
 CUES = {
@@ -17,11 +20,13 @@ CUES = {
     "ip": ("ip", "ipv6", "address", "host", "server", "client", "login from", "adresse"),
     "card": ("card", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "secret": SECRET_CUES,
 }
 # Words that announce a number which is nobody's personal data.
 OTHER_CUES = (
     *("order", "invoice", "isbn", "version", "build", "serial", "tracking", "total", "price"),
     *("section", "date", "id", "rechnung", "commande", "facture", "pedido", "factura"),
+    *("commit", "checksum", "sha256", "file"),
 )
 # Frequent last labels of mail domains.
 COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "mx")
@@ -83,7 +88,8 @@ def propose(text: str) -> Iterator[Span]:
     """Overlapping spans that could be personal data in a national, spaced or disguised form.
 
     The only limits are those of the standards: 19 digits in a number, however they are grouped,
-    64 characters in a mailbox, and 127 labels of 63 characters in a domain.
+    64 characters in a mailbox, and 127 labels of 63 characters in a domain. Credentials, of the
+    kind `secret`, have no strict pattern and are only ever proposed.
     """
     if _has_digit(text):
         yield from _numbers(text)
@@ -94,15 +100,20 @@ def propose(text: str) -> Iterator[Span]:
                 yield Span("email", mailbox.start(), domain.end())
     if ":" in text:
         yield from (Span("ip", *match.span()) for match in _COLON_GROUPS.finditer(text))
+    yield from (Span("secret", *place) for place in secret_ranges(text))
 
 
 def describe(text: str, span: Span) -> list[int]:
     """The features of a proposal: its kind, its format and its context."""
-    own = text[span.start : span.end].lower()
-    before = text[max(span.start - _CONTEXT, 0) : span.start].lower()
+    own = text[span.start : span.end]
+    before = text[max(span.start - _CONTEXT, 0) : span.start].lower().replace("_", " ")
     after = text[span.end : span.end + _CONTEXT].lower()
-    kind = [span.kind == other for other in KINDS]
-    return [*kind, *_format_features(own), *_context_features(span.kind, before, after)]
+    return [
+        *(span.kind == other for other in KINDS),
+        *_format_features(own.lower()),
+        *_context_features(span.kind, before, after),
+        *randomness_features(own if span.kind == "secret" else ""),
+    ]
 
 
 def luhn_sum(digits: str) -> int:

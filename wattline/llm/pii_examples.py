@@ -12,12 +12,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.expressions import valid_text
 from wattline.llm.pii_candidates import COMMON_DOMAINS, CUES, OTHER_CUES, luhn_sum
 from wattline.llm.sampling import bounded_sample
-from wattline.llm.texts import annotate, text_bytes
+from wattline.llm.texts import annotate
+
+_EXAMPLE = (
+    "text string, spans array<struct<kind: string, start: bigint, end: bigint>>,"
+    " is_held_out boolean"
+)
+_ARMOUR = "<-----BEGIN {0}----->\n" + ("B" * 64 + "\n") * 2 + "<-----END {0}----->"
 
 # In a shape, # is a digit, N one from 2 to 9, O a number up to 255, H a hexadecimal digit,
-# W a word, T a top-level domain, and L the check digit of the digits before it.
+# W a word, T a top-level domain, and a last L the check digit of the digits before it. C is a
+# capitalized word, U a capital or digit, X any letter or digit, B a base64 digit and P a symbol.
+# What stands between < and > is kept as it is.
 _SHAPES = {
     "email": (
         *("W [at] W [dot] T", "W.W[at]W.T", "W(at)W(dot)T", "W## (at) W.W.T", "W{at}W{dot}T"),
@@ -38,6 +47,12 @@ _SHAPES = {
         *("0N ## ## ## ##", "0N.##.##.##.##", "0N# #######", "0N##/######", "(0N#) #### ####"),
         *("0N# #### ####", "0N### ######", "00N# N# #######", "+N#/N##/#######"),
     ),
+    "secret": (
+        *("<AKIA>" + "U" * 16, "<AIza>" + "X" * 35, "ghp_" + "X" * 36, "hf_" + "X" * 34),
+        *("sk-" + "X" * 48, "sk_live_" + "X" * 24, "xoxb-###########-" + "X" * 24),
+        "eyJ" + "X" * 33 + ".eyJ" + "X" * 60 + "." + "X" * 43,
+        *(_ARMOUR.format("PRIVATE KEY"), _ARMOUR.format("RSA PRIVATE KEY")),
+    ),
     None: (
         *("20##-0N-1#", "1#.0N.20##", "0N/2#/19##", "20##-0N-2# 1#:3#:0#", "19##-20##", "1#:2#:3#"),
         *("978-#-###-#####-#", "978##########", "#.#.####.###", "#.##.#.###.#", "N.###.###,##"),
@@ -45,7 +60,8 @@ _SHAPES = {
         *("N## ### ## #### # ### ## ####", "19## 19## 20## 20##", "# # ## ## ## ## # ##"),
         *("HH:HH:HH:HH:HH:HH", "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "H" * 40, "W#########W"),
         *("W@#.##.#", "W at W.W", "W at W.T", "W @ N#.##", "W at N.##", "W::W", "W/#########/W"),
-        *("H::H", "HHH::W"),
+        *("H::H", "HHH::W", "WCCC", "CCC##", "W/W/C/W#", "W-W-W-W-20##", "W_W_W_##", "C-C-C"),
+        *(_ARMOUR.format("PUBLIC KEY"), _ARMOUR.format("CERTIFICATE")),
     ),
 }
 # Shapes that are personal only where a cue says so.
@@ -55,61 +71,113 @@ _AMBIGUOUS = {
         *("N#########", "N##-####", "N## ### ###", "0N########", "N## ## ## ##"),
         *("### ### ####", "N" + " #" * 9),
     ),
+    "secret": (
+        *("H" * 32, "H" * 40, "H" * 64, "X" * 20, "X" * 32, "U" * 24, "B" * 40, "B" * 42 + "=="),
+        *("X" * 10, "XXXPXXXXXPXX", "CW##P", "WW####", "CPC#"),
+    ),
 }
+# What is written after a credential's name without being one.
+_STAND_INS = ("WW", "CW", "*" * 8, "x" * 12, "${W_W}", "{{W}}", "W.W.W", "<YOUR_KEY_HERE>")
+# Shapes and announcements that only held-out examples have. The thresholds are set on these, so
+# they allow for how much worse the trees judge what they were never shown.
+_UNFAMILIAR = {
+    "email": ("W-W (<AT>) W [.] T", "W#.W {at} W.W (dot) T", "W.W##[<AT>]W-W{dot}T"),
+    "ip": ("O[.]O.O.O", "2HHH:H:H:H:H:H:H:H", "2HHH::HH", "O.O[.]O[.]O"),
+    "card": ("6### #### #### #### ##L", "30##-######-###L", "5###-########-###L"),
+    "phone": (
+        *("0N#-###-####", "(0N##) ## ## ##", "0N## ### ## ##"),
+        *("(N##) N##.####", "0N-####-####"),
+    ),
+    "secret": ("<glpat->" + "X" * 20, "<npm_>" + "X" * 36, "<ASIA>" + "U" * 16),
+    None: (
+        *("N#.###.###.###.###", "20##.1#.0N.##", "1#-2#-3#-4#-5#-6#", "N###/20##", "v#.##.####.#"),
+        *("N#.## N#.## N#.##", "W @ W.W", "H:H:H", "W-#######-W", "CCC#C", "W_20######_W_v#"),
+    ),
+}
+_UNFAMILIAR_CUES = ("see", "use", "under", "value", "entry", "siehe", "voir", "véase")
+_NAME_PREFIXES = ("", "", "api_", "access_", "db_", "client ")
+_ASSIGNMENTS = ("{}={}", "{}: {}", "{} = {}", '{}="{}"', "{} = '{}'", '"{}": "{}"')
+_ANNOUNCEMENTS = ("{} {}", "{}: {}", "{} is {}", "{} no. {}")
 _SUFFIXES = ("", "", "", ".", ",", ")", "\n")
-_PLACEHOLDER = re.compile("[#NOHWT]")
+_PLACEHOLDER = re.compile("<([^>]*)>|[#NOHWTCUXBP]")
+_HELD_OUT_SHARE = 0.25
 
 
 def planted_examples(
-    documents: DataFrame, max_documents: int = 400, n_plants: int = 8_000
+    documents: DataFrame, max_documents: int = 400, n_plants: int = 10_000, max_words: int = 2_000
 ) -> DataFrame:
-    """Examples (`text`, `spans`) with about `n_plants` plants among words of sampled documents.
+    """Examples (`text`, `spans`, `is_held_out`) with about `n_plants` plants among sampled words.
 
-    Null and empty texts lend no words, and random ones stand in. No documents give no examples.
+    Each sampled document lends at most `max_words` distinct words of up to 20 letters, so the
+    sample is bounded in bytes however long the texts are. Null and empty texts lend none, and
+    random ones stand in. Half the plants of a held-out example have a shape that no other example
+    has. No documents give no examples.
     """
-    sample = bounded_sample(documents.select("doc_id", "text"), F.col("doc_id"), max_documents)
+    words = F.filter(F.split(valid_text(), r"\s+"), lambda word: word.rlike(r"^\p{L}{1,20}\z"))
+    lenders = documents.select(
+        "doc_id",
+        F.slice(F.array_distinct(words), 1, max_words).alias("words"),
+        F.xxhash64("doc_id", "text").alias("seed"),
+    )
+    sample = bounded_sample(lenders, F.col("doc_id"), max_documents)
     plants_each = n_plants // max(min(documents.count(), max_documents), 1) + 1
-    source = F.struct(text_bytes().alias("text"), F.xxhash64("doc_id", "text").alias("seed"))
-    fields = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    examples = annotate(sample, lambda row: _example(row, plants_each), fields, source)
-    return examples.select("text", "spans")
+    source = F.struct("words", "seed")
+    examples = annotate(sample, lambda row: _example(row, plants_each), _EXAMPLE, source)
+    return examples.select("text", "spans", "is_held_out")
 
 
-def _example(row: dict[str, Any], n_plants: int) -> tuple[str, list[tuple[str, int, int]]]:
+def _example(row: dict[str, Any], n_plants: int) -> tuple[str, list[tuple[str, int, int]], bool]:
     random = Random(row["seed"])
-    words = row["text"].decode().split()
-    words = [word for word in words if word.isalpha() and len(word) <= 20]
-    words = words or [_fill("W", random) for _ in range(20)]
-    text, spans = "", []
+    words = row["words"] or [_fill("W", random) for _ in range(20)]
+    text, spans, is_held_out = "", [], random.random() < _HELD_OUT_SHARE
     for _ in range(n_plants):
-        kind, cue, shape = _plant(random)
-        text += " ".join(random.choices(words, k=random.randint(3, 9))) + " "
-        if cue:
-            text += random.choice((cue, cue.title())) + random.choice((" ", ": ", " is ", " no. "))
+        is_unfamiliar = is_held_out and random.random() < 0.5
+        kind, cue, shape = _unfamiliar_plant(random) if is_unfamiliar else _plant(random)
+        before, after = _announcement(cue, random) if cue else ("", "")
+        text += " ".join(random.choices(words, k=random.randint(3, 9))) + " " + before
         value = _fill(shape, random)
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
         expiry = _fill(" 0N/2#", random) if kind == "card" and random.random() < 0.4 else ""
-        text += value + expiry + random.choice(_SUFFIXES) + " "
-    return text, spans
+        text += value + after + expiry + random.choice(_SUFFIXES) + " "
+    return text, spans, is_held_out
 
 
 def _plant(random: Random) -> tuple[str | None, str | None, str]:
     """A kind, or None for a look-alike, with the cue and the shape to show it in."""
-    if random.random() < 0.25:
+    if random.random() < 0.03:
+        return None, random.choice(CUES["secret"]), random.choice(_STAND_INS)
+    if random.random() < 0.3:
         kind = random.choice(list(_AMBIGUOUS))
         shape = random.choice(_AMBIGUOUS[kind])
         if random.random() < 0.4:
             return kind, random.choice(CUES[kind]), shape
         kind = None
     else:
-        kind = random.choice([*CUES, None, None, None])
+        kind = random.choice([*CUES, None, None, None, None])
         shape = random.choice(_SHAPES[kind])
     has_cue = random.random() < 0.5
     return kind, random.choice(CUES.get(kind, OTHER_CUES)) if has_cue else None, shape
 
 
+def _unfamiliar_plant(random: Random) -> tuple[str | None, str, str]:
+    kind = random.choice([*_UNFAMILIAR, None, None, None])
+    return kind, random.choice(_UNFAMILIAR_CUES), random.choice(_UNFAMILIAR[kind])
+
+
+def _announcement(cue: str, random: Random) -> tuple[str, str]:
+    """What stands before and after a value. Credentials are mostly assigned, as in code."""
+    if cue in CUES["secret"]:
+        cue = random.choice(_NAME_PREFIXES) + cue
+        layout = random.choice(("{} {}", *_ASSIGNMENTS))
+    else:
+        layout = random.choice(_ANNOUNCEMENTS)
+    before, _, after = layout.rpartition("{}")
+    return before.format(random.choice((cue, cue.title()))), after
+
+
 def _fill(shape: str, random: Random) -> str:
+    alphanumeric = string.ascii_letters + string.digits
     draw = {
         "#": lambda: random.choice(string.digits),
         "N": lambda: random.choice("23456789"),
@@ -117,7 +185,13 @@ def _fill(shape: str, random: Random) -> str:
         "H": lambda: random.choice("0123456789abcdef"),
         "W": lambda: "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9))),
         "T": lambda: random.choice(COMMON_DOMAINS),
+        "C": lambda: draw["W"]().title(),
+        "U": lambda: random.choice(string.ascii_uppercase + string.digits),
+        "X": lambda: random.choice(alphanumeric),
+        "B": lambda: random.choice(alphanumeric + "+/"),
+        "P": lambda: random.choice("!#$%&*?"),
     }
-    value = _PLACEHOLDER.sub(lambda match: draw[match[0]](), shape)
-    check_digit = -luhn_sum("".join(filter(str.isdigit, value)) + "0") % 10
-    return value.replace("L", str(check_digit))
+    value = _PLACEHOLDER.sub(lambda match: match[1] or draw[match[0]](), shape)
+    if shape.endswith("L"):
+        return value[:-1] + str(-luhn_sum("".join(filter(str.isdigit, value)) + "0") % 10)
+    return value

@@ -24,7 +24,7 @@ from wattline.llm import (
 )
 from wattline.llm.bpe_model import load_bpe
 from wattline.llm.piece_model import load_model
-from wattline.llm.pii_candidates import KINDS
+from wattline.llm.pii_candidates import STRICT_KINDS
 from wattline.llm.pii_examples import planted_examples
 from wattline.sources.folders import FreshFolder, Location, shared_folder
 
@@ -92,7 +92,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return pii.find_personal_data(documents, detector).select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in STRICT_KINDS),
         F.sha2(listed(strict), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
