@@ -85,12 +85,13 @@ def _unsettled(links: DataFrame) -> DataFrame:
 
 
 def _shortened(links: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """One step. Neither side is broadcast, as both take many times their stored size in memory."""
     of_node = unsettled.select(F.col("end").alias("node"), F.col("least").alias("above_node"))
     of_parent = per_salt(unsettled).withColumnsRenamed({"end": "parent", "least": "above_parent"})
     known = (
-        links.join(of_node, "node", "left")
+        links.join(of_node.hint("merge"), "node", "left")
         .select("*", salt("node"))
-        .join(of_parent, ["parent", "salt"], "left")
+        .join(of_parent.hint("merge"), ["parent", "salt"], "left")
     )
     is_spare = F.col("above_node") != F.col("parent")
     one = F.when(is_spare, F.col("above_node")).otherwise(F.col("node"))

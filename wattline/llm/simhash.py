@@ -8,6 +8,9 @@ in the Hamming ball around its key, and the full distance decides.
 Copies share a fingerprint and are searched once. A large bucket is cut into blocks, which are
 paired and compared in parallel. The members of buckets too crowded for that are indexed again under
 longer keys. A task returns only enough links to connect what it found.
+
+The joins are all merge joins. The planner takes an exploded table to be as small as the files it
+came from, and would otherwise broadcast the probes, some thirty for each fingerprint.
 """
 
 import math
@@ -160,15 +163,17 @@ def _block_pairs(fingerprints: DataFrame, indexes: list[_Index], max_bucket: int
     blocks = materialize(_blocks(fingerprints, index.masks), "buckets")
     blocks = blocks.select("*", salt(F.col("block")[0]))
     buckets = blocks.groupBy(*_BUCKET).agg(F.sum(F.size("block")).alias("n"), used_salts())
-    hits = _probes(blocks, index.radius).join(buckets, _BUCKET).where("key != own_key OR n > 1")
+    probes = _probes(blocks, index.radius).hint("merge")
+    hits = probes.join(buckets, _BUCKET).where("key != own_key OR n > 1")
     is_crowded = F.col("n") > max_bucket
     crowded = materialize(buckets.where(is_crowded), "crowded") if finer else None
     if crowded is None or crowded.isEmpty():
         return _fetched(hits, blocks)
 
     senders = crowded.select("table", F.col("key").alias("own_key"), F.lit(True).alias("crowded"))
-    others = hits.withColumn("crowded", is_crowded).join(senders, senders.columns, "anti")
-    members = blocks.join(per_salt(crowded), [*_BUCKET, "salt"])
+    marked = hits.withColumn("crowded", is_crowded)
+    others = marked.join(senders.hint("merge"), senders.columns, "anti")
+    members = blocks.join(per_salt(crowded).hint("merge"), [*_BUCKET, "salt"])
     again = members.select(F.explode("block").alias("fingerprint")).distinct()
     return _fetched(others, blocks).unionByName(_block_pairs(again, finer, max_bucket))
 
@@ -191,7 +196,7 @@ def _fetched(hits: DataFrame, blocks: DataFrame) -> DataFrame:
     is_first = F.col("probing")[0] <= F.col("block")[0]
     return (
         per_salt(hits)
-        .join(blocks, [*_BUCKET, "salt"])
+        .join(blocks.hint("merge"), [*_BUCKET, "salt"])
         .where((F.col("key") != F.col("own_key")) | is_first)
         .select("probing", "block")
     )
@@ -209,8 +214,9 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rows = materialize(hashed.drop("text"), "fingerprints").select("*", salt("document"))
     distinct = materialize(rows.groupBy("fingerprint").agg(used_salts()), "distinct")
     roots = connected_components(link_fingerprints(distinct, max_distance))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    members = rows.join(per_salt(linked), ["fingerprint", "salt"], "left")
+    roots = roots.withColumnRenamed("node", "fingerprint")
+    linked = distinct.join(roots.hint("merge"), "fingerprint")
+    members = rows.join(per_salt(linked).hint("merge"), ["fingerprint", "salt"], "left")
     return members.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
