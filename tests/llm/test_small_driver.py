@@ -37,6 +37,10 @@ def test_crowded_buckets_are_searched_without_a_broadcast(spark):
     assert "BroadcastExchange" not in operators(simhash.link_fingerprints(fingerprints, 3, 8))
 
 
+def test_naming_the_groups_broadcasts_nothing(spark):
+    assert "BroadcastExchange" not in operators(simhash.group_near_duplicates(near_copies(spark)))
+
+
 def test_the_steps_of_the_components_broadcast_nothing(spark, stored_plans, session_option):
     session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     chain = np.random.default_rng(0).permutation(40).tolist()

@@ -85,7 +85,7 @@ def group_near_duplicates(
     components = members.groupBy("root").agg(
         F.min("document.doc_id").alias("component_id"), used_salts()
     )
-    return members.join(per_salt(components), ["root", "salt"]).select(
+    return members.join(per_salt(components).hint("merge"), ["root", "salt"]).select(
         "document.doc_id", "fingerprint", "component_id"
     )
 
