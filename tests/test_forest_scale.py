@@ -1,5 +1,7 @@
 """Isolation trees are larger than the hours they come from, so they are never shuffled."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.builders import frame, price_rows, seasonal_prices
@@ -8,6 +10,7 @@ from tests.plans import operators
 from wattline.operators import detectors, forest
 from wattline.operators.features import feature_rows
 from wattline.operators.repair import repaired_rows
+from wattline.plans import saved_models
 from wattline.settings import DEFAULTS, ForestSettings
 from wattline.sources.node_buckets import materialize_by_node
 
@@ -33,3 +36,19 @@ def test_one_pass_scores_as_a_table_of_trees_does_without_a_shuffle(features):
 def test_comparing_detectors_makes_no_table_of_trees(features):
     scored = detectors.with_fitted_scores(features.select("node_id", "ts"), features, DEFAULTS)
     assert "FlatMapCoGroupsInArrow" not in operators(scored)
+
+
+def test_stored_trees_are_grown_and_applied_without_a_shuffle(run, features):
+    settings = replace(DEFAULTS, anomaly=replace(DEFAULTS.anomaly, forest=FEW_TREES))
+    assert "Exchange" not in operators(forest.grow_trees(features, FEW_TREES))
+    trees = saved_models.fit_forest(replace(run, settings=settings), features)
+    scores = forest.tree_scores(trees, features)
+    assert "Exchange" not in operators(scores)
+    assert_same_rows(scores, forest.fitted_scores(features, FEW_TREES))
+
+
+def test_trees_that_were_stored_without_buckets_still_score(run, features):
+    run.features.write(features)
+    run.save("isolation_trees", forest.grow_trees(features, FEW_TREES))
+    scores = saved_models.score_with_forest(run, run.run_id)
+    assert_same_rows(scores, forest.fitted_scores(features, FEW_TREES))
