@@ -2,7 +2,7 @@
 
 from tests.builders import frame, price_rows
 from tests.plans import operators
-from wattline.operators import versions
+from wattline.operators import versions, zones
 from wattline.sources.folders import materialize
 
 
@@ -14,3 +14,10 @@ def test_versions_are_sorted_once_and_only_after_the_shuffle(spark):
         "Sort",
     ]
     assert [row.pml for row in current.orderBy("ts").collect()] == [3, 2]
+
+
+def test_the_salted_members_of_zones_are_not_broadcast(spark):
+    members = spark.createDataFrame([(1, "N1"), (2, "N1")], "zone_id bigint, node_id string")
+    copies = zones.copied_to_zones(frame(spark, price_rows([1, 2])), materialize(members, "zones"))
+    assert "BroadcastExchange" not in operators(copies)
+    assert copies.count() == 4

@@ -35,11 +35,12 @@ def copied_to_zones(prices: DataFrame, members: DataFrame) -> DataFrame:
     """Each price row once per zone of its node.
 
     Neither side of this join is skewed, but its output is, which adaptive execution cannot see.
-    The salt keeps one task from making all copies of the hub.
+    The salt keeps one task from making all copies of the hub. The planner does not count the salted
+    copies of the members either, and would broadcast them to every task.
     """
     salted_members = members.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted_prices = prices.withColumn("salt", F.pmod(F.hash("ts"), _SALTS))
-    return salted_prices.join(salted_members, ["node_id", "salt"]).drop("salt")
+    return salted_prices.join(salted_members.hint("merge"), ["node_id", "salt"]).drop("salt")
 
 
 def zone_matrix(prices: DataFrame, members: DataFrame) -> DataFrame:
