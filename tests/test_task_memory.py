@@ -1,8 +1,11 @@
 """No task sorts a whole split of the history, or holds a table that grows with the grid."""
 
-from tests.builders import frame, price_rows
+from datetime import timedelta
+
+from tests.builders import FETCHED, frame, hour, price_row, price_rows
 from tests.plans import operators
 from wattline.operators import versions, zones
+from wattline.settings import DEFAULTS
 from wattline.sources.folders import materialize
 
 
@@ -21,3 +24,23 @@ def test_the_salted_members_of_zones_are_not_broadcast(spark):
     copies = zones.copied_to_zones(frame(spark, price_rows([1, 2])), materialize(members, "zones"))
     assert "BroadcastExchange" not in operators(copies)
     assert copies.count() == 4
+
+
+def test_only_days_that_were_fetched_again_are_compared(spark, monkeypatch):
+    compared, latest_versions = [], versions.latest_versions
+
+    def counting(raw, keys):
+        compared.append(raw.count())
+        return latest_versions(raw, keys)
+
+    monkeypatch.setattr(versions, "latest_versions", counting)
+    rows = price_rows([1] * 10 * 24)
+    rows.append(price_row(hour(30), 5, fecha_extraccion=FETCHED + timedelta(days=1)))
+    rows.append(price_row(hour(50), 3, fecha_extraccion=None))
+    raw = frame(spark, rows)
+    days = versions.daily_revisions(raw).orderBy("op_date").collect()
+    assert [(day.op_date.day, day.n_rewrites) for day in days] == [(7, 1), (8, 1)]
+    assert days[0].max_change == 4
+    [late] = versions.correction_ages(raw, DEFAULTS.extraction).collect()
+    assert (late.n_hours, late.max_change) == (1, 4)
+    assert compared == [2 * 25, 25]
