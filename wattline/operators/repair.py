@@ -68,14 +68,16 @@ def trace_repairs(current: DataFrame, settings: RepairSettings) -> DataFrame:
     )
 
 
-def repair(current: DataFrame, settings: RepairSettings) -> DataFrame:
+def repair(current: DataFrame, settings: RepairSettings, n_parts: int | None = None) -> DataFrame:
     """The clean rows, left partitioned by node for the windows that usually follow."""
-    return trace_repairs(by_node(current), settings).select(*CLEAN_PRICES.names)
+    return trace_repairs(by_node(current, n_parts), settings).select(*CLEAN_PRICES.names)
 
 
-def repaired_rows(raw: DataFrame, settings: RepairSettings) -> DataFrame:
+def repaired_rows(
+    raw: DataFrame, settings: RepairSettings, n_parts: int | None = None
+) -> DataFrame:
     """The clean rows of a history that still holds its versions."""
-    return repair(current_rows(raw), settings)
+    return repair(current_rows(raw, n_parts), settings, n_parts)
 
 
 def donor_usage(traced: DataFrame) -> DataFrame:

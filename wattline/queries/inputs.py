@@ -1,12 +1,14 @@
 """The views of the price history that queries start from."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators.features import feature_rows
-from wattline.operators.repair import repaired_rows
-from wattline.operators.versions import current_prices, current_rows
+from wattline.operators.features import features_of_nodes
+from wattline.operators.partitioning import partitions_for
+from wattline.operators.repair import repair, repaired_rows
+from wattline.operators.versions import current_by_node, current_prices, current_rows
 from wattline.operators.zones import zone_members
 from wattline.plans.extraction import import_new_files
 from wattline.plans.run import Run
@@ -19,28 +21,52 @@ from wattline.sources.responses import parse_responses
 SNAPSHOT_DAY = date(2025, 5, 5)
 
 
+def history_parts(spark: SparkSession, data_dir: str) -> int | None:
+    """`partitions_for` the whole history, whose rows are counted from the files' footers."""
+    return partitions_for(spark, read_table(spark, data_dir, "raw_prices").count())
+
+
+def sized(spark: SparkSession, data_dir: str, settings: Settings) -> Settings:
+    """`settings` with as many stage buckets as the history needs, unless they name a number."""
+    n_buckets = settings.storage.stage_buckets or history_parts(spark, data_dir)
+    return replace(settings, storage=replace(settings.storage, stage_buckets=n_buckets))
+
+
 def current(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """The latest version of every node-hour."""
-    return current_rows(read_raw_prices(spark, data_dir, market))
+    return current_rows(read_raw_prices(spark, data_dir, market), history_parts(spark, data_dir))
+
+
+def current_of_nodes(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
+    """The same, partitioned by node."""
+    return current_by_node(read_raw_prices(spark, data_dir, market), history_parts(spark, data_dir))
 
 
 def prices(spark: SparkSession, data_dir: str, market: str | None = None) -> DataFrame:
     """The same with the total price alone."""
-    return current_prices(read_raw_prices(spark, data_dir, market))
+    return current_prices(read_raw_prices(spark, data_dir, market), history_parts(spark, data_dir))
 
 
 def clean(
     spark: SparkSession, data_dir: str, settings: Settings, market: str | None = None
 ) -> DataFrame:
     """The current rows with their placeholders repaired."""
-    return repaired_rows(read_raw_prices(spark, data_dir, market), settings.repair)
+    raw = read_raw_prices(spark, data_dir, market)
+    return repaired_rows(raw, settings.repair, history_parts(spark, data_dir))
+
+
+def clean_of_nodes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """`clean` for both markets, from `current_by_node` and in as many parts as a stage table."""
+    n_parts = sized(spark, data_dir, settings).storage.stage_buckets
+    rows = current_by_node(read_raw_prices(spark, data_dir), n_parts)
+    return repair(rows, settings.repair, n_parts)
 
 
 def features(
     spark: SparkSession, data_dir: str, settings: Settings, market: str | None = None
 ) -> DataFrame:
     """The clean rows with every model input."""
-    return feature_rows(clean(spark, data_dir, settings, market), settings.features)
+    return features_of_nodes(clean(spark, data_dir, settings, market), settings.features)
 
 
 def stored_features(
@@ -48,7 +74,8 @@ def stored_features(
 ) -> DataFrame:
     """`features` in a scratch table that is bucketed by node, for jobs that read them again."""
     rows = features(spark, data_dir, settings, market)
-    return materialize_by_node(rows, "features", settings.storage.stage_buckets)
+    n_buckets = sized(spark, data_dir, settings).storage.stage_buckets
+    return materialize_by_node(rows, "features", n_buckets)
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +88,18 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_members(read_table(spark, data_dir, "zone_nodes"))
 
 
+def run_on_current(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    workspace: str | None,
+    market: str | None = None,
+) -> tuple[Run, DataFrame]:
+    """A run, and the `current` rows in the buckets of its stage tables."""
+    run = Run.start(spark, workspace, sized(spark, data_dir, settings))
+    return run, current_by_node(read_raw_prices(spark, data_dir, market), run.clean.count())
+
+
 def run_on_history(
     spark: SparkSession,
     data_dir: str,
@@ -69,6 +108,6 @@ def run_on_history(
     market: str | None = None,
 ) -> Run:
     """A run whose stored history has taken in every file of `raw_prices`, each only once."""
-    run = Run.start(spark, workspace, settings)
+    run = Run.start(spark, workspace, sized(spark, data_dir, settings))
     import_new_files(run, data_dir, market)
     return run

@@ -17,7 +17,8 @@ from wattline.sources.folders import materialize
 def _traced(
     spark: SparkSession, data_dir: str, settings: Settings, market: str | None = None
 ) -> DataFrame:
-    return repair.trace_repairs(by_node(inputs.current(spark, data_dir, market)), settings.repair)
+    rows = by_node(inputs.current(spark, data_dir, market), inputs.history_parts(spark, data_dir))
+    return repair.trace_repairs(rows, settings.repair)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def preprocess_prices(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Run the repair stage. The repaired rows are returned even if an invariant stops the write."""
-    run = Run.start(spark, workspace, settings)
-    repairs = preparation.trace(run, inputs.current(spark, data_dir))
+    run, current = inputs.run_on_current(spark, data_dir, settings, workspace)
+    repairs = preparation.trace(run, current)
     preparation.publish_clean(run, repairs)
     return repairs.clean
 
@@ -44,7 +45,8 @@ def zero_placeholders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every hour published as four zeros, with its donor's offset and the price it was given."""
-    placeholders = _traced(spark, data_dir, settings).where("placeholder")
+    traced = repair.trace_repairs(inputs.current_of_nodes(spark, data_dir), settings.repair)
+    placeholders = traced.where("placeholder")
     return placeholders.select("process", "node_id", "ts", "donor_offset", "pml")
 
 
@@ -57,7 +59,7 @@ def imputation_stats(
 
 def hard_invariants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three rules that must hold after repair, zone by zone, with the first offending rows."""
-    traced = _traced(spark, data_dir, settings)
+    traced = repair.trace_repairs(inputs.current_of_nodes(spark, data_dir), settings.repair)
     return invariants.zone_invariants(traced, inputs.members(spark, data_dir), settings.repair)
 
 
@@ -95,10 +97,10 @@ def run_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, workspace: str | None = None
 ) -> DataFrame:
     """Write the metrics records of the three data stages, and return their counts."""
-    run = Run.start(spark, workspace, settings)
+    run, current = inputs.run_on_current(spark, data_dir, settings, workspace)
     parsed = inputs.entries(spark, data_dir)
     extraction.finish_extraction(run, responses.valid_prices(parsed))
-    repairs = preparation.trace(run, inputs.current(spark, data_dir))
+    repairs = preparation.trace(run, current)
     preparation.finish_repair(run, repairs)
     preparation.finish_features(run, repairs.clean)
     return run.metrics()
