@@ -112,7 +112,7 @@ def merge(run: Run, raw: DataFrame) -> None:
     The result does not depend on how rows are divided into batches, on their order, or on a batch
     being merged twice. The rows are appended as change files, until `compact` takes them in.
     """
-    run.prices.merge(raw)
+    run.prices.merge(versions.keyed_rows(raw))
 
 
 @exclusive

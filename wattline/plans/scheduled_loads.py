@@ -108,7 +108,7 @@ def _apply(run: Run, load: Row, batch: DataFrame, previous: dict | None) -> dict
 
 def _effect_counts(run: Run, batch: DataFrame) -> DataFrame:
     tallies = (F.count_if(F.col("effect") == own).alias(name) for name, own in _EFFECTS.items())
-    effects = versions.merge_effects(run.prices.read_beside(batch), batch)
+    effects = versions.merge_effects(run.prices.read_matching(batch), batch)
     return effects.agg(*tallies, F.max("ts").alias("last_ts"))
 
 
