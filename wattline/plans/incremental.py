@@ -62,7 +62,7 @@ def load(
 
     parsed = extraction.checkpoint_responses(run, landed)
     incoming = materialize(marks.within_windows(valid_prices(parsed), windows), "incoming")
-    effects = versions.merge_effects(run.prices.read_beside(incoming), incoming)
+    effects = versions.merge_effects(run.prices.read_matching(incoming), incoming)
     effects = materialize(effects, "merge-effects")
     # A restart after the merge would find nothing changed, and must not erase what was found.
     if not run.output("changed_prices").is_committed():
