@@ -31,8 +31,8 @@ def _weekly_change_flags(spark: SparkSession, data_dir: str, settings: Settings)
 def _anomaly_run(
     spark: SparkSession, data_dir: str, settings: Settings, workspace: str | None
 ) -> Run:
-    run = Run.start(spark, workspace, settings)
-    run = preparation.prepare(run, inputs.current(spark, data_dir, REAL_TIME))
+    run, current = inputs.run_on_current(spark, data_dir, settings, workspace, REAL_TIME)
+    run = preparation.prepare(run, current)
     routes.final_stage(run, REAL_TIME)
     return run
 
@@ -158,14 +158,17 @@ def detector_thresholds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The rule-based detectors calibrated on training hours, and the rates they then reach."""
-    pairs = detector_study.rule_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
+    clean = inputs.clean_of_nodes(spark, data_dir, settings)
+    pairs = detector_study.rule_scored_pairs(clean, settings)
     flags = detection_quality.calibrated(pairs, RULE_DETECTORS, settings.anomaly.alert_rate)
     return detection_quality.flag_rates(flags, RULE_DETECTORS)
 
 
 def detector_votes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of the four detectors flag each hour, so that agreement can rank alerts."""
-    pairs = detector_study.fully_scored_pairs(inputs.clean(spark, data_dir, settings), settings)
+    settings = inputs.sized(spark, data_dir, settings)
+    clean = inputs.clean_of_nodes(spark, data_dir, settings)
+    pairs = detector_study.fully_scored_pairs(clean, settings)
     flags = detection_quality.calibrated(pairs, DETECTORS, settings.anomaly.alert_rate)
     return detection_quality.votes(flags, DETECTORS)
 
@@ -174,7 +177,8 @@ def detection_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per node, how well the rule-based detectors find the labelled hours of the test period."""
-    flags = detector_study.labelled_rule_flags(inputs.clean(spark, data_dir, settings), settings)
+    clean = inputs.clean_of_nodes(spark, data_dir, settings)
+    flags = detector_study.labelled_rule_flags(clean, settings)
     return detection_quality.node_metrics(flags, RULE_DETECTORS)
 
 
@@ -182,7 +186,8 @@ def precision_recall_curve(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per node, precision against recall at every cutoff of the rule-based detectors."""
-    flags = detector_study.labelled_rule_flags(inputs.clean(spark, data_dir, settings), settings)
+    clean = inputs.clean_of_nodes(spark, data_dir, settings)
+    flags = detector_study.labelled_rule_flags(clean, settings)
     return detection_quality.curves(flags, RULE_DETECTORS)
 
 
@@ -190,4 +195,6 @@ def compare_detectors(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All four detectors judged against the divergence label at one common alert rate."""
-    return detector_study.compare_detectors(inputs.clean(spark, data_dir, settings), settings)
+    settings = inputs.sized(spark, data_dir, settings)
+    clean = inputs.clean_of_nodes(spark, data_dir, settings)
+    return detector_study.compare_detectors(clean, settings)
