@@ -96,5 +96,5 @@ def read_price_csv(spark: SparkSession, data_dir: str, workspace: str | None = N
 def export_by_market(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Export the current prices as CSV, one folder per market, and return them as read back."""
     folder = Run.start(spark, workspace).workspace / "export"
-    price_csv.export_prices(inputs.current(spark, data_dir), folder.path)
+    price_csv.export_prices(inputs.current_of_nodes(spark, data_dir), folder.path)
     return price_csv.read_exported_prices(spark, folder.path)
