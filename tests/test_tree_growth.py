@@ -19,3 +19,16 @@ def test_later_trees_reuse_the_histograms_of_earlier_ones():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 1 << 20
+
+
+def test_nodes_without_the_rows_for_two_leaves_are_not_searched(monkeypatch):
+    searched, best_splits = [], boosting._Pack._best_splits
+
+    def recording(pack, sums, counts):
+        searched.extend(counts[:, -1])
+        return best_splits(pack, sums, counts)
+
+    monkeypatch.setattr(boosting._Pack, "_best_splits", recording)
+    x = np.random.default_rng(1).normal(size=(200, 3))
+    boosting.fit([(x, x[:, 0] ** 3)], BoostingSettings(trees=3, max_depth=8, min_leaf=5))
+    assert len(searched) > 20 and min(searched) >= 10
