@@ -8,7 +8,8 @@ from tests.builders import frame, price_rows, seasonal_prices
 from tests.comparison import assert_same_rows
 from tests.plans import operators
 from wattline.operators import partitioning
-from wattline.queries import forecasts
+from wattline.plans import preparation
+from wattline.queries import forecasts, inputs
 
 
 @pytest.fixture
@@ -37,3 +38,17 @@ def test_samples_are_fitted_where_they_were_made(spark, history, make_large):
     in_place = forecasts.boosted_backtest(spark, history)
     assert [operators(rows).count("Exchange") for rows in (regrouped, in_place)] == [3, 2]
     assert_same_rows(in_place, regrouped)
+
+
+def test_past_days_are_prepared_with_one_shuffle(spark, history, make_large, monkeypatch):
+    def stop(run, current):
+        raise InterruptedError(run.clean.count(), operators(run.clean.deal(current)))
+
+    n_parts = make_large()
+    monkeypatch.setattr(preparation, "prepare", stop)
+    monkeypatch.setattr(inputs, "entries", lambda *_: None)
+    monkeypatch.setattr(forecasts, "valid_prices", lambda _: None)
+    with pytest.raises(InterruptedError) as stopped:
+        forecasts.review_published_forecasts(spark, history)
+    n_buckets, names = stopped.value.args
+    assert (n_buckets, names.count("Exchange")) == (n_parts, 1)
