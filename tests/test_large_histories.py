@@ -1,15 +1,16 @@
 """A history that has a part for every core is modelled in those parts."""
 
 import math
+import re
 
 import pytest
 
 from tests.builders import frame, price_rows, seasonal_prices
 from tests.comparison import assert_same_rows
-from tests.plans import operators
-from wattline.operators import partitioning
+from tests.plans import operators, plan_of
+from wattline.operators import alerts, partitioning
 from wattline.plans import preparation
-from wattline.queries import forecasts, inputs
+from wattline.queries import anomalies, forecasts, inputs
 
 
 @pytest.fixture
@@ -40,6 +41,20 @@ def test_samples_are_fitted_where_they_were_made(spark, history, make_large):
     assert_same_rows(in_place, regrouped)
 
 
+def test_hours_are_scored_where_they_are_stored(spark, history, make_large, monkeypatch):
+    n_shuffles, noteworthy = [], alerts.noteworthy
+
+    def counting(flags):
+        n_shuffles.append(len(re.findall(r"\) Exchange\nInput .*\bts#", plan_of(flags))))
+        return noteworthy(flags)
+
+    monkeypatch.setattr(alerts, "noteworthy", counting)
+    regrouped = anomalies.run_anomaly_detection(spark, history)
+    make_large()
+    assert_same_rows(anomalies.run_anomaly_detection(spark, history), regrouped)
+    assert n_shuffles == [3, 1] and not regrouped.isEmpty()
+
+
 def test_past_days_are_prepared_with_one_shuffle(spark, history, make_large, monkeypatch):
     def stop(run, current):
         raise InterruptedError(run.clean.count(), operators(run.clean.deal(current)))
