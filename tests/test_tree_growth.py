@@ -32,3 +32,16 @@ def test_nodes_without_the_rows_for_two_leaves_are_not_searched(monkeypatch):
     x = np.random.default_rng(1).normal(size=(200, 3))
     boosting.fit([(x, x[:, 0] ** 3)], BoostingSettings(trees=3, max_depth=8, min_leaf=5))
     assert len(searched) > 20 and min(searched) >= 10
+
+
+def test_drawing_columns_does_not_copy_the_bins_of_all_rows():
+    random = np.random.default_rng(2)
+    bins = random.integers(0, 255, (60, 20_000), np.uint8)
+    settings = BoostingSettings(max_depth=2, row_share=0.05, column_share=0.9)
+    pack = boosting._Pack(bins, [random.normal(size=20_000)], settings)
+    pack.add_tree(0)
+    tracemalloc.start()
+    pack.add_tree(1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < bins.nbytes
