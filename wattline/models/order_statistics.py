@@ -9,12 +9,13 @@ _WINDOWS_AT_ONCE = 2048
 class _SortedWindows:
     """Some windows over `values`, each in ascending order with its missing values last.
 
-    Windows hold ranks instead of values, since small integers sort several times faster.
+    Windows hold ranks instead of values, since 32-bit integers sort several times faster. NumPy
+    sorts narrower ones without vector instructions on most processors.
     """
 
     def __init__(self, values: np.ndarray, starts: np.ndarray, size: int):
         order = np.argsort(values)
-        ranks = np.empty(len(values), np.promote_types(np.min_scalar_type(len(values)), np.uint16))
+        ranks = np.empty(len(values), np.int32)
         ranks[order] = np.arange(len(values))
         self._ranks = sliding_window_view(ranks, size)[starts]
         self._ranks.sort(axis=1)
