@@ -1,5 +1,6 @@
 """A merge shuffles its batch once, and compares it only with the days that it brings."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -44,3 +45,19 @@ def test_a_batch_is_matched_with_its_own_days(spark, run, monkeypatch, max_days,
     extraction.merge(run, frame(spark, [price_row(hour(31), 6, **LATER)]))
     matched = run.prices.read_matching(frame(spark, [price_row(hour(30), 7)]))
     assert sorted(row.pml for row in matched.collect()) == [5] * (n_rows - 1) + [6]
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 18])
+def test_many_changes_are_resolved_with_their_own_weeks(spark, run, monkeypatch, n_words):
+    def resolve(versions):
+        assert versions.count() == 2 * 168 + 2
+        return run.prices.resolve(versions)
+
+    monkeypatch.setattr(versioned_table, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(versioned_table, "BITMAP_WORDS", n_words, raising=False)
+    rows = [row for node in ("N1", "N2", "N3") for row in price_rows([5] * 336, node)]
+    extraction.merge(run, frame(spark, rows))
+    newer = price_row(hour(1), 6, **LATER), price_row(hour(200), 7, **LATER) | {"node_id": "N2"}
+    extraction.merge(run, frame(spark, list(newer)))
+    stored = replace(run.prices, resolve=resolve).read().collect()
+    assert sorted(row.pml for row in stored) == [5] * 1006 + [6, 7]
