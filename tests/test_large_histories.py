@@ -67,3 +67,11 @@ def test_past_days_are_prepared_with_one_shuffle(spark, history, make_large, mon
         forecasts.review_published_forecasts(spark, history)
     n_buckets, names = stopped.value.args
     assert (n_buckets, names.count("Exchange")) == (n_parts, 1)
+
+
+def test_orders_are_searched_where_the_features_were_made(spark, history, make_large):
+    regrouped = forecasts.arimax_order_search(spark, history)
+    make_large()
+    in_place = forecasts.arimax_order_search(spark, history)
+    assert [operators(rows).count("Exchange") for rows in (regrouped, in_place)] == [4, 3]
+    assert_same_rows(in_place.drop("beta", "ar", "ma"), regrouped.drop("beta", "ar", "ma"))
