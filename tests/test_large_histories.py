@@ -9,7 +9,7 @@ from tests.builders import frame, price_rows, seasonal_prices
 from tests.comparison import assert_same_rows
 from tests.plans import operators, plan_of
 from wattline.operators import alerts, partitioning
-from wattline.plans import preparation
+from wattline.plans import preparation, saved_models
 from wattline.queries import anomalies, forecasts, inputs
 
 
@@ -75,3 +75,22 @@ def test_orders_are_searched_where_the_features_were_made(spark, history, make_l
     in_place = forecasts.arimax_order_search(spark, history)
     assert [operators(rows).count("Exchange") for rows in (regrouped, in_place)] == [4, 3]
     assert_same_rows(in_place.drop("beta", "ar", "ma"), regrouped.drop("beta", "ar", "ma"))
+
+
+def test_arimax_is_fitted_in_the_buckets_of_a_narrow_table(spark, history, make_large, monkeypatch):
+    stored, fit, save = [], saved_models.fit_arimax, saved_models.Run.save
+
+    def fitting(run, features, horizon):
+        stored.append(len(features.columns))
+        return fit(run, features, horizon)
+
+    def saving(run, name, models):
+        stored.append(operators(models).count("Exchange"))
+        return save(run, name, models)
+
+    regrouped = forecasts.arimax_walk_forward(spark, history)
+    monkeypatch.setattr(saved_models, "fit_arimax", fitting)
+    monkeypatch.setattr(saved_models.Run, "save", saving)
+    make_large()
+    assert_same_rows(forecasts.arimax_walk_forward(spark, history), regrouped)
+    assert stored == [13, 0] and not regrouped.isEmpty()
